@@ -1,0 +1,46 @@
+"""Bins that hold about equally many of a column's values."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sparkfit.functions.expressions import constant, count_below
+from sparkfit.operators.quantiles import finite_cells
+from sparkfit.runtime.frames import collect_bounded, named
+
+SAMPLES_PER_BIN = 32
+
+
+def bin_edges(
+    rows: DataFrame, columns: Sequence[str], bins: int, row_count: int
+) -> list[list[float]]:
+    """Each column's ascending upper bin edges, at most ``bins``, placed by a bounded sample.
+
+    A value that fills a whole bin gets one to itself. So does every value of a table that has no
+    more rows than bins.
+    """
+    sample = rows.sample(min(1.0, bins * SAMPLES_PER_BIN / max(row_count, 1)), seed=0)
+    pick = f"sorted[int((bin + 0.5D) * size(sorted) / {bins})]"
+    quantiles = (
+        finite_cells(sample, columns)
+        .groupBy("grp")
+        .agg(*named(sorted="sort_array(collect_list(value))"))
+        .selectExpr("grp", f"transform(sequence(0, {bins - 1}), bin -> {pick}) AS quantiles")
+    )
+    found = collect_bounded(quantiles, len(columns), "columns").to_pydict()
+    by_column = dict(zip(found["grp"], found["quantiles"]))
+    edges = []
+    for place in range(len(columns)):
+        hits = Counter(by_column.get(place, ()))
+        just_below = {math.nextafter(value, -math.inf) for value in hits if hits[value] > 1}
+        edges.append(sorted({*hits, *just_below}))
+    return edges
+
+
+def bin_number(value: str, edges: Sequence[float]) -> str:
+    """SQL for a value's bin: the number of edges below it."""
+    return count_below(value, constant(edges, "array<double>"), len(edges))

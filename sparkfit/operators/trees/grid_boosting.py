@@ -1,0 +1,130 @@
+"""Histogram boosting on one to three features, from a single aggregation of the table.
+
+Rows in one cell of a fine quantile grid always share their score. The cells' row counts and mean
+labels are therefore sufficient for every tree, as moments are for least squares, and the grid has
+a fixed size. A hundred trees cost one aggregation instead of several hundred scans.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from sparkfit.operators.trees.bins import bin_edges, bin_number
+from sparkfit.operators.trees.boosting import Ensemble
+from sparkfit.operators.trees.criteria import RELATIVE_TOLERANCE
+from sparkfit.operators.trees.growing import midpoint, numbered_columns, training_columns
+from sparkfit.operators.trees.tree import ROOT, Node, Tree, depth_of
+from sparkfit.runtime.frames import collect_bounded, named, to_matrix
+
+# Bin edges per feature, by the number of features: about a million cells at most.
+EDGES_BY_WIDTH = {1: 4096, 2: 1024, 3: 100}
+LOSSES = ("squared", "logistic")
+
+
+class _Grid(NamedTuple):
+    """Occupied cells: rows and mean label, and per feature the bin and the extreme values."""
+
+    rows: np.ndarray
+    label: np.ndarray
+    bins: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+@dataclass(frozen=True)
+class GridBooster:
+    """Boost on the ``squared`` loss, or on the ``logistic`` loss for the labels -1 and 1.
+
+    Thresholds lie between bins. With no more rows than bins the result is that of ``Booster``.
+    """
+
+    loss: str
+    rounds: int
+    rate: float = 0.1
+    max_depth: int = 3
+    min_split_rows: int = 5
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"unknown loss {self.loss!r}; use {LOSSES}")
+
+    def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> Ensemble:
+        """Boost on rows whose features and label are finite."""
+        if len(features) not in EDGES_BY_WIDTH:
+            raise ValueError("a grid spans one to three features; use Booster for more")
+        grid = self._aggregate(training_columns(rows, features, label), len(features))
+        score, trees = np.zeros(len(grid.rows)), []
+        for _ in range(self.rounds):
+            if self.loss == "squared":
+                residual = grid.label - score
+            else:
+                residual = grid.label * np.exp(-np.logaddexp(0, grid.label * score))
+            nodes, fitted = self._fit_tree(grid, residual)
+            score = score + self.rate * fitted
+            trees.append(Tree(features, nodes))
+        return Ensemble(trees, self.rate)
+
+    def _aggregate(self, examples: DataFrame, width: int) -> _Grid:
+        columns, size = numbered_columns(width), examples.count()
+        if size == 0:
+            raise ValueError("there are no rows to boost on")
+        edges = bin_edges(examples, columns, EDGES_BY_WIDTH[width], size)
+        bins = {f"b{at}": bin_number(x, edges[at]) for at, x in enumerate(columns)}
+        # The logistic gradient is not linear in the label, so its two labels get separate cells.
+        side = "y > 0" if self.loss == "logistic" else "TRUE"
+        cells = examples.groupBy(*named(**bins, side=side)).agg(
+            *named(
+                size="double(count(*))",
+                label="avg(y)",
+                low=f"array({', '.join(f'min({x})' for x in columns)})",
+                high=f"array({', '.join(f'max({x})' for x in columns)})",
+            )
+        )
+        table = collect_bounded(cells, 2 * (EDGES_BY_WIDTH[width] + 1) ** width, "grid cells")
+        table = table.sort_by([(name, "ascending") for name in (*bins, "side")])
+        return _Grid(
+            table["size"].to_numpy(),
+            table["label"].to_numpy(),
+            np.stack([table[name].to_numpy() for name in bins]),
+            to_matrix(table["low"]).T,
+            to_matrix(table["high"]).T,
+        )
+
+    def _fit_tree(self, grid: _Grid, residual: np.ndarray) -> tuple[dict[int, Node], np.ndarray]:
+        """One regression tree, and its value in every cell."""
+        nodes, fitted = {}, np.empty_like(residual)
+        pending = [(ROOT, np.arange(len(residual)))]
+        while pending:
+            at, cells = pending.pop()
+            rows = grid.rows[cells]
+            fitted[cells] = mean = float(np.average(residual[cells], weights=rows))
+            nodes[at] = Node(mean)
+            if depth_of(at) == self.max_depth or rows.sum() < self.min_split_rows:
+                continue
+            if cut := _best_cut(grid.bins[:, cells], rows, residual[cells] - mean):
+                feature, last_bin = cut
+                goes_left = grid.bins[feature, cells] <= last_bin
+                left, right = cells[goes_left], cells[~goes_left]
+                threshold = midpoint(grid.high[feature, left].max(), grid.low[feature, right].min())
+                nodes[at] = Node(mean, feature, float(threshold))
+                pending += [(2 * at, left), (2 * at + 1, right)]
+        return nodes, fitted
+
+
+def _best_cut(bins: np.ndarray, rows: np.ndarray, deviation: np.ndarray) -> tuple[int, int] | None:
+    """The feature and last left bin that remove most squared error; ties to the earliest."""
+    length, total, weighted = bins.max() + 1, rows.sum(), rows * deviation
+    left_rows = np.cumsum([np.bincount(each, rows, length) for each in bins], axis=1)
+    left_sums = np.cumsum([np.bincount(each, weighted, length) for each in bins], axis=1)
+    surplus = left_sums - left_rows * (weighted.sum() / total)
+    pairs = left_rows * (total - left_rows)
+    gains = np.divide(total * surplus**2, pairs, out=np.zeros_like(pairs), where=pairs > 0)
+    tolerance = RELATIVE_TOLERANCE * (weighted * deviation).sum()
+    if gains.max() <= tolerance:
+        return None
+    return divmod(int(np.argmax(gains >= gains.max() - tolerance)), int(length))
