@@ -41,22 +41,27 @@ class SinkTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert a batch's rows, or append them if the table has no key."""
+        changes = self._stamped(rows, batch)
         if self.key and len(self._live(before=batch)) >= self.changes_per_snapshot:
-            everything = self._stamped(rows, batch).unionByName(self._scan(before=batch))
-            self.replace(self._newest(everything), batch)
+            everything = changes.unionByName(self._scan(before=batch))
+            self._commit(self._newest(everything), batch, "snapshot")
         else:
-            self._commit(rows, batch, "changes")
+            self._commit(changes, batch, "changes")
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make these rows the whole table from this batch on."""
-        self._commit(rows, batch, "snapshot")
+        self._commit(self._stamped(rows, batch), batch, "snapshot")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a batch; ``only`` restricts it to some key values."""
         rows = self._scan(before)
         if only is not None:
             rows = rows.join(only, only.columns, "semi")
-        return self._newest(rows) if self.key else rows.drop("_batch")
+        return (self._newest(rows) if self.key else rows).selectExpr(*self._columns)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan(before=batch + 1).where(f"_batch = {batch}").drop("_batch")
 
     def next_batch(self) -> int:
         """The number after that of the last batch written."""
@@ -70,14 +75,13 @@ class SinkTable:
         return rows.selectExpr(*self._columns, f"{batch}L AS _batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        columns = self._columns
-        latest = {name: f"max_by({name}, _batch)" for name in columns if name not in self.key}
-        return rows.groupBy(*self.key).agg(*named(**latest)).selectExpr(*columns)
+        values = {name: f"max_by({name}, _batch)" for name in self._columns if name not in self.key}
+        return rows.groupBy(*self.key).agg(*named(**values, _batch="max(_batch)"))
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
+    def _commit(self, stamped: DataFrame, batch: int, kind: str) -> None:
         attempt = sum(commit.batch == batch for commit in self._commits())
         target = OwnedFolder(self.folder, f"batch-{batch:012d}-{attempt:04d}-{kind}")
-        self._stamped(rows, batch).write.parquet(target.path)
+        stamped.write.parquet(target.path)
 
     def _commits(self) -> list[_Commit]:
         """The finished writes, by batch and then by attempt."""

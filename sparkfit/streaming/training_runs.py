@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkfit.operators.training_logs import RECORD_KEY, best_epochs, epoch_curves, latest_records
-from sparkfit.runtime.frames import cached
 from sparkfit.streaming.runner import StreamJob
 from sparkfit.streaming.tables import SinkTable
 
@@ -38,7 +37,7 @@ class BestEpochs(StreamJob):
         return self.runs.read()
 
     def _refresh(self, changed: DataFrame, batch: int) -> None:
-        with cached(changed) as changed:
-            self.records.write(changed, batch)
-            records = self.records.read(before=batch + 1, only=changed.select("run_id").distinct())
-            self.runs.write(best_epochs(epoch_curves(records, ["val"])), batch)
+        self.records.write(changed, batch)
+        touched = self.records.changes(batch).select("run_id").distinct()
+        records = self.records.read(before=batch + 1, only=touched)
+        self.runs.write(best_epochs(epoch_curves(records, ["val"])), batch)
