@@ -39,9 +39,9 @@ def episode_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_rate_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare learners and learning rates by the reward of their finished evaluation episodes."""
     log = read_table(spark, data_dir, "taxi_steps").where("phase = 'eval'")
+    log = log.fillna({"learning_rate": Replay.default_rate})
     episodes = episode_totals(log, "run_id", "learner", "learning_rate").where("outcome != 'open'")
-    rate = named(learning_rate=f"coalesce(learning_rate, {number(Replay.default_rate)})")
-    return episodes.groupBy("learner", *rate).agg(
+    return episodes.groupBy("learner", "learning_rate").agg(
         *named(
             runs="count(DISTINCT run_id)",
             episodes="count(*)",

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfit.functions.expressions import quoted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger("sparkfit")
@@ -69,7 +71,7 @@ class Folder:
         path = (self / name).path
         rows.write.partitionBy(*by).parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if by else stored
+        return stored.selectExpr(*map(quoted, rows.columns)) if by else stored
 
     def write_json(self, name: str, content: Any) -> None:
         """Write one small JSON file."""
