@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 
@@ -75,12 +75,11 @@ def category_key(tag: str, value: str) -> str:
     return f"concat_ws(':', {text(tag)}, string({value}))"
 
 
-def count_below(value: str, ascending: str, size: int) -> str:
-    """How many of an ascending array's ``size`` or fewer entries are less than the value."""
-    if size == 0:
-        return "0"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
-    return (
-        f"aggregate(array({strides}), 0, (_found, _stride) -> "
-        f"IF(get({ascending}, _found + _stride - 1) < {value}, _found + _stride, _found))"
-    )
+def sealed(columns: Mapping[str, str]) -> str:
+    """Named columns that are computed once, whatever is done with them later.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, however
+    costly they are. It cannot move one below this one-row generator.
+    """
+    values, names = ", ".join(columns.values()), ", ".join(map(quoted, columns))
+    return f"inline(array(struct({values}))) AS ({names})"

@@ -13,6 +13,7 @@ import numpy as np
 
 NORM_EPSILON = 1e-5
 ROTARY_BASE = 10_000
+_CACHE_VALUES = 15_000
 
 # The standard normal distribution and density, tabulated because NumPy has no error function.
 _TABLE_REACH, _TABLE_STEPS = 9, 256
@@ -50,6 +51,11 @@ class Layer(NamedTuple):
     tensors: Mapping[str, Tensor] = {}
 
 
+def cache_sized(length: int) -> list[slice]:
+    """Slices over which element-wise arithmetic stays in the processor's cache."""
+    return [slice(start, start + _CACHE_VALUES) for start in range(0, length, _CACHE_VALUES)]
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Chances along the last axis."""
     chances = logits - logits.max(axis=-1, keepdims=True)
@@ -143,14 +149,19 @@ def _relu(x, batch):
 
 def _gelu(x, batch):
     """Exact to about 1e-12: a cubic expansion around the nearest tabulated point."""
-    inside = np.clip(x, -_TABLE_REACH, _TABLE_REACH)
-    steps = np.rint(inside * _TABLE_STEPS)
-    place = steps.astype(np.intp) + _TABLE_REACH * _TABLE_STEPS
-    point = steps / _TABLE_STEPS
-    gap, density = inside - point, _DENSITY.astype(x.dtype).take(place, mode="clip")
-    chance = _DISTRIBUTION.astype(x.dtype).take(place, mode="clip")
-    chance += density * gap * (1 + gap * ((point * point - 1) * gap / 6 - point / 2))
-    return x * chance, lambda gradient: gradient * (chance + inside * density * (1 - point * gap))
+    distributions, densities = _DISTRIBUTION.astype(x.dtype), _DENSITY.astype(x.dtype)
+    flat, (y, slope) = x.ravel(), np.empty((2, x.size), x.dtype)
+    for own in cache_sized(x.size):
+        inside = np.clip(flat[own], -_TABLE_REACH, _TABLE_REACH)
+        steps = np.rint(inside * _TABLE_STEPS)
+        place, point = steps.astype(np.intp) + _TABLE_REACH * _TABLE_STEPS, steps / _TABLE_STEPS
+        gap, density = inside - point, densities.take(place, mode="clip")
+        chance = distributions.take(place, mode="clip")
+        chance += density * gap * (1 + gap * ((point * point - 1) * gap / 6 - point / 2))
+        y[own] = flat[own] * chance
+        if batch.gradients is not None:
+            slope[own] = chance + inside * density * (1 - point * gap)
+    return y.reshape(x.shape), lambda gradient: gradient * slope.reshape(gradient.shape)
 
 
 def _silu(x, batch):
@@ -183,8 +194,8 @@ def activation(kind: str) -> Layer:
 def _drop(x, batch, rate):
     if batch.generator is None or rate == 0:
         return x, lambda gradient: gradient
-    kept = (batch.generator.random(x.shape, np.float32) >= rate) / x.dtype.type(1 - rate)
-    return x * kept, lambda gradient: gradient * kept
+    kept, boost = batch.generator.random(x.shape, np.float32) >= rate, 1 / (1 - rate)
+    return x * kept * boost, lambda gradient: gradient * kept * boost
 
 
 def dropout(rate: float) -> Layer:

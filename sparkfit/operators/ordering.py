@@ -13,10 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.functions.expressions import constant, count_below, quoted
+from sparkfit.functions.expressions import quoted
+from sparkfit.operators.bins import Binning, with_bins
 from sparkfit.runtime.frames import named, parallelism
 
 ROWS_PER_RANGE = 2_000_000
+RANGES_PER_CORE = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 _MICROSECOND_FORMATS = (
@@ -25,22 +27,22 @@ _MICROSECOND_FORMATS = (
 )
 
 
-def range_number(rows: DataFrame, keys: Sequence[str]) -> str:
-    """SQL for a number that never falls as the keys rise and splits the rows about evenly.
+def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Binning:
+    """Cuts of the keys' sort order that split the rows about evenly.
 
-    The cuts come from a bounded sample and are fixed in the expression, so a retried task puts
-    each row where it went before. They steer the work only and never change a result.
+    The cuts come from a bounded sample and are then fixed, so a retried task puts each row where
+    it went before. They steer the work only and never change a result.
     """
     key = "struct(" + ", ".join(f"{quoted(k)} AS key_{at}" for at, k in enumerate(keys)) + ")"
     total = rows.count()
-    ranges = min(MAX_RANGES, max(2 * parallelism(rows.sparkSession), total // ROWS_PER_RANGE))
+    wanted = max(RANGES_PER_CORE * parallelism(rows.sparkSession), total // ROWS_PER_RANGE)
+    ranges = min(wanted, MAX_RANGES)
     share = min(1.0, ranges * SAMPLES_PER_RANGE / max(total, 1))
     sample = rows.selectExpr(f"{key} AS key").sample(share, seed=0)
     listed = sample.selectExpr(f"to_json(sort_array(collect_set(key)), {_MICROSECOND_FORMATS})")
     sampled_keys = json.loads(listed.first()[0])
-    cuts = sampled_keys[:: len(sampled_keys) // ranges + 1]
-    ascending = constant(cuts, f"array<{sample.dtypes[0][1]}>")
-    return count_below(key, f"sort_array({ascending})", len(cuts))
+    cuts = sampled_keys[:: len(sampled_keys) // ranges + 1][1:]
+    return Binning(key, [cuts], sample.dtypes[0][1])
 
 
 def totals_before(
@@ -57,8 +59,8 @@ def totals_before(
     group instead. ``order`` must be unique within a group. If ``rows`` is costly to compute, pass
     a cheaper table with similarly spread keys as ``keys_like``.
     """
-    cut = range_number(rows if keys_like is None else keys_like, [*group, *order])
-    ranged = rows.selectExpr("*", f"{cut} AS _range")
+    cuts = key_ranges(rows if keys_like is None else keys_like, [*group, *order])
+    ranged = with_bins(rows, {"_range": cuts})
     groups, sort = [quoted(name) for name in group], [quoted(name) for name in order]
     part, summed = [*groups, "_range"], {**amounts, **(whole or {})}
 

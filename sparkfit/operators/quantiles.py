@@ -1,4 +1,4 @@
-"""Exact order statistics without sorting, and their cheaper approximate counterpart.
+"""Order statistics without sorting: exact, or sooner within a guaranteed rank error.
 
 Spark's own exact percentile keeps every distinct value in one task. Here each pass builds a
 histogram, which is combined map-side, and the next pass looks only into the bins that hold a
@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.functions.expressions import is_finite, number, quoted, text, vector
-from sparkfit.runtime.frames import collect_bounded, named, parallelism, small_table
+from sparkfit.functions.expressions import is_finite, vector
+from sparkfit.runtime.frames import collect_bounded, named, small_table
 
 BINS_PER_PASS = 4096
 BINS_PER_OCTAVE = 32
@@ -48,12 +48,15 @@ class RankIndex:
 
     ``values`` has the non-null columns ``grp`` and ``value``, a finite double or a bigint. Groups
     are things like columns, classes or tree nodes. For any number of groups, sort instead:
-    see ``operators.ordering``.
+    see ``operators.ordering``. With a ``rank_error``, a result may be a real value that lies up to
+    that share of its group before the wanted one.
     """
 
-    def __init__(self, values: DataFrame, bins: int = BINS_PER_PASS):
-        self._values, self._bins = values, bins
-        magnitude = f"floor(log2(abs(double(value))) * {BINS_PER_OCTAVE})"
+    def __init__(self, values: DataFrame, rank_error: float = 0.0, bins: int = BINS_PER_PASS):
+        self._values, self._rank_error, self._bins = values, rank_error, bins
+        # With an allowed error, a first histogram this fine usually makes a second pass needless.
+        per_octave = min(bins, math.ceil(0.25 / rank_error)) if rank_error else BINS_PER_OCTAVE
+        magnitude = f"floor(log2(abs(double(value))) * {per_octave})"
         self._coarse = _histograms(values, "grp", "signum(value)", magnitude)
         self.sizes: dict[Hashable, int] = {
             group: int(histogram["size"].sum()) for group, histogram in self._coarse.items()
@@ -66,13 +69,16 @@ class RankIndex:
             for group, wanted in ranks.items()
             for rank in wanted
         }
-        while unsettled := sorted({span for span in spans.values() if span.low < span.high}):
+        while unsettled := sorted(filter(self._is_too_wide, set(spans.values()))):
             finer = self._look_into(unsettled)
             for (group, rank), span in spans.items():
                 if span in finer:
                     spans[group, rank] = _span_holding(rank, group, finer[span], span.below)
         return {key: span.low for key, span in spans.items()}
 
+    def _is_too_wide(self, span: _Span) -> bool:
+        return span.low < span.high and span.size - 1 > self._rank_error * self.sizes[span.group]
+
     def _look_into(self, spans: list[_Span]) -> dict[_Span, pd.DataFrame]:
         types = dict(self._values.dtypes)
         wanted = small_table(
@@ -85,8 +91,8 @@ class RankIndex:
         offset = "double(value - start)"
         even_bin = f"floor({offset} / double(stop - start) * {self._bins})"
         found = _histograms(inside, "span", f"IF(span_size <= {self._bins}, {offset}, {even_bin})")
-        if any(place not in found or found[place]["size"].sum() != span.size
-               for place, span in enumerate(spans)):
+        recounted = {place: histogram["size"].sum() for place, histogram in found.items()}
+        if recounted != {place: span.size for place, span in enumerate(spans)}:
             raise RuntimeError("the rows changed between two passes; they must be deterministic")
         return {span: found[place] for place, span in enumerate(spans)}
 
@@ -109,14 +115,13 @@ def _span_holding(rank: int, group: Hashable, histogram: pd.DataFrame, below: in
 
 
 def group_quantiles(
-    values: DataFrame, shares: Sequence[float], interpolation: str = "nearest"
+    index: RankIndex, shares: Sequence[float], interpolation: str = "nearest"
 ) -> dict[Hashable, list[float]]:
-    """Exact quantiles of ``value`` for each of a few groups ``grp``."""
+    """The given quantiles of each of an index's groups."""
     if interpolation not in POSITION_RULES:
         raise ValueError(f"unknown interpolation {interpolation!r}; use {list(POSITION_RULES)}")
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("quantiles lie between 0 and 1")
-    index = RankIndex(values)
     positions = {
         group: [POSITION_RULES[interpolation](size, share) for share in shares]
         for group, size in index.sizes.items()
@@ -133,7 +138,7 @@ def group_quantiles(
         weight = position % 1
         return lower if lower == upper else lower * (1 - weight) + upper * weight
 
-    return {group: [value_at(group, each) for each in wanted] for group, wanted in positions.items()}
+    return {group: [value_at(group, each) for each in positions[group]] for group in positions}
 
 
 def finite_cells(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
@@ -148,7 +153,7 @@ def column_quantiles(
     """Exact quantiles of each column's finite values. A column without any has no entry."""
     if not columns:
         return {}
-    found = group_quantiles(finite_cells(rows, columns), shares, interpolation)
+    found = group_quantiles(RankIndex(finite_cells(rows, columns)), shares, interpolation)
     return {columns[place]: quantiles for place, quantiles in found.items()}
 
 
@@ -156,23 +161,3 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column's finite values; the mean of the middle two if even."""
     found = column_quantiles(rows, columns, [0.5], "linear")
     return {column: median for column, (median,) in found.items()}
-
-
-def sketch_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
-) -> DataFrame:
-    """Quantiles in a single pass, each a real value at most ``rank_error`` of the rows off.
-
-    One row per column: feature, finite_rows and quantiles, which is null without finite values.
-    """
-    wanted = ", ".join(map(number, shares))
-    accuracy = math.ceil(4 / rank_error)
-    finite = [f"IF({is_finite(quoted(name))}, double({quoted(name)}), NULL)" for name in columns]
-    sketches = ", ".join(
-        f"named_struct('feature', {text(name)}, 'finite_rows', count({value}), "
-        f"'quantiles', approx_percentile({value}, array({wanted}), {accuracy}))"
-        for name, value in zip(columns, finite)
-    )
-    # The number of sketches to merge then follows the size of the cluster, not of the table.
-    few_tasks = rows.coalesce(2 * parallelism(rows.sparkSession))
-    return few_tasks.selectExpr(f"array({sketches}) AS sketches").selectExpr("inline(sketches)")

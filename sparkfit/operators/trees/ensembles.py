@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.expressions import constant, number, quoted, vector
 from sparkfit.runtime.folders import Folder, shared_root
-from sparkfit.runtime.frames import cached, parallelism
+from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached, parallelism
 from sparkfit.runtime.patterns import side_by_side
 
-# Every level of every tree is a job, so tasks should be neither tiny nor many.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 2_000_000
-
 
 class Candidate(NamedTuple):
     """A binary classifier, and the numeric settings that identify it in the results."""

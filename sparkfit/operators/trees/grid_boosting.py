@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sparkfit.operators.trees.bins import bin_edges, bin_number
+from sparkfit.operators.bins import with_quantile_bins
 from sparkfit.operators.trees.boosting import Ensemble
 from sparkfit.operators.trees.criteria import RELATIVE_TOLERANCE
 from sparkfit.operators.trees.growing import midpoint, numbered_columns, training_columns
@@ -73,11 +73,11 @@ class GridBooster:
         columns, size = numbered_columns(width), examples.count()
         if size == 0:
             raise ValueError("there are no rows to boost on")
-        edges = bin_edges(examples, columns, EDGES_BY_WIDTH[width], size)
-        bins = {f"b{at}": bin_number(x, edges[at]) for at, x in enumerate(columns)}
+        binned = with_quantile_bins(examples, columns, EDGES_BY_WIDTH[width], size)
+        bins = [f"{x}_bin" for x in columns]
         # The logistic gradient is not linear in the label, so its two labels get separate cells.
         side = "y > 0" if self.loss == "logistic" else "TRUE"
-        cells = examples.groupBy(*named(**bins, side=side)).agg(
+        cells = binned.groupBy(*bins, *named(side=side)).agg(
             *named(
                 size="double(count(*))",
                 label="avg(y)",

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from sparkfit.functions.expressions import constant, quoted
-from sparkfit.operators.trees.bins import bin_edges, bin_number
+from sparkfit.operators.bins import with_quantile_bins
 from sparkfit.operators.trees.criteria import Criterion
 from sparkfit.operators.trees.split_search import DIRECT_ROWS, SplitSearch, bucket_count
 from sparkfit.operators.trees.tree import MAX_DEPTH, ROOT, Node, Tree
-from sparkfit.runtime.frames import cached, collect_bounded
+from sparkfit.runtime.frames import balanced, cached, collect_bounded
 
 
 def midpoint(left: float, right: float) -> float:
@@ -59,16 +59,14 @@ class TreeGrower:
 
     @contextmanager
     def prepared(self, rows: DataFrame, features: Sequence[str], label: str) -> Iterator[DataFrame]:
-        """The cached training columns; for a large table with each feature's bucket b0, b1, ..."""
+        """The cached training columns; for a large table also each feature's bin."""
         examples, columns = training_columns(rows, features, label), numbered_columns(len(features))
         size = examples.count()
         if size == 0:
             raise ValueError("there are no rows to grow a tree on")
         if size > self.direct_rows:
-            edges = bin_edges(examples, columns, bucket_count(size), size)
-            buckets = (f"{bin_number(x, edges[at])} AS b{at}" for at, x in enumerate(columns))
-            examples = examples.selectExpr("*", *buckets)
-        with cached(examples) as examples:
+            examples = with_quantile_bins(examples, columns, bucket_count(size), size)
+        with cached(balanced(examples, size)) as examples:
             yield examples
 
     def grow_prepared(self, examples: DataFrame, width: int) -> Tree:
@@ -96,7 +94,7 @@ class TreeGrower:
         slot = tree.at_leaf({at: place for place, at in enumerate(open_nodes)}, "int")
         centers = constant([tree.nodes[at].value for at in open_nodes], "array<double>")
         cells = ", ".join(
-            f"struct({at} AS feature, {x} AS value{f', b{at} AS bucket' if bucketed else ''})"
+            f"struct({at} AS feature, {x} AS value{f', {x}_bin AS bucket' if bucketed else ''})"
             for at, x in enumerate(tree.features)
         )
         return examples.selectExpr("*", f"{slot} AS node").selectExpr(

@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkfit.operators.quantiles import group_quantiles
-from sparkfit.operators.trees.bins import bin_edges, bin_number
+from sparkfit.operators.bins import with_quantile_bins
+from sparkfit.operators.quantiles import RankIndex, group_quantiles
 from sparkfit.operators.trees.criteria import ABSOLUTE_TOLERANCE
 from sparkfit.operators.trees.growing import numbered_columns, training_columns
 from sparkfit.operators.trees.tree import ROOT, Node, Tree, path_to
-from sparkfit.runtime.frames import cached, collect_bounded, named
+from sparkfit.runtime.frames import balanced, cached, collect_bounded, named
 
 _CUT_SCHEMA = "node bigint, feature int, threshold double, loss double"
 
@@ -39,9 +39,8 @@ class MedianTreeGrower:
         size = examples.count()
         if size == 0:
             raise ValueError("there are no rows to grow a tree on")
-        edges = bin_edges(examples, [*columns, "y"], self.bins, size)
-        bins = (f"{bin_number(x, own)} AS {x}_bin" for x, own in zip([*columns, "y"], edges))
-        with cached(examples.selectExpr("*", *bins)) as binned:
+        binned = with_quantile_bins(examples, [*columns, "y"], self.bins, size)
+        with cached(balanced(binned, size)) as binned:
             nodes, open_nodes = {ROOT: Node(None)}, [ROOT]
             for _ in range(self.max_depth):
                 splits = self._best_splits(binned, Tree(columns, nodes), open_nodes)
@@ -52,7 +51,7 @@ class MedianTreeGrower:
             visits = binned.selectExpr("y", f"{Tree(columns, nodes).leaf()} AS leaf").selectExpr(
                 f"explode({path_to('leaf')}) AS grp", "y AS value"
             )
-            medians = group_quantiles(visits, [0.5], "linear")
+            medians = group_quantiles(RankIndex(visits), [0.5], "linear")
         return Tree(features, {at: nodes[at]._replace(value=medians[at][0]) for at in nodes})
 
     def _best_splits(self, binned: DataFrame, tree: Tree, open_nodes: list[int]) -> dict[int, Node]:

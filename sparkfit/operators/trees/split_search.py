@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.functions.expressions import constant, count_below, number, quoted
+from sparkfit.functions.expressions import number, quoted
+from sparkfit.operators.bins import Binning, quantile_edges, with_bins
 from sparkfit.operators.quantiles import finite_cells
-from sparkfit.operators.trees.bins import bin_edges
 from sparkfit.operators.trees.criteria import Criterion
 from sparkfit.runtime.frames import BROADCAST_ROWS, collect_bounded, durable, named, small_table
 
@@ -64,8 +64,10 @@ class SplitSearch:
         if "bucket" in cells.columns:
             candidates = self._bucket_candidates(cells)
         else:
-            points = self._accumulated(self._summed(cells, ["node", "feature", "value"]), "value")
-            candidates = self._near_best(points, "node, feature")
+            # Small nodes need no combining first, so one shuffle serves the sums and the windows.
+            together = cells.repartition("node", "feature")
+            points = self._summed(together, ["node", "feature", "value"])
+            candidates = self._near_best(self._accumulated(points, "value"), "node, feature")
         left, right = self._sides()
         first = "row_number() OVER (PARTITION BY node ORDER BY feature, value) AS place"
         return (
@@ -201,10 +203,8 @@ def split_per_feature(
     }
     most_rows = max((size for size, _ in found.values()), default=0)
     if most_rows > direct_rows:
-        edges = bin_edges(labelled, features, bucket_count(most_rows), most_rows)
-        own_edges = f"{constant(edges, 'array<array<double>>')}[feature]"
-        bucket = count_below("value", own_edges, max(map(len, edges)))
-        cells = cells.selectExpr("*", f"{bucket} AS bucket")
+        edges = quantile_edges(labelled, features, bucket_count(most_rows), most_rows)
+        cells = with_bins(cells, {"bucket": Binning("value", edges, choice="feature")})
     summary = small_table(
         rows.sparkSession,
         ((place, name, *found.get(place, (0, None))) for place, name in enumerate(features)),

@@ -16,6 +16,8 @@ from sparkfit.runtime.folders import shared_root
 
 # Tables of a few fixed-width columns are broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
+# The rows that make a task of an iterative fit worth starting, and that keep it short.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
 
 
 class TooManyRows(ValueError):
@@ -41,6 +43,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def balanced(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal a mid-sized table out to the cores before it is read many times.
+
+    A small table is not worth the shuffle, and a large one has enough partitions already.
+    """
+    cores = parallelism(rows.sparkSession)
+    if not 2 * MIN_TASK_ROWS <= row_count <= cores * MAX_TASK_ROWS:
+        return rows
+    return rows.repartition(min(cores, row_count // MIN_TASK_ROWS))
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where they outlive any executor."""
     shared_root(rows.sparkSession)

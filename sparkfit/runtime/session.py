@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative fits repeat the same stages; a larger cache spares compiling them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods longer than this, so wide stages are better split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparkfit.functions.expressions import text
+from sparkfit.functions.expressions import quoted, sealed, text
 
 SINGLE_ROUTE = "/predict"
 BATCH_ROUTE = "/batch_predict"
@@ -40,18 +40,14 @@ def check_requests(requests: DataFrame, width: int) -> DataFrame:
     vectors = (
         f"IF(_listed RLIKE {text(_VECTOR_LIST)}, from_json(_listed, 'array<array<double>>'), NULL)"
     )
+    outcome = {"status": "_status", "vectors": "IF(_status = 'ok', _vectors, NULL)"}
     return (
         requests.selectExpr("*", f"{documents} AS _documents")
         .selectExpr("*", f"{field} AS _field")
         .selectExpr("*", f"IF(route = {single}, concat('[', _field, ']'), _field) AS _listed")
         .selectExpr("*", f"{vectors} AS _vectors")
         .selectExpr("*", f"{status} AS _status")
-        # A filter does not move below a generator, so it cannot make Spark parse a body twice.
-        .selectExpr(
-            *requests.columns,
-            "inline(array(struct(_status, IF(_status = 'ok', _vectors, NULL)))) "
-            "AS (status, vectors)",
-        )
+        .selectExpr(*map(quoted, requests.columns), sealed(outcome))
     )
 
 

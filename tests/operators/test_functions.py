@@ -23,14 +23,6 @@ def test_literals_keep_every_value(spark):
     assert_rows([tuple(row)], [(numbers, words, *numbers, *words)], tolerance=0)
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9, 300])
-def test_count_below_is_a_binary_search(spark, size):
-    edges = [float(2 * place) for place in range(size)]
-    found = expressions.count_below("id", expressions.constant(edges, "array<double>"), size)
-    expected = [(value, np.searchsorted(edges, value)) for value in range(-1, 2 * size + 1)]
-    assert_rows(spark.range(-1, 2 * size + 1).selectExpr("id", found), expected)
-
-
 def test_clamp_leaves_null_and_nan(table):
     rows = table("x double", [(-INF,), (0.5,), (9.0,), (INF,), (NAN,), (None,)])
     expected = [(0.0,), (0.5,), (1.0,), (1.0,), (NAN,), (None,)]

@@ -67,7 +67,7 @@ def test_gradients_match_finite_differences(network, width, loss):
 
 def test_gelu_is_exact():
     x = np.concatenate([np.linspace(-12, 12, 10_001), [1e6, -1e6]])
-    np.testing.assert_allclose(activation("gelu").run(x, None)[0], networks.gelu(x), atol=1e-12)
+    np.testing.assert_allclose(activation("gelu").run(x, Pass({}))[0], networks.gelu(x), atol=1e-12)
 
 
 @settings(max_examples=20, deadline=None, database=None)

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sparkfit.operators.bins import Binning, with_bins
 from sparkfit.operators.impurity import class_impurity, regression_impurity
-from sparkfit.operators.ordering import range_number, totals_before, with_rank
-from sparkfit.operators.quantiles import RankIndex, column_quantiles, sketch_quantiles
+from sparkfit.operators.ordering import key_ranges, totals_before, with_rank
+from sparkfit.operators.quantiles import RankIndex, column_quantiles
 from sparkfit.runtime.frames import small_table
 from tests.helpers import assert_rows, frame
 
@@ -44,7 +45,20 @@ def test_columns_without_finite_values_have_no_quantiles(table):
     rows = table("a double, b int", [(math.nan, 1), (None, 3), (math.inf, None)])
     assert column_quantiles(rows, ["a", "b"], [0.5], "linear") == {"b": [2.0]}
     assert column_quantiles(rows.limit(0), ["a", "b"], [0.5]) == {}
-    assert_rows(sketch_quantiles(rows, ["a", "b"], [1], 0.01), [("a", 0, None), ("b", 2, [3.0])])
+
+
+def test_a_rank_error_is_kept_even_where_values_crowd(spark):
+    crowded = spark.range(50_000).selectExpr("0 AS grp", "1e9 + id AS value")
+    (found,) = RankIndex(crowded, rank_error=0.001).values_at({0: [12_345]}).values()
+    assert 12_345 - 50 <= found - 1e9 <= 12_345
+
+
+def test_bins_count_the_edges_below(spark):
+    edges = {f"bin {size}": list(range(0, 2 * size, 2)) for size in (0, 1, 2, 7, 8, 9, 300)}
+    binnings = {name: Binning("id", [own]) for name, own in edges.items()}
+    binned = frame(with_bins(spark.range(-1, 602), binnings).where("`bin 300` >= 0"), "id")
+    for name, own in edges.items():
+        assert binned[name].tolist() == np.searchsorted(own, range(-1, 602)).tolist()
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +87,7 @@ def test_running_totals_cross_the_cuts_of_a_hot_group(spark, skewed):
     assert (result.before == groups.cumsum() - result.amount).all()
     assert (result["all"] == groups.transform("sum")).all()
 
-    ranges = frame(rows.selectExpr(f"{range_number(rows, ['the group', 'at', 'id'])} AS r"), "r")
+    ranges = frame(with_bins(rows, {"r": key_ranges(rows, ["the group", "at", "id"])}), "r")
     assert ranges.r.value_counts().max() < len(skewed) * max(0.2, 2 / ranges.r.nunique())
 
 
