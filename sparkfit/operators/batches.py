@@ -57,7 +57,9 @@ def draw_batches(
     return pool.join(tickets, "_ticket").selectExpr("series", "step", *map(quoted, rows.columns))
 
 
-def _ticketed_pool(rows: DataFrame, id_column: str, needed: int, total: int, seed: int) -> DataFrame:
+def _ticketed_pool(
+    rows: DataFrame, id_column: str, needed: int, total: int, seed: int
+) -> DataFrame:
     """At least ``needed`` random rows, numbered from 0 in random order in ``_ticket``."""
     key = uniform(f"batch pool:{seed}", quoted(id_column))
     share = min(1.0, (needed + 10 * math.sqrt(needed) + 100) / total)

@@ -94,8 +94,9 @@ def _measure(counts: DataFrame, columns: int, **more: str) -> list[dict]:
         "total": "sum(times)",
         **more,
     }
-    summary = collect_bounded(counts.groupBy("column_no").agg(*named(**figures)), columns, "columns")
-    found = {record["column_no"]: record for record in summary.to_pylist()}
+    summary = counts.groupBy("column_no").agg(*named(**figures))
+    records = collect_bounded(summary, columns, "columns").to_pylist()
+    found = {record["column_no"]: record for record in records}
     return [found.get(place, dict.fromkeys(figures, 0)) for place in range(columns)]
 
 

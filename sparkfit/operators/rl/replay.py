@@ -18,12 +18,12 @@ from sparkfit.functions.expressions import number
 from sparkfit.operators.ordering import totals_before
 from sparkfit.operators.rl.steps import MOVE, PLAYING_ORDER, distinct_steps, with_next_action
 from sparkfit.runtime.folders import scratch_folder
-from sparkfit.runtime.frames import named, small_table
+from sparkfit.runtime.frames import broadcast_if_small, durable, named, small_table
 from sparkfit.runtime.patterns import in_waves
 
 RULES = ("q_learning", "sarsa")
 Q_SCHEMA = "run_id bigint, state int, action int, q double, updates bigint"
-STEPS_PER_WAVE = 4_000_000
+STEPS_PER_WAVE = 1_000_000
 _GREEDY = -1
 
 
@@ -49,13 +49,17 @@ class Replay:
 
     def q_tables(self, log: DataFrame, start: DataFrame | None = None) -> DataFrame:
         """The updated cells of every run in the log, continuing from the tables in ``start``."""
-        spark = log.sparkSession
-        tables = small_table(spark, [], Q_SCHEMA) if start is None else start
-        steps = self._updates(log)
-        longest = log.groupBy("run_id").count().selectExpr("max(count)").first()[0] or 0
-        if longest <= self.wave_steps:
-            return self._advance(steps, tables)
-
+        tables = small_table(log.sparkSession, [], Q_SCHEMA) if start is None else start
+        long_runs = durable(log.groupBy("run_id").count().where(f"count > {self.wave_steps}"))
+        how_many, longest = long_runs.selectExpr("count(*)", "max(count)").first()
+        if how_many == 0:
+            return self._advance(self._updates(log), tables)
+        long_runs = broadcast_if_small(long_runs, how_many)
+        at_once = self._advance(self._updates(log.join(long_runs, "run_id", "anti")), tables)
+        return at_once.union(self._in_waves(log.join(long_runs, "run_id", "semi"), tables, longest))
+
+    def _in_waves(self, log: DataFrame, tables: DataFrame, longest: int) -> DataFrame:
+        spark, steps = log.sparkSession, self._updates(log)
         numbered = totals_before(steps, ["run_id"], PLAYING_ORDER, {"step_no": "1"}, keys_like=log)
         waves = math.ceil(longest / self.wave_steps)
         folder = scratch_folder(spark, "q-tables")

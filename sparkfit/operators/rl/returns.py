@@ -35,7 +35,7 @@ def with_returns(
     factor = number(discount)
     from_block_start = f"pow({factor}, t % {length})"
     later_in_block = "PARTITION BY episode_id, _block ORDER BY t DESC ROWS UNBOUNDED PRECEDING"
-    # A step's return is _near + _far * _carry, the carry being the return at the next block's start.
+    # A step's return is _near + _far * _carry; the carry is the return at the next block's start.
     local = steps.selectExpr("*", f"t DIV {length} AS _block").selectExpr(
         "*",
         f"sum(reward * {from_block_start}) OVER ({later_in_block}) / {from_block_start} AS _near",

@@ -11,6 +11,7 @@ from sparkfit.operators.neural.scoring import Model, classify
 from sparkfit.runtime.frames import named
 from sparkfit.sources.requests import SINGLE_ROUTE, accepted_vectors, check_requests
 
+ANSWER_FIELDS = ("prediction", "probabilities", "confidence")
 PREDICTION_SCHEMA = (
     "request_id bigint, route string, position int, prediction int, probabilities array<double>, "
     "confidence double, model_version string"
@@ -30,16 +31,15 @@ class Service:
 
     def predict(self, checked: DataFrame) -> DataFrame:
         """One prediction per vector of the accepted requests."""
-        return classify(accepted_vectors(checked), "features", self.model).selectExpr(
-            *("request_id", "route", "position", "prediction", "probabilities", "confidence"),
-            f"{text(self.version)} AS model_version",
-        )
+        version = f"{text(self.version)} AS model_version"
+        scored = classify(accepted_vectors(checked), "features", self.model)
+        return scored.selectExpr("request_id", "route", "position", *ANSWER_FIELDS, version)
 
 
 def json_responses(predictions: DataFrame) -> DataFrame:
     """One JSON ``response`` per request. A group is no larger than the one body it came from."""
-    answer = "struct(position, struct(prediction, probabilities, confidence) AS answer)"
-    fields = (f"answers[0].{name} AS {name}" for name in ("prediction", "probabilities", "confidence"))
+    answer = f"struct(position, struct({', '.join(ANSWER_FIELDS)}) AS answer)"
+    fields = (f"answers[0].{name} AS {name}" for name in ANSWER_FIELDS)
     single = f"to_json(struct({', '.join(fields)}, model_version))"
     batch = "to_json(struct(answers AS predictions, model_version))"
     response = f"IF(route = {text(SINGLE_ROUTE)}, {single}, {batch})"

@@ -144,10 +144,10 @@ def shared_content(
     Gives ``first_<part>_id`` and ``<part>_rows`` for each part, and ``labels_differ``. Content is
     identified by its SHA-256 digest, so only 32 bytes of each distinct row are shuffled.
     """
-    split, label = quoted(split_column), quoted(label_column)
+    row_id, label, split = quoted(id_column), quoted(label_column), quoted(split_column)
     digest = f"unhex(sha2(to_json(struct({', '.join(map(quoted, content))})), 256))"
     belongs = {part: f"{split} = {text(part)}" for part in parts}
-    firsts = {f"first_{p}_id": f"min(IF({b}, {quoted(id_column)}, NULL))" for p, b in belongs.items()}
+    firsts = {f"first_{part}_id": f"min(IF({belongs[part]}, {row_id}, NULL))" for part in parts}
     counts = {f"{part}_rows": f"count_if({test})" for part, test in belongs.items()}
     labels_differ = f"coalesce(min({label}) != max({label}), FALSE)"
     return (

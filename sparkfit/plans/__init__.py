@@ -1,6 +1,6 @@
 """Ready-made jobs over the tables of ``sources.tables``.
 
-Every job is a function of ``(spark, data_dir)`` that returns its main result. A job that also writes
-tables, models or reports takes an ``output_dir``, and without one uses a new folder under
+Every job is a function of ``(spark, data_dir)`` that returns its main result. A job that also
+writes tables, models or reports takes an ``output_dir``, and without one uses a new folder under
 ``spark.checkpoint.dir``. The ``sql`` folder states results in plain SQL for the tests to compare.
 """

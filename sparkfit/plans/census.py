@@ -19,7 +19,7 @@ from sparkfit.operators.trees.ensembles import (
 )
 from sparkfit.plans.inputs import CENSUS_COLUMNS, CENSUS_FIELDS, HIGH_INCOME, census_records
 from sparkfit.runtime.folders import Folder, output_folder
-from sparkfit.runtime.frames import collect_bounded, durable
+from sparkfit.runtime.frames import collect_bounded, staged
 from sparkfit.runtime.patterns import side_by_side
 from sparkfit.sources.tables import read_table
 
@@ -30,7 +30,7 @@ SEED = 42
 def _complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed complete lines, parsed once for the several passes that follow."""
     records = census_records(spark, data_dir).where("status = 'complete'")
-    return durable(records.selectExpr("line_id", *CENSUS_COLUMNS))
+    return staged(records.selectExpr("line_id", *CENSUS_COLUMNS))
 
 
 def census_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def _compare(
     split = holdout_split(lines, "line_id", 0.3, SEED)
     label = f"int(income = {text(HIGH_INCOME)}) AS label"
     encoded = RankEncoder(PREDICTORS).fit(lines).transform(split.rows)
-    encoded = durable(encoded.selectExpr("line_id", "split", label, *PREDICTORS))
+    encoded = staged(encoded.selectExpr("line_id", "split", label, *PREDICTORS))
     train = encoded.where("split = 'train'")
     fitted = fit_candidates(train, PREDICTORS, "line_id", candidates, split.sizes["train"])
     scored = out.write_table("predictions", score_candidates(encoded, PREDICTORS, fitted))

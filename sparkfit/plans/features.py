@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.dates import date_parts, decimal_year_to_date
-from sparkfit.functions.expressions import all_finite, number, quoted, text
+from sparkfit.functions.expressions import all_finite, number, quoted, text, vector
 from sparkfit.functions.polynomials import polynomial_terms
 from sparkfit.operators.features import (
     Clipper,
@@ -139,6 +139,13 @@ def interaction_features(spark: SparkSession, data_dir: str, degree: int = 3) ->
     return expanded.drop(*FEATURES)
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop incomplete rows, and pack the others as 32-bit vectors that end in a bias of 1."""
+    complete = read_table(spark, data_dir, "feature_rows").dropna(subset=[*FEATURES, "target"])
+    packed = f"{vector(FEATURES, 'float', bias=True)} AS features"
+    return complete.selectExpr("row_id", packed, "target")
+
+
 def polynomial_basis(spark: SparkSession, data_dir: str, degree: int = 5) -> DataFrame:
     """Expand the flower measures into every monomial up to a degree, lowest degree first."""
     flowers = read_table(spark, data_dir, "flower_samples").where(all_finite(FLOWER_MEASURES))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfit.functions.expressions import text
 from sparkfit.functions.scores import is_positive, sign
 from sparkfit.operators.mesh import Axis, line_mesh, plane_mesh
+from sparkfit.operators.metrics import accuracy
 from sparkfit.operators.statistics import column_statistics
-from sparkfit.operators.trees.criteria import gini
+from sparkfit.operators.trees.criteria import entropy, gini
 from sparkfit.operators.trees.grid_boosting import GridBooster
 from sparkfit.operators.trees.growing import TreeGrower
 from sparkfit.operators.trees.median import MedianTreeGrower
@@ -18,6 +21,7 @@ from sparkfit.operators.trees.tree import Tree
 from sparkfit.plans.inputs import point_records
 from sparkfit.runtime.folders import Folder, output_folder
 from sparkfit.runtime.frames import durable
+from sparkfit.runtime.patterns import side_by_side
 from sparkfit.sources.tables import read_table
 
 PLANE = ["x0", "x1"]
@@ -30,6 +34,9 @@ class _Points(NamedTuple):
     everything: DataFrame
     train: DataFrame
 
+    def with_label(self, label: str) -> _Points:
+        return _Points(*(rows.selectExpr("*", f"{label} AS label") for rows in self))
+
 
 def _load_points(data_dir: str, kind: str, columns: Sequence[str], out: Folder) -> _Points:
     """Parse the ``cls`` or ``reg`` files once, and report how many of their lines are unusable."""
@@ -62,14 +69,30 @@ def gini_tree_regions(
 ) -> DataFrame:
     """Map the decision regions of exact Gini trees of every depth up to ``max_depth``."""
     out = output_folder(spark, output_dir, "gini_tree_regions")
-    train = _load_points(data_dir, "cls", PLANE, out).train
-    classed = train.selectExpr(*PLANE, f"{is_positive('y')} AS label")
-    tree = TreeGrower(gini(2), max_depth).grow(classed, PLANE, "label")
+    train = _load_points(data_dir, "cls", PLANE, out).with_label(is_positive("y")).train
+    tree = TreeGrower(gini(2), max_depth).grow(train, PLANE, "label")
     regions = _at_each_depth(tree, max_depth, _plane_around(train))
     regions = regions.withColumn("prediction", regions.prediction.cast("int"))
     return out.write_table("regions", regions)
 
 
+def tree_depth_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 6
+) -> DataFrame:
+    """Compare Gini and entropy trees of every depth by their training and test accuracy."""
+    out = output_folder(spark, output_dir, "tree_depth_sweep")
+    points = _load_points(data_dir, "cls", PLANE, out).with_label(is_positive("y"))
+    criteria = {"gini": gini(2), "entropy": entropy(2)}
+
+    def accuracies(name: str) -> DataFrame:
+        tree = TreeGrower(criteria[name], max_depth).grow(points.train, PLANE, "label")
+        scored = _at_each_depth(tree, max_depth, points.everything)
+        shares = accuracy(scored, "label", by=["max_depth", "source_file"])
+        return shares.selectExpr(f"{text(name)} AS criterion", "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, accuracies, list(criteria)))
+
+
 def median_tree_curves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 6
 ) -> DataFrame:
@@ -113,8 +136,7 @@ def boosting_logistic_classifier(
 ) -> DataFrame:
     """Boost depth-3 trees on logistic loss, and classify by the score's sign at each size."""
     out = output_folder(spark, output_dir, "boosting_logistic_classifier")
-    points = _load_points(data_dir, "cls", PLANE, out)
-    signed = _Points(*(rows.selectExpr("*", "IF(y > 0, 1, -1) AS label") for rows in points))
+    signed = _load_points(data_dir, "cls", PLANE, out).with_label("IF(y > 0, 1, -1)")
     booster = GridBooster("logistic", max(sizes), max_depth=3)
     return _boosted_signs(signed, "label", booster, sizes, out)
 

@@ -21,6 +21,7 @@ from sparkfit.operators.linear.least_squares import (
 )
 from sparkfit.operators.linear.moments import Moments, moments_by, moments_of, pooled
 from sparkfit.operators.metrics import error_measures
+from sparkfit.operators.trees.boosting import logistic_gradient, squared_gradient
 from sparkfit.plans.inputs import IS_TEST, IS_TRAIN, complete_deals, complete_features
 from sparkfit.runtime.folders import Folder, output_folder
 from sparkfit.runtime.frames import collect_bounded, small_table
@@ -88,8 +89,17 @@ def _house_prices(data_dir: str, solver: Solver, out: Folder) -> DataFrame:
 
 def ridge_cv_scores(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Give the held-out error of ridge regression for every penalty and fold."""
+    return _fold_scores(spark, data_dir, ridge, folds)
+
+
+def lasso_cv_scores(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+    """Give the held-out error of lasso regression for every penalty and fold."""
+    return _fold_scores(spark, data_dir, lasso, folds)
+
+
+def _fold_scores(spark: SparkSession, data_dir: str, solver: Solver, folds: int) -> DataFrame:
     parts = fold_moments(complete_features(spark, data_dir), WITH_RESPONSE, "row_id", folds)
-    scores = cross_validate(parts, ridge, ALPHAS)
+    scores = cross_validate(parts, solver, ALPHAS)
     return small_table(
         spark,
         (
@@ -218,3 +228,19 @@ def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction = weighted_sum(FEATURES, _stored_weights(spark, data_dir))
     rows = complete_features(spark, data_dir)
     return error_measures(rows.selectExpr("response", f"{prediction} AS prediction"), "response")
+
+
+def pseudo_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give what a first boosted tree would fit, starting from the stored linear model's score.
+
+    These are the negated gradients of the squared loss on the response, and of the logistic loss
+    on the class, which is null for a row without one.
+    """
+    score = weighted_sum(FEATURES, _stored_weights(spark, data_dir))
+    rows = complete_features(spark, data_dir).selectExpr("*", f"{score} AS score")
+    return rows.select(
+        "row_id",
+        "score",
+        (-squared_gradient(rows.response, rows.score)).alias("squared_residual"),
+        (-logistic_gradient(2 * rows.target - 1, rows.score)).alias("logistic_residual"),
+    )

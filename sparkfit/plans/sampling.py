@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import vector
 from sparkfit.functions.images import is_whole_image
+from sparkfit.operators import splits
 from sparkfit.operators.augmentation import augment, gaussian_noise
 from sparkfit.operators.batches import draw_batches, lay_out_epochs
 from sparkfit.operators.features import Clipper, Imputer
-from sparkfit.operators.splits import shared_content, three_way_split
 from sparkfit.plans.inputs import IS_TRAIN, labelled_digits, labelled_features
 from sparkfit.runtime.folders import output_folder
 from sparkfit.runtime.frames import durable, small_table, spread
@@ -33,7 +33,8 @@ def prepare_training_splits(
     Writes the parts as 32-bit vectors under ``splits``, and the fitted stages under ``cleaning``.
     """
     out = output_folder(spark, output_dir, "prepare_training_splits")
-    split = three_way_split(labelled_features(spark, data_dir), "row_id", "target", ratios, seed)
+    rows = labelled_features(spark, data_dir)
+    split = splits.three_way_split(rows, "row_id", "target", ratios, seed)
     cleaning = Pipeline(stages=[Imputer(FEATURES), Clipper(FEATURES)]).fit(split.part("train"))
     cleaning.save((out / "cleaning").path)
     prepared = cleaning.transform(split.rows).selectExpr(
@@ -45,6 +46,35 @@ def prepare_training_splits(
     return prepared
 
 
+def stratified_split(
+    spark: SparkSession, data_dir: str, ratios: Sequence[float] = (0.8, 0.1, 0.1), seed: int = 42
+) -> DataFrame:
+    """Assign the labelled flowers to train, val and test, keeping the kinds' uneven shares."""
+    flowers = read_table(spark, data_dir, "flower_samples").where("label IS NOT NULL")
+    kinds = flowers.select("sample_id", "label")
+    return splits.three_way_split(kinds, "sample_id", "label", ratios, seed).rows
+
+
+def holdout_split(
+    spark: SparkSession, data_dir: str, test_size: int | float = 0.3, seed: int = 42
+) -> DataFrame:
+    """Hold out an exact number or share of all sales calls at random."""
+    calls = read_table(spark, data_dir, "campaign_contacts").select("contact_id")
+    return splits.holdout_split(calls, "contact_id", test_size, seed).rows
+
+
+def ordered_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Assign the first labelled feature rows by id to train, and the rest to test."""
+    ids = labelled_features(spark, data_dir).select("row_id")
+    return splits.ordered_split(ids, "row_id", train_share).rows
+
+
+def kfold_assign(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+    """Assign the training file's house sales to contiguous cross-validation folds."""
+    deals = read_table(spark, data_dir, "home_deals").where(IS_TRAIN).select("deal_no")
+    return splits.with_folds(deals, "deal_no", folds)
+
+
 def minibatch_sample(
     spark: SparkSession, data_dir: str, steps: int = 1000, batch_size: int = 100
 ) -> DataFrame:
@@ -82,4 +112,4 @@ def noise_augmentation(
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the digit images that leak from the training file into the test file."""
     images = spread(read_table(spark, data_dir, "digit_images").where(is_whole_image("pixels")))
-    return shared_content(images, ["pixels"], "image_id", "label", split_column="source_file")
+    return splits.shared_content(images, ["pixels"], "image_id", "label", "source_file")

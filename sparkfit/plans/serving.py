@@ -8,7 +8,7 @@ from sparkfit.operators.neural.networks import SequenceTransformer
 from sparkfit.operators.neural.scoring import Model
 from sparkfit.operators.serving import Service, json_responses
 from sparkfit.runtime.folders import output_folder
-from sparkfit.runtime.frames import cached, durable
+from sparkfit.runtime.frames import cached, staged
 from sparkfit.sources.requests import accepted_vectors, check_requests, rejected_requests
 from sparkfit.sources.tables import FEATURES, read_table
 
@@ -31,7 +31,7 @@ def validate_requests(
 ) -> DataFrame:
     """Give every request its status; write accepted vectors and rejected requests apart."""
     out = output_folder(spark, output_dir, "validate_requests")
-    checked = durable(check_requests(_distinct_requests(spark, data_dir), NETWORK.inputs))
+    checked = staged(check_requests(_distinct_requests(spark, data_dir), NETWORK.inputs))
     out.write_table("vectors", accepted_vectors(checked))
     out.write_table("rejected", rejected_requests(checked))
     vectors = "IF(status = 'ok', size(vectors), 0) AS vectors"

@@ -16,11 +16,14 @@ WITH RECURSIVE nodes AS (
     GROUP BY place
 ), ticks AS (
     SELECT place, tick::INT AS tick, low + 0.1::DOUBLE * tick AS value
-    FROM (SELECT *, unnest(range(((high - low) * 10)::INT + 2)) AS tick FROM summary WHERE place < 2)
+    FROM (
+        SELECT *, unnest(range(((high - low) * 10)::INT + 2)) AS tick FROM summary WHERE place < 2
+    )
     WHERE value < high
 ), walk AS (
     SELECT a.tick AS i, b.tick AS j, 1 AS node,
-           [a.value, b.value] || (SELECT list(mean ORDER BY place) FROM summary WHERE place > 1) AS x
+           [a.value, b.value]
+               || (SELECT list(mean ORDER BY place) FROM summary WHERE place > 1) AS x
     FROM ticks a JOIN ticks b ON b.place = a.place + 1
     UNION ALL
     SELECT i, j, 2 * node + IF(x[place + 1] <= threshold, 0, 1), x

@@ -77,18 +77,24 @@ def sarsa_replay(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _replay_job(spark, data_dir, output_dir, "sarsa")
 
 
-def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the best action that each Q-learning run ended with, in every state it visited."""
-    tables = _replayed(read_table(spark, data_dir, "taxi_steps"), "q_learning")
+def greedy_policy(spark: SparkSession, data_dir: str, learner: str = "q_learning") -> DataFrame:
+    """Give the best action that each of a learner's runs ended with, in every state it visited."""
+    tables = _replayed(read_table(spark, data_dir, "taxi_steps"), learner)
     return greedy_actions(tables, TAXI.actions, by=["run_id"], untried=0.0)
 
 
 def greedy_policy_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out what each run's greedy policy would earn, from the outcomes that all runs logged."""
+    """Work out what each Q-learning run's greedy policy would earn, from all logged outcomes."""
     log = read_table(spark, data_dir, "taxi_steps")
     return policy_values(greedy_policy(spark, data_dir), log, TAXI)
 
 
+def sarsa_policy_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what each SARSA run's greedy policy would earn, from all logged outcomes."""
+    log = read_table(spark, data_dir, "taxi_steps")
+    return policy_values(greedy_policy(spark, data_dir, "sarsa"), log, TAXI)
+
+
 def offline_q_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn one table of best-action values from the pooled steps of all runs."""
     values = ValueSolver().optimal_values(read_table(spark, data_dir, "taxi_steps"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkfit.runtime.folders import shared_root
+from sparkfit.runtime.folders import scratch_folder, shared_root
 
 # Tables of a few fixed-width columns are broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
@@ -60,6 +60,11 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``durable``, for wide rows: as Parquet, so later passes read only what they need."""
+    return scratch_folder(rows.sparkSession, "staged").write_table("rows", rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for a block that reads them repeatedly."""

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkfit.runtime.folders import scratch_folder
+from sparkfit.runtime.frames import parallelism
+
+TASKS_PER_CORE = 4
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -56,8 +59,9 @@ def tree_reduce(
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[T]:
         return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
 
-    tasks = rows.rdd.getNumPartitions()
-    partial = rows.mapInArrow(
+    # The number of summaries then follows the size of the cluster, and not that of the table.
+    tasks = min(rows.rdd.getNumPartitions(), TASKS_PER_CORE * parallelism(rows.sparkSession))
+    partial = rows.coalesce(max(tasks, 1)).mapInArrow(
         lambda batches: merged(summarise(batch) for batch in batches if batch.num_rows),
         "summary binary",
     )

@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative fits repeat the same stages; a larger cache spares compiling them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets methods longer than this, so wide stages are better split up.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sparkfit.functions.expressions import is_finite, quoted, text
+from sparkfit.functions.expressions import is_finite, quoted, sealed, text
 
 INTEGER = "[0-9]{1,9}"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -76,7 +76,7 @@ def parse_numeric(lines: DataFrame, width: int | str, line_column: str = "raw_li
     well_formed = f"size(_numbers) = {width} AND forall(_numbers, _each -> {is_finite('_each')})"
     return (
         lines.where(f"{content} RLIKE {token}")
-        .selectExpr("*", f"{numbers} AS _numbers")
+        .selectExpr("*", sealed({"_numbers": numbers}))
         .selectExpr("*", f"{well_formed} AS well_formed")
         .selectExpr(
             *map(quoted, lines.columns),

@@ -24,7 +24,7 @@ def load_tensors(
 ) -> dict[str, np.ndarray]:
     """Fetch a model whose tensors are exactly those of ``shapes``; None stands for any length."""
     model = weights.where(f"model_name = {text(model_name)}")
-    stored = collect_bounded(model.select("tensor_name", "shape", "weights"), MAX_TENSORS, "tensors")
+    stored = collect_bounded(model, MAX_TENSORS, "tensors")
     names = stored["tensor_name"].to_pylist()
     if not names:
         raise BadCheckpoint(f"there is no model named {model_name!r}")

@@ -7,7 +7,7 @@ finished attempt of each batch, so a batch that is repeated after a failure repl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,24 +25,33 @@ class _Commit(NamedTuple):
     name: str
 
 
+def _live(commits: Sequence[_Commit], before: int | None) -> list[_Commit]:
+    """The last attempt of each earlier batch, from the newest snapshot on."""
+    by_batch = {each.batch: each for each in commits if before is None or each.batch < before}
+    first = max((batch for batch, commit in by_batch.items() if commit.is_snapshot), default=0)
+    return [commit for batch, commit in by_batch.items() if batch >= first]
+
+
 @dataclass(frozen=True)
 class SinkTable:
     """A table with the DDL ``schema``, unique on ``key`` if it has one.
 
     An upsert writes only the changed rows, and readers keep each key's newest. After
     ``changes_per_snapshot`` batches the whole table is written afresh, so reading stays cheap.
-    Folders before the last two snapshots are no longer read and may be expired by the storage.
+    Folders before the last two snapshots are no longer read. Those that this process wrote are
+    removed, and those of earlier runs may be left to the storage's expiry.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
     changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+    _made: list[tuple[int, OwnedFolder]] = field(default_factory=list, init=False, repr=False)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert a batch's rows, or append them if the table has no key."""
         changes = self._stamped(rows, batch)
-        if self.key and len(self._live(before=batch)) >= self.changes_per_snapshot:
+        if self.key and len(_live(self._commits(), batch)) >= self.changes_per_snapshot:
             everything = changes.unionByName(self._scan(before=batch))
             self._commit(self._newest(everything), batch, "snapshot")
         else:
@@ -79,9 +88,15 @@ class SinkTable:
         return rows.groupBy(*self.key).agg(*named(**values, _batch="max(_batch)"))
 
     def _commit(self, stamped: DataFrame, batch: int, kind: str) -> None:
-        attempt = sum(commit.batch == batch for commit in self._commits())
+        commits = self._commits()
+        attempt = sum(commit.batch == batch for commit in commits)
         target = OwnedFolder(self.folder, f"batch-{batch:012d}-{attempt:04d}-{kind}")
         stamped.write.parquet(target.path)
+        self._made.append((batch, target))
+        # Repeating this batch needs the table as it was before it, and nothing older.
+        needed_from = min((commit.batch for commit in _live(commits, batch)), default=0)
+        while self._made[0][0] < needed_from:
+            self._made.pop(0)[1].remove()
 
     def _commits(self) -> list[_Commit]:
         """The finished writes, by batch and then by attempt."""
@@ -91,14 +106,8 @@ class SinkTable:
             commits.append(_Commit(int(batch), kind == "snapshot", name))
         return commits
 
-    def _live(self, before: int | None) -> list[_Commit]:
-        """The last attempt of each batch, from the newest snapshot on."""
-        by_batch = {c.batch: c for c in self._commits() if before is None or c.batch < before}
-        first = max((batch for batch, commit in by_batch.items() if commit.is_snapshot), default=0)
-        return [commit for batch, commit in by_batch.items() if batch >= first]
-
     def _scan(self, before: int | None) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, _batch bigint"
-        if paths := [(self.folder / commit.name).path for commit in self._live(before)]:
+        if paths := [(self.folder / each.name).path for each in _live(self._commits(), before)]:
             return spark.read.schema(schema).parquet(*paths)
         return small_table(spark, [], schema)

@@ -32,7 +32,8 @@ def test_logistic_regression_is_optimal(spark, data_dir, calls, folder):
     is_train = (result.split == "train").to_numpy()
     assert result.contact_id.tolist() == ids.tolist() and (~is_train).sum() == 100
     chances = np.column_stack([1 - result.probability, result.probability])
-    linear.assert_softmax_optimum(linear.scale(x, x[is_train]), labels, chances, is_train, penalty=2)
+    scaled = linear.scale(x, x[is_train])
+    linear.assert_softmax_optimum(scaled, labels, chances, is_train, penalty=2)
 
     test = result[~is_train]
     assert folder.read_json("report.json")["test"]["correct"] == sum(test.prediction == test.label)
@@ -79,7 +80,8 @@ def test_softmax_regression_is_optimal(spark, data_dir, query, folder):
 
 
 def test_polynomial_softmax_regression_is_optimal(spark, data_dir, query, folder):
-    result = frame(classification.flower_polynomial_softmax(spark, data_dir, folder.path), "sample_id")
+    scored = classification.flower_polynomial_softmax(spark, data_dir, folder.path)
+    result = frame(scored, "sample_id")
     for degree in (2, 3, 4, 5):
         check_flower_model(result[result.degree == degree], query, degree)
         assert folder.has(f"regions/degree={degree}/_SUCCESS")
@@ -94,7 +96,7 @@ def test_polynomial_softmax_regression_is_optimal(spark, data_dir, query, folder
         pytest.param(census.census_boosted_trees, {}, 4, marks=pytest.mark.full_size),
     ],
 )
-def test_census_models_beat_the_commonest_label(spark, data_dir, query, folder, job, options, models):
+def test_census_models_beat_guessing(spark, data_dir, query, folder, job, options, models):
     lines = query(f"FROM ({result_statements()['census_ingest']}) WHERE status = 'complete'")
     lines = lines.sort_values("line_id")
     result = frame(job(spark, data_dir, folder.path, **options), "line_id")

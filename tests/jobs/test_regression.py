@@ -58,12 +58,16 @@ def test_house_prices_use_the_best_penalty(spark, data_dir, deals, folder, job,
     assert folder.read_json("report.json")["test"]["relative_l2"] == pytest.approx(relative)
 
 
-def test_cross_validation_table(spark, data_dir, wide):
+@pytest.mark.parametrize(
+    ("job", "solve"),
+    [(regression.ridge_cv_scores, linear.ridge), (regression.lasso_cv_scores, linear.lasso)],
+)
+def test_cross_validation_table(spark, data_dir, wide, job, solve):
     sizes, expected = [len(fold) for fold in np.array_split(wide, 10)], []
     for place, alpha in enumerate(ALPHAS):
-        errors = linear.fold_errors(wide[:, :-1], wide[:, -1], linear.ridge, alpha)
+        errors = linear.fold_errors(wide[:, :-1], wide[:, -1], solve, alpha)
         expected += [(place, f, alpha, sizes[f], errors[f], np.mean(errors)) for f in range(10)]
-    assert_rows(regression.ridge_cv_scores(spark, data_dir), expected)
+    assert_rows(job(spark, data_dir), expected)
 
 
 def test_lasso_path_has_exact_zeros(spark, data_dir, wide):
@@ -104,7 +108,8 @@ def test_minibatch_descent_follows_its_reported_batches(spark, data_dir, deals):
             own, held = ((rows[:, :-1] @ w - rows[:, -1]) ** 2 for rows in (batch, test))
             expected.append([*w, rate, own.mean(), held.mean(), held.sum() ** 0.5])
         figures = steps[["rate", "batch_mse", "test_mse", "test_norm"]]
-        np.testing.assert_allclose(np.hstack([np.stack(steps.weights), figures]), expected, atol=1e-12)
+        found = np.hstack([np.stack(steps.weights), figures])
+        np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
 def test_penalty_sweep_is_close_to_full_batch_descent(spark, data_dir, deals):

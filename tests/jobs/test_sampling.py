@@ -39,6 +39,23 @@ def test_training_splits_are_stratified_and_cleaned_by_train(spark, data_dir, qu
     assert list(fills.fills) == list(bounds.bounds) == FEATURES
 
 
+def test_flower_kinds_keep_their_shares(spark, data_dir, query):
+    result = frame(sampling.stratified_split(spark, data_dir), "sample_id")
+    flowers = query("FROM flower_samples WHERE label IS NOT NULL ORDER BY sample_id")
+    assert result.sample_id.tolist() == flowers.sample_id.tolist()
+    for part, pool, parts in (("test", result, 10), ("val", result[result.split != "test"], 9)):
+        quotas = pool.label.value_counts(normalize=True) * math.ceil(len(pool) / parts)
+        surplus = pool.label[pool.split == part].value_counts() - quotas
+        assert surplus.abs().max() < 1 and surplus.sum() == pytest.approx(0, abs=1e-6)
+
+
+def test_holdout_is_exact_and_spread_over_the_ids(spark, data_dir, query):
+    held = frame(sampling.holdout_split(spark, data_dir), "contact_id").split == "test"
+    assert len(held) == len(query("SELECT contact_id FROM campaign_contacts"))
+    assert held.sum() == math.ceil(len(held) * 3 / 10)
+    assert held[: len(held) // 2].mean() == pytest.approx(0.3, abs=2.5 / math.sqrt(len(held)))
+
+
 def test_minibatches_are_distinct_ordered_and_even(spark, data_dir, query):
     drawn, rows = frame(sampling.minibatch_sample(spark, data_dir), "step", "slot"), query(LABELLED)
     ids = drawn.row_id.to_numpy().reshape(1000, 100)
@@ -74,7 +91,8 @@ def test_noise_is_small_independent_and_normal(spark, data_dir, query):
     assert (noise.mean().abs() < limit).all() and ((noise.std() - 1).abs() < limit).all()
     assert ((noise.corr() - np.eye(3)).abs() < limit).all(axis=None)
     assert noisy[varied].isna().equals(raw[varied].isna())
-    np.testing.assert_array_equal(noisy[["feature_2", "feature_13"]], raw[["feature_2", "feature_13"]])
+    untouched = ["feature_2", "feature_13"]
+    np.testing.assert_array_equal(noisy[untouched], raw[untouched])
 
 
 def test_generated_samples_follow_a_noisy_boundary(spark, data_dir, query):
@@ -96,6 +114,7 @@ def test_estimated_quantiles_stay_within_the_rank_error(spark, data_dir, query):
         assert row.finite_rows == len(values)
         for percent in (1, 25, 50, 75, 99):
             places = np.flatnonzero(values == getattr(row, f"p{percent:02d}"))
-            assert np.abs(places - (len(values) - 1) * percent / 100).min() <= len(values) / 1000 + 1
+            wanted = (len(values) - 1) * percent / 100
+            assert np.abs(places - wanted).min() <= len(values) / 1000 + 1
         reach = 1.5 * (row.p75 - row.p25)
         assert (row.iqr_lower, row.iqr_upper) == (row.p25 - reach, row.p75 + reach)

@@ -62,7 +62,7 @@ def test_refitted_head_is_optimal(spark, data_dir, images, stored, folder):
     usable = images.dropna(subset="label")
     result = frame(digits.digit_head_refit(spark, data_dir, folder.path), "image_id")
     assert result.image_id.tolist() == usable.image_id.tolist()
-    features = np.array([networks.cnn_features(stored["digit_cnn"], each) for each in usable.pixels])
+    features = np.array([networks.cnn_features(stored["digit_cnn"], p) for p in usable.pixels])
     is_train = (result.source_file == "train").to_numpy()
     linear.assert_softmax_optimum(features, result.label, np.stack(result.probabilities), is_train)
     hits = (result.prediction == result.label)[~is_train]
@@ -79,7 +79,8 @@ def test_sequences_hide_lost_observations(spark, data_dir, query, stored):
     for key, own in steps.groupby(["episode_id", steps.t // 512]):
         verdict = None, None
         if own.seen.any():
-            logits = networks.sequence(stored["sequence"], np.stack(own.inputs), own.t % 512, own.seen)
+            tokens = np.stack(own.inputs)
+            logits = networks.sequence(stored["sequence"], tokens, own.t % 512, own.seen)
             verdict = logits.argmax(), networks.softmax(logits).tolist()
         expected.append((*key, len(own), sum(~own.seen), *verdict))
     assert_rows(pole.sequence_transformer_score(spark, data_dir), expected)

@@ -32,21 +32,24 @@ def test_greedy_policy(spark, data_dir, steps):
     assert_rows(taxi.greedy_policy(spark, data_dir), expected)
 
 
-def test_greedy_policy_value_by_backward_induction(spark, data_dir, steps):
+@pytest.mark.parametrize(
+    ("job", "rule"), [(taxi.greedy_policy_value, "q_learning"), (taxi.sarsa_policy_value, "sarsa")]
+)
+def test_policy_values_by_backward_induction(spark, data_dir, steps, job, rule):
     counts, gains, moves = np.zeros((500, 6, 1)), np.zeros((500, 6, 2)), np.zeros((500, 6, 500))
     np.add.at(counts, (steps.state, steps.action), 1)
     np.add.at(gains, (steps.state, steps.action), steps[["reward", "done"]].to_numpy(float))
     np.add.at(moves, (steps.state, steps.action, steps.next_state), ~steps.done.to_numpy())
     gains, moves = gains / np.maximum(counts, 1), moves / np.maximum(counts, 1)
     policies, expected = {}, []
-    for run, state, action, *_ in rl.greedy(rl.replay(training(steps, "q_learning"), "q_learning")):
+    for run, state, action, *_ in rl.greedy(rl.replay(training(steps, rule), rule)):
         policies.setdefault(run, np.zeros(500, int))[state] = action
     for run, policy in policies.items():
         gain, move, worth = gains[range(500), policy], moves[range(500), policy], np.zeros((500, 2))
         for _ in range(200):
             worth = gain + move @ worth
         expected.append((run, *worth[steps.state[steps.t == 0]].mean(axis=0)))
-    assert_rows(taxi.greedy_policy_value(spark, data_dir), expected)
+    assert_rows(job(spark, data_dir), expected)
 
 
 def test_offline_values_solve_the_optimality_equations(spark, data_dir, steps):

@@ -40,7 +40,7 @@ def test_digit_networks_learn(spark, data_dir, query, folder, name, floor):
     weights = spark.read.parquet((folder / "model_weights").path)
     exported = Model.stored(weights, name, digits.NETWORKS[name])
     again = frame(classify(labelled_digits(spark, data_dir), "pixels", exported), "image_id")
-    np.testing.assert_allclose(*(np.stack(each.probabilities) for each in (again, result)), atol=1e-4)
+    assert np.abs(np.stack(again.probabilities - result.probabilities)).max() < 1e-4
 
 
 def test_dense_net_learns_from_the_first_rows(spark, data_dir, folder):
@@ -76,7 +76,8 @@ def test_transformer_scores_with_its_best_checkpoint(spark, data_dir, folder, ov
     best = Checkpoint.load(Folder(spark, report["best_checkpoint"]))
     assert len(best.history) - 1 == history.val_loss.idxmin() == report["best_epoch"]
     assert report["val"]["cross_entropy"] == pytest.approx(history.val_loss.min(), rel=1e-4)
-    again = transformers.score_with_checkpoint(labelled_features(spark, data_dir), best.path, "row_id")
+    raw = labelled_features(spark, data_dir)
+    again = transformers.score_with_checkpoint(raw, best.path, "row_id")
     chances = np.stack(frame(again, "row_id").probabilities)[:, 1]
     np.testing.assert_allclose(chances, result.probability, atol=1e-5)
 
@@ -93,7 +94,8 @@ def test_sweep_ranks_by_validation_loss(spark, data_dir, folder, grid, runs):
     assert result["rank"].unique().tolist() == list(range(1, runs + 1))
     assert result.val_loss.is_monotonic_increasing
     assert result.groupby("row_id").split.nunique().max() == 1
-    for (width, rate), own in result[result.split == "val"].groupby(["hidden_dim", "learning_rate"]):
+    validation = result[result.split == "val"]
+    for (width, rate), own in validation.groupby(["hidden_dim", "learning_rate"]):
         loss = -np.log(np.where(own.target == 1, own.probability, 1 - own.probability)).mean()
         assert own.val_loss.iloc[0] == pytest.approx(loss)
         assert folder.has(f"width-{width}-rate-{rate}/history/_SUCCESS")

@@ -18,7 +18,7 @@ def point_files(query):
     lines = query(f"FROM ({result_statements()['numeric_text_ingest']}) WHERE well_formed")
     lines = lines.sort_values("line_id")
     return {
-        kind: (np.stack(own.features), own.y.to_numpy(), own.source_file.str.endswith("train").values)
+        kind: (np.stack(own.features), own.y.values, own.source_file.str.endswith("train").values)
         for kind, own in lines.groupby(lines.source_file.str[:3])
     }
 
@@ -89,7 +89,19 @@ def test_gini_tree_regions(spark, data_dir, query, point_files, folder):
     assert folder.read_json("report.json") == {"dropped_lines": len(lines) - len(y)}
 
 
-def test_median_trees_have_exact_leaves_and_nearly_exact_error(spark, data_dir, point_files, folder):
+def test_tree_depth_sweep(spark, data_dir, point_files):
+    x, y, is_train = point_files["cls"]
+    y, expected = (y > 0) * 1, []
+    for name in ("gini", "entropy"):
+        nodes = slow.grow(x[is_train], y[is_train], getattr(slow, name), slow.majority, depth=6)
+        for depth in range(1, 7):
+            for file, own in (("cls_train", is_train), ("cls_test", ~is_train)):
+                hits = slow.predict(nodes, x[own], depth) == y[own]
+                expected.append((name, depth, file, len(hits), hits.sum(), hits.mean()))
+    assert_rows(points.tree_depth_sweep(spark, data_dir), expected)
+
+
+def test_median_trees_have_exact_leaves_and_a_close_error(spark, data_dir, point_files, folder):
     x, y, is_train = point_files["reg"]
     nodes = slow.grow(x[is_train], y[is_train], slow.median_deviation, np.median, 6, min_rows=2)
     result = frame(points.median_tree_curves(spark, data_dir, folder.path), "line_id")
@@ -111,7 +123,7 @@ def test_median_trees_have_exact_leaves_and_nearly_exact_error(spark, data_dir,
         (points.boosting_regression_curves, "reg", 2, False),
     ],
 )
-def test_boosting_is_close_to_exact(spark, data_dir, point_files, folder, job, kind, depth, logistic):
+def test_boosting_is_near_exact(spark, data_dir, point_files, folder, job, kind, depth, logistic):
     def residual(label, score):
         return label / (1 + np.exp(label * score)) if logistic else label - score
 

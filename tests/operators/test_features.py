@@ -84,8 +84,8 @@ def test_target_encoder_smooths_and_tells_null_from_empty(table):
     rows = table("c string", [("A",), (None,), ("",), ("B",), ("a",)])
     encoded = TargetEncoder(["c"], "y").fit(train).transform(rows)
     assert_rows(encoded, [("A", 0.625), (None, 0.25), ("", 0.5), ("B", 0.5), ("a", 0.5)])
-    cautious = TargetEncoder(["c"], "y", smoothing=0, min_rows=2).fit(train).transform(rows.limit(2))
-    assert_rows(cautious, [("A", 2 / 3), (None, 0.5)])
+    cautious = TargetEncoder(["c"], "y", smoothing=0, min_rows=2).fit(train)
+    assert_rows(cautious.transform(rows.limit(2)), [("A", 2 / 3), (None, 0.5)])
     with pytest.raises(ValueError, match="labelled rows"):
         TargetEncoder(["c"], "y").fit(train.where("y IS NULL"))
 
@@ -103,13 +103,14 @@ def test_a_vocabulary_too_large_to_broadcast_spreads_its_hot_category(spark):
     rows = spark.range(9000).selectExpr("id", "IF(id % 2 = 0, -1, id DIV 4) AS c", "id % 3 AS y")
     small = TargetEncoder(["c"], "y").fit(rows.where("id < 8000"))
     large = replace(small, broadcast_bytes=0).transform(rows)
-    assert "SortMergeJoin" in plan_of(large) and "SortMergeJoin" not in plan_of(small.transform(rows))
+    assert "SortMergeJoin" in plan_of(large)
+    assert "SortMergeJoin" not in plan_of(small.transform(rows))
     assert_rows(large, tuples(small.transform(rows)))
 
 
 def test_every_stage_survives_saving(table, folder):
-    rows = [(1.0, "a", "p", 0, 1), (None, "b", "q", 1, 1), (3.0, None, "q", 1, 1), (90.0, "a", "r", 0, 1)]
-    rows = table("x double, c string, d string, y int, flat int", rows)
+    rows = [(1.0, "a", "p", 0), (None, "b", "q", 1), (3.0, None, "q", 1), (90.0, "a", "r", 0)]
+    rows = table("x double, c string, d string, y int", rows).selectExpr("*", "1 AS flat")
     stages = [
         Imputer(["x"], add_indicator=True),
         Clipper(["x"]),

@@ -17,7 +17,7 @@ NAN, INF = math.nan, math.inf
 def test_literals_keep_every_value(spark):
     numbers = [0.1, -2.5e-300, 5e-324, 1.7976931348623157e308, INF, -INF, NAN, None]
     words = ["it's", "back\\slash", "${spark.app.name}", 'tab\t"quote"\n', "größe 试"]
-    listed = [expressions.constant(numbers, "array<double>"), expressions.constant(words, "array<string>")]
+    listed = map(expressions.constant, (numbers, words), ("array<double>", "array<string>"))
     single = [*map(expressions.number, numbers), *map(expressions.text, words)]
     row = spark.range(1).selectExpr(*listed, *single).first()
     assert_rows([tuple(row)], [(numbers, words, *numbers, *words)], tolerance=0)
@@ -52,13 +52,15 @@ def test_scores_survive_huge_logits_and_ties(table):
 
 
 def test_only_whole_images_pass(table):
-    cases = [([0, 1, 2, 3], True), ([0, None, 2, 3], False), ([0], False), ([], False), (None, False)]
+    cases = [([0, 1, 2, 3], True), ([0, None, 2, 3], False), ([0], False)]
+    cases += [([], False), (None, False)]
     rows = table("p array<smallint>", [case[:1] for case in cases])
     assert_rows(rows.selectExpr("p", images.is_whole_image("p", side=2)), cases)
 
 
 def test_patches_tile_the_image():
-    assert images.patch_layout(4, 2) == [[0, 1, 4, 5], [2, 3, 6, 7], [8, 9, 12, 13], [10, 11, 14, 15]]
+    quarters = [[0, 1, 4, 5], [2, 3, 6, 7], [8, 9, 12, 13], [10, 11, 14, 15]]
+    assert images.patch_layout(4, 2) == quarters
     with pytest.raises(ValueError, match="does not divide"):
         images.normalized_patches("p", 28, 5)
 

@@ -61,7 +61,8 @@ def test_logistic_regression_agrees_with_mllib(spark, data):
 def test_classes_absent_from_training_get_no_chance(table):
     rows = table("x array<double>, y int", [([-50.0], 0), ([50.0], 3), ([60.0], 3)]).coalesce(1)
     scored = frame(SoftmaxRegression("x", "y", classes=4).fit_transform(rows), "y")
-    assert (scored.prediction == scored.y).all() and not np.stack(scored.probabilities)[:, 1:3].any()
+    assert (scored.prediction == scored.y).all()
+    assert not np.stack(scored.probabilities)[:, 1:3].any()
     lone = SoftmaxRegression("x", "y", classes=2).fit_transform(rows.where("y = 0"))
     assert_rows(lone, [(0, [1.0, 0.0], 0)])
     with pytest.raises(ValueError, match="labels from 0 to 2"):

@@ -56,7 +56,8 @@ def test_confusion_matrix_spans_each_groups_own_classes(table):
 def test_mesh_stops_below_its_end(spark):
     mesh = plane_mesh(spark, Axis("a", 0, 1, 0.5), Axis("b", 5, 5.1, 1), held={"c": None})
     assert_rows(mesh, [(0, 0, 0.0, 5.0, None), (1, 0, 0.5, 5.0, None)])
-    assert plane_mesh(spark, Axis("a", 0, 1, 0.5), Axis.around("b", ColumnStatistics())).count() == 0
+    unseen = Axis.around("b", ColumnStatistics())
+    assert plane_mesh(spark, Axis("a", 0, 1, 0.5), unseen).count() == 0
 
 
 def test_curves_use_the_latest_record_of_each_batch(table):

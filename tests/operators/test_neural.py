@@ -49,7 +49,8 @@ def random_weights(network):
 def test_gradients_match_finite_differences(network, width, loss):
     generator, layer = np.random.default_rng(5), chain(*network.layers())
     x, labels = generator.random((3, width)) * (255 if width > 12 else 1), np.array([0, 1, 1])
-    flat, gradient, row_weights = random_weights(network), np.zeros(network.size), np.array([1, -2, 3])
+    flat, gradient = random_weights(network), np.zeros(network.size)
+    row_weights = np.array([1, -2, 3])
 
     def run(weights):
         batch = Pass(*map(network.unflatten, (weights, gradient)), np.random.default_rng(6))
@@ -88,7 +89,8 @@ def test_schedules():
 
 
 def test_update_is_adamw_on_the_clipped_gradient():
-    state, recipe = np.array([[1.0, -2.0], [0, 0], [0, 0]]), Recipe(weight_decay=0.1, gradient_clip=1)
+    state = np.array([[1.0, -2.0], [0, 0], [0, 0]])
+    recipe = Recipe(weight_decay=0.1, gradient_clip=1)
     weights, mean, square = state.copy()
     for count, raw in enumerate(np.array([[3.0, 4.0], [0.1, -0.2]]), start=1):
         clipped = raw / max(1, math.hypot(*raw))
@@ -118,7 +120,8 @@ def test_sequence_windows_gaps_and_hidden_tokens(spark, table):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = as_examples(linear_boundary_samples(spark, 1500, width=4), "sample_no", "features", "target")
+    samples = linear_boundary_samples(spark, 1500, width=4)
+    rows = as_examples(samples, "sample_no", "features", "target")
     return rows.where("key < 1200"), rows.where("key >= 1200")
 
 

@@ -75,12 +75,12 @@ def test_request_statuses(table):
     single = {
         "ok": ['{"features": [1, -2.5e0], "batch": 7}', '\n{ "features" :\n[1.0, -2.5] } '],
         "bad_json": [None, "", "[1, 2]", "null", '{"features": [1, 2]', '{"features": [1, 2]} x'],
-        "missing_field": ["{}", '{"features": null}', '{"Features": [1, 2]}', '{"batch": [[1, 2]]}'],
-        "bad_type": [f'{{"features": {v}}}' for v in ("3", '"[1, 2]"', "{}", "[[1, 2]]", '[1, "2"]')],
+        "missing_field": ["{}", '{"features": null}', '{"Features": [1, 2]}', '{"batch": [[1]]}'],
+        "bad_type": [f'{{"features": {v}}}' for v in ("3", '"[1, 2]"', "{}", "[[1, 2]]")],
         "bad_size": ['{"features": []}', '{"features": [1, 2, 3]}'],
     }
     single["bad_json"] += ["{'features': [1, 2]}", '{"features": [NaN, 1]}', "{}, {}"]
-    single["bad_type"] += [f'{{"features": [1, {entry}]}}' for entry in ("null", "true", "1e999")]
+    single["bad_type"] += [f'{{"features": [1, {v}]}}' for v in ("null", "true", "1e999", '"2"')]
     batch = {
         "ok": ['{"batch": [[1, -2.5], [3, 4]], "features": "?"}'],
         "missing_field": ['{"features": [1, 2]}'],

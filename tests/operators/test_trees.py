@@ -26,8 +26,8 @@ def data():
     smooth, hot, noise = np.random.default_rng(3).normal(size=(3, 3000))
     hot[::2] = 0
     y = np.sin(3 * smooth) + hot + 0.5 * noise
-    label = np.digitize(y, [-0.5, 0.7])
-    return pd.DataFrame({"smooth": smooth, "hot": hot, "twin": 2 * smooth, "y": y + 1e6, "label": label})
+    labels = {"y": y + 1e6, "label": np.digitize(y, [-0.5, 0.7])}
+    return pd.DataFrame({"smooth": smooth, "hot": hot, "twin": 2 * smooth, **labels})
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,8 @@ def test_broken_trees_are_refused():
 
 def test_unreached_nodes_are_reported(table):
     nodes = {1: Node(0, 0, 5.0), 2: Node(0, 0, 1.0), 3: Node(0), 4: Node(0), 5: Node(1)}
-    report = describe_nodes(Tree(["x"], nodes), table("x int, y int", [(1, 0), (2, 1)]), "y", gini(2))
+    rows = table("x int, y int", [(1, 0), (2, 1)])
+    report = describe_nodes(Tree(["x"], nodes), rows, "y", gini(2))
     assert_rows(
         with_gains(report).select("node", "row_count", "impurity", "gain"),
         [(1, 2, 0.5, 0), (2, 2, 0.5, 1), (3, 0, None, None), (4, 1, 0, None), (5, 1, 0, None)],

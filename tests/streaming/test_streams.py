@@ -56,6 +56,15 @@ def test_upserts_repeats_and_snapshots(table, folder):
     assert_rows(sink.read(before=1, only=table("k int", [(2,)])), [(2, "b")])
 
 
+def test_a_sink_removes_only_its_own_superseded_folders(table, folder):
+    SinkTable(folder, "k int").replace(table("k int", [(0,)]), 0)
+    restarted = SinkTable(folder, "k int")
+    for batch in (1, 2, 3):
+        restarted.replace(table("k int", [(batch,)]), batch)
+    assert [int(name.split("-")[1]) for name in folder.finished_tables("batch")] == [0, 2, 3]
+    assert_rows(restarted.read(before=3), [(2,)])
+
+
 def test_episode_totals_survive_a_crash_and_late_copies(spark, folder, monkeypatch):
     job = EpisodeRewards(folder)
     deliver(job, as_table(spark, LOG[300:]))
