@@ -4,7 +4,7 @@ Fitting aggregates the training rows. Transforming is a projection or a lookup j
 stage applies to streams as it does to tables.
 """
 
-from sparkfit.operators.features.cleaning import Clipper, Imputer, MinMaxScaler
+from sparkfit.operators.features.cleaning import Clipper, Imputer, MinMaxScaler, RobustCleaner
 from sparkfit.operators.features.encoding import RankEncoder, TargetEncoder
 from sparkfit.operators.features.expansion import Interactions
 from sparkfit.operators.features.selection import CorrelationSelector, VarianceSelector
@@ -19,6 +19,7 @@ __all__ = [
     "Interactions",
     "MinMaxScaler",
     "RankEncoder",
+    "RobustCleaner",
     "TargetEncoder",
     "VarianceSelector",
 ]

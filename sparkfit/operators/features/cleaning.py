@@ -6,20 +6,23 @@ column that a later table lacks is skipped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from sparkfit.functions.expressions import clamp, is_finite, number, quoted
+from sparkfit.functions.expressions import clamp, is_finite, number, quoted, vector
 from sparkfit.operators.features.stage import (
     FeatureEstimator,
     FeatureTransformer,
     chosen_columns,
     project,
 )
-from sparkfit.operators.quantiles import column_medians, column_quantiles
+from sparkfit.operators.quantiles import POSITION_RULES, RankIndex, column_medians, column_quantiles
 from sparkfit.operators.statistics import column_modes, column_statistics
 
 IMPUTER_STRATEGIES = ("median", "mean", "mode", "constant")
@@ -86,6 +89,11 @@ class Fills(FeatureTransformer):
         return project(rows, filled, flags if self.add_indicator else None)
 
 
+def _fences(first_quartile: float, third_quartile: float, multiplier: float) -> list[float]:
+    reach = multiplier * (third_quartile - first_quartile)
+    return [first_quartile - reach, third_quartile + reach]
+
+
 @dataclass
 class Clipper(FeatureEstimator):
     """Learn outlier bounds from exact quantiles; by default for all floating-point columns.
@@ -115,10 +123,7 @@ class Clipper(FeatureEstimator):
             bounds = column_quantiles(rows, columns, shares, self.interpolation)
         else:
             quartiles = column_quantiles(rows, columns, [0.25, 0.75], self.interpolation)
-            bounds = {
-                column: [q1 - self.iqr_multiplier * (q3 - q1), q3 + self.iqr_multiplier * (q3 - q1)]
-                for column, (q1, q3) in quartiles.items()
-            }
+            bounds = {name: _fences(*ends, self.iqr_multiplier) for name, ends in quartiles.items()}
         return Bounds(bounds, self.count_column)
 
 
@@ -138,6 +143,41 @@ class Bounds(FeatureTransformer):
         return project(rows, clamped, {self.count_column: " + ".join(changed) or "0"})
 
 
+@dataclass
+class RobustCleaner(FeatureEstimator):
+    """A median ``Imputer`` and then an ``iqr`` ``Clipper``, fitted in half the passes.
+
+    Filling only inserts copies of the median into a column's sorted values. So the filled column's
+    quartiles follow from ranks of the unfilled one, which are found together with the median.
+    """
+
+    columns: Sequence[str]
+    iqr_multiplier: float = 1.5
+
+    def _fit(self, rows: DataFrame) -> PipelineModel:
+        # Each column's nulls are counted as a group of their own, under the inverted place.
+        index = RankIndex(
+            rows.selectExpr(f"posexplode({vector(self.columns)}) AS (place, cell)")
+            .where(f"cell IS NULL OR {is_finite('cell')}")
+            .selectExpr("IF(cell IS NULL, ~place, place) AS grp", "coalesce(cell, 0) AS value")
+        )
+        sizes = {place: size for place, size in sorted(index.sizes.items()) if place >= 0}
+        ranks = {}
+        for place, size in sizes.items():
+            nulls = index.sizes.get(~place, 0)
+            first, third = (POSITION_RULES["nearest"](size + nulls, q) for q in (0.25, 0.75))
+            ranks[place] = [(size - 1) // 2, size // 2, first - nulls, first, third - nulls, third]
+        found = index.values_at({at: [r for r in ranks[at] if 0 <= r < sizes[at]] for at in ranks})
+
+        fills, bounds = dict.fromkeys(self.columns), {}
+        for place, wanted in ranks.items():
+            low, high, *limits = (found.get((place, r), math.copysign(math.inf, r)) for r in wanted)
+            fills[self.columns[place]] = median = low if low == high else low / 2 + high / 2
+            quartiles = np.clip(median, limits[::2], limits[1::2]).tolist()
+            bounds[self.columns[place]] = _fences(*quartiles, self.iqr_multiplier)
+        return PipelineModel([Fills(fills), Bounds(bounds)])
+
+
 @dataclass
 class MinMaxScaler(FeatureEstimator):
     """Learn each numeric column's finite range."""

@@ -1,7 +1,7 @@
 """Base classes for built-in and user-defined feature stages.
 
 A stage is a dataclass. Its fields are its settings or fitted state, and are saved and loaded with
-it: JSON values in the stage's metadata, DataFrames as Parquet tables beside it::
+it: JSON values in one small file, and DataFrames as Parquet tables beside it::
 
     @dataclass
     class Shift(FeatureTransformer):
@@ -17,7 +17,7 @@ import dataclasses
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
@@ -34,7 +34,10 @@ class _StageWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         folder = Folder(self.sparkSession, path)
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
+        kind = type(self._stage)
+        # A pipeline finds each stage's class in this entry of the usual metadata file.
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "uid": self._stage.uid}
+        folder.write_json("metadata/part-00000", metadata, indent=None)
         values, tables = {}, {}
         for field in dataclasses.fields(self._stage):
             value = getattr(self._stage, field.name)

@@ -2,14 +2,15 @@
 
 Spark's own exact percentile keeps every distinct value in one task. Here each pass builds a
 histogram, which is combined map-side, and the next pass looks only into the bins that hold a
-wanted rank. Two passes settle a million values and four settle a trillion. A very common value
-is simply a bin whose least and greatest values agree.
+wanted rank. Two passes settle a million values and four a trillion, and only the first two read the
+table. A very common value is simply a bin whose least and greatest values agree.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.functions.expressions import is_finite, vector
-from sparkfit.runtime.frames import collect_bounded, named, small_table
+from sparkfit.runtime.frames import cached, collect_bounded, named, small_table
 
 BINS_PER_PASS = 4096
 BINS_PER_OCTAVE = 32
@@ -69,25 +70,24 @@ class RankIndex:
             for group, wanted in ranks.items()
             for rank in wanted
         }
-        while unsettled := sorted(filter(self._is_too_wide, set(spans.values()))):
-            finer = self._look_into(unsettled)
-            for (group, rank), span in spans.items():
-                if span in finer:
-                    spans[group, rank] = _span_holding(rank, group, finer[span], span.below)
+        with ExitStack() as caches:
+            candidates = self._values
+            while unsettled := sorted(filter(self._is_too_wide, set(spans.values()))):
+                inside = _within(candidates, unsettled)
+                if candidates is self._values and any(s.size > self._bins for s in unsettled):
+                    # More passes will follow, which need only the few values that this one keeps.
+                    candidates = caches.enter_context(cached(inside.select("grp", "value")))
+                    inside = _within(candidates, unsettled)
+                finer = self._subdivided(inside, unsettled)
+                for (group, rank), span in spans.items():
+                    if span in finer:
+                        spans[group, rank] = _span_holding(rank, group, finer[span], span.below)
         return {key: span.low for key, span in spans.items()}
 
     def _is_too_wide(self, span: _Span) -> bool:
         return span.low < span.high and span.size - 1 > self._rank_error * self.sizes[span.group]
 
-    def _look_into(self, spans: list[_Span]) -> dict[_Span, pd.DataFrame]:
-        types = dict(self._values.dtypes)
-        wanted = small_table(
-            self._values.sparkSession,
-            ((place, s.group, s.low, s.high, s.size) for place, s in enumerate(spans)),
-            f"span int, grp {types['grp']}, start {types['value']}, stop {types['value']}, "
-            "span_size bigint",
-        )
-        inside = self._values.join(F.broadcast(wanted), "grp").where("value BETWEEN start AND stop")
+    def _subdivided(self, inside: DataFrame, spans: list[_Span]) -> dict[_Span, pd.DataFrame]:
         offset = "double(value - start)"
         even_bin = f"floor({offset} / double(stop - start) * {self._bins})"
         found = _histograms(inside, "span", f"IF(span_size <= {self._bins}, {offset}, {even_bin})")
@@ -97,6 +97,18 @@ class RankIndex:
         return {span: found[place] for place, span in enumerate(spans)}
 
 
+def _within(values: DataFrame, spans: list[_Span]) -> DataFrame:
+    """The values inside the spans, of which there is at most one for each wanted rank."""
+    types = dict(values.dtypes)
+    wanted = small_table(
+        values.sparkSession,
+        ((place, span.group, span.low, span.high, span.size) for place, span in enumerate(spans)),
+        f"span int, grp {types['grp']}, start {types['value']}, stop {types['value']}, "
+        "span_size bigint",
+    )
+    return values.join(F.broadcast(wanted), "grp").where("value BETWEEN start AND stop")
+
+
 def _histograms(values: DataFrame, owner: str, *bin_keys: str) -> dict[Hashable, pd.DataFrame]:
     bins = (
         values.groupBy(owner, *map(F.expr, bin_keys))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import vector
@@ -12,7 +11,7 @@ from sparkfit.functions.images import is_whole_image
 from sparkfit.operators import splits
 from sparkfit.operators.augmentation import augment, gaussian_noise
 from sparkfit.operators.batches import draw_batches, lay_out_epochs
-from sparkfit.operators.features import Clipper, Imputer
+from sparkfit.operators.features import RobustCleaner
 from sparkfit.plans.inputs import IS_TRAIN, labelled_digits, labelled_features
 from sparkfit.runtime.folders import output_folder
 from sparkfit.runtime.frames import durable, small_table, spread
@@ -35,7 +34,7 @@ def prepare_training_splits(
     out = output_folder(spark, output_dir, "prepare_training_splits")
     rows = labelled_features(spark, data_dir)
     split = splits.three_way_split(rows, "row_id", "target", ratios, seed)
-    cleaning = Pipeline(stages=[Imputer(FEATURES), Clipper(FEATURES)]).fit(split.part("train"))
+    cleaning = RobustCleaner(FEATURES).fit(split.part("train"))
     cleaning.save((out / "cleaning").path)
     prepared = cleaning.transform(split.rows).selectExpr(
         "row_id", "split", "target", f"{vector(FEATURES)} AS features"

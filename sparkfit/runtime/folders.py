@@ -73,12 +73,12 @@ class Folder:
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.selectExpr(*map(quoted, rows.columns)) if by else stored
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_json(self, name: str, content: Any, indent: int | None = 2) -> None:
         """Write one small JSON file."""
         file_system, path = self._locate(name)
         stream = file_system.create(path, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(json.dumps(content, indent=indent).encode())
         finally:
             stream.close()
 

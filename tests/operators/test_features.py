@@ -13,6 +13,7 @@ from sparkfit.operators.features import (
     Interactions,
     MinMaxScaler,
     RankEncoder,
+    RobustCleaner,
     TargetEncoder,
     VarianceSelector,
 )
@@ -53,6 +54,15 @@ def test_clipper_uses_nearest_rank_quartiles(table):
     assert_rows(clipped, [(new, int(old in (100.0, -INF))) for old, new in cases.items()])
 
 
+def test_cleaner_equals_imputer_then_clipper_at_any_share_of_nulls(table):
+    values = [7.0, -2.0, 30.0, 4.0, NAN, 1.0, 4.0, INF, 11.0, 0.5, -9.0, 2.0]
+    columns = [f"first_{present}" for present in range(len(values) + 1)]
+    rows = [[v if at < n else None for n in range(len(columns))] for at, v in enumerate(values)]
+    rows = table(", ".join(f"{name} double" for name in columns), rows)
+    in_turn = Pipeline(stages=[Imputer(columns), Clipper(columns)]).fit(rows)
+    assert RobustCleaner(columns).fit(rows).stages == in_turn.stages
+
+
 def test_scaler_does_not_clamp_and_handles_flat_columns(table):
     schema = "a int, flat double, empty double"
     ranges = MinMaxScaler().fit(table(schema, [(0, 7.0, NAN), (10, 7.0, None)]))
