@@ -42,9 +42,9 @@ def dense_net_train_evaluate(
     out = output_folder(spark, output_dir, "dense_net_train_evaluate")
     split = _split_rows(spark, data_dir)
     trainer = Trainer(NETWORK, replace(RECIPE, **training), out / "checkpoints")
-    final = trainer.fit(*_examples(split)).last
-    out.write_table("history", history_table(spark, final.history, held_out="test"))
-    out.report(test_accuracy=final.history[-1]["val_accuracy"])
+    history, final = trainer.fit(*_examples(split))
+    out.write_table("history", history_table(spark, history, held_out="test"))
+    out.report(test_accuracy=history[-1]["val_accuracy"])
     scored = classify(split.rows, "x", final.model(np.float64))
     return scored.selectExpr("row_id", "split", "target", "prediction", "confidence")
 
@@ -68,7 +68,7 @@ def training_resume_checkpoint(
         if run == "resumed":
             trainer.fit(train, validation, pause_after=pause_after)
             saved = Checkpoint.latest(out / run)
-        history = trainer.fit(train, validation, resume_from=saved).last.history
+        history = trainer.fit(train, validation, resume_from=saved).history
         return history_table(spark, history).selectExpr(f"{text(run)} AS run", "*")
 
     with cached(train):

@@ -79,10 +79,10 @@ def policy_gradient_train(
     key = f"struct({', '.join(STEP_KEY)})"
     examples = as_examples(observed, key, "state", "action", "advantage / logged_chance")
     recipe = replace(POLICY_RECIPE, **training)
-    trainer = Trainer(POLICY, recipe, out / "checkpoints", expected_gain_loss)
-    last, best = trainer.fit(examples, examples)
-    history = history_table(spark, last.history)
-    out.write_table("history", history.selectExpr("epoch", "global_step", "-val_loss AS objective"))
+    trainer = Trainer(POLICY, recipe, out / "checkpoints", expected_gain_loss, keep_best=True)
+    history, best = trainer.fit(examples, examples)
+    epochs = history_table(spark, history)
+    out.write_table("history", epochs.selectExpr("epoch", "global_step", "-val_loss AS objective"))
     scored = classify(observed, "state", best.model(np.float64))
     return scored.selectExpr(
         *STEP_KEY, "action", "advantage", "probabilities[action] AS action_chance"

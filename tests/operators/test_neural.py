@@ -128,34 +128,39 @@ def examples(spark):
 def test_many_workers_and_waves_learn_repeatably_and_resume(examples, folder, monkeypatch):
     monkeypatch.setattr(training, "VALUES_PER_SLICE", 400)
     recipe = Recipe(2, 10, 0.02, min_local_steps=5, max_local_steps=20, max_workers=3)
-    straight = Trainer(NET, recipe, folder / "straight").fit(*examples).last
+    straight = Trainer(NET, recipe, folder / "straight").fit(*examples).checkpoint
     assert [record["train_rows"] for record in straight.history] == [1200, 1200]
     assert straight.history[-1]["val_accuracy"] > 0.9 and len(straight.state.parts) > 1
 
     trainer = Trainer(NET, recipe, folder / "the resumed run")
     trainer.fit(examples[0].repartition(5), examples[1], pause_after=0)
-    resumed = trainer.fit(*examples, resume_from=Checkpoint.latest(trainer.folder)).last
+    resumed = trainer.fit(*examples, resume_from=Checkpoint.latest(trainer.folder)).checkpoint
     np.testing.assert_array_equal(*(run.state.read(0, 3 * NET.size) for run in (straight, resumed)))
 
 
 def test_accumulated_batches_equal_one_large_batch(examples, folder):
     def weights(**batching):
         trainer = Trainer(replace(NET, dropout=0), Recipe(1, **batching), folder / "runs")
-        return trainer.fit(*examples).last.state.read(0, NET.size)
+        return trainer.fit(*examples).checkpoint.state.read(0, NET.size)
 
     split, whole = weights(batch_size=35, accumulation_steps=2), weights(batch_size=70)
     np.testing.assert_allclose(split, whole, atol=1e-6)
 
 
-def test_early_stopping_keeps_the_best_and_the_last_checkpoint(examples, folder):
+def test_early_stopping_keeps_the_best_checkpoint_only(examples, folder):
     contrary = examples[1].selectExpr("key", "x", "1 - y AS y", "weight")
-    last, best = Trainer(NET, Recipe(50, 100, 0.02, patience=2), folder).fit(examples[0], contrary)
-    assert (len(best.history), len(last.history)) == (1, 3)
-    assert sorted(map(str, Path(folder.path).iterdir())) == [best.path, last.path]
+    trainer = Trainer(NET, Recipe(50, 100, 0.02, patience=2), folder, keep_best=True)
+    history, best = trainer.fit(examples[0], contrary)
+    assert (len(best.history), len(history)) == (1, 3)
+    assert list(map(str, Path(folder.path).iterdir())) == [best.path]
 
+
+def test_missing_and_half_written_checkpoints_are_refused(examples, folder):
+    trainer = Trainer(NET, Recipe(epochs=1), folder)
+    cut, unmarked = (Path(trainer.fit(*examples).checkpoint.path) for _ in range(2))
     # The damage is made up for the test.
-    next(Path(last.path).glob("part-*")).write_bytes(b"cut")
-    (Path(best.path) / "_SUCCESS").unlink()
-    for name in (Path(last.path).name, Path(best.path).name, "absent"):
+    next(cut.glob("part-*")).write_bytes(b"cut")
+    (unmarked / "_SUCCESS").unlink()
+    for name in (cut.name, unmarked.name, "absent"):
         with pytest.raises(BadCheckpoint):
             Checkpoint.load(folder / name)
