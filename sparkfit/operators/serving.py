@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkfit.functions.expressions import text
+from sparkfit.functions.expressions import constant, text
+from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.scoring import Model, classify
 from sparkfit.runtime.frames import named
 from sparkfit.sources.requests import SINGLE_ROUTE, accepted_vectors, check_requests
@@ -20,10 +24,21 @@ PREDICTION_SCHEMA = (
 
 @dataclass(frozen=True)
 class Service:
-    """A versioned transformer that scores each request vector as a one-token sequence."""
+    """A versioned transformer that scores each request vector as a one-token sequence.
+
+    ``bounds`` has a lower and an upper limit for each input, if training clamped its inputs.
+    """
 
     model: Model
     version: str
+    bounds: Sequence[Sequence[float]] | None = None
+
+    @classmethod
+    def from_checkpoint(cls, checkpoint: Checkpoint, version: str) -> Service:
+        """Serve a trained run. Request vectors are complete, so its fills are never needed."""
+        fills, bounds = (checkpoint.extras.get(name, {}) for name in ("fills", "bounds"))
+        limits = [bounds.get(column, (-math.inf, math.inf)) for column in fills]
+        return cls(checkpoint.model(), version, limits or None)
 
     def check(self, requests: DataFrame) -> DataFrame:
         """Validate requests against the model's input width."""
@@ -32,7 +47,12 @@ class Service:
     def predict(self, checked: DataFrame) -> DataFrame:
         """One prediction per vector of the accepted requests."""
         version = f"{text(self.version)} AS model_version"
-        scored = classify(accepted_vectors(checked), "features", self.model)
+        vectors = accepted_vectors(checked)
+        if self.bounds:
+            limits = constant(self.bounds, "array<array<double>>")
+            clamped = f"zip_with(features, {limits}, (x, to) -> least(greatest(x, to[0]), to[1]))"
+            vectors = vectors.withColumn("features", F.expr(clamped))
+        scored = classify(vectors, "features", self.model)
         return scored.selectExpr("request_id", "route", "position", *ANSWER_FIELDS, version)
 
 

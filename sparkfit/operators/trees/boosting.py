@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,15 @@ class Ensemble:
     trees: Sequence[Tree]
     rate: float
 
+    def describe(self) -> dict:
+        """The ensemble as JSON values."""
+        return {"rate": self.rate, "trees": [tree.describe() for tree in self.trees]}
+
+    @classmethod
+    def from_description(cls, description: Mapping) -> Ensemble:
+        """Rebuild what ``describe`` described."""
+        return cls(list(map(Tree.from_description, description["trees"])), description["rate"])
+
     def staged_scores(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """One row per input row and ensemble size, with ``rounds`` and the ``score`` by then.
 

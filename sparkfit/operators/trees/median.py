@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sparkfit.functions.expressions import is_finite, quoted
 from sparkfit.operators.bins import with_quantile_bins
 from sparkfit.operators.quantiles import RankIndex, group_quantiles
 from sparkfit.operators.trees.criteria import ABSOLUTE_TOLERANCE
@@ -24,6 +25,15 @@ from sparkfit.runtime.frames import balanced, cached, collect_bounded, named
 _CUT_SCHEMA = "node bigint, feature int, threshold double, loss double"
 
 
+def with_medians(tree: Tree, rows: DataFrame, label: str) -> Tree:
+    """The same splits, with each node predicting the exact median of its rows' finite labels."""
+    leaves = rows.selectExpr(f"double({quoted(label)}) AS value", f"{tree.leaf()} AS leaf")
+    visits = leaves.where(is_finite("value")).selectExpr("*", f"explode({path_to('leaf')}) AS grp")
+    found = group_quantiles(RankIndex(visits), [0.5], "linear")
+    medians = {at: tree.nodes[at]._replace(value=median) for at, (median,) in found.items()}
+    return Tree(tree.features, {**tree.nodes, **medians})
+
+
 @dataclass(frozen=True)
 class MedianTreeGrower:
     """Grows a tree in which every node, not only the leaves, holds its rows' median label."""
@@ -48,11 +58,7 @@ class MedianTreeGrower:
                 nodes |= splits | dict.fromkeys(open_nodes, Node(None))
                 if not splits:
                     break
-            visits = binned.selectExpr("y", f"{Tree(columns, nodes).leaf()} AS leaf").selectExpr(
-                f"explode({path_to('leaf')}) AS grp", "y AS value"
-            )
-            medians = group_quantiles(RankIndex(visits), [0.5], "linear")
-        return Tree(features, {at: nodes[at]._replace(value=medians[at][0]) for at in nodes})
+            return Tree(features, with_medians(Tree(columns, nodes), binned, "y").nodes)
 
     def _best_splits(self, binned: DataFrame, tree: Tree, open_nodes: list[int]) -> dict[int, Node]:
         node = tree.at_leaf({at: at for at in open_nodes}, "bigint")

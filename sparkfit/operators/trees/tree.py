@@ -63,6 +63,17 @@ class Tree:
             },
         )
 
+    def describe(self) -> dict:
+        """The tree as JSON values."""
+        nodes = [{"node": at, **node._asdict()} for at, node in sorted(self.nodes.items())]
+        return {"features": list(self.features), "nodes": nodes}
+
+    @classmethod
+    def from_description(cls, description: Mapping) -> Tree:
+        """Rebuild what ``describe`` described."""
+        nodes = {each["node"]: Node(*map(each.get, Node._fields)) for each in description["nodes"]}
+        return cls(description["features"], nodes)
+
     @property
     def depth(self) -> int:
         """The depth of the deepest node."""

@@ -71,6 +71,7 @@ def gini_tree_regions(
     out = output_folder(spark, output_dir, "gini_tree_regions")
     train = _load_points(data_dir, "cls", PLANE, out).with_label(is_positive("y")).train
     tree = TreeGrower(gini(2), max_depth).grow(train, PLANE, "label")
+    out.write_json("tree.json", tree.describe())
     regions = _at_each_depth(tree, max_depth, _plane_around(train))
     regions = regions.withColumn("prediction", regions.prediction.cast("int"))
     return out.write_table("regions", regions)
@@ -100,6 +101,7 @@ def median_tree_curves(
     out = output_folder(spark, output_dir, "median_tree_curves")
     points = _load_points(data_dir, "reg", LINE, out)
     tree = MedianTreeGrower(max_depth).grow(points.train, LINE, "y")
+    out.write_json("tree.json", tree.describe())
     out.write_table("curves", _at_each_depth(tree, max_depth, line_mesh(spark, UNIT_INTERVAL)))
     return _at_each_depth(tree, max_depth, points.everything)
 
@@ -108,6 +110,7 @@ def _boosted_signs(
     points: _Points, label: str, booster: GridBooster, sizes: Sequence[int], out: Folder
 ) -> DataFrame:
     ensemble = booster.fit(points.train, PLANE, label)
+    out.write_json("ensemble.json", ensemble.describe())
     prediction = f"{sign('score')} AS prediction"
     regions = ensemble.staged_scores(_plane_around(points.train), sizes)
     out.write_table("regions", regions.selectExpr("*", prediction))
@@ -151,5 +154,6 @@ def boosting_regression_curves(
     out = output_folder(spark, output_dir, "boosting_regression_curves")
     points = _load_points(data_dir, "reg", LINE, out)
     ensemble = GridBooster("squared", max(sizes), max_depth=2).fit(points.train, LINE, "y")
+    out.write_json("ensemble.json", ensemble.describe())
     out.write_table("curves", ensemble.staged_scores(line_mesh(spark, UNIT_INTERVAL), sizes))
     return ensemble.staged_scores(points.everything, sizes)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.networks import SequenceTransformer
 from sparkfit.operators.neural.scoring import Model
 from sparkfit.operators.serving import Service, json_responses
-from sparkfit.runtime.folders import output_folder
-from sparkfit.runtime.frames import cached, staged
+from sparkfit.runtime.folders import Folder, output_folder
+from sparkfit.runtime.frames import spread, staged
 from sparkfit.sources.requests import accepted_vectors, check_requests, rejected_requests
 from sparkfit.sources.tables import FEATURES, read_table
 
@@ -16,9 +17,12 @@ NETWORK = SequenceTransformer(inputs=len(FEATURES), width=64)
 MODEL_VERSION = "1.0.0"
 
 
-def load_service(weights: DataFrame) -> Service:
-    """The stored serving model. Fails if it is missing or misshapen."""
-    return Service(Model.stored(weights, "serving", NETWORK), MODEL_VERSION)
+def load_service(weights: DataFrame, checkpoint_dir: str | None = None) -> Service:
+    """The stored serving model, or else a trained checkpoint. Fails if missing or misshapen."""
+    if checkpoint_dir is None:
+        return Service(Model.stored(weights, "serving", NETWORK), MODEL_VERSION)
+    checkpoint = Checkpoint.load(Folder(weights.sparkSession, checkpoint_dir))
+    return Service.from_checkpoint(checkpoint, MODEL_VERSION)
 
 
 def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +42,17 @@ def validate_requests(
     return checked.selectExpr("request_id", "status", vectors)
 
 
-def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
     """Score every vector of the valid requests; write JSON responses and rejected requests."""
     out = output_folder(spark, output_dir, "score_requests")
-    service = load_service(read_table(spark, data_dir, "model_weights"))
-    with cached(service.check(_distinct_requests(spark, data_dir))) as checked:
-        predictions = out.write_table("predictions", service.predict(checked))
-        out.write_table("rejected", rejected_requests(checked))
+    service = load_service(read_table(spark, data_dir, "model_weights"), checkpoint_dir)
+    checked = staged(service.check(_distinct_requests(spark, data_dir)))
+    out.write_table("rejected", rejected_requests(checked))
+    predictions = out.write_table("predictions", service.predict(spread(checked)))
     out.write_table("responses", json_responses(predictions))
     return predictions.drop("route")

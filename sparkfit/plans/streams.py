@@ -23,10 +23,14 @@ from sparkfit.streaming.training_runs import BestEpochs
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = 3,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Score prediction requests as they arrive, answering each exactly once."""
-    service = load_service(read_table(spark, data_dir, "model_weights"))
+    service = load_service(read_table(spark, data_dir, "model_weights"), checkpoint_dir)
     job = RequestScoring(output_folder(spark, output_dir, "stream_score_requests"), service)
     requests = read_table(spark, data_dir, "predict_requests")
     return job.backfill(requests, "received_at", deliveries).drop("route")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -74,6 +75,16 @@ def tree_reduce(
     return reduce(merge, last_level) if last_level else None
 
 
+def task_reports(rows: DataFrame, work: Callable[[pa.Table], Any]) -> list:
+    """Run ``work`` on each bounded, non-empty partition, and fetch its small JSON report."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch({"report": [json.dumps(work(pa.Table.from_batches(batches)))]})
+
+    return [json.loads(report) for (report,) in rows.mapInArrow(run, "report string").collect()]
+
+
 def in_waves(rows: DataFrame, wave: str, waves: int) -> Iterator[DataFrame]:
     """Hand out the rows of wave 0, 1, ... in turn, for work that must run in that order.
 

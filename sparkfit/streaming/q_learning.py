@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from sparkfit.operators.rl.replay import Q_SCHEMA, Replay
 from sparkfit.operators.rl.steps import STEP_KEY
+from sparkfit.runtime.frames import cached
 from sparkfit.streaming.runner import StreamJob
 from sparkfit.streaming.tables import SinkTable
 
@@ -26,11 +27,10 @@ CELL_KEY = ["run_id", "state", "action"]
 class OnlineQLearning(StreamJob):
     """Applies the steps that meet ``condition`` and arrive at most ``lateness`` late.
 
-    Files must come in ``received_at`` order.
-
-    A step waits until no earlier one can still arrive in time. The waiting steps are a table and
-    not per-run state, since an hour of one busy run need not fit in a task. Each batch reads the
-    tables as they were before it, so repeating it after a failure changes nothing.
+    Files must come in ``received_at`` order. A step then waits until no earlier one can still
+    arrive in time. The waiting steps are a table and not per-run state, since an hour of one busy
+    run need not fit in a task. Each batch reads the tables as they were before it, so repeating it
+    after a failure changes nothing.
     """
 
     replay: Replay
@@ -62,12 +62,13 @@ class OnlineQLearning(StreamJob):
     def _take(self, arrived: DataFrame, batch: int) -> None:
         allowance = f"make_dt_interval(0, 0, 0, {self.lateness.total_seconds()})"
         in_time = f"received_at <= logged_at + {allowance}"
-        self.dropped.write(arrived.where(f"NOT {in_time}"), batch)
-        steps = self.waiting.read(before=batch).unionByName(arrived.where(in_time))
-        now = arrived.selectExpr("string(max(received_at))").first()[0]
-        settled = f"logged_at < TIMESTAMP_NTZ '{now}' - {allowance}" if now else "FALSE"
-        self._apply(steps.where(settled), batch)
-        self.waiting.replace(steps.where(f"NOT {settled}"), batch)
+        with cached(arrived):
+            self.dropped.write(arrived.where(f"NOT {in_time}"), batch)
+            steps = self.waiting.read(before=batch).unionByName(arrived.where(in_time))
+            now = arrived.selectExpr("string(max(received_at))").first()[0]
+            settled = f"logged_at < TIMESTAMP_NTZ '{now}' - {allowance}" if now else "FALSE"
+            self._apply(steps.where(settled), batch)
+            self.waiting.replace(steps.where(f"NOT {settled}"), batch)
 
     def _apply(self, steps: DataFrame, batch: int) -> None:
         before = self.values.read(before=batch, only=steps.select("run_id").distinct())

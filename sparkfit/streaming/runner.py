@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import pyarrow as pa
@@ -30,16 +30,21 @@ STATE_SETTINGS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts, which copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Settings for a query to copy as it starts. The session's own choice of state store stays."""
+    unset = {name: on for name, on in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    settings = unset | {"spark.sql.shuffle.partitions": str(partitions)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,9 +63,13 @@ def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 @dataclass
 class StreamJob(ABC):
-    """An incremental job whose checkpoint and tables all lie in ``folder``."""
+    """An incremental job whose checkpoint and tables all lie in ``folder``.
+
+    Its first start fixes ``state_partitions`` for good; the default is one for each core.
+    """
 
     folder: Folder
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def sink(self, stream: DataFrame) -> DataStreamWriter:
@@ -82,7 +91,7 @@ class StreamJob(ABC):
         reader = spark.readStream.schema(schema)
         stream = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores).parquet(inbox)
         writer = self.sink(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _defaults(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}):
+        with _while_starting(spark, self.state_partitions or cores):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, inbox: str, schema: StructType | str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sparkfit.runtime.folders import Folder, OwnedFolder
-from sparkfit.runtime.frames import named, small_table
+from sparkfit.runtime.frames import broadcast_if_small, named, small_table
 
 CHANGES_PER_SNAPSHOT = 32
 
@@ -64,8 +64,8 @@ class SinkTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a batch; ``only`` restricts it to some key values."""
         rows = self._scan(before)
-        if only is not None:
-            rows = rows.join(only, only.columns, "semi")
+        if only is not None and not rows.isLocal():
+            rows = rows.join(broadcast_if_small(only, only.count()), only.columns, "semi")
         return (self._newest(rows) if self.key else rows).selectExpr(*self._columns)
 
     def changes(self, batch: int) -> DataFrame:

@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone whose clocks change within the logs shows any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("sparkfit-tests", "local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("sparkfit-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from sparkfit.functions.expressions import vector
 from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.scoring import Model, classify
-from sparkfit.plans import dense_nets, digits, pole, transformers
+from sparkfit.plans import dense_nets, digits, pole, serving, transformers
 from sparkfit.plans.catalog import result_statements
 from sparkfit.plans.inputs import labelled_digits, labelled_features
 from sparkfit.runtime.folders import Folder
+from sparkfit.sources.tables import FEATURES, read_table
 from tests.helpers import frame
 
 SMALL_TRANSFORMER = {
@@ -82,6 +84,22 @@ def test_transformer_scores_with_its_best_checkpoint(spark, data_dir, folder, ov
     np.testing.assert_allclose(chances, result.probability, atol=1e-5)
 
 
+def test_a_trained_checkpoint_serves_requests_as_it_scores_rows(spark, data_dir, folder):
+    overrides = SMALL_TRANSFORMER | {"training.epochs": 1}
+    scored = transformers.transformer_train_evaluate(spark, data_dir, folder.path, overrides)
+    weights = read_table(spark, data_dir, "model_weights")
+    service = serving.load_service(weights, folder.read_json("report.json")["best_checkpoint"])
+    requests = labelled_features(spark, data_dir).selectExpr(
+        "row_id AS request_id",
+        "'/predict' AS route",
+        f"to_json(struct({vector(FEATURES)} AS features)) AS body",
+    )
+    served = frame(service.predict(service.check(requests)), "request_id")
+    expected = frame(scored, "row_id").set_index("row_id").probability[served.request_id]
+    assert len(served) > scored.count() / 2
+    np.testing.assert_allclose(np.stack(served.probabilities)[:, 1], expected, atol=1e-5)
+
+
 @pytest.mark.parametrize(
     ("grid", "runs"),
     [

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from sparkfit.operators.neural import training
+from sparkfit.operators.neural import vectors
 from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.layers import ACTIVATIONS, Pass, activation, chain
 from sparkfit.operators.neural.networks import (
@@ -126,7 +127,7 @@ def examples(spark):
 
 
 def test_many_workers_and_waves_learn_repeatably_and_resume(examples, folder, monkeypatch):
-    monkeypatch.setattr(training, "VALUES_PER_SLICE", 400)
+    monkeypatch.setattr(vectors, "VALUES_PER_PART", 100)
     recipe = Recipe(2, 10, 0.02, min_local_steps=5, max_local_steps=20, max_workers=3)
     straight = Trainer(NET, recipe, folder / "straight").fit(*examples).checkpoint
     assert [record["train_rows"] for record in straight.history] == [1200, 1200]
@@ -138,6 +139,29 @@ def test_many_workers_and_waves_learn_repeatably_and_resume(examples, folder, mo
     np.testing.assert_array_equal(*(run.state.read(0, 3 * NET.size) for run in (straight, resumed)))
 
 
+def test_average_over_several_levels_and_parts(folder, monkeypatch):
+    monkeypatch.setattr(vectors, "VALUES_PER_PART", 7)
+    monkeypatch.setattr(vectors, "FAN_IN", 2)
+    values, weights = np.random.default_rng(11).random((5, 20)), [3, 1, 4, 1, 5]
+    stored = (vectors.StoredVector(folder.uri, vectors.write_parts(folder.uri, v)) for v in values)
+    shares = list(map(vectors.Share, stored, weights))
+    mean = vectors.weighted_average(shares, folder / "drafts", folder / "mean")
+    np.testing.assert_allclose(mean.read(3, 20), np.average(values, 0, weights)[3:], rtol=1e-6)
+
+
+def test_tasks_that_fail_and_retry_change_nothing(examples, folder):
+    def failing_once(*arguments):
+        if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+            raise OSError("a failure made up for the test")
+        return cross_entropy_loss(*arguments)
+
+    calm, troubled = (
+        Trainer(NET, Recipe(2, 20), folder, loss).fit(*examples).history
+        for loss in (cross_entropy_loss, failing_once)
+    )
+    assert troubled == calm
+
+
 def test_accumulated_batches_equal_one_large_batch(examples, folder):
     def weights(**batching):
         trainer = Trainer(replace(NET, dropout=0), Recipe(1, **batching), folder / "runs")

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparkfit.operators.trees.boosting import Booster, logistic_gradient, squared_gradient
+from sparkfit.operators.trees.boosting import Booster, Ensemble, logistic_gradient, squared_gradient
 from sparkfit.operators.trees.criteria import entropy, gini, variance
 from sparkfit.operators.trees.grid_boosting import GridBooster
 from sparkfit.operators.trees.growing import TreeGrower, midpoint
@@ -115,6 +115,12 @@ def test_grid_boosting_equals_exact_boosting_on_few_rows(spark, data, loss, grad
     np.testing.assert_allclose(scores[0].score, scores[1].score, atol=1e-12)
 
 
+def test_an_ensemble_survives_saving(spark, data, folder):
+    fitted = GridBooster("squared", rounds=3).fit(spark.createDataFrame(data), FEATURES, "y")
+    folder.write_json("ensemble.json", fitted.describe())
+    assert Ensemble.from_description(folder.read_json("ensemble.json")) == fitted
+
+
 def test_median_tree_is_exact_on_few_rows_and_close_on_many(spark, data):
     own = data[:300].assign(y=lambda rows: np.where(rows.index % 20, rows.y - 1e6, 500))
     x, y, rows = own[FEATURES].to_numpy(), own.y.to_numpy(), spark.createDataFrame(own)
