@@ -36,12 +36,14 @@ def read_csv(
 ) -> DataFrame:
     """Scan header CSV files with a schema, or infer the types, dates included.
 
+    An empty field is null. With a schema, a quoted empty field is empty text, as it was exported.
     Turn ``multiline`` off if no value holds a line break: Spark can then split a large file.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return reader.schema(schema).csv(path)
+    # Spark reads an unquoted empty field as the null marker, which must differ from empty text.
+    return reader.schema(schema).csv(path, nullValue="\0null")
 
 
 def through_csv(rows: DataFrame, folder: Folder) -> DataFrame:

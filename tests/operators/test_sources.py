@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from sparkfit.sources.csv_files import CsvLoader, read_csv, write_csv
+from sparkfit.sources.csv_files import CsvLoader, read_csv, through_csv, write_csv
 from sparkfit.sources.lines import INTEGER, Field, parse_delimited, parse_numeric
 from sparkfit.sources.requests import accepted_vectors, check_requests
 from sparkfit.sources.synthetic import linear_boundary_samples
@@ -25,6 +25,11 @@ def test_csv_round_trip_keeps_awkward_text(spark, table, folder):
     assert_rows(inferred, tuples(rows))
 
 
+def test_an_export_read_with_its_schema_is_the_table(table, folder):
+    rows = [("", np.inf), (None, -np.inf), (" ", np.nan), ("a", None), ("b", 0.1 + 0.2)]
+    assert_rows(through_csv(table("word string, x double", rows), folder / "export"), rows, 0)
+
+
 def test_loader_caches_and_notices_stale_or_broken_entries(spark, tmp_path):
     source = tmp_path / "calls.csv"
     source.write_text("small,wide,other,y\n-128,40000,a,yes\n127,,b,no\n5,6,c,\n")
