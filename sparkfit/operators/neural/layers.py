@@ -14,6 +14,7 @@ import numpy as np
 NORM_EPSILON = 1e-5
 ROTARY_BASE = 10_000
 _CACHE_VALUES = 15_000
+_QUERIES_AT_ONCE = 16
 
 # The standard normal distribution and density, tabulated because NumPy has no error function.
 _TABLE_REACH, _TABLE_STEPS = 9, 256
@@ -301,16 +302,23 @@ def _mix_tokens(heads: int, width: int, rotary: bool, rate: float) -> Layer:
 
     def run(x, batch):
         count, length, _ = x.shape
-        query, key, value = x.reshape(count, length, 3, heads, width).transpose(2, 0, 3, 1, 4)
+        by_head = x.reshape(count, length, 3, heads, width).transpose(2, 0, 3, 1, 4)
+        query, key, value = np.ascontiguousarray(by_head)
         if rotary:
             at = np.arange(length)[None] if batch.positions is None else batch.positions
             angles = at[:, None, :, None] * ROTARY_BASE ** (-np.arange(0, width, 2) / width)
             query, key = _rotate(query, angles), _rotate(key, angles)
-        scores = (query * width**-0.5) @ key.mT
-        if batch.visible is not None and not batch.visible.all():
-            scores += np.where(batch.visible, 0, -np.inf)[:, None, None]
-        shares = softmax(scores)
-        kept, undrop = _drop(shares, batch, rate)
+        mixed = np.empty((count, length, heads, width), x.dtype)
+        # Training needs all shares for the way back. Scoring takes a few queries at a time.
+        stride = _QUERIES_AT_ONCE if batch.gradients is None else length
+        for own in (slice(first, first + stride) for first in range(0, length, stride)):
+            scores = (query[:, :, own] * width**-0.5) @ key.mT
+            if batch.visible is not None:
+                sequences, hidden = np.nonzero(~batch.visible)
+                scores[sequences, :, :, hidden] = -np.inf
+            shares = softmax(scores)
+            kept, undrop = _drop(shares, batch, rate)
+            mixed[:, own] = (kept @ value).transpose(0, 2, 1, 3)
 
         def back(gradient):
             gradient = gradient.reshape(count, length, heads, width).transpose(0, 2, 1, 3)
@@ -322,7 +330,7 @@ def _mix_tokens(heads: int, width: int, rotary: bool, rate: float) -> Layer:
             stacked = np.stack([by_query, by_key, kept.mT @ gradient])
             return stacked.transpose(1, 3, 0, 2, 4).reshape(x.shape)
 
-        return (kept @ value).transpose(0, 2, 1, 3).reshape(count, length, -1), back
+        return mixed.reshape(count, length, -1), back
 
     return Layer(run)
 

@@ -53,10 +53,14 @@ class Replay:
         long_runs = durable(log.groupBy("run_id").count().where(f"count > {self.wave_steps}"))
         how_many, longest = long_runs.selectExpr("count(*)", "max(count)").first()
         if how_many == 0:
-            return self._advance(self._updates(log), tables)
+            return self._at_once(log, tables)
         long_runs = broadcast_if_small(long_runs, how_many)
-        at_once = self._advance(self._updates(log.join(long_runs, "run_id", "anti")), tables)
-        return at_once.union(self._in_waves(log.join(long_runs, "run_id", "semi"), tables, longest))
+        short, long = (log.join(long_runs, "run_id", kind) for kind in ("anti", "semi"))
+        return self._at_once(short, tables).union(self._in_waves(long, tables, longest))
+
+    def _at_once(self, log: DataFrame, tables: DataFrame) -> DataFrame:
+        """Runs that each fit a task, copies included, so that one shuffle does it all."""
+        return self._advance(self._updates(log.repartition("run_id")), tables)
 
     def _in_waves(self, log: DataFrame, tables: DataFrame, longest: int) -> DataFrame:
         spark, steps = log.sparkSession, self._updates(log)

@@ -35,8 +35,10 @@ def with_returns(
     factor = number(discount)
     from_block_start = f"pow({factor}, t % {length})"
     later_in_block = "PARTITION BY episode_id, _block ORDER BY t DESC ROWS UNBOUNDED PRECEDING"
+    # A block that cannot be null adds no filter to one side of the join, so both share a shuffle.
+    block = f"coalesce(t DIV {length}, 0)"
     # A step's return is _near + _far * _carry; the carry is the return at the next block's start.
-    local = steps.selectExpr("*", f"t DIV {length} AS _block").selectExpr(
+    local = steps.selectExpr("*", f"{block} AS _block").selectExpr(
         "*",
         f"sum(reward * {from_block_start}) OVER ({later_in_block}) / {from_block_start} AS _near",
         f"pow({factor}, {length} - t % {length}) AS _far",
@@ -67,13 +69,16 @@ def with_returns(
         )
         .selectExpr("*", f"sum(size * own_mean) {episode} / sum(size) {episode} AS _mean")
         .selectExpr(
-            *("episode_id", "_block", "_carry", "_mean"),
+            "episode_id",
+            "_block",
+            "_carry",
+            "_mean",
             f"sqrt(try_divide({squares}, sum(size) {episode} - 1)) AS _deviation",
         )
     )
     value = "(_near + _far * _carry)"
     varies = f"_deviation > {number(ROUNDING_NOISE)} * abs(_mean)"
-    return local.join(context, ["episode_id", "_block"]).selectExpr(
+    return local.join(context.hint("merge"), ["episode_id", "_block"]).selectExpr(
         *map(quoted, steps.columns),
         f"{value} AS discounted_return",
         f"IF({varies}, ({value} - _mean) / _deviation, 0D) AS standardized_return",

@@ -25,6 +25,7 @@ from sparkfit.runtime.frames import BROADCAST_ROWS, collect_bounded, durable, na
 DIRECT_ROWS = 100_000
 ROWS_PER_BUCKET = 5_000_000
 MIN_BUCKETS, MAX_BUCKETS = 512, 16_384
+_SPLIT_COLUMNS = ("node", "feature", "value", "next_value", "impurity", "loss")
 
 
 def bucket_count(rows: int) -> int:
@@ -76,9 +77,7 @@ class SplitSearch:
             .selectExpr("*", first)
             .where("place = 1")
             .selectExpr(
-                *("node", "feature", "value", "next_value", "impurity", "loss"),
-                *self._describe("left", left),
-                *self._describe("right", right),
+                *_SPLIT_COLUMNS, *self._describe("left", left), *self._describe("right", right)
             )
         )
 
@@ -127,11 +126,7 @@ class SplitSearch:
         return (
             scored.selectExpr("*", f"min(loss) OVER (PARTITION BY {within}) AS least")
             .where(f"loss <= least + tolerance AND {gains}")
-            .selectExpr(
-                *("node", "feature", "value", "next_value", "loss", "impurity", "tolerance"),
-                *self._names("l"),
-                *self._names("t"),
-            )
+            .selectExpr(*_SPLIT_COLUMNS, "tolerance", *self._names("l"), *self._names("t"))
         )
 
     def _bucket_candidates(self, cells: DataFrame) -> DataFrame:

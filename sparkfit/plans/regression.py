@@ -160,7 +160,12 @@ def _price_descents(
         raise ValueError("there are no usable training rows")
     scaled = _ranges(HOME_MEASURES, train).transform(deals.where(IS_TRAIN))
     history = minibatch_descents(
-        *(scaled, HOME_FEATURES, "unit_price", "deal_no", descents, steps),
+        scaled,
+        HOME_FEATURES,
+        "unit_price",
+        "deal_no",
+        descents,
+        steps,
         held_out=test.scaled_like(train) if test else None,
         row_count=train.rows,
     )
@@ -184,7 +189,12 @@ def linear_sgd_batch_sizes(
     return _price_descents(spark, data_dir, descents, steps).selectExpr(
         "size(ids) AS batch_size",
         f"{constant([each.schedule for each in descents], 'array<string>')}[series] AS schedule",
-        *("step", "rate", "ids AS deal_nos", "weights", "batch_loss AS batch_mse", "test_mse"),
+        "step",
+        "rate",
+        "ids AS deal_nos",
+        "weights",
+        "batch_loss AS batch_mse",
+        "test_mse",
         "sqrt(test_mse * test_rows) AS test_norm",
     )
 

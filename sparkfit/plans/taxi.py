@@ -31,8 +31,14 @@ def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run's learning curve: the reward of each episode, in playing order."""
     return learning_curves(read_table(spark, data_dir, "taxi_steps")).selectExpr(
-        *("episode_id", "run_id", "phase", "episode_no"),
-        *("steps", "lost_steps", "total_reward", "outcome"),
+        "episode_id",
+        "run_id",
+        "phase",
+        "episode_no",
+        "steps",
+        "lost_steps",
+        "total_reward",
+        "outcome",
     )
 
 

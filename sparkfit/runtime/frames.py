@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparkfit.functions.expressions import quoted
 from sparkfit.runtime.folders import scratch_folder, shared_root
 
 # Tables of a few fixed-width columns are broadcast up to this many rows.
@@ -26,7 +27,7 @@ class TooManyRows(ValueError):
 
 def named(**expressions: str) -> list[Column]:
     """Aliased columns from SQL text, as in ``rows.agg(*named(total="sum(x)"))``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -37,6 +37,8 @@ class OnlineQLearning(StreamJob):
     lateness: timedelta = timedelta(hours=1)
     condition: str = "TRUE"
 
+    relies_on_arrival_order = True
+
     def __post_init__(self) -> None:
         if self.replay.rule != "q_learning":
             raise ValueError("only Q-learning can update without waiting for the next step")

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,9 @@ class StreamJob(ABC):
     folder: Folder
     state_partitions: int | None = field(default=None, kw_only=True)
 
+    # Files that arrive together are in no order, so a job that relies on it takes them all at once.
+    relies_on_arrival_order: ClassVar[bool] = False
+
     @abstractmethod
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and where they go."""
@@ -89,7 +93,9 @@ class StreamJob(ABC):
         """
         spark, cores = self.folder.spark, parallelism(self.folder.spark)
         reader = spark.readStream.schema(schema)
-        stream = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores).parquet(inbox)
+        if not self.relies_on_arrival_order:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+        stream = reader.parquet(inbox)
         writer = self.sink(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
         with _while_starting(spark, self.state_partitions or cores):
             return writer.trigger(**(trigger or {"availableNow": True})).start()

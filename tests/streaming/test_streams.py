@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from sparkfit.operators.rl.replay import Replay
 from sparkfit.sources.tables import SCHEMAS
+from sparkfit.streaming import runner
 from sparkfit.streaming.episodes import EpisodeRewards
 from sparkfit.streaming.q_learning import OnlineQLearning
-from sparkfit.streaming.runner import STATE_SETTINGS
 from sparkfit.streaming.tables import SinkTable
 from sparkfit.streaming.training_runs import BestEpochs
 from tests.brute_force import rl
@@ -71,7 +71,7 @@ def test_episode_totals_survive_a_crash_and_late_copies(spark, folder, monkeypat
     deliver_with_a_crash(job, as_table(spark, LOG[:400]), monkeypatch, "episodes")
     expected = rl.distinct(LOG).groupby("episode_id").reward.agg(["size", "sum"])
     assert_rows(job.result().select("episode_id", "steps", "total_reward"), expected.itertuples())
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
 
 
 def test_q_tables_survive_a_crash_and_an_early_finish(spark, folder, monkeypatch):
@@ -86,12 +86,22 @@ def test_q_tables_survive_a_crash_and_an_early_finish(spark, folder, monkeypatch
 
 
 @pytest.mark.parametrize("deliveries", [1, 5])
-def test_q_tables_do_not_depend_on_the_cuts(spark, folder, deliveries):
+def test_q_tables_do_not_depend_on_the_cuts(spark, folder, monkeypatch, deliveries):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
     job = OnlineQLearning(folder, Replay("q_learning", ACTIONS))
-    tables = job.backfill(as_table(spark, LOG), "received_at", deliveries)
+    tables = job.backfill(as_table(spark, LOG).repartition(3), "received_at", deliveries)
     assert_rows(tables, rl.replay(TIMELY, "q_learning", ACTIONS))
 
 
+def test_a_large_delivery_is_taken_in_several_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    job = EpisodeRewards(folder, state_partitions=2)
+    totals = job.backfill(as_table(spark, LOG).repartition(3), "received_at", deliveries=1)
+    assert job.episodes.next_batch() == 3
+    expected = rl.distinct(LOG).groupby("episode_id").size().items()
+    assert_rows(totals.select("episode_id", "steps"), expected)
+
+
 def test_backfill_of_no_rows(spark, folder):
     assert EpisodeRewards(folder).backfill(as_table(spark, LOG[:0]), "received_at").count() == 0
 
