@@ -55,8 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("\n".join(f"{name:30} {purposes[name]}" for name in sorted(purposes)))
         return
 
     job = jobs()[options.job]

@@ -18,7 +18,7 @@ CORRELATION_DECIMALS = 12
 class Selection(FeatureTransformer):
     """Drop the candidates that were not selected.
 
-    ``scores`` gives, for every candidate, the number of rows it was judged on and its score.
+    ``scores`` gives, for every candidate, the number of rows behind it and its score.
     """
 
     selected: list[str]

@@ -93,14 +93,13 @@ class TreeGrower:
         """A cell per feature of each row in an open node; ``node`` is a place in ``open_nodes``."""
         slot = tree.at_leaf({at: place for place, at in enumerate(open_nodes)}, "int")
         centers = constant([tree.nodes[at].value for at in open_nodes], "array<double>")
-        cells = ", ".join(
-            f"struct({at} AS feature, {x} AS value{f', {x}_bin AS bucket' if bucketed else ''})"
-            for at, x in enumerate(tree.features)
-        )
-        return examples.selectExpr("*", f"{slot} AS node").selectExpr(
-            "node",
-            f"y - {centers}[node] AS y" if self.criterion.centered else "y",
-            f"inline(IF(node IS NULL, NULL, array({cells})))",
+        cells = []
+        for at, x in enumerate(tree.features):
+            bucket = f", {x}_bin AS bucket" if bucketed else ""
+            cells.append(f"struct(slot AS node, {at} AS feature, {x} AS value{bucket})")
+        return examples.selectExpr("*", f"{slot} AS slot").selectExpr(
+            f"y - {centers}[slot] AS y" if self.criterion.centered else "y",
+            f"inline(IF(slot IS NULL, NULL, array({', '.join(cells)})))",
         )
 
     def _split_node(self, nodes: dict[int, Node], at: int, split: dict) -> dict[int, int]:

@@ -1,7 +1,7 @@
 """Outlier-resistant regression trees: absolute-error splits and median leaves.
 
 Absolute error has no small additive summary. So features and label are both cut into fine quantile
-bins, and a node's splits are judged on its feature-by-label histogram, whose size is fixed. The
+bins, and a node's splits are scored on its feature-by-label histogram, whose size is fixed. The
 finished tree's medians are exact, and so are the splits of a table with no more rows than bins.
 """
 

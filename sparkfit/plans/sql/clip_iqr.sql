@@ -13,13 +13,13 @@ WITH cells AS (
            s[floor((len(s) - 1) * 0.75 + 0.5)::INT + 1] AS q3,
            q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
     FROM sorted
-), judged AS (
+), marked AS (
     SELECT *, NOT isnan(value) AND (value < low OR value > high) AS outside
     FROM cells LEFT JOIN bounds USING (place)
 ), clamped AS (
     SELECT row_id, list(IF(outside, IF(value < low, low, high), value) ORDER BY place) AS v,
            (count(*) FILTER (outside))::INT AS clipped
-    FROM judged
+    FROM marked
     GROUP BY row_id
 )
 SELECT row_id,

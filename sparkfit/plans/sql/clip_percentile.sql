@@ -10,13 +10,13 @@ WITH cells AS (
     FROM cells
     WHERE source_file = 'train' AND isfinite(value)
     GROUP BY place
-), judged AS (
+), marked AS (
     SELECT *, NOT isnan(value) AND (value < low OR value > high) AS outside
     FROM cells LEFT JOIN bounds USING (place)
 ), clamped AS (
     SELECT deal_no, store_count, unit_price, (count(*) FILTER (outside))::INT AS clipped,
            list(IF(outside, IF(value < low, low, high), value) ORDER BY place) AS v
-    FROM judged
+    FROM marked
     GROUP BY deal_no, store_count, unit_price
 )
 SELECT deal_no, v[1] AS house_age, v[2] AS station_distance, store_count, v[3] AS latitude,

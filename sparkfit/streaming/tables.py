@@ -32,6 +32,14 @@ def _live(commits: Sequence[_Commit], before: int | None) -> list[_Commit]:
     return [commit for batch, commit in by_batch.items() if batch >= first]
 
 
+def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the distinct integer ids. Their range lets Parquet skip old files."""
+    (name,) = ids.columns
+    size, low, high = ids.selectExpr("count(*)", f"min({name})", f"max({name})").first()
+    in_range = rows.where(f"{name} BETWEEN {low} AND {high}" if size else "FALSE")
+    return in_range.join(broadcast_if_small(ids, size), name, "semi")
+
+
 @dataclass(frozen=True)
 class SinkTable:
     """A table with the DDL ``schema``, unique on ``key`` if it has one.
@@ -62,10 +70,10 @@ class SinkTable:
         self._commit(self._stamped(rows, batch), batch, "snapshot")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; ``only`` restricts it to some key values."""
+        """The table now, or as it was before a batch; ``only`` is a column of the ids to keep."""
         rows = self._scan(before)
         if only is not None and not rows.isLocal():
-            rows = rows.join(broadcast_if_small(only, only.count()), only.columns, "semi")
+            rows = _restricted(rows, only)
         return (self._newest(rows) if self.key else rows).selectExpr(*self._columns)
 
     def changes(self, batch: int) -> DataFrame:

@@ -22,7 +22,7 @@ class BestEpochs(StreamJob):
     """Keeps one row per run with validation records.
 
     A resumed run replaces records, which can make its best epoch worse again. So the stream keeps
-    each batch's latest record, and the runs that a batch touches are judged afresh from those.
+    each batch's latest record, and the runs that a batch touches are scored afresh from those.
     """
 
     def __post_init__(self) -> None:
