@@ -15,10 +15,12 @@ def ridge(x, y, alpha):
 
 
 def lasso(x, y, alpha):
-    """Proximal gradient descent."""
+    """Proximal gradient descent, with each feature's step suited to its spread."""
     centred = x - x.mean(axis=0)
     gram, pull = centred.T @ centred / len(y), centred.T @ y / len(y)
-    step, weights = 1 / np.linalg.eigvalsh(gram)[-1], np.zeros(x.shape[1])
+    spread = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+    step = 1 / np.linalg.eigvalsh(gram / np.outer(spread, spread))[-1] / spread**2
+    weights = np.zeros(x.shape[1])
     while True:
         moved = weights - step * (gram @ weights - pull)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * alpha, 0)
