@@ -13,7 +13,7 @@ import numpy as np
 
 NORM_EPSILON = 1e-5
 ROTARY_BASE = 10_000
-_CACHE_VALUES = 15_000
+_CACHE_VALUES = 30_000
 _QUERIES_AT_ONCE = 16
 
 # The standard normal distribution and density, tabulated because NumPy has no error function.
