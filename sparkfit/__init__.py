@@ -1,10 +1,38 @@
-"""Machine-learning data work on Spark: prepare, fit, evaluate and score tables and streams."""
+"""Machine-learning data work on Spark: prepare, fit, evaluate and score tables and streams.
+
+The names exported here take a table from CSV files to a trained classifier. Ready-made jobs are in
+``sparkfit.plans``, and all other building blocks in ``sparkfit.operators``.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from sparkfit.operators.features import Clipper, Imputer, Interactions
+from sparkfit.operators.neural.networks import SequenceTransformer
+from sparkfit.operators.neural.optimiser import Recipe
+from sparkfit.operators.neural.scoring import classify
+from sparkfit.operators.neural.training import Trainer, as_examples
+from sparkfit.operators.splits import three_way_split
+from sparkfit.runtime.folders import Folder
+from sparkfit.runtime.session import build_session
+from sparkfit.sources.csv_files import CsvLoader
+
 __version__ = "0.1.0"
+__all__ = [
+    "Clipper",
+    "CsvLoader",
+    "Folder",
+    "Imputer",
+    "Interactions",
+    "Recipe",
+    "SequenceTransformer",
+    "Trainer",
+    "as_examples",
+    "build_session",
+    "classify",
+    "three_way_split",
+]
 
 # Task closures carry the few helpers they use, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
