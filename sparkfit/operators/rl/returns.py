@@ -38,14 +38,28 @@ def with_returns(
     # A block that cannot be null adds no filter to one side of the join, so both share a shuffle.
     block = f"coalesce(t DIV {length}, 0)"
     # A step's return is _near + _far * _carry; the carry is the return at the next block's start.
-    local = steps.selectExpr("*", f"{block} AS _block").selectExpr(
+    local = steps.selectExpr(
+        "*", f"{block} AS _block", f"reward * {from_block_start} AS _worth"
+    ).selectExpr(
         "*",
-        f"sum(reward * {from_block_start}) OVER ({later_in_block}) / {from_block_start} AS _near",
+        f"sum(_worth) OVER ({later_in_block}) / {from_block_start} AS _near",
         f"pow({factor}, {length} - t % {length}) AS _far",
     )
+    context = _block_context(local, discount**length, horizon)
+    value = "(_near + _far * _carry)"
+    varies = f"_deviation > {number(ROUNDING_NOISE)} * abs(_mean)"
+    return local.join(context.hint("merge"), ["episode_id", "_block"]).selectExpr(
+        *map(quoted, steps.columns),
+        f"{value} AS discounted_return",
+        f"IF({varies}, ({value} - _mean) / _deviation, 0D) AS standardized_return",
+    )
+
+
+def _block_context(local: DataFrame, block_discount: float, horizon: int | str) -> DataFrame:
+    """Per block: its ``_carry``, and the ``_mean`` and ``_deviation`` of its episode's returns."""
     blocks = local.groupBy("episode_id", "_block").agg(
         *named(
-            head=f"sum(reward * {from_block_start})",
+            head="sum(_worth)",
             size="count(*)",
             near="avg(_near)",
             far="avg(_far)",
@@ -56,10 +70,11 @@ def with_returns(
     )
     ahead = f"ORDER BY _block RANGE BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING"
     heads = f"collect_list(struct(_block, head)) OVER (PARTITION BY episode_id {ahead})"
-    worth = f"later.head * pow({factor}, (later._block - _block - 1) * {length})"
+    worth = f"later.head * pow({number(block_discount)}, later._block - _block - 1)"
     episode = "OVER (PARTITION BY episode_id)"
     squares = f"greatest(sum(size * (own_variance + pow(own_mean - _mean, 2))) {episode}, 0)"
-    context = (
+    deviation = f"sqrt(try_divide({squares}, sum(size) {episode} - 1))"
+    return (
         blocks.selectExpr("*", f"{heads} AS heads")
         .selectExpr("*", f"aggregate(heads, 0D, (total, later) -> total + {worth}) AS _carry")
         .selectExpr(
@@ -68,20 +83,7 @@ def with_returns(
             "near_variance + _carry * (2 * covariance + _carry * far_variance) AS own_variance",
         )
         .selectExpr("*", f"sum(size * own_mean) {episode} / sum(size) {episode} AS _mean")
-        .selectExpr(
-            "episode_id",
-            "_block",
-            "_carry",
-            "_mean",
-            f"sqrt(try_divide({squares}, sum(size) {episode} - 1)) AS _deviation",
-        )
-    )
-    value = "(_near + _far * _carry)"
-    varies = f"_deviation > {number(ROUNDING_NOISE)} * abs(_mean)"
-    return local.join(context.hint("merge"), ["episode_id", "_block"]).selectExpr(
-        *map(quoted, steps.columns),
-        f"{value} AS discounted_return",
-        f"IF({varies}, ({value} - _mean) / _deviation, 0D) AS standardized_return",
+        .selectExpr("episode_id", "_block", "_carry", "_mean", f"{deviation} AS _deviation")
     )
 
 
@@ -98,15 +100,14 @@ def _block_layout(discount: float, most_steps: int) -> tuple[int, int | str]:
 def episode_losses(returns: DataFrame, *episode_columns: str) -> DataFrame:
     """Per episode of ``with_returns`` steps: steps, total_reward and two policy-gradient losses.
 
-    With p the logged chance in ``probs`` of the logged ``action``, ``log_loss`` sums -ln(p) times
-    the standardised return (Williams, 1992), and ``chance_loss`` sums -p times it.
+    With p the ``logged_chance`` of the action taken, ``log_loss`` sums -ln(p) times the
+    standardised return (Williams, 1992), and ``chance_loss`` sums -p times it.
     """
-    chance = "double(get(probs, action))"
     return returns.groupBy("episode_id", *episode_columns).agg(
         *named(
             steps="count(*)",
             total_reward="sum(reward)",
-            log_loss=f"coalesce(sum(-ln({chance}) * standardized_return), 0D)",
-            chance_loss=f"coalesce(sum(-{chance} * standardized_return), 0D)",
+            log_loss="coalesce(sum(-ln(logged_chance) * standardized_return), 0D)",
+            chance_loss="coalesce(sum(-logged_chance * standardized_return), 0D)",
         )
     )

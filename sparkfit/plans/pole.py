@@ -20,6 +20,7 @@ from sparkfit.runtime.frames import durable, named
 from sparkfit.sources.tables import read_table
 
 OBSERVATIONS, ACTIONS = 4, 2
+LOGGED_CHANCE = "double(get(probs, action)) AS logged_chance"
 POLICY = DenseNet((OBSERVATIONS, 128, ACTIONS))
 POLICY_RECIPE = Recipe(epochs=10, batch_size=256, learning_rate=3e-3)
 SEQUENCE_NETWORK = SequenceTransformer(inputs=OBSERVATIONS, width=64, blocks=2)
@@ -34,7 +35,7 @@ def discounted_returns(spark: SparkSession, data_dir: str, discount: float = 0.9
 def policy_gradient_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the reward and the policy-gradient loss of every training episode."""
     log = read_table(spark, data_dir, "pole_steps").where("phase = 'train'")
-    steps = distinct_steps(log, "run_id", "episode_no", "action", "probs", "reward")
+    steps = distinct_steps(log, "run_id", "episode_no", LOGGED_CHANCE, "reward")
     return episode_losses(with_returns(steps), "run_id", "episode_no")
 
 
@@ -70,7 +71,7 @@ def policy_gradient_train(
     """
     out = output_folder(spark, output_dir, "policy_gradient_train")
     log = read_table(spark, data_dir, "pole_steps").where("phase = 'train'")
-    steps = distinct_steps(log, "state", "action", "get(probs, action) AS logged_chance", "reward")
+    steps = distinct_steps(log, "state", "action", LOGGED_CHANCE, "reward")
     observed = durable(
         with_returns(steps)
         .where("state IS NOT NULL AND logged_chance IS NOT NULL")

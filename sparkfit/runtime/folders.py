@@ -60,6 +60,11 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def is_unused(self) -> bool:
+        """Whether the folder is absent or empty."""
+        file_system, path = self._locate()
+        return not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext())
+
     def finished_tables(self, prefix: str) -> list[str]:
         """Sorted names of the subfolders with this prefix that Spark wrote to the end."""
         file_system, pattern = self._locate(f"{prefix}*/_SUCCESS")
@@ -117,7 +122,9 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnedFolder:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
-    """Where a job writes: the caller's folder, or else a new one under the shared root."""
+    """Where a job writes: the caller's unused folder, or else a new one under the shared root."""
     folder = Folder(spark, str(output_dir) if output_dir else scratch_folder(spark, job).path)
+    if not folder.is_unused():
+        raise FileExistsError(f"{job} needs a new or empty output folder, not {folder.path}")
     logger.info("%s writes to %s", job, folder.path)
     return folder

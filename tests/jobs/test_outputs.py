@@ -1,7 +1,6 @@
 """What the ingestion and selection jobs leave in their output folder."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from sparkfit.plans import features, ingest, serving, trees
 from tests.helpers import assert_rows, tuples
@@ -26,7 +25,7 @@ def test_malformed_census_lines_are_set_aside(spark, data_dir, folder):
     assert aside.columns == ["line_id", "raw_line"]
     malformed = records.where("status = 'malformed'").select("line_id")
     assert_rows(aside.select("line_id"), tuples(malformed))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="new or empty"):
         ingest.census_ingest(spark, data_dir, folder.path)
 
 

@@ -11,7 +11,7 @@ from sparkfit.plans.catalog import result_statements
 from sparkfit.plans.inputs import labelled_digits, labelled_features
 from sparkfit.runtime.folders import Folder
 from sparkfit.sources.tables import FEATURES, read_table
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame, tuples
 
 SMALL_TRANSFORMER = {
     "model.width": 32,
@@ -84,6 +84,26 @@ def test_transformer_scores_with_its_best_checkpoint(spark, data_dir, folder, ov
     np.testing.assert_allclose(chances, result.probability, atol=1e-5)
 
 
+def test_an_interrupted_transformer_job_resumes(spark, data_dir, folder, monkeypatch):
+    overrides, commit = SMALL_TRANSFORMER | {"training.epochs": 3}, Checkpoint.commit
+
+    def commit_two_epochs(self, target):
+        if len(self.history) > 2:
+            raise OSError("a crash made up for the test")
+        commit(self, target)
+
+    def train(**options):
+        return transformers.transformer_train_evaluate(
+            spark, data_dir, overrides=overrides, **options
+        )
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Checkpoint, "commit", commit_two_epochs)
+        train(output_dir=folder.path)
+    assert len(Checkpoint.latest(folder / "checkpoints").history) == 2
+    assert_rows(train(resume_from=folder.path), tuples(train()))
+
+
 def test_a_trained_checkpoint_serves_requests_as_it_scores_rows(spark, data_dir, folder):
     overrides = SMALL_TRANSFORMER | {"training.epochs": 1}
     scored = transformers.transformer_train_evaluate(spark, data_dir, folder.path, overrides)
