@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.words import run_bounds
@@ -29,9 +29,9 @@ def shard_count(texts: DataFrame) -> int:
     return max(SHARDS_PER_PARTITION * partitions, math.ceil(size / SHARD_BYTES))
 
 
-def shard_of(shards: int):
-    """A document's shard. Rows without an id are spread by their text."""
-    key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+def shard_of(shards: int, content: str = "text") -> Column:
+    """A document's shard. Rows without an id are spread by their content."""
+    key = F.coalesce(F.col("doc_id"), F.xxhash64(content))
     return F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
 
 

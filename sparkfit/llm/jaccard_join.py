@@ -106,7 +106,8 @@ class JaccardJoin:
         speakers = names.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies")
         )
-        sharded = texts.unionByName(speakers, allowMissingColumns=True).select("*", shard_of(shards))
+        sharded = texts.unionByName(speakers, allowMissingColumns=True)
+        sharded = sharded.select("*", shard_of(shards, "digest"))
 
         def sets(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
             chosen = rows.filter(pc.is_null(rows["text"]))

@@ -47,14 +47,15 @@ class LanguageModel:
     log_share: np.ndarray
     overlap: int
 
-    def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, from the flat ids of all texts and their bounds."""
-        weights, logs = self.network.views(self.weights), self.log_share.take(ids)
-        windows = ContextWindows(self.slot_of.take(ids), bounds, self.network.context, self.overlap)
+    def log_likelihoods(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The natural log-probability of each id, from the ids of all texts and their bounds."""
+        network, logs = self.network, self.log_share.take(ids)
+        weights = network.views(self.weights)
+        windows = ContextWindows(self.slot_of.take(ids), bounds, network.context, self.overlap)
         for start in range(0, len(windows), SCORED_WINDOWS):
             batch = windows.batch(slice(start, start + SCORED_WINDOWS))
-            logs[batch.places[0] : batch.places[-1] + 1] += self.network.log_likelihoods(weights, batch)
-        return np.add.reduceat(logs, bounds[:-1], dtype=np.float64) / math.log(10)
+            logs[batch.places[0] : batch.places[-1] + 1] += network.log_likelihoods(weights, batch)
+        return logs
 
     def score(self, tokens: DataFrame) -> DataFrame:
         """Replace the packed ``ids`` of tokenised documents by ``score`` and ``n_subwords``."""
@@ -62,8 +63,9 @@ class LanguageModel:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, "ids"):
                 ids, bounds = unpack(chunk["ids"], _ID)
-                scores = pa.array(self.log10_probabilities(ids, bounds))
-                chunk = chunk.drop_columns("ids").append_column("score", scores)
+                logs = self.log_likelihoods(ids, bounds)
+                scores = np.add.reduceat(logs, bounds[:-1], dtype=np.float64) / math.log(10)
+                chunk = chunk.drop_columns("ids").append_column("score", pa.array(scores))
                 yield chunk.append_column("n_subwords", pa.array(np.diff(bounds)))
 
         others = tokens.drop("ids").schema.toDDL()
@@ -79,8 +81,8 @@ class Training:
     waves: int = 3
     min_shards: int = 4
     shard_tokens: int = 1 << 20
-    steps: int = 512
-    learning_rate: float = 0.03
+    steps: int = 256
+    learning_rate: float = 0.02
     seed: int = 0
 
     def fit(self, tokens: DataFrame, vocabulary_size: int) -> LanguageModel:
@@ -189,7 +191,7 @@ def _tokenise(texts: DataFrame, encoder: BytePairs) -> DataFrame:
     ``rarity`` sums 1 / count, so over all training documents it comes to the number of distinct words.
     """
     shards = shard_count(texts)
-    shared_encoder = texts.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = encoder.broadcast(texts.sparkSession)
 
     def read(rows: pa.Table) -> tuple[Words, np.ndarray]:
         """The words, and a key for each entry of their vocabulary and last for the end."""

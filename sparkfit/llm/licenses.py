@@ -138,7 +138,8 @@ def known_texts() -> Iterator[KnownText]:
     for identifier, category, names, wordings in _licenses():
         titles = ["", *(f"{article} {name}" for article in ("", "The") for name in names)]
         headed = product(titles, ("", "All rights reserved."), wordings)
-        notices = product(_SUBJECTS, _VERBS, ("under", "under a", "under the"), [identifier, *names])
+        article = "under a" if identifier.startswith("CC-") else "under the terms of the"
+        notices = product(_SUBJECTS, _VERBS, ("under", "under the", article), [identifier, *names])
         texts = [*map("\n".join, headed), *map(" ".join, notices)]
         for text in (f"SPDX-License-Identifier: {identifier}", *texts):
             yield KnownText(identifier, category, text)

@@ -38,7 +38,7 @@ def cut_pieces(
 
     ``ids_crc32`` is the checksum of a piece's ids as little-endian 32-bit integers.
     """
-    shared_encoder = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = encoder.broadcast(documents.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import pickle
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from sparkfit.llm.words import Words, bounds_of, enumerate_runs
@@ -26,12 +29,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class SubwordEncoder:
-    """Turns words into ids, and remembers the ids of up to ``CACHED_WORDS`` words.
+class _WithCode:
+    """Pickles an object together with its class, as closures are and broadcasts are not."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
 
-    It carries its vocabulary, so executors need no file. Broadcast it: a Python worker then keeps
-    one copy, and what that has learnt, for all of its tasks.
-    """
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+class SubwordEncoder:
+    """Turns words into ids, and remembers the ids of up to ``CACHED_WORDS`` words."""
 
     def __init__(self, end_id: int):
         self.end_id = end_id
@@ -44,6 +53,13 @@ class SubwordEncoder:
         """Build the function that gives some words' ids, end to end, and each word's number of them."""
         raise NotImplementedError
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Send the encoder with its fixed vocabulary, so that executors need no file.
+
+        A Python worker keeps one copy, and the words that it has met, for all of its tasks.
+        """
+        return spark.sparkContext.broadcast(_WithCode(self))
+
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by ``end_id``, and the bounds of each text."""
         self._spell = self._spell or self.speller()
