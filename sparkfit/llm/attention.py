@@ -103,7 +103,9 @@ class CausalAttention:
         size = sum(math.prod(shape) for shape in self._shapes())
         flat = np.random.default_rng(seed).normal(0, 0.05, size).astype(np.float32)
         weights = self.views(flat)
-        weights.embedding[:] = 1 + 6 * weights.embedding
+        weights.embedding[:] = 0.2 + 5 * weights.embedding
+        # The residual path carries the current token, so attention starts on those just before it.
+        weights.distance_bias[:] = -np.abs(np.arange(self.context) - 1.25)
         counts = slot_counts.reshape(self.groups, self.groups) + 1e-3
         weights.group_head[:, -1] = np.log(counts.sum(1) / counts.sum())
         weights.slot_heads[:, :, -1] = np.log(counts / counts.sum(1, keepdims=True))
@@ -117,7 +119,8 @@ class CausalAttention:
         inputs = weights.embedding.take(batch.inputs, axis=0)
         rows = inputs.reshape(-1, width)
         keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
-        queries = (rows @ weights.query_key).reshape(inputs.shape)
+        query_key = weights.query_key / width
+        queries = (rows @ query_key).reshape(inputs.shape)
         distance = np.subtract.outer(np.arange(length), np.arange(length))
         attention = _clamped_exp(queries @ keys)
         attention *= np.exp(weights.distance_bias)[distance] * (distance >= 0)
@@ -151,8 +154,8 @@ class CausalAttention:
         d_logits *= attention
         gradient.distance_bias[:] = np.bincount(distance.clip(0).ravel(), d_logits.sum(0).ravel())
         d_queries = (d_logits @ inputs).reshape(-1, width)
-        gradient.query_key[:] = rows.T @ d_queries
-        d_hidden += d_queries @ weights.query_key.T.copy()
+        gradient.query_key[:] = rows.T @ d_queries / width
+        d_hidden += d_queries @ query_key.T.copy()
         d_hidden += (attention.transpose(0, 2, 1) @ d_mixed).reshape(-1, width)
         d_hidden += (d_logits.transpose(0, 2, 1) @ queries).reshape(-1, width)
         cells = np.arange(gradient.embedding.size).reshape(-1, width).take(batch.inputs, axis=0)

@@ -27,7 +27,7 @@ from sparkfit.llm.workspace import workspace
 from sparkfit.runtime.frames import collect_bounded
 from sparkfit.runtime.patterns import tree_reduce
 
-SCORED_WINDOWS = 128
+SCORED_WINDOWS = 256
 _ID = np.uint16
 # Weights are averaged as integers, whose sum does not depend on the order of the terms.
 _FIXED_POINT = 1 << 20
@@ -82,7 +82,7 @@ class Training:
     min_shards: int = 4
     shard_tokens: int = 1 << 20
     steps: int = 256
-    learning_rate: float = 0.02
+    learning_rate: float = 0.05
     seed: int = 0
 
     def fit(self, tokens: DataFrame, vocabulary_size: int) -> LanguageModel:

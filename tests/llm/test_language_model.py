@@ -54,7 +54,8 @@ def test_batched_attention_equals_one_token_at_a_time():
     expected = []
     for position, target in zip(batch.scored, batch.targets):
         past = weights.embedding[batch.inputs[position // 6, : position % 6 + 1]][::-1]
-        attention = softmax(past @ (past[0] @ weights.query_key) + weights.distance_bias[: len(past)])
+        affinities = past @ (past[0] @ weights.query_key) / NETWORK.width
+        attention = softmax(affinities + weights.distance_bias[: len(past)])
         hidden = np.append(np.maximum(past[0] + attention @ past @ weights.value_output, 0)[:-1], 1)
         group, member = divmod(target, 3)
         chances = softmax(weights.group_head @ hidden), softmax(weights.slot_heads[group] @ hidden)
