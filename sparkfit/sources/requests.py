@@ -4,14 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparkfit.functions.expressions import quoted, sealed, text
+from sparkfit.functions.expressions import bind, quoted, sealed, text
 
 SINGLE_ROUTE = "/predict"
 BATCH_ROUTE = "/batch_predict"
 
-# A list of lists of numbers in Spark's compact JSON, where a non-finite number is quoted.
-_VECTOR = r"\[[-+0-9.eE,]*+\]"
-_VECTOR_LIST = rf"\A\[(?:{_VECTOR},?)*+\]\z"
+_VECTOR = r"\[[-+0-9.eE,\s]*+\]"
+_VECTOR_LIST = rf"\A\[\s*+(?:{_VECTOR}[,\s]*+)*+\]\z"
+_ENVELOPE = "parts array<struct<features: string, batch: string, seal: string>>, broken string"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'broken')"
+)
+# The parser refuses numbers of over 1,000 characters. A double needs fewer digits than these.
+_ENDLESS_DIGITS = r"(?<![0-9])([0-9]{320})[0-9]++"
+
+
+def _parsed(body: str) -> str:
+    """SQL for the text of a JSON object's two request keys, or null if it is no such object.
+
+    Other keys are only checked for their syntax. The parser stops after one value, so the body is
+    put into a list, before its own digest: no body can close that list in a way that passes.
+    """
+    # The parser drops a string's quotes, so no string may start like a list.
+    for bracket in ("[", r"\u005b", r"\u005B"):
+        body = f"replace({body}, '\"' || {text(bracket)}, '\"_')"
+    envelope = f"""concat('{{"parts":[', {body}, ',{{"seal":"', _seal, '"}}]}}')"""
+    is_whole = "_read.broken IS NULL AND size(_read.parts) = 2 AND get(_read.parts, 1).seal = _seal"
+    parts = f"from_json({envelope}, {text(_ENVELOPE)}, {_STRICT})"
+    return bind("_read", parts, f"IF({is_whole}, _read.parts[0], NULL)")
 
 
 def check_requests(requests: DataFrame, width: int) -> DataFrame:
@@ -20,21 +41,19 @@ def check_requests(requests: DataFrame, width: int) -> DataFrame:
     The single route needs the key ``features``, one vector of ``width`` finite numbers; the batch
     route needs ``batch``, a non-empty list of such vectors. The status is the first that applies
     of ``bad_route``, ``bad_json``, ``missing_field``, ``bad_type``, ``bad_size`` and ``ok``.
-    ``vectors`` is null unless the status is ``ok``.
+    ``vectors`` is null unless the status is ``ok``. Of a repeated key, the last value counts.
     """
     single, batch = text(SINGLE_ROUTE), text(BATCH_ROUTE)
-    # The parser stops after the first JSON value. Inside a list it has to read the whole body.
-    documents = "try_cast(try_parse_json(concat('[', body, ',0]')) AS array<variant>)"
-    field = (
-        f"to_json(IF(route = {single}, variant_get(get(_documents, 0), '$.features', 'variant'), "
-        "variant_get(get(_documents, 0), '$.batch', 'variant')))"
-    )
-    opens_object = text(r"\A\s*+\{")
+    shortened = f"regexp_replace(body, {text(_ENDLESS_DIGITS)}, '$1')"
+    request = f"coalesce({_parsed('body')}, {_parsed(shortened)})"
+    one_vector = "IF(_request.features LIKE '[%', '[' || _request.features || ']', _request.features)"
+    listed = f"IF(route = {single}, {one_vector}, _request.batch)"
+    overflows = "arrays_overlap(flatten(_vectors), array(double('inf'), double('-inf')))"
     status = f"""CASE
         WHEN NOT coalesce(route IN ({single}, {batch}), FALSE) THEN 'bad_route'
-        WHEN NOT coalesce(size(_documents) = 2 AND body RLIKE {opens_object}, FALSE) THEN 'bad_json'
-        WHEN coalesce(_field, 'null') = 'null' THEN 'missing_field'
-        WHEN _vectors IS NULL THEN 'bad_type'
+        WHEN _request IS NULL THEN 'bad_json'
+        WHEN _listed IS NULL THEN 'missing_field'
+        WHEN _vectors IS NULL OR {overflows} THEN 'bad_type'
         WHEN size(_vectors) = 0 OR exists(_vectors, _each -> size(_each) != {width}) THEN 'bad_size'
         ELSE 'ok' END"""
     vectors = (
@@ -42,9 +61,9 @@ def check_requests(requests: DataFrame, width: int) -> DataFrame:
     )
     outcome = {"status": "_status", "vectors": "IF(_status = 'ok', _vectors, NULL)"}
     return (
-        requests.selectExpr("*", f"{documents} AS _documents")
-        .selectExpr("*", f"{field} AS _field")
-        .selectExpr("*", f"IF(route = {single}, concat('[', _field, ']'), _field) AS _listed")
+        requests.selectExpr("*", "sha2(body, 256) AS _seal")
+        .selectExpr("*", f"{request} AS _request")
+        .selectExpr("*", f"{listed} AS _listed")
         .selectExpr("*", f"{vectors} AS _vectors")
         .selectExpr("*", f"{status} AS _status")
         .selectExpr(*map(quoted, requests.columns), sealed(outcome))
