@@ -140,10 +140,6 @@ def norm(name: str, width: int) -> Layer:
     return Layer(run, {gain: Tensor((width,), center=1.0), offset: Tensor((width,))})
 
 
-def _sigmoid(x):
-    return 0.5 + 0.5 * np.tanh(x / 2)
-
-
 def _relu(x, batch):
     return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
 
@@ -165,28 +161,11 @@ def _gelu(x, batch):
     return y.reshape(x.shape), lambda gradient: gradient * slope.reshape(gradient.shape)
 
 
-def _silu(x, batch):
-    gate = _sigmoid(x)
-    return x * gate, lambda gradient: gradient * gate * (1 + x * (1 - gate))
-
-
-def _mish(x, batch):
-    gate = np.tanh(np.logaddexp(x, 0))
-    return x * gate, lambda gradient: gradient * (gate + x * (1 - gate * gate) * _sigmoid(x))
-
-
-def _glu(x, batch):
-    values, gate = np.split(x, 2, axis=-1)
-    gate = _sigmoid(gate)
-    y = values * gate
-    return y, lambda gradient: np.concatenate([gradient * gate, gradient * y * (1 - gate)], axis=-1)
-
-
-ACTIVATIONS = {"relu": _relu, "gelu": _gelu, "silu": _silu, "mish": _mish, "glu": _glu}
+ACTIVATIONS = {"relu": _relu, "gelu": _gelu}
 
 
 def activation(kind: str) -> Layer:
-    """An activation by name. ``glu`` halves the width."""
+    """An activation by name."""
     if kind not in ACTIVATIONS:
         raise ValueError(f"unknown activation {kind!r}; use {list(ACTIVATIONS)}")
     return Layer(ACTIVATIONS[kind])

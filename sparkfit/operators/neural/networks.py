@@ -92,14 +92,13 @@ def _blocks(
     inner: int,
     rotary: bool = False,
     rate: float = 0.0,
-    kind: str = "gelu",
 ) -> list[Layer]:
     """Pre-norm transformer blocks."""
     layers = []
     for name in (f"block{number}" for number in range(count)):
         attend = attention(name, width, heads, head_width, rotary, rate)
-        widen = dense(f"{name}.ff1", width, inner * (2 if kind == "glu" else 1))
-        feed = chain(widen, activation(kind), dropout(rate), dense(f"{name}.ff2", inner, width))
+        widen = dense(f"{name}.ff1", width, inner)
+        feed = chain(widen, activation("gelu"), dropout(rate), dense(f"{name}.ff2", inner, width))
         layers.append(residual(norm(f"{name}.norm1", width), attend, dropout(rate)))
         layers.append(residual(norm(f"{name}.norm2", width), feed, dropout(rate)))
     return layers
@@ -187,7 +186,6 @@ class SequenceTransformer(Network):
     heads: int = 8
     classes: int = 2
     dropout: float = 0.1
-    activation: str = "gelu"
     expansion: int = 4
     rotary: bool = True
     max_length: int = 512
@@ -202,7 +200,7 @@ class SequenceTransformer(Network):
             fixed(lambda values: values.reshape(len(values), -1, self.inputs)),
             dense("embed", self.inputs, width),
             *([] if self.rotary else [positions]),
-            *_blocks(*sizes, self.rotary, self.dropout, self.activation),
+            *_blocks(*sizes, self.rotary, self.dropout),
             norm("norm", width),
             token_mean(),
             dense("head1", width, width // 2),

@@ -7,6 +7,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -30,14 +31,15 @@ def replace_column(
     """Swap one column for the ``outputs`` (a DDL string) that NumPy computes from it in batches."""
     kept = [field for field in rows.schema.fields if field.name != column]
     schema = StructType(kept + StructType.fromDDL(outputs).fields)
-    names = schema.names
+    names, place = schema.names, rows.columns.index(column)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.drop_columns([column]).columns
-            yield pa.record_batch([*others, *compute(batch[column])], names)
+            others = batch.remove_column(place).columns
+            yield pa.record_batch([*others, *compute(batch[place])], names)
 
-    return rows.mapInArrow(apply, schema)
+    # Spark would read a dot in an input's name as a path into a struct.
+    return rows.toDF(*(f"c{at}" for at in range(len(rows.columns)))).mapInArrow(apply, schema)
 
 
 def tree_reduce(
@@ -85,26 +87,31 @@ def task_reports(rows: DataFrame, work: Callable[[pa.Table], Any]) -> list:
     return [json.loads(report) for (report,) in rows.mapInArrow(run, "report string").collect()]
 
 
-def in_waves(rows: DataFrame, wave: str, waves: int) -> Iterator[DataFrame]:
-    """Hand out the rows of wave 0, 1, ... in turn, for work that must run in that order.
+@contextmanager
+def laid_out(rows: DataFrame, wave: str, waves: int) -> Iterator[list[DataFrame]]:
+    """The rows of each non-empty wave 0, 1, ..., which may be read any number of times.
 
-    The rows are laid out by wave in shared storage once, so all waves together read them once.
-    Empty waves are skipped. Finish with each of several waves before asking for the next.
+    Several waves are written to shared storage once, so that reading one does not scan the others.
     """
     if waves <= 1:
-        yield rows
+        yield [rows]
         return
-    folder = scratch_folder(rows.sparkSession, "waves")
+    folder, reader = scratch_folder(rows.sparkSession, "waves"), rows.sparkSession.read
     try:
         numbered = rows.selectExpr("*", f"{wave} AS wave").hint("rebalance", "wave")
         numbered.write.partitionBy("wave").parquet(folder.path)
-        for name in (f"wave={number}" for number in range(waves)):
-            if folder.has(name):
-                yield rows.sparkSession.read.schema(rows.schema).parquet((folder / name).path)
+        names = filter(folder.has, (f"wave={number}" for number in range(waves)))
+        yield [reader.schema(rows.schema).parquet((folder / name).path) for name in names]
     finally:
         folder.remove()
 
 
+def in_waves(rows: DataFrame, wave: str, waves: int) -> Iterator[DataFrame]:
+    """Hand out the waves of ``laid_out`` in turn. Of several, none can be read after the loop."""
+    with laid_out(rows, wave, waves) as stored:
+        yield from stored
+
+
 def side_by_side(
     spark: SparkSession, run: Callable[[T], R], settings: Sequence[T], at_once: int = 16
 ) -> list[R]:

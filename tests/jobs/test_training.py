@@ -20,7 +20,6 @@ SMALL_TRANSFORMER = {
     "training.warmup_steps": 8,
     "training.learning_rate": 0.01,
 }
-FULL_SIZE = pytest.mark.full_size
 
 
 @pytest.mark.parametrize(
@@ -65,7 +64,7 @@ def test_resumed_run_equals_straight_run(spark, data_dir):
     assert last.val_loss < first.val_loss and (last.train_rows < 1200 or last.val_accuracy >= 0.85)
 
 
-@pytest.mark.parametrize("overrides", [SMALL_TRANSFORMER, pytest.param({}, marks=FULL_SIZE)])
+@pytest.mark.parametrize("overrides", [SMALL_TRANSFORMER, {}], ids=["small", "full_size"])
 def test_transformer_scores_with_its_best_checkpoint(spark, data_dir, folder, overrides):
     scored = transformers.transformer_train_evaluate(spark, data_dir, folder.path, overrides)
     result, report = frame(scored, "row_id"), folder.read_json("report.json")
@@ -120,16 +119,10 @@ def test_a_trained_checkpoint_serves_requests_as_it_scores_rows(spark, data_dir,
     np.testing.assert_allclose(np.stack(served.probabilities)[:, 1], expected, atol=1e-5)
 
 
-@pytest.mark.parametrize(
-    ("grid", "runs"),
-    [
-        ({"widths": (16, 32), "learning_rates": (1e-4, 0.01), "overrides": SMALL_TRANSFORMER}, 4),
-        pytest.param({}, 9, marks=FULL_SIZE),
-    ],
-)
-def test_sweep_ranks_by_validation_loss(spark, data_dir, folder, grid, runs):
+def test_sweep_ranks_by_validation_loss(spark, data_dir, folder):
+    grid = {"widths": (16, 32), "learning_rates": (1e-4, 0.01), "overrides": SMALL_TRANSFORMER}
     result = frame(transformers.transformer_sweep(spark, data_dir, folder.path, **grid), "rank")
-    assert result["rank"].unique().tolist() == list(range(1, runs + 1))
+    assert result["rank"].unique().tolist() == [1, 2, 3, 4]
     assert result.val_loss.is_monotonic_increasing
     assert result.groupby("row_id").split.nunique().max() == 1
     validation = result[result.split == "val"]

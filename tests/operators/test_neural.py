@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
 from sparkfit.operators.neural import vectors
 from sparkfit.operators.neural.checkpoints import Checkpoint
-from sparkfit.operators.neural.layers import ACTIVATIONS, Pass, activation, chain
+from sparkfit.operators.neural.layers import Pass, activation, chain
 from sparkfit.operators.neural.networks import (
     ConvNet,
     DenseNet,
@@ -44,7 +44,7 @@ def random_weights(network):
         (VisionTransformer(side=4, patch=2, width=6, head_width=4, inner=5, classes=2), 16),
         (TINY, 3),
         (replace(TINY, rotary=False), 9),
-        *((replace(TINY, activation=kind), 12) for kind in ACTIVATIONS),
+        (TINY, 12),
     ],
 )
 def test_gradients_match_finite_differences(network, width, loss):
@@ -128,13 +128,17 @@ def examples(spark):
 
 def test_many_workers_and_waves_learn_repeatably_and_resume(examples, folder, monkeypatch):
     monkeypatch.setattr(vectors, "VALUES_PER_PART", 100)
-    recipe = Recipe(2, 10, 0.02, min_local_steps=5, max_local_steps=20, max_workers=3)
+    recipe = Recipe(2, 30, 0.02, workers=3, local_steps=20)
     straight = Trainer(NET, recipe, folder / "straight").fit(*examples).checkpoint
     assert [record["train_rows"] for record in straight.history] == [1200, 1200]
     assert straight.history[-1]["val_accuracy"] > 0.9 and len(straight.state.parts) > 1
 
     trainer = Trainer(NET, recipe, folder / "the resumed run")
-    trainer.fit(examples[0].repartition(5), examples[1], pause_after=0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    paused = trainer.fit(examples[0].repartition(5), examples[1], pause_after=0).checkpoint
+    with pytest.raises(ValueError, match="3 workers"):
+        replace(trainer, recipe=replace(recipe, workers=2)).fit(*examples, resume_from=paused)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
     resumed = trainer.fit(*examples, resume_from=Checkpoint.latest(trainer.folder)).checkpoint
     np.testing.assert_array_equal(*(run.state.read(0, 3 * NET.size) for run in (straight, resumed)))
 
