@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import quoted
@@ -110,6 +114,19 @@ class OwnedFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex[:16]}").path)
 
+    def hand_over(self, inbox: Folder) -> None:
+        """Publish the table written here file by file, so that a stream reads them in order."""
+        file_system, parts = self._locate("part-*")
+        file_system.mkdirs(inbox._locate()[1])
+        found = {part.getPath().getName(): part.getPath() for part in file_system.globStatus(parts)}
+        for name in sorted(found, key=lambda name: int(name.split("-")[1])):
+            # A stream orders files by their modification time, which counts milliseconds.
+            time.sleep(0.002)
+            file_system.setTimes(found[name], time.time_ns() // 1_000_000, -1)
+            if not file_system.rename(found[name], inbox._locate(name)[1]):
+                raise OSError(f"could not move {name} to {inbox.path}")
+        self.remove()
+
     def remove(self) -> None:
         """Delete the folder and what this run put into it."""
         file_system, path = self._locate()
@@ -121,6 +138,19 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnedFolder:
     return OwnedFolder(Folder(spark, shared_root(spark)), prefix)
 
 
+def session_folder(spark: SparkSession, prefix: str) -> OwnedFolder:
+    """A scratch folder for tables that lazy results go on reading. It goes when Python exits."""
+    folder = scratch_folder(spark, prefix)
+    file_system, path = folder._locate()
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(path, True)
+
+    return folder
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """Where a job writes: the caller's unused folder, or else a new one under the shared root."""
     folder = Folder(spark, str(output_dir) if output_dir else scratch_folder(spark, job).path)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkfit.functions.expressions import quoted
-from sparkfit.runtime.folders import scratch_folder, shared_root
+from sparkfit.runtime.folders import session_folder, shared_root
 
 # Tables of a few fixed-width columns are broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
@@ -63,7 +63,7 @@ def durable(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``durable``, for wide rows: as Parquet, so later passes read only what they need."""
-    return scratch_folder(rows.sparkSession, "staged").write_table("rows", rows)
+    return session_folder(rows.sparkSession, "staged").write_table("rows", rows)
 
 
 @contextmanager

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sparkfit.operators.rl.steps import STEP_KEY
 from sparkfit.runtime.frames import named
-from sparkfit.streaming.runner import StreamJob, once_each
+from sparkfit.streaming.ledger import Ledger
+from sparkfit.streaming.runner import StreamJob
 from sparkfit.streaming.tables import SinkTable
 
 EPISODE_SCHEMA = (
@@ -24,25 +25,29 @@ class EpisodeRewards(StreamJob):
 
     def __post_init__(self) -> None:
         self.episodes = SinkTable(self.folder / "episodes", EPISODE_SCHEMA, ["episode_id"])
+        self.ledger = Ledger(self.folder / "seen_steps", "t", within=["episode_id"])
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         steps = stream.selectExpr(
             *STEP_KEY, "run_id", "reward", "logged_at", "done OR truncated AS ends"
         )
-        totals = (
-            once_each(steps, STEP_KEY)
-            .groupBy("episode_id", "run_id")
-            .agg(
-                *named(
-                    steps="count(*)",
-                    total_reward="sum(reward)",
-                    started_at="min(logged_at)",
-                    last_step_at="max(logged_at)",
-                    finished="max(ends)",
-                )
-            )
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(self.episodes.write)
+        return steps.writeStream.foreachBatch(self._count)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
+
+    def _count(self, arrived: DataFrame, batch: int) -> None:
+        with self.ledger.first_arrivals(arrived, batch) as steps:
+            so_far = self.episodes.read(before=batch, only=steps.select("episode_id").distinct())
+            as_episodes = steps.selectExpr(
+                "episode_id", "run_id", "1L", "reward", "logged_at", "logged_at AS last", "ends"
+            )
+            totals = named(
+                steps="sum(steps)",
+                total_reward="sum(total_reward)",
+                started_at="min(started_at)",
+                last_step_at="max(last_step_at)",
+                finished="max(finished)",
+            )
+            merged = so_far.union(as_episodes).groupBy("episode_id", "run_id").agg(*totals)
+            self.episodes.write(merged, batch)

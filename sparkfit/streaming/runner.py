@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import ClassVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sparkfit.functions.expressions import quoted, text
-from sparkfit.runtime.folders import Folder
+from sparkfit.runtime.folders import Folder, OwnedFolder
 from sparkfit.runtime.frames import parallelism
 
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -48,20 +47,6 @@ def _while_starting(spark: SparkSession, partitions: int) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each key once, however late or often its copies arrive.
-
-    Spark's stateful step does not combine map-side, so a flood of copies would all reach one task.
-    Copies within an Arrow batch are therefore dropped before the shuffle.
-    """
-
-    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(list(key))
-
-
 @dataclass
 class StreamJob(ABC):
     """An incremental job whose checkpoint and tables all lie in ``folder``.
@@ -72,7 +57,7 @@ class StreamJob(ABC):
     folder: Folder
     state_partitions: int | None = field(default=None, kw_only=True)
 
-    # Files that arrive together are in no order, so a job that relies on it takes them all at once.
+    # Whether a later file must never hold an earlier arrival. A backfill then sorts its files.
     relies_on_arrival_order: ClassVar[bool] = False
 
     @abstractmethod
@@ -92,10 +77,8 @@ class StreamJob(ABC):
         Without a ``trigger``, such as ``processingTime="1 minute"``, it stops once caught up.
         """
         spark, cores = self.folder.spark, parallelism(self.folder.spark)
-        reader = spark.readStream.schema(schema)
-        if not self.relies_on_arrival_order:
-            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
-        stream = reader.parquet(inbox)
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+        stream = reader.schema(schema).parquet(inbox)
         writer = self.sink(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
         with _while_starting(spark, self.state_partitions or cores):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -121,7 +104,12 @@ class StreamJob(ABC):
         moments = (first + (last - first) * at // deliveries for at in inner)
         reached = [f"{column} >= CAST({text(str(moment))} AS {kind})" for moment in moments]
         for begun, ended in pairwise(["TRUE", *reached, "FALSE"]):
-            history.where(f"{begun} AND NOT {ended}").write.mode("append").parquet(inbox)
+            period = history.where(f"{begun} AND NOT {ended}")
+            if self.relies_on_arrival_order:
+                period = period.repartitionByRange(max(history.rdd.getNumPartitions(), 1), column)
+            parcel = OwnedFolder(self.folder, "delivery")
+            period.write.parquet(parcel.path)
+            parcel.hand_over(self.folder / "inbox")
             self.catch_up(inbox, history.schema)
         self.finish()
         return self.result()

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkfit.functions.expressions import quoted
 from sparkfit.operators.serving import PREDICTION_SCHEMA, Service
-from sparkfit.runtime.frames import cached, named
+from sparkfit.runtime.frames import named
 from sparkfit.sources.requests import check_requests, rejected_requests
-from sparkfit.streaming.runner import StreamJob, once_each
+from sparkfit.streaming.ledger import Ledger
+from sparkfit.streaming.runner import StreamJob
 from sparkfit.streaming.tables import SinkTable
 
 REJECTION_SCHEMA = "request_id bigint, route string, body string, status string"
@@ -31,16 +33,19 @@ class RequestScoring(StreamJob):
     def __post_init__(self) -> None:
         self.predictions = SinkTable(self.folder / "predictions", PREDICTION_SCHEMA)
         self.rejections = SinkTable(self.folder / "rejected", REJECTION_SCHEMA)
+        self.ledger = Ledger(self.folder / "seen_requests", "request_id")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        requests = once_each(stream.select("request_id", "route", "body"), ["request_id"])
-        return requests.writeStream.foreachBatch(self._answer)
+        checked = self.service.check(stream.select("request_id", "route", "body"))
+        # Only a rejected request needs its body any further.
+        body = F.when(F.col("status") != "ok", F.col("body"))
+        return checked.withColumn("body", body).writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
 
     def _answer(self, requests: DataFrame, batch: int) -> None:
-        with cached(self.service.check(requests)) as checked:
+        with self.ledger.first_arrivals(requests, batch) as checked:
             self.predictions.write(self.service.predict(checked), batch)
             self.rejections.write(rejected_requests(checked), batch)
 
@@ -53,6 +58,7 @@ class ServingCounters(StreamJob):
 
     def __post_init__(self) -> None:
         self.counters = SinkTable(self.folder / "counters", COUNTER_SCHEMA, ["hour_start"])
+        self.ledger = Ledger(self.folder / "seen_requests", "request_id")
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         # The hour is built from its parts, as date_trunc would go through the session's time zone.
@@ -62,22 +68,19 @@ class ServingCounters(StreamJob):
             f"make_timestamp_ntz({parts}, 0, 0) AS hour_start",
             "IF(status = 'ok', size(vectors), 0) AS vectors",
         )
-        totals = (
-            once_each(outcomes, ["request_id"])
-            .groupBy("hour_start")
-            .agg(
-                *named(
-                    requests_total="count(*)",
-                    predictions_total="sum(vectors)",
-                    errors_total="count_if(vectors = 0)",
-                )
-            )
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(self.counters.write)
+        return outcomes.writeStream.foreachBatch(self._count)
 
     def result(self) -> DataFrame:
         return self.counters.read()
 
+    def _count(self, outcomes: DataFrame, batch: int) -> None:
+        with self.ledger.first_arrivals(outcomes, batch) as fresh:
+            so_far = self.counters.read(before=batch)
+            added = fresh.selectExpr("hour_start", "1L", "vectors", "int(vectors = 0)", "TRUE")
+            sums = {name: f"sum({name})" for name in so_far.columns[1:]}
+            hours = so_far.selectExpr("*", "FALSE AS changed").union(added).groupBy("hour_start")
+            self.counters.write(hours.agg(*named(**sums, changed="max(changed)")).where("changed"), batch)
+
 
 @dataclass
 class FeatureServing(StreamJob):

@@ -10,11 +10,13 @@ from sparkfit.operators.rl.replay import Replay
 from sparkfit.sources.tables import SCHEMAS
 from sparkfit.streaming import runner
 from sparkfit.streaming.episodes import EpisodeRewards
+from sparkfit.streaming.ledger import Ledger
 from sparkfit.streaming.q_learning import OnlineQLearning
+from sparkfit.streaming.serving import ServingCounters
 from sparkfit.streaming.tables import SinkTable
 from sparkfit.streaming.training_runs import BestEpochs
 from tests.brute_force import rl
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.step_logs import ACTIONS, as_table, made_up_log
 
 LOG = made_up_log().sort_values("received_at", ignore_index=True)
@@ -74,6 +76,38 @@ def test_episode_totals_survive_a_crash_and_late_copies(spark, folder, monkeypat
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
 
 
+def test_a_ledger_keeps_one_bit_per_number_and_stays_in_the_jvm(table, folder):
+    ledger = Ledger(folder, "n")
+
+    def first_arrivals(numbers, batch):
+        with ledger.first_arrivals(table("n bigint", [(n,) for n in numbers]), batch) as fresh:
+            assert "Python" not in plan_of(fresh) and "InArrow" not in plan_of(fresh)
+            return sorted(row.n for row in fresh.collect())
+
+    assert first_arrivals([*range(-1, 100), 7, 7], 0) == list(range(-1, 100))
+    for _ in ("attempt", "repeat"):
+        assert first_arrivals([-2, -1, 63, 127], 1) == [-2, 127]
+    assert first_arrivals([-2, 99, 126, 127], 2) == [126]
+    assert ledger.blocks.read().count() == 3
+
+
+def test_counters_survive_a_crash_and_judge_bodies_as_a_batch_does(table, folder, monkeypatch):
+    # The bodies are made up for the test.
+    bodies = ['{"features": [1, 2], "tag": 1, "tag": 2}', '{"features": [1, 2]},1] junk']
+    hours = [datetime.datetime(2024, 3, 10, hour) for hour in (2, 3)]
+
+    def requests(*numbers):
+        moments = {n: hours[n // 3] + datetime.timedelta(minutes=59) for n in numbers}
+        rows = [(n, "/predict", bodies[n % 2], moments[n], moments[n]) for n in numbers]
+        return table(SCHEMAS["predict_requests"], rows)
+
+    job = ServingCounters(folder, vector_width=2)
+    deliver(job, requests(0, 0, 1, 4))
+    deliver_with_a_crash(job, requests(1, 2, 4), monkeypatch, "counters")
+    assert_rows(job.result(), [(hours[0], 3, 2, 1), (hours[1], 1, 1, 0)])
+    assert job.counters.changes(1).count() == 1
+
+
 def test_q_tables_survive_a_crash_and_an_early_finish(spark, folder, monkeypatch):
     job = OnlineQLearning(folder, Replay("q_learning", ACTIONS, wave_steps=100))
     deliver(job, as_table(spark, LOG[:150]))
@@ -85,11 +119,12 @@ def test_q_tables_survive_a_crash_and_an_early_finish(spark, folder, monkeypatch
     assert job.late_steps() == len(rl.distinct(LOG)) - len(rl.distinct(TIMELY))
 
 
-@pytest.mark.parametrize("deliveries", [1, 5])
-def test_q_tables_do_not_depend_on_the_cuts(spark, folder, monkeypatch, deliveries):
+@pytest.mark.parametrize(("deliveries", "files"), [(1, 3), (5, 1)])
+def test_q_tables_do_not_depend_on_the_cuts(spark, folder, monkeypatch, deliveries, files):
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
     job = OnlineQLearning(folder, Replay("q_learning", ACTIONS))
-    tables = job.backfill(as_table(spark, LOG).repartition(3), "received_at", deliveries)
+    tables = job.backfill(as_table(spark, LOG).repartition(files), "received_at", deliveries)
+    assert job.dropped.next_batch() == deliveries * files
     assert_rows(tables, rl.replay(TIMELY, "q_learning", ACTIONS))
 
 
