@@ -1,29 +1,34 @@
 """Exact replay of Q-learning and SARSA, with one Q-table per run.
 
 Each update depends on the one before, so runs are replayed in parallel but a run's own steps are
-not. To keep every task bounded, a long run is cut into waves of consecutive steps. Each wave starts
-from the stored table that the one before left, so a lost executor costs one wave at most.
+not. A long run's steps are streamed in order through a task that holds nothing but its table. A
+very long one is cut into waves, each starting from the stored table that the one before left, so a
+lost executor costs one wave at most.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sparkfit.functions.expressions import number
 from sparkfit.operators.ordering import totals_before
 from sparkfit.operators.rl.steps import MOVE, PLAYING_ORDER, distinct_steps, with_next_action
-from sparkfit.runtime.folders import scratch_folder
-from sparkfit.runtime.frames import broadcast_if_small, durable, named, small_table
+from sparkfit.runtime.frames import broadcast_if_small, durable, small_table
 from sparkfit.runtime.patterns import in_waves
 
 RULES = ("q_learning", "sarsa")
 Q_SCHEMA = "run_id bigint, state int, action int, q double, updates bigint"
-STEPS_PER_WAVE = 1_000_000
+STEPS_IN_MEMORY = 1_000_000
+STEPS_PER_WAVE = 50_000_000
+_CELL = ["run_id", "state", "action", "q", "updates"]
 _GREEDY = -1
 
 
@@ -41,6 +46,7 @@ class Replay:
     actions: int
     discount: float = 0.95
     default_rate: float = 0.1
+    steps_in_memory: int = STEPS_IN_MEMORY
     wave_steps: int = STEPS_PER_WAVE
 
     def __post_init__(self) -> None:
@@ -50,31 +56,49 @@ class Replay:
     def q_tables(self, log: DataFrame, start: DataFrame | None = None) -> DataFrame:
         """The updated cells of every run in the log, continuing from the tables in ``start``."""
         tables = small_table(log.sparkSession, [], Q_SCHEMA) if start is None else start
-        long_runs = durable(log.groupBy("run_id").count().where(f"count > {self.wave_steps}"))
+        fitting = min(self.steps_in_memory, self.wave_steps)
+        long_runs = durable(log.groupBy("run_id").count().where(f"count > {fitting}"))
         how_many, longest = long_runs.selectExpr("count(*)", "max(count)").first()
         if how_many == 0:
             return self._at_once(log, tables)
         long_runs = broadcast_if_small(long_runs, how_many)
         short, long = (log.join(long_runs, "run_id", kind) for kind in ("anti", "semi"))
-        return self._at_once(short, tables).union(self._in_waves(long, tables, longest))
+        streamed = self._in_waves(long, tables.join(long_runs, "run_id", "semi"), longest)
+        return self._at_once(short, tables).union(streamed)
 
     def _at_once(self, log: DataFrame, tables: DataFrame) -> DataFrame:
         """Runs that each fit a task, copies included, so that one shuffle does it all."""
-        return self._advance(self._updates(log.repartition("run_id")), tables)
+        steps = self._updates(log.repartition("run_id"))
+        runs = steps.groupBy("run_id").cogroup(tables.groupBy("run_id"))
+        return runs.applyInArrow(lambda key, own, table: self._apply(key[0], own, table), Q_SCHEMA)
 
     def _in_waves(self, log: DataFrame, tables: DataFrame, longest: int) -> DataFrame:
-        spark, steps = log.sparkSession, self._updates(log)
-        numbered = totals_before(steps, ["run_id"], PLAYING_ORDER, {"step_no": "1"}, keys_like=log)
-        waves = math.ceil(longest / self.wave_steps)
-        folder = scratch_folder(spark, "q-tables")
-        folder.write_table("wave=0", tables.limit(0))
-        for done, wave in enumerate(in_waves(numbered, f"step_no DIV {self.wave_steps}", waves), 1):
-            tables = folder.write_table(f"wave={done}", self._advance(wave, tables))
-        # A run's cells are final in the last wave that it took part in.
-        snapshots = spark.read.schema(Q_SCHEMA).parquet(folder.path)
-        return snapshots.groupBy("run_id", "state", "action").agg(
-            *named(q="max_by(q, updates)", updates="max(updates)")
+        steps, waves = self._updates(log), math.ceil(longest / self.wave_steps)
+        if waves > 1:
+            steps = totals_before(steps, ["run_id"], PLAYING_ORDER, {"step_no": "1"}, keys_like=log)
+        for wave in in_waves(steps, f"step_no DIV {self.wave_steps}", waves):
+            # Stored cells have no time, so they sort before their run's steps.
+            together = wave.unionByName(tables, allowMissingColumns=True).repartition("run_id")
+            ordered = together.sortWithinPartitions("run_id", *PLAYING_ORDER)
+            tables = durable(ordered.mapInArrow(lambda batches: self._stream(batches), Q_SCHEMA))
+        return tables
+
+    def _stream(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each run's table, from its stored cells and then its steps, one batch at a time."""
+        pieces = (
+            pa.table(batch.filter(pc.equal(batch["run_id"], run_id)))
+            for batch in batches
+            for run_id in batch["run_id"].unique()
         )
+        for run_id, own in groupby(pieces, key=lambda piece: piece["run_id"][0]):
+            table = None
+            for piece in own:
+                stored = piece.num_rows - piece["updates"].null_count
+                cells, steps = piece.slice(0, stored).select(_CELL), piece.slice(stored)
+                table = cells if table is None else pa.concat_tables([table, cells.cast(table.schema)])
+                if steps.num_rows:
+                    table = self._apply(run_id, steps, table)
+            yield from table.to_batches()
 
     def _updates(self, log: DataFrame) -> DataFrame:
         rated = log.selectExpr("*", f"coalesce(learning_rate, {number(self.default_rate)}) AS rate")
@@ -84,12 +108,8 @@ class Replay:
         paired = with_next_action(rated, columns, ["run_id"])
         return paired.where("done OR next_action IS NOT NULL").fillna({"next_action": _GREEDY})
 
-    def _advance(self, steps: DataFrame, tables: DataFrame) -> DataFrame:
-        runs = steps.groupBy("run_id").cogroup(tables.groupBy("run_id"))
-        return runs.applyInArrow(lambda key, own, table: self._apply(key[0], own, table), Q_SCHEMA)
-
     def _apply(self, run_id: pa.Scalar, steps: pa.Table, table: pa.Table) -> pa.Table:
-        """One run's table after at most ``wave_steps`` more steps; nothing if it has none."""
+        """One run's table after some more steps; nothing if it has none."""
         if steps.num_rows == 0:
             return table.slice(0, 0)
         steps = steps.sort_by([(column, "ascending") for column in PLAYING_ORDER])

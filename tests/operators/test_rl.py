@@ -24,16 +24,23 @@ def chain(table):
     )
 
 
+@pytest.fixture
+def small_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_replay_by_hand(chain):
     tables = Replay("q_learning", actions=1).q_tables(chain)
     assert_rows(tables, [(1, 0, 0, 0.0095, 2), (1, 1, 0, 0.19, 2)])
     assert Replay("sarsa", actions=1).q_tables(chain.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("wave_steps", [10_000, 90])
+@pytest.mark.parametrize("limits", [{}, {"steps_in_memory": 60}, {"wave_steps": 45}], ids=str)
 @pytest.mark.parametrize("rule", ["q_learning", "sarsa"])
-def test_replay_in_one_wave_or_several(spark, rule, wave_steps):
-    tables = Replay(rule, ACTIONS, wave_steps=wave_steps).q_tables(as_table(spark, LOG))
+def test_replay_at_once_streamed_or_in_waves(spark, small_arrow_batches, rule, limits):
+    tables = Replay(rule, ACTIONS, **limits).q_tables(as_table(spark, LOG))
     assert_rows(tables, rl.replay(LOG, rule, ACTIONS))
 
 
