@@ -12,9 +12,10 @@ WITH records AS (
 ), best AS (
     SELECT run_id, min(loss) AS loss FROM epochs WHERE isfinite(loss) GROUP BY run_id
 ), settings AS (
-    SELECT DISTINCT run_id, coalesce(hidden_dim, 512) AS hidden_dim,
-           coalesce(learning_rate, 3e-4) AS learning_rate
+    SELECT run_id, coalesce(max(hidden_dim), 512) AS hidden_dim,
+           coalesce(max(learning_rate), 3e-4) AS learning_rate
     FROM training_log
+    GROUP BY run_id
 )
 SELECT hidden_dim, learning_rate, count(*) AS runs, count(loss) AS scored_runs,
        avg(loss) AS mean_best_loss, min(loss) AS best_loss,

@@ -43,16 +43,22 @@ def episode_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_rate_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare learners and learning rates by the reward of their finished evaluation episodes."""
-    log = read_table(spark, data_dir, "taxi_steps").where("phase = 'eval'")
-    log = log.fillna({"learning_rate": Replay.default_rate})
-    episodes = episode_totals(log, "run_id", "learner", "learning_rate").where("outcome != 'open'")
-    return episodes.groupBy("learner", "learning_rate").agg(
+    """Compare learners and learning rates by the reward of their finished evaluation episodes.
+
+    A run has the greatest rate that any of its steps logs, so a stray null never splits it.
+    """
+    log = read_table(spark, data_dir, "taxi_steps")
+    rate = f"coalesce(max(learning_rate), {number(Replay.default_rate)})"
+    rates = log.groupBy("run_id").agg(*named(learning_rate=rate))
+    episodes = episode_totals(log.where("phase = 'eval'"), "run_id", "learner")
+    runs = episodes.where("outcome != 'open'").groupBy("run_id", "learner")
+    runs = runs.agg(*named(finished="count(*)", reward="sum(total_reward)")).join(rates, "run_id")
+    return runs.groupBy("learner", "learning_rate").agg(
         *named(
-            runs="count(DISTINCT run_id)",
-            episodes="count(*)",
-            total_reward="sum(total_reward)",
-            avg_reward="avg(total_reward)",
+            runs="count(*)",
+            episodes="sum(finished)",
+            total_reward="sum(reward)",
+            avg_reward="sum(reward) / sum(finished)",
         )
     )
 

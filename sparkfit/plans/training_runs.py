@@ -39,17 +39,18 @@ def early_stop_epochs(
 
 
 def sweep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the logged widths and learning rates by their runs' best validation loss."""
-    settings = ["hidden_dim", "learning_rate"]
+    """Rank the logged widths and learning rates by their runs' best validation loss.
+
+    A run has the greatest width and rate that any of its records logs, and so counts once.
+    """
+    settings = {
+        "hidden_dim": f"coalesce(max(hidden_dim), {DEFAULT_HIDDEN_DIM})",
+        "learning_rate": f"coalesce(max(learning_rate), {number(DEFAULT_LEARNING_RATE)})",
+    }
     log = read_table(spark, data_dir, "training_log")
-    log = log.selectExpr(
-        *(column for column in log.columns if column not in settings),
-        f"coalesce(hidden_dim, {DEFAULT_HIDDEN_DIM}) AS hidden_dim",
-        f"coalesce(learning_rate, {number(DEFAULT_LEARNING_RATE)}) AS learning_rate",
-    )
     curves = epoch_curves(latest_records(log.where("phase = 'val'")), ["val"])
     best = curves.where(is_finite("val_loss")).groupBy("run_id").agg(*named(loss="min(val_loss)"))
-    runs = log.selectExpr("run_id", *settings).distinct().join(best, "run_id", "left")
+    runs = log.groupBy("run_id").agg(*named(**settings)).join(best, "run_id", "left")
     board = runs.groupBy(*settings).agg(
         *named(
             runs="count(*)",
