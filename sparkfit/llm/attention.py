@@ -20,7 +20,7 @@ _LOGIT_LIMIT = 30.0
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector. With a single head, two matrices do the work of the usual four."""
+    """Views into one flat vector. A single head needs two matrices in place of the usual four."""
 
     embedding: np.ndarray
     query_key: np.ndarray
@@ -31,7 +31,7 @@ class Weights(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Windows of input slots, and for the ``scored`` flat positions their token's place and slot."""
+    """Windows of input slots, and for each ``scored`` flat position its token's place and slot."""
 
     inputs: np.ndarray
     scored: np.ndarray
@@ -40,7 +40,7 @@ class Batch(NamedTuple):
 
 
 class ContextWindows:
-    """Cuts texts, given as slots that end with the end mark, into windows that score each token once.
+    """Cuts texts of slots, each closed by the end mark, into windows that score each token once.
 
     A window begins with ``overlap`` positions that its predecessor scored and that are context
     only. No window reaches into another text. The end mark also stands before a text's first token.
@@ -50,10 +50,12 @@ class ContextWindows:
         stride = length - overlap
         owners, ranks = enumerate_runs(np.maximum(1, -(-(np.diff(bounds) - overlap) // stride)))
         self._starts = bounds[owners] + ranks * stride
+        # One mask for each kind of window: first or later, and filled up to some position.
         offsets = np.arange(length)
         masks = (offsets >= np.array([0, overlap])[:, None, None]) & (offsets <= offsets[:, None])
         self._masks = masks.reshape(-1, length)
-        self._kinds = (ranks > 0) * length + np.minimum(bounds[owners + 1] - self._starts, length) - 1
+        filled = np.minimum(bounds[owners + 1] - self._starts, length)
+        self._kinds = (ranks > 0) * length + filled - 1
         padded = np.concatenate([slots[-1:], slots, np.zeros(length, slots.dtype)])
         self._views = np.lib.stride_tricks.sliding_window_view(padded, length)
         self._slots, self._length = slots, length
@@ -72,7 +74,7 @@ class ContextWindows:
 
 @dataclass(frozen=True)
 class CausalAttention:
-    """Embedding, masked attention with a learnt bias per distance, a residual ReLU, and the heads."""
+    """Embedding, masked attention with a learnt bias per distance, a residual ReLU, the heads."""
 
     width: int = 16
     context: int = 16
@@ -169,12 +171,14 @@ class CausalAttention:
         """Both softmaxes for tokens sorted by group, and on request the features' gradient."""
         count, groups = len(targets), self.groups
         group = (targets // groups).astype(np.int64)
-        runs = [slice(*ends) for ends in pairwise(bounds_of(np.bincount(group, minlength=groups)).tolist())]
+        bounds = bounds_of(np.bincount(group, minlength=groups))
+        runs = [slice(*ends) for ends in pairwise(bounds.tolist())]
         logits = np.empty((2, count, groups), features.dtype)
         np.matmul(features, weights.group_head.T.copy(), out=logits[0])
         for head, run in zip(weights.slot_heads.transpose(0, 2, 1).copy(), runs, strict=True):
             np.dot(features[run], head, out=logits[1, run])
-        right = np.arange(0, logits.size, groups) + np.concatenate([group, targets - group * groups])
+        choices = np.concatenate([group, targets - group * groups])
+        right = np.arange(0, logits.size, groups) + choices
         odds = _clamped_exp(logits).reshape(-1, groups)
         totals = odds @ np.ones(groups, odds.dtype)
         likelihoods = np.log(odds.take(right) / totals).reshape(2, count).sum(0)

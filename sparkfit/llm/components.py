@@ -29,7 +29,8 @@ def connect(work: Workspace, edges: DataFrame) -> DataFrame:
     that Spark can split.
     """
     while True:
-        edges = work.table("edges", edges.select("doc_id", "root").where("root < doc_id").distinct())
+        proper = edges.select("doc_id", "root").where("root < doc_id")
+        edges = work.table("edges", proper.distinct())
         parents = edges.groupBy("doc_id").agg(F.min("root").alias("parent"))
         grandparents = parents.toDF("root", "grandparent")
         placed = edges.join(parents, "doc_id").join(grandparents, "root", "left")

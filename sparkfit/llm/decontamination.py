@@ -37,9 +37,10 @@ class Decontamination:
     """Matches documents against a benchmark of ``item_id`` and ``text``.
 
     Words are compared by their letters and digits, in lower case. A seed is ``seed_words`` words.
-    It is rare unless over ``max_items`` different items hold it, or hold each of its words. A passage
-    reaches ``margin`` words beyond its seeds, and is aligned with the items that give it two seeds
-    (or their only one). An equal word scores 2, and a changed, added or missing one -1.
+    It is rare unless over ``max_items`` different items hold it, or all of its words are common
+    in the benchmark. A passage reaches ``margin`` words beyond its seeds, and is aligned with the
+    items that give it two seeds (or their only one). An equal word scores 2, and a changed, added
+    or missing one -1.
 
     A document holds an item if the score reaches ``min_similarity`` of the item's best possible
     score, or equals that of ``min_run`` unchanged words, which catches a part of a long item. An
@@ -66,15 +67,19 @@ class Decontamination:
             texts = corpus(documents).where("doc_id IS NOT NULL")
             passages = work.table("passages", self._passages(texts, _bit_filter(seeds, seed_count)))
 
-            hits = passages.select("doc_id", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
+            found_seeds = F.explode(F.array_distinct("seeds")).alias("seed")
+            hits = passages.select("doc_id", "start", found_seeds)
             pairs = hits.join(broadcast_if_small(seeds, seed_count), "seed")
-            pairs = pairs.groupBy("doc_id", "start", "item", "needed").count().where("count >= needed")
+            pairs = pairs.groupBy("doc_id", "start", "item", "needed").count()
+            pairs = pairs.where("count >= needed")
             pairs = pairs.join(passages, ["doc_id", "start"]).join(items, "item")
             pairs = pairs.select("doc_id", "item", "item_words", "words", "places")
             aligned = map_rows(pairs, _align_pair, _ALIGNED).where(
-                (F.col("similarity") >= self.min_similarity) | (F.col("score") >= MATCH * self.min_run)
+                (F.col("similarity") >= self.min_similarity)
+                | (F.col("score") >= MATCH * self.min_run)
             )
-            best = F.min(F.struct(-F.col("score"), "start", "end", "score", "similarity")).alias("best")
+            by_merit = F.struct(-F.col("score"), "start", "end", "score", "similarity")
+            best = F.min(by_merit).alias("best")
             found = aligned.groupBy("doc_id", "item").agg(best)
             found = found.join(listed.select("item", "item_id").distinct(), "item")
             columns = ["best.score", "best.similarity", "best.start", "best.end"]
@@ -130,7 +135,8 @@ class Decontamination:
             each = items.select(F.explode(F.array_distinct(column)).alias(name))
             return each.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
 
-        spelt = f"transform(grams, (seed, at) -> (seed, slice(item_words, at + 1, {self.seed_words})))"
+        own_words = f"slice(item_words, at + 1, {self.seed_words})"
+        spelt = f"transform(grams, (seed, at) -> (seed, {own_words}))"
         grams = (
             items.selectExpr("item", f"inline({spelt}) AS (seed, words)")
             .select("item", "seed", F.explode("words").alias("word"))
@@ -168,12 +174,14 @@ class Decontamination:
                 begins = np.maximum(starts[edges[:-1]] - margin, 0)
                 ends = np.minimum(starts[edges[1:] - 1] + width + margin, words.counts[owners])
                 passages, ranks = enumerate_runs(ends - begins)
-                inside, bounds = (words.bounds[owners] + begins)[passages] + ranks, bounds_of(ends - begins)
+                inside = (words.bounds[owners] + begins)[passages] + ranks
+                hashes = hash_strings(words.vocabulary.take(words.codes[inside]))
+                bounds = bounds_of(ends - begins)
                 yield pa.record_batch(
                     {
                         "doc_id": chunk["doc_id"].take(owners),
                         "start": begins,
-                        "words": pack(hash_strings(words.vocabulary.take(words.codes[inside])), bounds),
+                        "words": pack(hashes, bounds),
                         "places": pack(places[inside].astype(np.int32), bounds),
                         "seeds": pa.ListArray.from_arrays(edges, seeds.view(np.int64)),
                     }

@@ -136,4 +136,5 @@ def with_corpus_counts(
     questions = sharded.groupBy("shard").applyInArrow(ask, message)
     answers = questions.groupBy("receiver").applyInArrow(answer, message)
     again = sharded.toDF(*sharded.columns)
-    return again.groupBy("shard").cogroup(answers.groupBy("receiver")).applyInArrow(conclude, schema)
+    together = again.groupBy("shard").cogroup(answers.groupBy("receiver"))
+    return together.applyInArrow(conclude, schema)

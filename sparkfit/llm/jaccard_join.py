@@ -100,7 +100,7 @@ class JaccardJoin:
         return once.union(others.dropDuplicates([nameless]).select(*map(quoted, documents.columns)))
 
     def _profiles(self, texts: DataFrame, names: DataFrame) -> DataFrame:
-        """For each distinct text its set's size, and if it may link its shared shingles and prefix."""
+        """Each distinct text's set size and, if it may link, its shared shingles and prefix."""
         shards, width, percent = shard_count(texts), self.shingle_words, self.percent
         # A row without text tells the first copy's shard that it speaks for all copies.
         speakers = names.groupBy("digest").agg(
@@ -154,14 +154,19 @@ class JaccardJoin:
 
     def _rehouse(self, homes: DataFrame, stars: DataFrame) -> DataFrame:
         """Give each large connected group a cell of its own."""
-        rooted = homes.join(stars, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        rooted = homes.join(stars, "doc_id", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
         large = (2 * F.sum("weight") > self.block_weight).alias("large")
         return rooted.join(rooted.groupBy("root").agg(large), "root").selectExpr(
             "doc_id", "if(large, xxhash64(root), cell) AS cell", "weight", "large AS connected"
         )
 
     def _meet(
-        self, work: Workspace, profiles: DataFrame, visits: DataFrame, first_block_only: bool = False
+        self,
+        work: Workspace,
+        profiles: DataFrame,
+        visits: DataFrame,
+        first_block_only: bool = False,
     ) -> DataFrame:
         """Compare, block by block, those who go from a ``cell`` to a ``host`` and the other way."""
         visits = work.table("visits", visits.select("doc_id", "weight", "cell", "host"))

@@ -40,7 +40,9 @@ def language_model_scores(
     return score_documents(read_documents(spark, data_dir), held_out, encoder)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
     encoder = WordPieces(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack_documents(read_documents(spark, data_dir), encoder, keep_ids=False)
@@ -70,7 +72,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials as ``kind:start:end``, with counts and a digest of the plain ones."""
+    """Each document's credentials as ``kind:start:end``, with counts and a digest of patterns."""
     findings = F.col("findings")
 
     def of_kinds(*kinds: str) -> Column:

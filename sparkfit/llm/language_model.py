@@ -74,7 +74,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. A shard has up to about ``shard_tokens`` and takes ``steps`` Adam steps."""
+    """How to fit a model. A shard has up to about ``shard_tokens`` and takes ``steps`` updates."""
 
     network: CausalAttention = field(default_factory=CausalAttention)
     overlap: int = 4
@@ -136,7 +136,8 @@ class Training:
             gradient += 1e-12
             momentum += 0.1 * (gradient - momentum)
             variance += 0.01 * (gradient * gradient - variance)
-            size = rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            left = 1 - (step - 1) / len(batches)
+            size = rate * left * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             weights -= size * momentum / (np.sqrt(variance) + 1e-5)
         return weights
 
@@ -170,7 +171,8 @@ def score_documents(
     with workspace(documents.sparkSession, "language-model") as work:
         tokens = work.table("tokens", _tokenise(texts, encoder))
         learnt_from = tokens.where("NOT held_out")
-        total, distinct = (n or 0 for n in learnt_from.agg(F.sum("n_tokens"), F.sum("rarity")).first())
+        sums = learnt_from.agg(F.sum("n_tokens"), F.sum("rarity")).first()
+        total, distinct = (value or 0 for value in sums)
         model = (training or Training()).fit(learnt_from, encoder.end_id + 1)
         log_total = math.log10(total + 0.5 * (round(distinct) + 1))
         based = tokens.select(
@@ -188,7 +190,7 @@ def score_documents(
 def _tokenise(texts: DataFrame, encoder: BytePairs) -> DataFrame:
     """Each document's packed subword ids, and its sums over the training counts of its words.
 
-    ``rarity`` sums 1 / count, so over all training documents it comes to the number of distinct words.
+    ``rarity`` sums 1 / count, so all training documents together give the number of distinct words.
     """
     shards = shard_count(texts)
     shared_encoder = encoder.broadcast(texts.sparkSession)

@@ -78,7 +78,7 @@ def best_fit(histogram: np.ndarray) -> Plan:
 
 
 def plan_patterns(histogram: np.ndarray) -> Plan:
-    """Patterns and their repeat counts that use up exactly ``histogram[n]`` pieces of each length n.
+    """Patterns and repeat counts that use up exactly ``histogram[n]`` pieces of each length n.
 
     The histogram's last index is the capacity, and its first entry is 0.
     """

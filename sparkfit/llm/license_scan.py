@@ -66,7 +66,11 @@ def license_matches(documents: DataFrame, catalogue: DataFrame | None = None) ->
 
     def parts(lines: Column) -> Column:
         def numbered(scope: str, pieces: Column) -> Column:
-            return F.transform(pieces, lambda piece, at: F.struct(F.lit(scope), at + 0, piece.alias("p")))
+            def part(piece: Column, at: Column) -> Column:
+                fields = F.lit(scope).alias("scope"), at.alias("number"), piece.alias("part")
+                return F.struct(*fields)
+
+            return F.transform(pieces, part)
 
         return F.concat(
             numbered("document", F.array(lines)),
@@ -74,7 +78,7 @@ def license_matches(documents: DataFrame, catalogue: DataFrame | None = None) ->
             numbered("line", F.split(lines, "\n")),
         )
 
-    cut = F.inline(bind(canonical_lines(F.col("text")), parts)).alias("scope", "number", "part")
+    cut = F.inline(bind(canonical_lines(F.col("text")), parts))
     found = corpus(documents).select("doc_id", cut).where(F.col("part").rlike(r"[^\n]"))
     found = found.select("doc_id", "scope", "number", _digest(F.col("part")).alias("digest"))
     return found.join(broadcast_if_small(digests, catalogue.count()), "digest").drop("digest")

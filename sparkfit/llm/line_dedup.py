@@ -64,7 +64,7 @@ class LineDedup:
             return work.result("repeated-lines", found.distinct())
 
     def report(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_lines``, the repeats ``n_exact`` and ``n_edited``, and the new ``text``."""
+        """``doc_id``, ``n_lines``, the repeats ``n_exact`` and ``n_edited``, the new ``text``."""
         gone = self.repeats(documents).groupBy("doc_id")
         gone = gone.agg(F.collect_list("line_no").alias("gone"), F.count_if("exact").alias("exact"))
         text, none = F.col("text"), F.lit(0)
@@ -222,7 +222,7 @@ def _key(line: Column, cut: Column) -> Column:
 
 
 def _buckets(probes: DataFrame) -> DataFrame:
-    """The keys under which a probe meets another line's segment, and how many segments they hold."""
+    """The keys under which a probe meets another line's segment, and their number of segments."""
     counted = probes.groupBy("key").agg(
         F.count_if("indexed").alias("size"), F.count("*").alias("probes")
     )

@@ -119,7 +119,8 @@ def _numbered(sized: DataFrame, salts: int) -> DataFrame:
     smaller = per_size.select("size", preceding(Window.orderBy("size")).alias("smaller"))
     before = F.col("smaller") + preceding(Window.partitionBy("size").orderBy("salt"))
     # There are MAX_SIZES sizes at most.
-    starts = counts.join(F.broadcast(smaller), "size").select("size", "salt", before.alias("before"))
+    starts = counts.join(F.broadcast(smaller), "size")
+    starts = starts.select("size", "salt", before.alias("before"))
     rank = F.row_number().over(Window.partitionBy("size", "salt").orderBy(*_IDENTITY))
     seated = salted.join(starts, ["size", "salt"]).withColumn("seat", F.col("before") + rank - 1)
     return seated.drop("size", "salt", "before")

@@ -73,7 +73,7 @@ def hashed_features(words: Words, dimensions: int) -> tuple[np.ndarray, np.ndarr
     """
     spellings = hash_strings(words.vocabulary) % np.uint64(dimensions)
     shapes = sum(
-        pc.match_substring_regex(words.vocabulary, pattern).to_numpy(zero_copy_only=False) * (2 << bit)
+        np.asarray(pc.match_substring_regex(words.vocabulary, pattern)) * (2 << bit)
         for bit, pattern in enumerate(_SHAPE)
     )
     kinds = (spellings.astype(np.int64)[words.codes], shapes[words.codes] + echoing(4)(words))
@@ -100,7 +100,8 @@ def fit_quality_model(
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch({"votes": to_lists(_votes(labellers, split_words(chunk["text"])))})
+            votes = _votes(labellers, split_words(chunk["text"]))
+            yield pa.record_batch({"votes": to_lists(votes)})
 
     patterns = texts.mapInArrow(vote, "votes array<long>").groupBy("votes").count()
     patterns = collect_bounded(patterns, MAX_VOTE_PATTERNS, "patterns of votes")

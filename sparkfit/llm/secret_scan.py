@@ -1,9 +1,10 @@
 """Find credentials in text by patterns, and by how badly a string compresses.
 
 Names, placeholders and words resemble their surroundings or the usual vocabulary of code, so a
-compressor that was primed with both stores them in a few bytes. A key or password resembles nothing.
-A candidate's novelty is what it adds to a zstandard frame, in bytes per character. Candidates are
-the values in a sensitive context: after a telling name or prefix, or in a URL's password.
+compressor that was primed with both stores them in a few bytes. A key or password resembles
+nothing. A candidate's novelty is what it adds to a zstandard frame, against what random characters
+would. Candidates are the values in a sensitive context: after a telling name or prefix, or as the
+password in a URL.
 """
 
 from __future__ import annotations
@@ -38,7 +39,11 @@ IDENTIFIER_WORDS = (
     "storage store string test this token user username value variable with your"
 ).split()
 # Runs of characters from which made-up keys are typed.
-SEQUENCES = ("abcdefghijklmnopqrstuvwxyz", "01234567890123456789abcdef", "qwertyuiopasdfghjklzxcvbnm")
+SEQUENCES = (
+    "01234567890123456789abcdef",
+    "abcdefghijklmnopqrstuvwxyz",
+    "qwertyuiopasdfghjklzxcvbnm",
+)
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -96,7 +101,8 @@ class SecretScanner:
 
         def skip(so_far: Column, found: Column) -> Column:
             kept, resume = so_far["kept"], so_far["resume"]
-            marked = F.concat(kept, F.substr(text, resume + 1, found["start"] - resume), F.lit(mark))
+            between = F.substr(text, resume + 1, found["start"] - resume)
+            marked = F.concat(kept, between, F.lit(mark))
             kept = F.when(found["start"] >= resume, marked).otherwise(kept)
             return state(kept, F.greatest(resume, found["end"]))
 
@@ -104,11 +110,12 @@ class SecretScanner:
             return F.concat(so_far["kept"], F.substr(text, so_far["resume"] + 1))
 
         start = state(F.lit(""), F.lit(0))
-        return documents.withColumn("text", F.aggregate(self.findings(text_or_empty()), start, skip, rest))
+        redacted = F.aggregate(self.findings(text_or_empty()), start, skip, rest)
+        return documents.withColumn("text", redacted)
 
     def findings(self, text: Column) -> Column:
         """The findings in a never-null text column, as an array of structs."""
-        result = DataType.fromDDL("array<struct<kind: string, start: int, end: int, novelty: double>>")
+        result = DataType.fromDDL("array<struct<kind string, start int, end int, novelty double>>")
         as_arrow = to_arrow_type(result)
         screen = f"(?i:{_ASSIGN}|{_CUE})|{_ACCESS}|{_HEX}|{_PREFIX}"
 
@@ -126,7 +133,8 @@ class SecretScanner:
         """The findings in one text."""
         assignments = (m for m in re.finditer(_ASSIGN, text, re.I | re.A) if len(m[2]) >= 6)
         matches = (assignments, re.finditer(_ACCESS, text), re.finditer(_HEX, text))
-        found = [Finding(kind, *m.span()) for kind, some in zip(PATTERN_KINDS, matches) for m in some]
+        by_kind = zip(PATTERN_KINDS, matches, strict=True)
+        found = [Finding(kind, *match.span()) for kind, some in by_kind for match in some]
         known = np.zeros(len(text), bool)
         for finding in found:
             known[finding.start : finding.end] = True
@@ -145,12 +153,18 @@ class SecretScanner:
         """
         value = text[start:end]
         around = text[max(0, start - self.context) : end + self.context].replace(value, " ")
-        spellings = (case(word) for case in (str.upper, str.title, str.lower) for word in self.identifiers)
+        cases = str.upper, str.title, str.lower
+        spellings = (case(word) for case in cases for word in self.identifiers)
         content = ("_".join(spellings) + around).encode(errors="replace")
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_BTOPT, window_log=15, hash_log=13, chain_log=14,
-            search_log=5, min_match=3, write_content_size=False,
+            strategy=zstandard.STRATEGY_BTOPT,
+            window_log=15,
+            hash_log=13,
+            chain_log=14,
+            search_log=5,
+            min_match=3,
+            write_content_size=False,
         )
         compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
         # A lead that compresses well keeps zstandard from storing a short input as it is.

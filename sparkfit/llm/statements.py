@@ -15,7 +15,8 @@ WITH split AS (
 ), judged AS (
     SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM runs
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
@@ -76,7 +77,8 @@ WITH split AS (
     FROM judged
 ), by_word AS (
     SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
-        count(word) FILTER (repeated) AS n_repeat_words, count(word) FILTER (stutters) AS n_stutters,
+        count(word) FILTER (repeated) AS n_repeat_words,
+        count(word) FILTER (stutters) AS n_stutters,
         count(word) FILTER (lower(rtrim(word, '.,;:!?')) IN {tuple(INSULTS)}) AS n_insults
     FROM split LEFT JOIN covered USING (doc_id)
     GROUP BY doc_id

@@ -87,7 +87,8 @@ class SubstringDedup:
         size, min_words = self.block_words, self.min_words
 
         def parse(doc_id, block, source_id, source_block, passage, reference):
-            for start, length, source in long_factors(passage.split(), reference.split(), min_words):
+            found = long_factors(passage.split(), reference.split(), min_words)
+            for start, length, source in found:
                 yield doc_id, block * size + start, length, source_id, source_block * size + source
 
         with workspace(documents.sparkSession, "substring-dedup") as work:
@@ -106,7 +107,8 @@ class SubstringDedup:
         span = F.array("start", F.col("start") + F.col("length"))
         found = self.factors(documents).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
         rows = corpus(documents).join(found, "doc_id", "left")
-        return map_rows(rows.select("doc_id", F.col("text").cast("binary"), "spans"), _cut, _CLEANED)
+        rows = rows.select("doc_id", F.col("text").cast("binary"), "spans")
+        return map_rows(rows, _cut, _CLEANED)
 
     def _blocks(self, texts: DataFrame) -> DataFrame:
         """Block b holds all of the windows that start among the b-th ``block_words`` words."""
@@ -153,7 +155,8 @@ class SubstringDedup:
             links = np.concatenate([links, unpack(postings["links"], _LINK_RECORD)[0]])
             return pa.table({name: links[name].copy() for name in _LINK})
 
-        posted = texts.mapInArrow(post, "bucket long, " + ", ".join(f"{n} binary" for n in _POSTING))
+        cells = ", ".join(f"{name} binary" for name in _POSTING)
+        posted = texts.mapInArrow(post, f"bucket long, {cells}")
         schema = ", ".join(f"{name} long" for name in _LINK)
         return posted.groupBy("bucket").applyInArrow(look_up, schema).distinct()
 

@@ -50,7 +50,7 @@ class SubwordEncoder:
         self._bounds = np.zeros(1, np.int64)
 
     def speller(self) -> Speller:
-        """Build the function that gives some words' ids, end to end, and each word's number of them."""
+        """Build the function that gives some words' ids, end to end, and how many each word has."""
         raise NotImplementedError
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
@@ -89,7 +89,8 @@ class WordPieces(SubwordEncoder):
         super().__init__(end_id)
         self._definition = Path(path).read_text(encoding="utf-8")
         spell = self.speller()
-        if not np.array_equal(spell(["Two words\n\tand one"])[0], spell("Two words and one".split())[0]):
+        probe = "Two words\n\tand one"
+        if not np.array_equal(spell([probe])[0], spell(probe.split())[0]):
             raise ValueError(f"the ids of {path} depend on the white space between words")
 
     def speller(self) -> Speller:
@@ -106,7 +107,7 @@ class WordPieces(SubwordEncoder):
 
 
 class BytePairs(SubwordEncoder):
-    """A ``tiktoken`` rank file. Each word is spelt after a space, and the first free id ends a text."""
+    """A ``tiktoken`` rank file. Each word is spelt after a space. The first free id ends a text."""
 
     # Merging takes quadratic time, so a very long word is merged in parts.
     _PARTS = r" ?[^ ]{1,64}| "

@@ -84,7 +84,8 @@ class Words(NamedTuple):
     def windows(self, width: int, whole_if_short: bool = False) -> Windows:
         """Every ``width`` consecutive words of a text, and on request a shorter text as a whole."""
         counts = self.counts
-        owners, starts = enumerate_runs(np.maximum(counts - width + 1, whole_if_short & (counts > 0)))
+        at_least = whole_if_short & (counts > 0)
+        owners, starts = enumerate_runs(np.maximum(counts - width + 1, at_least))
         # Zeros follow each text, so that no window reaches into the next.
         shifts = np.arange(len(counts)) * width
         padded = np.zeros(len(self.codes) + (len(counts) + 1) * width, np.uint64)

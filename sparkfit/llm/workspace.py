@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkfit.runtime.folders import OwnedFolder, scratch_folder
+from sparkfit.runtime.folders import OwnedFolder, scratch_folder, session_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,8 +23,8 @@ class Workspace:
         return OwnedFolder(self._folder, name).write_table("rows", rows)
 
     def result(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows that the caller goes on reading after the workspace has closed."""
-        return scratch_folder(rows.sparkSession, name).write_table("rows", rows)
+        """Compute rows that the caller may go on reading until the process ends."""
+        return session_folder(rows.sparkSession, name).write_table("rows", rows)
 
 
 @contextmanager

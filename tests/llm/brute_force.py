@@ -67,7 +67,8 @@ def smith_waterman(item, passage) -> int:
     for ours in item:
         above, row = row, [0]
         for j, theirs in enumerate(passage, start=1):
-            row.append(max(0, above[j] - 1, row[-1] - 1, above[j - 1] + (2 if ours == theirs else -1)))
+            diagonal = above[j - 1] + (2 if ours == theirs else -1)
+            row.append(max(0, above[j] - 1, row[-1] - 1, diagonal))
         best = max(best, *row)
     return best
 

@@ -16,7 +16,9 @@ from tests.llm import brute_force
 from tests.llm.texts import by_id
 
 
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100)
+)
 def test_traversal_finds_exactly_the_similar_pairs(sets, percent):
     sizes, rows = np.array(list(map(len, sets))), np.arange(len(sets))
     bitmaps = token_bitmaps(np.array([token for some in sets for token in some]), bounds_of(sizes))
@@ -33,7 +35,7 @@ def test_traversal_finds_exactly_the_similar_pairs(sets, percent):
 def family_corpus(writer):
     """Small families, one large one with outliers, a drifting chain, copies and short texts."""
     texts = [writer.prose(4) for _ in range(12)]
-    texts += [writer.reworded(text, writer.random.randint(0, 3)) for text in texts for _ in range(3)]
+    texts += [writer.reworded(text, writer.random.randint(0, 3)) for text in texts * 3]
     texts += [writer.reworded(texts[0], writer.random.randint(1, 3)) for _ in range(70)]
     drift = writer.words(200)
     texts += [" ".join(drift[at : at + 50]) for at in range(0, 150, 5)]
@@ -46,7 +48,8 @@ def family_corpus(writer):
 def test_components_equal_brute_force(documents, writer, block_weight):
     texts = family_corpus(writer)
     found = JaccardJoin(block_weight=block_weight).components(documents(texts)).collect()
-    assert sorted(map(tuple, found)) == [row[:3] for row in brute_force.jaccard_classes(texts, 5, 75)]
+    expected = brute_force.jaccard_classes(texts, 5, 75)
+    assert sorted(map(tuple, found)) == [row[:3] for row in expected]
 
 
 def test_link_counts_equal_brute_force(documents, writer):

@@ -31,7 +31,8 @@ def test_every_verbatim_leak_is_found_and_little_else(spark, data_dir, corpus_sq
 
 def test_every_licence_line_is_recognised(spark, data_dir, corpus_sql):
     found = by_id(jobs.document_licenses(spark, data_dir).where("category != 'unknown'"))
-    notice = r"(?m)^(All rights reserved|(This work is licensed|Licensed|Released) under .*(\d|License))\.$"
+    grant = r"(This work is licensed|Licensed|Released) under .*(\d|License)"
+    notice = rf"(?m)^(All rights reserved|{grant})\.$"
     stated = corpus_sql(f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{notice}')")
     assert stated and set(found) == {doc_id for (doc_id,) in stated}
 
@@ -49,7 +50,8 @@ def test_each_stage_takes_effect_on_all_that_it_gets(spark, data_dir, corpus_sql
     lines = [line for text in unrepeated.values() for line in text.split("\n") if len(line) >= 10]
     assert len(lines) == len(set(lines)) and all(map(words, unrepeated.values()))
     classes = brute_force.jaccard_classes(unrepeated.values(), 5, 75)
-    assert list(distinct) == [doc_id for doc_id, row in zip(unrepeated, classes) if row[0] == row[2]]
+    firsts = [doc_id for doc_id, row in zip(unrepeated, classes) if row[0] == row[2]]
+    assert list(distinct) == firsts
     items = [text for (text,) in corpus_sql("SELECT text FROM benchmark WHERE text > ''")]
     assert not any(item in text for item in items for text in clean.values())
     assert 0.9 * len(distinct) < len(clean) < len(distinct)

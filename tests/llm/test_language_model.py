@@ -111,7 +111,8 @@ def test_the_sample_corpus_has_exact_word_scores_and_generalises(spark, data_dir
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in ids]
     scores = by_id(language_model_scores(spark, data_dir))
     for doc_id, out, expected in zip(ids, held_out, brute_force.word_model_scores(texts, held_out)):
-        assert tuple(scores[doc_id])[1:6] == (out, *expected[:3], pytest.approx(expected[3], rel=1e-11))
+        base_score = pytest.approx(expected[3], rel=1e-11)
+        assert tuple(scores[doc_id])[1:6] == (out, *expected[:3], base_score)
 
     def per_subword(out):
         rows = [row for row in scores.values() if row.held_out == out]

@@ -48,7 +48,8 @@ def test_splitting_crowded_segments_loses_nothing(documents, writer):
 
 def test_first_occurrences_short_lines_and_blank_lines_stay(documents):
     footer = "Subscribe to our newsletter for weekly updates."
-    texts = [f"{footer}\n}}\n\n{footer}", f"}}\n\n{footer[:-1]}!\nSomething else entirely.\n", footer]
+    first, second = f"{footer}\n}}\n\n{footer}", f"}}\n\n{footer[:-1]}!\nSomething else entirely.\n"
+    texts = [first, second, footer]
     report = by_id(LineDedup().report(documents(texts)))
     assert [tuple(report[n])[1:] for n in range(3)] == [
         (4, 1, 0, f"{footer}\n}}\n"),

@@ -29,7 +29,7 @@ ROWS = [
     (None, PROSE),
     (None, NAMELESS),
 ]
-CLASHING = "words line line_no digest shard count kept size gone Owner unwanted_id component_id a.b".split()
+CLASHING = "words line line_no digest shard count kept size gone Owner unwanted_id root a.b".split()
 ALL_IDS = [doc_id for doc_id, _ in ROWS]
 
 # For each job a column, and its values for the rows above.
@@ -57,7 +57,8 @@ def write_tables(spark, path, rows, items) -> str:
     extra |= {"n_chars": F.lit(None).cast("long")} | {name: F.lit(name) for name in CLASHING}
     documents = small_table(spark, rows, "doc_id long, text string").withColumns(extra)
     documents.write.parquet(f"{path}/documents.parquet")
-    benchmark = small_table(spark, items, "item_id long, text string").withColumn("doc_id", F.lit(0))
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark = benchmark.withColumn("doc_id", F.lit(0))
     benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
@@ -93,7 +94,8 @@ def test_a_stage_drops_what_it_should_and_keeps_all_columns(spark, odd_dir, empt
 
 
 def test_packing_seats_every_row(spark, odd_dir, empty_dir):
-    pieces = corpus_pipeline.pack_sequences(spark, jobs.read_documents(spark, odd_dir), odd_dir).collect()
+    docs = jobs.read_documents(spark, odd_dir)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, odd_dir).collect()
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(ALL_IDS)
     assert [piece.length for piece in pieces if piece.doc_id in (1, 2, 3)] == [1, 1, 1]
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)

@@ -64,7 +64,8 @@ def test_least_squares_finds_the_perfect_packing_that_best_fit_misses():
 def test_sequences_give_back_every_document(documents, writer, token_ids, capacity):
     texts = [writer.sentence(writer.random.randint(1, 60)) for _ in range(150)]
     texts += [writer.prose(200), "a " * 63, "a " * 64, "", None, *[texts[0]] * 80]
-    packed = pack_documents(documents(texts), WordPieces(tokenizer_file(PACKING_TOKENIZER)), capacity)
+    encoder = WordPieces(tokenizer_file(PACKING_TOKENIZER))
+    packed = pack_documents(documents(texts), encoder, capacity)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) <= capacity
     rebuilt = defaultdict(list)

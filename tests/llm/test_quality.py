@@ -24,7 +24,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def test_measures_equal_brute_force(documents, writer):
     pieces = ["a ", "a ", "a ", "b ", "b\n", "\n", " \n", "😀|\t", "c d\r\n"]
-    texts = ["".join(writer.random.choices(pieces, k=n)) for n in range(120)] + ["x " * 8, "x " * 9, None]
+    texts = ["".join(writer.random.choices(pieces, k=n)) for n in range(120)]
+    texts += ["x " * 8, "x " * 9, None]
     judged = by_id(judge_quality(documents(texts), measures=MEASURES))
     for doc_id, text in enumerate(texts):
         assert tuple(judged[doc_id])[1:6] == brute_force.quality_measures(text)
@@ -93,5 +94,6 @@ def test_a_corpus_without_junk_is_kept_whole(documents, writer):
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, data_dir, corpus_sql):
     scores = by_id(quality_scores(spark, data_dir))
     for label, floor in ((0, 0.9), (1, 0.97)):
-        ids = corpus_sql(f"FROM labels JOIN documents USING (doc_id) WHERE quality = {label} AND text > ''")
+        labelled = "FROM labels JOIN documents USING (doc_id)"
+        ids = corpus_sql(f"{labelled} WHERE quality = {label} AND text > ''")
         assert np.mean([scores[row[0]].kept == label for row in ids]) >= floor

@@ -15,7 +15,7 @@ LETTERS = st.text("ab", max_size=30)
 def test_factors_cover_exactly_the_shared_windows(text, reference, width):
     covered = set()
     for start, length, source in long_factors(text, reference, width):
-        assert length >= width and text[start : start + length] == reference[source : source + length]
+        assert length >= width and text[start:][:length] == reference[source:][:length]
         covered.update(range(start, start + length))
     shared = [at for at in range(len(text) - width + 1) if text[at : at + width] in reference]
     assert covered == {at + k for at in shared for k in range(width)}
