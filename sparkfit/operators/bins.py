@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from sparkfit.functions.expressions import constant, quoted, sealed
-from sparkfit.operators.quantiles import finite_cells
-from sparkfit.runtime.frames import collect_bounded, named
+from sparkfit.operators.quantiles import BINS_PER_OCTAVE, MAX_HISTOGRAM_BINS, finite_cells
+from sparkfit.runtime.frames import broadcast_if_small, collect_bounded, named, small_table
 
-SAMPLES_PER_BIN = 32
+CELLS_PER_BIN = 8
 
 
 class Binning(NamedTuple):
@@ -49,35 +48,41 @@ def with_bins(rows: DataFrame, binnings: Mapping[str, Binning]) -> DataFrame:
     return searched.selectExpr(*own, sealed(found))
 
 
-def quantile_edges(
-    rows: DataFrame, columns: Sequence[str], bins: int, row_count: int
-) -> list[list[float]]:
-    """Each column's ascending upper bin edges, at most ``bins``, placed by a bounded sample.
+def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
+    """Each column's ascending upper bin edges, at most ``bins``, from a histogram of all rows.
 
-    A value that fills a whole bin gets one to itself. So does every value of a table that has no
-    more rows than bins.
+    One pass counts values by their magnitude. A second cuts each magnitude into even cells, the
+    more the fuller it is, or into single values where there is room. Counts and extremes do not
+    depend on the rows' order, so neither do the edges. A cell that fills a whole bin gets one to
+    itself, and so does every value of a column that has no more values than bins.
     """
-    sample = rows.sample(min(1.0, bins * SAMPLES_PER_BIN / max(row_count, 1)), seed=0)
-    pick = f"sorted[int((bin + 0.5D) * size(sorted) / {bins})]"
-    quantiles = (
-        finite_cells(sample, columns)
-        .groupBy("grp")
-        .agg(*named(sorted="sort_array(collect_list(value))"))
-        .selectExpr("grp", f"transform(sequence(0, {bins - 1}), bin -> {pick}) AS quantiles")
+    magnitude = f"floor(log2(abs(value)) * {BINS_PER_OCTAVE})"
+    values = finite_cells(rows, columns).selectExpr(
+        "*", f"coalesce(2 * {magnitude} + int(value < 0), 1L << 40) AS span"
     )
-    found = collect_bounded(quantiles, len(columns), "columns").to_pydict()
-    by_column = dict(zip(found["grp"], found["quantiles"]))
-    edges = []
-    for place in range(len(columns)):
-        hits = Counter(by_column.get(place, ()))
-        just_below = {math.nextafter(value, -math.inf) for value in hits if hits[value] > 1}
-        edges.append(sorted({*hits, *just_below}))
+    extent = named(low="min(value)", high="max(value)", size="count(*)")
+    spans = collect_bounded(values.groupBy("grp", "span").agg(*extent), MAX_HISTOGRAM_BINS, "spans")
+    spans = spans.to_pandas()
+    shares = spans["size"] / spans.groupby("grp")["size"].transform("sum")
+    spans["cells"] = np.ceil(shares * bins * CELLS_PER_BIN).astype(int)
+    schema = "grp int, span bigint, start double, stop double, span_size bigint, cells bigint"
+    plan = small_table(rows.sparkSession, spans.itertuples(index=False), schema)
+
+    even_cell = "floor(try_divide(value - start, stop - start) * cells)"
+    cells = values.join(broadcast_if_small(plan, len(spans)), ["grp", "span"])
+    cells = cells.groupBy("grp", "span", *named(cell=f"IF(span_size <= cells, value, {even_cell})"))
+    found = collect_bounded(cells.agg(*extent), int(spans.cells.sum()) + len(spans), "cells")
+    edges = [[] for _ in columns]
+    for place, own in found.to_pandas().sort_values("low").groupby("grp"):
+        ends = own["size"].cumsum().to_numpy()
+        middles = (2 * np.arange(bins) + 1) * ends[-1] // (2 * bins)
+        hits = np.bincount(np.searchsorted(ends, middles, side="right"), minlength=len(own))
+        just_below = np.nextafter(own.low[hits > 1], -np.inf)
+        edges[place] = np.union1d(own.high[hits > 0], just_below).tolist()
     return edges
 
 
-def with_quantile_bins(
-    rows: DataFrame, columns: Sequence[str], bins: int, row_count: int
-) -> DataFrame:
+def with_quantile_bins(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Add ``<column>_bin``, from 0 to ``bins``, for each numeric column."""
-    edges = zip(columns, quantile_edges(rows, columns, bins, row_count))
+    edges = zip(columns, quantile_edges(rows, columns, bins))
     return with_bins(rows, {f"{name}_bin": Binning(quoted(name), [own]) for name, own in edges})

@@ -1,4 +1,4 @@
-"""Order statistics without sorting: exact, or sooner within a guaranteed rank error.
+"""Exact order statistics without sorting, and cheaper estimates within a rank error.
 
 Spark's own exact percentile keeps every distinct value in one task. Here each pass builds a
 histogram, which is combined map-side, and the next pass looks only into the bins that hold a
@@ -49,15 +49,12 @@ class RankIndex:
 
     ``values`` has the non-null columns ``grp`` and ``value``, a finite double or a bigint. Groups
     are things like columns, classes or tree nodes. For any number of groups, sort instead:
-    see ``operators.ordering``. With a ``rank_error``, a result may be a real value that lies up to
-    that share of its group before the wanted one.
+    see ``operators.ordering``.
     """
 
-    def __init__(self, values: DataFrame, rank_error: float = 0.0, bins: int = BINS_PER_PASS):
-        self._values, self._rank_error, self._bins = values, rank_error, bins
-        # With an allowed error, a first histogram this fine usually makes a second pass needless.
-        per_octave = min(bins, math.ceil(0.25 / rank_error)) if rank_error else BINS_PER_OCTAVE
-        magnitude = f"floor(log2(abs(double(value))) * {per_octave})"
+    def __init__(self, values: DataFrame, bins: int = BINS_PER_PASS):
+        self._values, self._bins = values, bins
+        magnitude = f"floor(log2(abs(double(value))) * {BINS_PER_OCTAVE})"
         self._coarse = _histograms(values, "grp", "signum(value)", magnitude)
         self.sizes: dict[Hashable, int] = {
             group: int(histogram["size"].sum()) for group, histogram in self._coarse.items()
@@ -72,7 +69,7 @@ class RankIndex:
         }
         with ExitStack() as caches:
             candidates = self._values
-            while unsettled := sorted(filter(self._is_too_wide, set(spans.values()))):
+            while unsettled := sorted({span for span in spans.values() if span.low < span.high}):
                 inside = _within(candidates, unsettled)
                 if candidates is self._values and any(s.size > self._bins for s in unsettled):
                     # More passes will follow, which need only the few values that this one keeps.
@@ -84,9 +81,6 @@ class RankIndex:
                         spans[group, rank] = _span_holding(rank, group, finer[span], span.below)
         return {key: span.low for key, span in spans.items()}
 
-    def _is_too_wide(self, span: _Span) -> bool:
-        return span.low < span.high and span.size - 1 > self._rank_error * self.sizes[span.group]
-
     def _subdivided(self, inside: DataFrame, spans: list[_Span]) -> dict[_Span, pd.DataFrame]:
         offset = "double(value - start)"
         even_bin = f"floor({offset} / double(stop - start) * {self._bins})"
@@ -173,3 +167,23 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column's finite values; the mean of the middle two if even."""
     found = column_quantiles(rows, columns, [0.5], "linear")
     return {column: median for column, (median,) in found.items()}
+
+
+def approximate_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float], rank_error: float
+) -> DataFrame:
+    """Each ``feature``'s ``finite_rows`` and named quantiles, from one pass of Spark's sketch.
+
+    An estimate is a real value whose rank is off by at most ``rank_error`` of the column's values.
+    """
+    wanted, accuracy = ", ".join(map(str, shares.values())), math.ceil(2 / rank_error)
+    sketch = f"percentile_approx(value, array({wanted}), {accuracy})"
+    summary = finite_cells(rows, columns).groupBy("grp").agg(*named(size="count(*)", found=sketch))
+    records = collect_bounded(summary, len(columns), "columns").to_pylist()
+    by_place = {record["grp"]: (record["size"], *record["found"]) for record in records}
+    nothing = (0, *[None] * len(shares))
+    return small_table(
+        rows.sparkSession,
+        ((name, *by_place.get(place, nothing)) for place, name in enumerate(columns)),
+        f"feature string, finite_rows bigint, {', '.join(f'{name} double' for name in shares)}",
+    )

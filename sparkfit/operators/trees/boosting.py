@@ -62,7 +62,7 @@ class Ensemble:
             columns = to_matrix(vectors).T.copy()
             score, staged = np.zeros(len(vectors)), {}
             for size, tree in enumerate(self.trees[: max(sizes)], start=1):
-                staged[size] = score = score + self.rate * _leaf_values(tree, ROOT, columns)
+                staged[size] = score = score + self.rate * leaf_values(tree.nodes, columns)
             return [to_lists(np.column_stack([staged[size] for size in sizes]))]
 
         inputs = rows.selectExpr("*", f"{vector(self.trees[0].features)} AS _x")
@@ -77,11 +77,12 @@ class Ensemble:
         )
 
 
-def _leaf_values(tree: Tree, at: int, columns: np.ndarray) -> np.ndarray | float:
-    value, feature, threshold = tree.nodes[at]
+def leaf_values(nodes: Mapping[int, tuple], columns: np.ndarray, at: int = ROOT):
+    """The value of the leaf that each row reaches, from one array per feature."""
+    value, feature, threshold = nodes[at]
     if feature is None:
         return value
-    left, right = _leaf_values(tree, 2 * at, columns), _leaf_values(tree, 2 * at + 1, columns)
+    left, right = (leaf_values(nodes, columns, 2 * at + side) for side in (0, 1))
     return np.where(columns[feature] <= threshold, left, right)
 
 
@@ -89,7 +90,7 @@ def _leaf_values(tree: Tree, at: int, columns: np.ndarray) -> np.ndarray | float
 class Booster:
     """From a score of 0, fit tree after tree to the negated gradient, searching every threshold.
 
-    Each level of each tree scans the table. With very few features, ``GridBooster`` is far cheaper.
+    Each level of each tree shuffles the table. For many trees, ``HistogramBooster`` is far cheaper.
     """
 
     gradient: Gradient

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.expressions import constant, number, quoted, vector
 from sparkfit.runtime.folders import Folder, shared_root
-from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached, parallelism
+from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached
 from sparkfit.runtime.patterns import side_by_side
 
+SMALL_TABLE_TASKS = 8
+
 
 class Candidate(NamedTuple):
     """A binary classifier, and the numeric settings that identify it in the results."""
@@ -38,12 +40,13 @@ def fit_candidates(
 ) -> list[Candidate]:
     """Fit all candidates at once on one cached copy of the rows, whose class is ``label``.
 
-    Rows are laid out by id first, since MLlib's bagging and binning depend on their order.
+    MLlib's bagging and binning depend on the rows' layout. So they are first laid out by id, over a
+    number of tasks that follows from the rows and not from the cluster.
     """
     spark = train.sparkSession
     shared_root(spark)
     tasks = max(
-        min(parallelism(spark), math.ceil(row_count / MIN_TASK_ROWS)),
+        min(SMALL_TABLE_TASKS, math.ceil(row_count / MIN_TASK_ROWS)),
         math.ceil(row_count / MAX_TASK_ROWS),
     )
     ordered = train.repartition(tasks, quoted(id_column)).sortWithinPartitions(quoted(id_column))

@@ -65,7 +65,7 @@ class TreeGrower:
         if size == 0:
             raise ValueError("there are no rows to grow a tree on")
         if size > self.direct_rows:
-            examples = with_quantile_bins(examples, columns, bucket_count(size), size)
+            examples = with_quantile_bins(examples, columns, bucket_count(size))
         with cached(balanced(examples, size)) as examples:
             yield examples
 
@@ -91,13 +91,12 @@ class TreeGrower:
         self, examples: DataFrame, tree: Tree, open_nodes: list[int], bucketed: bool
     ) -> DataFrame:
         """A cell per feature of each row in an open node; ``node`` is a place in ``open_nodes``."""
-        slot = tree.at_leaf({at: place for place, at in enumerate(open_nodes)}, "int")
         centers = constant([tree.nodes[at].value for at in open_nodes], "array<double>")
         cells = []
         for at, x in enumerate(tree.features):
             bucket = f", {x}_bin AS bucket" if bucketed else ""
             cells.append(f"struct(slot AS node, {at} AS feature, {x} AS value{bucket})")
-        return examples.selectExpr("*", f"{slot} AS slot").selectExpr(
+        return tree.routed(examples, open_nodes, "slot").selectExpr(
             f"y - {centers}[slot] AS y" if self.criterion.centered else "y",
             f"inline(IF(slot IS NULL, NULL, array({', '.join(cells)})))",
         )

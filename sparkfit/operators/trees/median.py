@@ -22,7 +22,7 @@ from sparkfit.operators.trees.growing import numbered_columns, training_columns
 from sparkfit.operators.trees.tree import ROOT, Node, Tree, path_to
 from sparkfit.runtime.frames import balanced, cached, collect_bounded, named
 
-_CUT_SCHEMA = "node bigint, feature int, threshold double, loss double"
+_CUT_SCHEMA = "node int, feature int, threshold double, loss double"
 
 
 def with_medians(tree: Tree, rows: DataFrame, label: str) -> Tree:
@@ -49,7 +49,7 @@ class MedianTreeGrower:
         size = examples.count()
         if size == 0:
             raise ValueError("there are no rows to grow a tree on")
-        binned = with_quantile_bins(examples, [*columns, "y"], self.bins, size)
+        binned = with_quantile_bins(examples, [*columns, "y"], self.bins)
         with cached(balanced(binned, size)) as binned:
             nodes, open_nodes = {ROOT: Node(None)}, [ROOT]
             for _ in range(self.max_depth):
@@ -61,13 +61,12 @@ class MedianTreeGrower:
             return Tree(features, with_medians(Tree(columns, nodes), binned, "y").nodes)
 
     def _best_splits(self, binned: DataFrame, tree: Tree, open_nodes: list[int]) -> dict[int, Node]:
-        node = tree.at_leaf({at: at for at in open_nodes}, "bigint")
         cells = ", ".join(
             f"struct({at} AS feature, {x}_bin AS x_bin, {x} AS x)"
             for at, x in enumerate(tree.features)
         )
         cuts = (
-            binned.selectExpr("*", f"{node} AS node")
+            tree.routed(binned, open_nodes, "node")
             .selectExpr("node", "y", "y_bin", f"inline(IF(node IS NULL, NULL, array({cells})))")
             .groupBy("node", "feature", "x_bin", "y_bin")
             .agg(*named(size="count(*)", total="sum(y)", high="max(x)"))
@@ -77,7 +76,7 @@ class MedianTreeGrower:
         found = collect_bounded(cuts, len(open_nodes) * len(tree.features), "cuts").to_pandas()
         tied = found[found.loss <= found.groupby("node").loss.transform("min") + ABSOLUTE_TOLERANCE]
         best = tied.sort_values("feature").drop_duplicates("node")
-        return {cut.node: Node(None, cut.feature, cut.threshold) for cut in best.itertuples()}
+        return {open_nodes[c.node]: Node(None, c.feature, c.threshold) for c in best.itertuples()}
 
 
 def _best_cut(histogram: pa.Table, min_rows: int) -> pa.Table:

@@ -198,7 +198,7 @@ def split_per_feature(
     }
     most_rows = max((size for size, _ in found.values()), default=0)
     if most_rows > direct_rows:
-        edges = quantile_edges(labelled, features, bucket_count(most_rows), most_rows)
+        edges = quantile_edges(labelled, features, bucket_count(most_rows))
         cells = with_bins(cells, {"bucket": Binning("value", edges, choice="feature")})
     summary = small_table(
         rows.sparkSession,

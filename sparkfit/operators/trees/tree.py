@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from sparkfit.functions.expressions import bind, constant, number, quoted, vector
 
@@ -102,6 +104,42 @@ class Tree:
         """SQL for the entry of ``outputs`` at a row's leaf; null where there is none."""
         if len(self.nodes) <= INLINE_NODES:
             return f"CAST({self._nested(ROOT, outputs)} AS {data_type})"
+        feature, threshold, left, right = self._lookups("_at")
+        walk = (
+            f"aggregate(array_repeat(0, {self.depth}), 0, "
+            f"(_at, _level) -> IF(_x[{feature}] <= {threshold}, {left}, {right}))"
+        )
+        results = constant([outputs.get(at) for at in sorted(self.nodes)], f"array<{data_type}>")
+        return f"{results}[{bind('_x', vector(self.features), walk)}]"
+
+    def routed(self, rows: DataFrame, leaves: Sequence[int], name: str) -> DataFrame:
+        """Add the place in ``leaves`` of the leaf that each row reaches, or null for another leaf.
+
+        A large tree is walked in one projection per level. Unlike a lambda, these are compiled.
+        """
+        places = {at: place for place, at in enumerate(leaves)}
+        own, here = [quoted(column) for column in rows.columns], quoted(name)
+        if len(self.nodes) <= INLINE_NODES:
+            return rows.selectExpr(*own, f"{self.at_leaf(places, 'int')} AS {here}")
+        rows, level = rows.selectExpr(*own, f"0 AS {here}"), [ROOT]
+        for _ in range(self.depth):
+            splits = [self.nodes[at] for at in level]
+            children = [
+                (at, at) if node.feature is None else (2 * at, 2 * at + 1)
+                for at, node in zip(level, splits)
+            ]
+            level = list(dict.fromkeys(chain.from_iterable(children)))
+            position = {at: place for place, at in enumerate(level)}
+            onward = constant([position[at] for pair in children for at in pair], "array<int>")
+            feature = constant([node.feature or 0 for node in splits], "array<int>")
+            threshold = constant([node.threshold for node in splits], "array<double>")
+            goes_left = f"{vector(self.features)}[{feature}[{here}]] <= {threshold}[{here}]"
+            rows = rows.selectExpr(*own, f"{onward}[2 * {here} + IF({goes_left}, 0, 1)] AS {here}")
+        results = constant([places.get(at) for at in level], "array<int>")
+        return rows.selectExpr(*own, f"{results}[{here}] AS {here}")
+
+    def _lookups(self, position: str) -> list[str]:
+        """SQL for the feature, threshold and children at a position among the sorted nodes."""
         place = {at: row for row, at in enumerate(sorted(self.nodes))}
         table = [
             (0, 0.0, row, row)
@@ -109,16 +147,10 @@ class Tree:
             else (node.feature, node.threshold, place[2 * at], place[2 * at + 1])
             for at, row in place.items()
         ]
-        feature, threshold, left, right = (
-            f"{constant(column, f'array<{kind}>')}[_at]"
+        return [
+            f"{constant(column, f'array<{kind}>')}[{position}]"
             for column, kind in zip(zip(*table), ("int", "double", "int", "int"))
-        )
-        walk = (
-            f"aggregate(array_repeat(0, {self.depth}), 0, "
-            f"(_at, _level) -> IF(_x[{feature}] <= {threshold}, {left}, {right}))"
-        )
-        results = constant([outputs.get(at) for at in place], f"array<{data_type}>")
-        return f"{results}[{bind('_x', vector(self.features), walk)}]"
+        ]
 
     def _nested(self, at: int, outputs: Mapping[int, float | None]) -> str:
         node, output = self.nodes[at], outputs.get(at)

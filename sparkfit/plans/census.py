@@ -25,6 +25,9 @@ from sparkfit.sources.tables import read_table
 
 PREDICTORS = CENSUS_COLUMNS[:-1]
 SEED = 42
+# MLlib tries fewer thresholds per field than this. It is enough for every value of every field but
+# the survey weight and the capital amounts, whose thresholds MLlib places by a seeded sample.
+MAX_BINS = 128
 
 
 def _complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def census_label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(
-    data_dir: str, candidates: Sequence[Candidate], out: Folder
+    data_dir: str, candidates: Sequence[Candidate], max_bins: int, out: Folder
 ) -> tuple[DataFrame, list[Candidate]]:
     """Fit the candidates on 70% of the complete lines, score all, and report test accuracy."""
     lines = _complete_lines(out.spark, data_dir)
@@ -56,6 +59,8 @@ def _compare(
     encoded = RankEncoder(PREDICTORS).fit(lines).transform(split.rows)
     encoded = staged(encoded.selectExpr("line_id", "split", label, *PREDICTORS))
     train = encoded.where("split = 'train'")
+    for candidate in candidates:
+        candidate.classifier.setMaxBins(max_bins)
     fitted = fit_candidates(train, PREDICTORS, "line_id", candidates, split.sizes["train"])
     scored = out.write_table("predictions", score_candidates(encoded, PREDICTORS, fitted))
 
@@ -73,6 +78,7 @@ def census_decision_trees(
     data_dir: str,
     output_dir: str | None = None,
     depths: Sequence[int] = (5, 10, 15),
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Predict income with Gini trees of several depths, and write each tree's nodes."""
     out = output_folder(spark, output_dir, "census_decision_trees")
@@ -80,7 +86,7 @@ def census_decision_trees(
         Candidate({"max_depth": depth}, DecisionTreeClassifier(maxDepth=depth, seed=SEED))
         for depth in depths
     ]
-    scored, fitted = _compare(data_dir, candidates, out)
+    scored, fitted = _compare(data_dir, candidates, max_bins, out)
 
     def write_nodes(tree: Candidate) -> None:
         name = f"max_depth={tree.settings['max_depth']}"
@@ -102,6 +108,7 @@ def census_random_forests(
         (50, 10, 10),
         (100, 10, 5),
     ),
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Predict income with random forests, each given by trees, depth and features per split."""
     candidates = [
@@ -114,7 +121,7 @@ def census_random_forests(
         for trees, depth, features in settings
     ]
     out = output_folder(spark, output_dir, "census_random_forests")
-    return _compare(data_dir, candidates, out)[0]
+    return _compare(data_dir, candidates, max_bins, out)[0]
 
 
 def census_boosted_trees(
@@ -123,8 +130,12 @@ def census_boosted_trees(
     output_dir: str | None = None,
     settings: Sequence[tuple[float, int]] = ((0.1, 5), (0.1, 10), (0.01, 10), (0.5, 10)),
     trees: int = 100,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
-    """Predict income with trees boosted on logistic loss, each given by learning rate and depth."""
+    """Predict income with trees boosted on logistic loss, each given by learning rate and depth.
+
+    The first tree is the starting score and counts in full. The rate applies from the second on.
+    """
     candidates = [
         Candidate(
             {"learning_rate": float(rate), "max_depth": depth},
@@ -133,4 +144,4 @@ def census_boosted_trees(
         for rate, depth in settings
     ]
     out = output_folder(spark, output_dir, "census_boosted_trees")
-    return _compare(data_dir, candidates, out)[0]
+    return _compare(data_dir, candidates, max_bins, out)[0]

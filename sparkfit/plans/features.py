@@ -23,7 +23,7 @@ from sparkfit.operators.features import (
     TargetEncoder,
     VarianceSelector,
 )
-from sparkfit.operators.quantiles import RankIndex, finite_cells, group_quantiles
+from sparkfit.operators.quantiles import approximate_quantiles
 from sparkfit.operators.statistics import column_statistics
 from sparkfit.plans.inputs import IS_TRAIN, answered, labelled_features
 from sparkfit.runtime.folders import output_folder
@@ -73,18 +73,10 @@ def clip_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cleaning_statistics(
     spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate each feature's median and clipping bounds within a rank error, often in one pass."""
+    """Estimate each feature's median and clipping bounds within a rank error, in one pass."""
     shares = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    index = RankIndex(finite_cells(labelled_features(spark, data_dir), FEATURES), rank_error)
-    found = group_quantiles(index, list(shares.values()))
-    estimates = small_table(
-        spark,
-        (
-            (name, index.sizes.get(place, 0), *found.get(place, [None] * len(shares)))
-            for place, name in enumerate(FEATURES)
-        ),
-        f"feature string, finite_rows bigint, {', '.join(f'{name} double' for name in shares)}",
-    )
+    rows = labelled_features(spark, data_dir)
+    estimates = approximate_quantiles(rows, FEATURES, shares, rank_error)
     reach = f"{number(Clipper.iqr_multiplier)} * (p75 - p25)"
     return estimates.selectExpr("*", f"p25 - {reach} AS iqr_lower", f"p75 + {reach} AS iqr_upper")
 

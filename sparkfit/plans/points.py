@@ -14,8 +14,8 @@ from sparkfit.operators.mesh import Axis, line_mesh, plane_mesh
 from sparkfit.operators.metrics import accuracy
 from sparkfit.operators.statistics import column_statistics
 from sparkfit.operators.trees.criteria import entropy, gini
-from sparkfit.operators.trees.grid_boosting import GridBooster
 from sparkfit.operators.trees.growing import TreeGrower
+from sparkfit.operators.trees.histogram_boosting import HistogramBooster
 from sparkfit.operators.trees.median import MedianTreeGrower
 from sparkfit.operators.trees.tree import Tree
 from sparkfit.plans.inputs import point_records
@@ -107,7 +107,7 @@ def median_tree_curves(
 
 
 def _boosted_signs(
-    points: _Points, label: str, booster: GridBooster, sizes: Sequence[int], out: Folder
+    points: _Points, label: str, booster: HistogramBooster, sizes: Sequence[int], out: Folder
 ) -> DataFrame:
     ensemble = booster.fit(points.train, PLANE, label)
     out.write_json("ensemble.json", ensemble.describe())
@@ -127,7 +127,7 @@ def boosting_squared_classifier(
 ) -> DataFrame:
     """Boost depth-2 trees on squared loss, and classify by the score's sign at each size."""
     out = output_folder(spark, output_dir, "boosting_squared_classifier")
-    booster = GridBooster("squared", max(sizes), max_depth=2)
+    booster = HistogramBooster("squared", max(sizes), max_depth=2)
     return _boosted_signs(_load_points(data_dir, "cls", PLANE, out), "y", booster, sizes, out)
 
 
@@ -140,7 +140,7 @@ def boosting_logistic_classifier(
     """Boost depth-3 trees on logistic loss, and classify by the score's sign at each size."""
     out = output_folder(spark, output_dir, "boosting_logistic_classifier")
     signed = _load_points(data_dir, "cls", PLANE, out).with_label("IF(y > 0, 1, -1)")
-    booster = GridBooster("logistic", max(sizes), max_depth=3)
+    booster = HistogramBooster("logistic", max(sizes), max_depth=3)
     return _boosted_signs(signed, "label", booster, sizes, out)
 
 
@@ -153,7 +153,7 @@ def boosting_regression_curves(
     """Fit a curve by boosting depth-2 trees on squared loss, and score it at each size."""
     out = output_folder(spark, output_dir, "boosting_regression_curves")
     points = _load_points(data_dir, "reg", LINE, out)
-    ensemble = GridBooster("squared", max(sizes), max_depth=2).fit(points.train, LINE, "y")
+    ensemble = HistogramBooster("squared", max(sizes), max_depth=2).fit(points.train, LINE, "y")
     out.write_json("ensemble.json", ensemble.describe())
     out.write_table("curves", ensemble.staged_scores(line_mesh(spark, UNIT_INTERVAL), sizes))
     return ensemble.staged_scores(points.everything, sizes)

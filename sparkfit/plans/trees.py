@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.functions.expressions import text
 from sparkfit.operators.impurity import class_impurity, regression_impurity
 from sparkfit.operators.mesh import Axis, plane_mesh
 from sparkfit.operators.statistics import column_statistics
 from sparkfit.operators.trees.boosting import Booster, Gradient
 from sparkfit.operators.trees.criteria import ABSOLUTE_TOLERANCE, Criterion, entropy, gini, variance
 from sparkfit.operators.trees.growing import TreeGrower
+from sparkfit.operators.trees.regression import (
+    ESTIMATORS,
+    LOSSES,
+    NODE_SCHEMA,
+    RegressionSplits,
+    check_choices,
+)
 from sparkfit.operators.trees.reports import describe_nodes, with_gains
 from sparkfit.operators.trees.split_search import SplitSearch, split_per_feature
 from sparkfit.operators.trees.tree import Tree, path_to
 from sparkfit.plans.inputs import (
+    IS_TEST,
     IS_TRAIN,
     answered,
     complete_deals,
@@ -25,6 +35,7 @@ from sparkfit.plans.inputs import (
 )
 from sparkfit.runtime.folders import output_folder
 from sparkfit.runtime.frames import broadcast_if_small, collect_bounded, named, small_table
+from sparkfit.runtime.patterns import side_by_side
 from sparkfit.sources.tables import FEATURES, FLOWER_MEASURES, HOME_FEATURES, read_table
 from sparkfit.sources.weights import load_tensors
 
@@ -95,6 +106,44 @@ def regression_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) ->
     return _grown_nodes(TreeGrower(variance(), max_depth), train, HOME_FEATURES, "unit_price")
 
 
+def regression_tree_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    losses: Sequence[str] = LOSSES,
+    estimators: Sequence[str] = ESTIMATORS,
+    max_depth: int = 10,
+) -> DataFrame:
+    """Predict house prices under each pairing of split loss and leaf estimator.
+
+    Writes every tree's nodes, and reports every pairing's errors on the test file.
+    """
+    check_choices(losses, estimators)
+    out = output_folder(spark, output_dir, "regression_tree_selection")
+    deals = complete_deals(spark, data_dir)
+    train = deals.where(IS_TRAIN)
+
+    def predict(loss: str) -> DataFrame:
+        splits = RegressionSplits(train, HOME_FEATURES, "unit_price", loss, max_depth)
+        trees = {estimator: splits.tree(estimator) for estimator in estimators}
+        records = [(name, *node) for name in trees for node in splits.node_records(trees[name])]
+        nodes = small_table(spark, records, f"estimator string, {NODE_SCHEMA}")
+        out.write_table(f"nodes/loss={loss}", nodes.coalesce(1))
+        leaves = nodes.selectExpr("estimator", "node AS leaf", "prediction")
+        placed = deals.selectExpr("*", f"{trees[estimators[0]].leaf()} AS leaf")
+        columns = "estimator", "deal_no", "source_file", "unit_price", "leaf", "prediction"
+        predicted = placed.join(broadcast_if_small(leaves, len(records)), "leaf", "left")
+        return predicted.selectExpr(f"{text(loss)} AS loss", *columns)
+
+    everything = reduce(DataFrame.union, side_by_side(spark, predict, losses))
+    predictions = out.write_table("predictions", everything)
+    tested = predictions.where(IS_TEST).groupBy("loss", "estimator")
+    error = "prediction - unit_price"
+    errors = tested.agg(*named(mse=f"avg(pow({error}, 2))", mae=f"avg(abs({error}))"))
+    out.report(test=collect_bounded(errors, len(losses) * len(estimators), "trees").to_pylist())
+    return predictions
+
+
 def custom_impurity_tree(
     spark: SparkSession, data_dir: str, criterion: Criterion = SMOOTHED_SHARE, max_depth: int = 4
 ) -> DataFrame:

@@ -140,4 +140,38 @@ def test_boosting_is_near_exact(spark, data_dir, point_files, folder, job, kind,
             wanted = loss(y[part], exact[size][part])
             assert loss(y[part], score[part]) == pytest.approx(wanted, rel=0.05)
     assert kind == "reg" or (result.prediction == np.sign(result.score)).all()
-    assert folder.has("curves/_SUCCESS" if kind == "reg" else "regions/_SUCCESS")
+
+    written = folder / ("curves" if kind == "reg" else "regions")
+    mesh = frame(spark.read.parquet(written.path), "i")
+    mesh = mesh[mesh.rounds == 20]
+    grid, expected = mesh[["x"] if kind == "reg" else ["x0", "x1"]].to_numpy(), 0
+    for tree in folder.read_json("ensemble.json")["trees"][:20]:
+        nodes = {n["node"]: (0, 0, n["feature"], n["threshold"], n["value"]) for n in tree["nodes"]}
+        expected += 0.1 * slow.predict(nodes, grid)
+    np.testing.assert_allclose(mesh.score, expected, atol=1e-12)
+
+
+def test_every_pairing_of_loss_and_estimator(spark, data_dir, query, folder):
+    rows = query(f"{DEALS} ORDER BY deal_no")
+    x, y = rows[HOME_FEATURES].to_numpy(float), rows.unit_price.to_numpy()
+    is_train = (rows.source_file == "train").to_numpy()
+    result = frame(trees.regression_tree_selection(spark, data_dir, folder.path), "deal_no")
+    reported = {(n["loss"], n["estimator"]): n for n in folder.read_json("report.json")["test"]}
+    losses = {"mse": (slow.variance, 1e-9), "mae": (slow.median_deviation, 0.1)}
+    for loss, (impurity, slack) in losses.items():
+        nodes = slow.grow(x[is_train], y[is_train], impurity, np.mean, depth=10).values()
+        exact = sum(size * own for size, own, feature, _, _ in nodes if feature is None)
+        for estimator in ("mean", "median"):
+            own = result[(result.loss == loss) & (result.estimator == estimator)]
+            assert own.deal_no.tolist() == rows.deal_no.tolist()
+            leaves = own[is_train].groupby("leaf").unit_price
+            np.testing.assert_allclose(own.prediction, leaves.agg(estimator)[own.leaf])
+            reached = sum(len(prices) * impurity(prices.to_numpy()) for _, prices in leaves)
+            assert reached <= exact * (1 + slack)
+            errors = (own.prediction - own.unit_price)[~is_train].abs()
+            assert reported[loss, estimator]["mae"] == pytest.approx(errors.mean())
+    assert result.groupby(["loss", "deal_no"]).leaf.nunique().max() == 1
+    roots = spark.read.parquet((folder / "nodes").path).where("node = 1")
+    assert_rows(roots.select("row_count"), [(is_train.sum(),)] * 4)
+    with pytest.raises(ValueError, match="unknown estimator 'mode'"):
+        trees.regression_tree_selection(spark, data_dir, estimators=["mode"])

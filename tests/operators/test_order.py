@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sparkfit.operators.bins import Binning, with_bins
+from sparkfit.operators.bins import Binning, quantile_edges, with_bins
 from sparkfit.operators.impurity import class_impurity, regression_impurity
 from sparkfit.operators.ordering import key_ranges, totals_before, with_rank
-from sparkfit.operators.quantiles import RankIndex, column_quantiles
+from sparkfit.operators.quantiles import RankIndex, approximate_quantiles, column_quantiles
 from sparkfit.runtime.frames import small_table
 from tests.helpers import assert_rows, frame
 
@@ -48,9 +48,22 @@ def test_columns_without_finite_values_have_no_quantiles(table):
 
 
 def test_a_rank_error_is_kept_even_where_values_crowd(spark):
-    crowded = spark.range(50_000).selectExpr("0 AS grp", "1e9 + id AS value")
-    (found,) = RankIndex(crowded, rank_error=0.001).values_at({0: [12_345]}).values()
-    assert 12_345 - 50 <= found - 1e9 <= 12_345
+    crowded = spark.range(50_000).selectExpr("1e9 + id AS value", "double('nan') AS empty")
+    found, empty = approximate_quantiles(crowded, ["value", "empty"], {"q": 0.25}, 0.001).collect()
+    assert abs(found.q - 1e9 - 12_500) <= 25 and tuple(empty) == ("empty", 0, None)
+
+
+def test_edges_come_from_all_rows_and_fill_the_bins_evenly(spark):
+    def edges(partitions):
+        hot = "IF(id % 3 = 0, 0, id - 9) AS hot"
+        columns = "exp(id / 2e4) AS skewed", "1e9 + id AS narrow", hot
+        rows = spark.range(0, 200_000, 1, partitions).selectExpr(*columns, "double(NULL) AS empty")
+        return quantile_edges(rows, rows.columns, 50)
+
+    skewed, narrow, hot, empty = found = edges(2)
+    assert edges(5) == found and empty == [] and {0, math.nextafter(0, -1)} <= set(hot)
+    for ranks in (np.log(skewed) * 2e4, np.array(narrow) - 1e9):
+        np.testing.assert_allclose(ranks, np.arange(2000, 200_000, 4000), atol=500)
 
 
 def test_bins_count_the_edges_below(spark):

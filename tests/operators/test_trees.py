@@ -6,14 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sparkfit.operators.trees import histogram_boosting
 from sparkfit.operators.trees.boosting import Booster, Ensemble, logistic_gradient, squared_gradient
 from sparkfit.operators.trees.criteria import entropy, gini, variance
-from sparkfit.operators.trees.grid_boosting import GridBooster
 from sparkfit.operators.trees.growing import TreeGrower, midpoint
+from sparkfit.operators.trees.histogram_boosting import HistogramBooster
 from sparkfit.operators.trees.median import MedianTreeGrower
 from sparkfit.operators.trees.reports import describe_nodes, with_gains
 from sparkfit.operators.trees.split_search import SplitSearch, split_per_feature
 from sparkfit.operators.trees.tree import INLINE_NODES, Node, Tree
+from sparkfit.runtime.patterns import tree_reduce
 from tests.brute_force import trees as slow
 from tests.helpers import assert_rows, frame
 
@@ -83,6 +85,8 @@ def test_null_and_nan_go_right_in_small_and_large_trees(table, depth):
     rows = table("x float", [(0.0,), (-math.inf,), (1.0,), (math.nan,), (None,)])
     expected = [(leaf, leaf / 2) for leaf in [leaves] * 2 + [2 * leaves - 1] * 3]
     assert_rows(rows.selectExpr(tree.leaf(), tree.prediction()), expected)
+    routed = tree.routed(rows, [leaves + 1, 2 * leaves - 1], "slot").select("slot")
+    assert_rows(routed, [(None,)] * 2 + [(1,)] * 3)
 
 
 def test_broken_trees_are_refused():
@@ -105,18 +109,19 @@ def test_unreached_nodes_are_reported(table):
 @pytest.mark.parametrize(
     ("loss", "gradient"), [("squared", squared_gradient), ("logistic", logistic_gradient)]
 )
-def test_grid_boosting_equals_exact_boosting_on_few_rows(spark, data, loss, gradient):
+def test_histogram_boosting_is_exact_on_few_rows(spark, data, loss, gradient, monkeypatch):
+    monkeypatch.setattr(histogram_boosting, "TREES_PER_CHECKPOINT", 2)
     rows = spark.createDataFrame(data[:200].round(1)).selectExpr("*", "IF(label > 0, 1, -1) AS s")
     settings = {"rounds": 6, "max_depth": 1 if loss == "squared" else 2}
     scores = [
         frame(booster.fit(rows, FEATURES[:2], "s").staged_scores(rows, [1, 6]), "rounds", *FEATURES)
-        for booster in (GridBooster(loss, **settings), Booster(gradient, **settings))
+        for booster in (HistogramBooster(loss, **settings), Booster(gradient, **settings))
     ]
     np.testing.assert_allclose(scores[0].score, scores[1].score, atol=1e-12)
 
 
 def test_an_ensemble_survives_saving(spark, data, folder):
-    fitted = GridBooster("squared", rounds=3).fit(spark.createDataFrame(data), FEATURES, "y")
+    fitted = HistogramBooster("squared", rounds=3).fit(spark.createDataFrame(data), FEATURES, "y")
     folder.write_json("ensemble.json", fitted.describe())
     assert Ensemble.from_description(folder.read_json("ensemble.json")) == fitted
 
@@ -132,3 +137,32 @@ def test_median_tree_is_exact_on_few_rows_and_close_on_many(spark, data):
     coarse = MedianTreeGrower(max_depth=3, bins=64).grow(rows, FEATURES, "y")
     error = rows.selectExpr(f"avg(abs(y - {coarse.prediction()}))").first()[0]
     assert error == pytest.approx(np.abs(slow.predict(exact, x) - y).mean(), rel=0.01)
+
+
+def made_up_rows(spark, size, partitions):
+    features = [f"xxhash64(id, {place}) / 9e18 AS x{place}" for place in range(5)]
+    rows = spark.range(0, size, 1, partitions).selectExpr(*features)
+    return rows.selectExpr("*", "sin(3 * x4) + x0 * x1 AS y"), rows.columns
+
+
+def test_large_fits_do_not_depend_on_the_layout(spark):
+    def fitted(partitions):
+        rows, features = made_up_rows(spark, 140_000, partitions)
+        boosted = HistogramBooster("squared", 2, max_depth=2).fit(rows, features, "y").trees
+        trees = [*boosted, MedianTreeGrower(max_depth=1).grow(rows, features[-1:], "y")]
+        return [(n, at, *node) for n, tree in enumerate(trees) for at, node in tree.nodes.items()]
+
+    assert_rows(fitted(2), fitted(4))
+
+
+def test_boosting_fetches_as_much_from_a_large_table_as_from_a_small_one(spark, monkeypatch):
+    fetched = []
+
+    def watched(*arguments):
+        fetched.append(tree_reduce(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(histogram_boosting, "tree_reduce", watched)
+    for size in (500, 50_000):
+        HistogramBooster("squared", 1, max_depth=1, bins=16).fit(*made_up_rows(spark, size, 2), "y")
+    assert [histogram.size for histogram in fetched] == [5 * 5 * 17] * 2
