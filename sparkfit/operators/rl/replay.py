@@ -95,7 +95,8 @@ class Replay:
             for piece in own:
                 stored = piece.num_rows - piece["updates"].null_count
                 cells, steps = piece.slice(0, stored).select(_CELL), piece.slice(stored)
-                table = cells if table is None else pa.concat_tables([table, cells.cast(table.schema)])
+                earlier = [] if table is None else [table.cast(cells.schema)]
+                table = pa.concat_tables([*earlier, cells])
                 if steps.num_rows:
                     table = self._apply(run_id, steps, table)
             yield from table.to_batches()

@@ -20,6 +20,7 @@ from sparkfit.operators.quantiles import RankIndex
 from sparkfit.runtime.frames import named
 
 RATIO_TOLERANCE = 1e-6
+COPIES_PER_BLOCK = 10_000
 
 
 class Split(NamedTuple):
@@ -78,6 +79,26 @@ class _Cutter:
         return Split(self._rows.selectExpr("*", f"{label} AS split"), sizes)
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Add a 64-bit id to rows that have none: a hash of the content and the number of the copy.
+
+    Equal rows are interchangeable, so the result does not depend on the rows' order. They are
+    counted before the shuffle, and a large group is dealt out in blocks before it is expanded.
+    """
+    own = [quoted(column) for column in rows.columns]
+    last = f"least(_first + {COPIES_PER_BLOCK}, _copies) - 1"
+    # A hash passes over nulls, so JSON tells it which value stood in which column.
+    row_id = f"xxhash64(to_json(struct({', '.join(own)})), _copy)"
+    return (
+        rows.groupBy(*own)
+        .agg(*named(_copies="count(*)"))
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {COPIES_PER_BLOCK})) AS _first")
+        .hint("rebalance")
+        .selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+        .selectExpr(*own, f"{row_id} AS {quoted(name)}")
+    )
+
+
 def three_way_split(
     rows: DataFrame,
     id_column: str,

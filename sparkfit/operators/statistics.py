@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
-from sparkfit.functions.expressions import is_finite, quoted
+from sparkfit.functions.expressions import is_finite, quoted, text
 from sparkfit.operators.quantiles import finite_cells
-from sparkfit.runtime.frames import collect_bounded, named
+from sparkfit.runtime.frames import collect_bounded, named, small_table
 
 
 class ColumnStatistics(NamedTuple):
@@ -77,3 +78,32 @@ def column_correlations(
         correlation=f"IF({both_vary}, {pearson}, NULL)",
     )
     return {column: Correlation(**figures) for column, figures in found.items()}
+
+
+def summarise_fields(rows: DataFrame) -> DataFrame:
+    """For each ``field`` of any type: its rows, missing and distinct values, extremes and mean.
+
+    The last three describe numbers, and are null for text. A table without rows has its fields too.
+    """
+    cells = []
+    for field in rows.schema.fields:
+        value, is_number = quoted(field.name), isinstance(field.dataType, NumericType)
+        number, word = (value, "NULL") if is_number else ("NULL", value)
+        cells.append(
+            f"({text(field.name)} AS field, double({number}) AS number, string({word}) AS word)"
+        )
+    values = rows.selectExpr(f"inline(array({', '.join(cells)}))")
+    counted = values.groupBy("field", "number", "word").count()
+    unseen = ((name, None, None, 0) for name in rows.columns)
+    everything = counted.union(small_table(rows.sparkSession, unseen, counted.schema.toDDL()))
+    is_missing = "number IS NULL AND word IS NULL"
+    return everything.groupBy("field").agg(
+        *named(
+            row_count="sum(count)",
+            missing_values=f"sum(IF({is_missing}, count, 0))",
+            distinct_values=f"count_if(NOT ({is_missing}))",
+            min_value="min(number)",
+            max_value="max(number)",
+            mean_value="sum(number * count) / sum(IF(number IS NULL, NULL, count))",
+        )
+    )

@@ -69,10 +69,12 @@ def narrow_integers(rows: DataFrame, profiles: Sequence[ColumnProfile]) -> DataF
     )
 
 
-def check_rules(rows: DataFrame, rules: Mapping[str, Column | str], id_column: str) -> DataFrame:
+def check_rules(
+    rows: DataFrame, rules: Mapping[str, Column | str], id_column: str | None = None
+) -> DataFrame:
     """Count the rows that break each named predicate; a null outcome breaks it.
 
-    One row per rule: rule, checked, failed, first_failed (the least id), ok and message.
+    One row per rule: rule, checked, failed, first_failed (the least id, if any), ok and message.
     """
     if not rules:
         raise ValueError("there are no rules to check")
@@ -84,7 +86,7 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column | str], id_column: s
         for name, holds in zip(rules, outcomes)
     )
     return (
-        rows.select(quoted(id_column), *predicates)
+        rows.select(quoted(id_column) if id_column else F.lit(None).cast("long"), *predicates)
         .toDF("id", *outcomes)
         .selectExpr(f"array({tallies}) AS tallies")
         .selectExpr("inline(tallies)")

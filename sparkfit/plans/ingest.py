@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkfit.functions.expressions import is_finite
+from sparkfit.functions.expressions import is_finite, text
 from sparkfit.functions.scores import is_positive
+from sparkfit.operators.statistics import summarise_fields
 from sparkfit.operators.validation import PROFILE_SCHEMA, check_rules, profile_columns
-from sparkfit.plans.inputs import IS_CLASSIFICATION_FILE, census_records, point_records
+from sparkfit.plans.inputs import (
+    CENSUS_FIELDS,
+    IS_CLASSIFICATION_FILE,
+    census_records,
+    point_records,
+)
 from sparkfit.runtime.folders import output_folder
 from sparkfit.runtime.frames import small_table
+from sparkfit.runtime.patterns import side_by_side
 from sparkfit.sources.csv_files import CsvLoader, write_csv
+from sparkfit.sources.lines import read_delimited, read_numeric, write_lines
 from sparkfit.sources.synthetic import linear_boundary_samples
 from sparkfit.sources.tables import read_table
 
@@ -26,6 +36,13 @@ LOADED_COLUMNS = (
     "remark",
 )
 
+POINT_FILES = {
+    "cls_train": ("x0", "x1", "y"),
+    "cls_test": ("x0", "x1", "y"),
+    "reg_train": ("x", "y"),
+    "reg_test": ("x", "y"),
+}
+
 HOME_RULES = {
     "price_positive": f"unit_price > 0 AND {is_finite('unit_price')}",
     "age_not_negative": f"house_age >= 0 AND {is_finite('house_age')}",
@@ -43,7 +60,8 @@ def csv_load_cached(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_folder(spark, output_dir, "csv_load_cached")
     contacts = read_table(spark, data_dir, "campaign_contacts")
     write_csv(contacts, (out / "export").path)
-    loader = CsvLoader((out / "export").path, "y", LOADED_COLUMNS, (out / "cache").path)
+    cache_dir = (out / "cache").path
+    loader = CsvLoader((out / "export").path, "y", LOADED_COLUMNS, cache_dir, verbatim=True)
     loader.load(spark)
     again = loader.load(spark)
     out.report(null_counts=again.null_counts, served_from_cache=again.from_cache)
@@ -73,6 +91,34 @@ def numeric_text_ingest(
     return out.write_table("points", points, by=["source_file"])
 
 
+def text_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the census and point lines as plain files, load these, and summarise every field.
+
+    Each file's typed rows go to ``tables``, and its bad lines to ``rejected``.
+    """
+    out = output_folder(spark, output_dir, "text_files_load")
+
+    def load(name: str) -> DataFrame:
+        path = (out / "files" / name).path
+        if name in POINT_FILES:
+            points = read_table(spark, data_dir, "point_lines")
+            write_lines(points.where(f"source_file = {text(name)}"), path)
+            file = read_numeric(spark, path, POINT_FILES[name])
+        else:
+            write_lines(read_table(spark, data_dir, "census_lines"), path)
+            file = read_delimited(spark, path, CENSUS_FIELDS, missing="?")
+        rejected = out.write_table(f"rejected/source_file={name}", file.rejected)
+        return summarise_fields(out.write_table(f"tables/{name}", file.rows)).selectExpr(
+            f"{text(name)} AS source_file",
+            "field",
+            "row_count AS loaded_rows",
+            f"{rejected.count()}L AS rejected_lines",
+            "* EXCEPT (field, row_count)",
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, load, ["census", *POINT_FILES]))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls of every sales-call column and find the narrowest integer types."""
     contacts = read_table(spark, data_dir, "campaign_contacts")

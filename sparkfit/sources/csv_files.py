@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkfit.functions.expressions import quoted
-from sparkfit.operators.validation import narrow_integers, profile_columns
+from sparkfit.operators.validation import check_rules, narrow_integers, profile_columns
 from sparkfit.runtime.folders import Folder, OwnedFolder
-from sparkfit.runtime.frames import cached
+from sparkfit.runtime.frames import cached, collect_bounded
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,22 @@ def read_csv(
     return reader.schema(schema).csv(path, nullValue="\0null")
 
 
+def read_csv_verbatim(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_csv`` without a schema, but a column stays text if a type would alter a value.
+
+    A code such as 007 looks like a number, and would come back as 7.
+    """
+    inferred = dict(read_csv(spark, path).dtypes)
+    as_text = ", ".join(f"{quoted(name)} string" for name in inferred)
+    texts = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path, as_text)
+    typed = {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in inferred.items()}
+    checks = (f"every(string({value}) <=> {quoted(name)})" for name, value in typed.items())
+    intact = dict(zip(typed, texts.selectExpr(*checks).first()))
+    return texts.selectExpr(
+        *(f"{typed[name]} AS {quoted(name)}" if intact[name] else quoted(name) for name in typed)
+    )
+
+
 def through_csv(rows: DataFrame, folder: Folder) -> DataFrame:
     """Export a table as CSV and scan the export with the table's schema."""
     write_csv(rows, folder.path)
@@ -64,7 +80,11 @@ class Load:
 
 @dataclass(frozen=True)
 class CsvLoader:
-    """Load labelled rows from CSV files, with integers narrowed and the result cached.
+    """Load labelled rows from CSV files, check them, and cache the result.
+
+    Unless ``validate`` is off, loading counts the nulls, narrows the integers, and fails if no row
+    has a target or if a row breaks one of the ``rules``, which are named SQL predicates.
+    ``verbatim`` reads as ``read_csv_verbatim`` does.
 
     A cache entry is named after the input files and the loader's settings, and counts only once
     it is complete. A stale or half-written entry is therefore passed over and built anew.
@@ -75,19 +95,27 @@ class CsvLoader:
     target: str
     features: Sequence[str] | None = None
     cache_dir: str | None = None
+    validate: bool = True
+    rules: Mapping[str, str] | None = None
+    keep_unlabelled: bool = False
+    verbatim: bool = False
+
+    @property
+    def _has_target(self) -> str:
+        return f"string({quoted(self.target)}) != ''"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The raw rows, with inferred types."""
-        return read_csv(spark, self.path)
+        return (read_csv_verbatim if self.verbatim else read_csv)(spark, self.path)
 
     def clean(self, raw: DataFrame) -> DataFrame:
-        """Keep the features and the target of the rows that have a target."""
+        """Keep the features and the target, and unless told otherwise only labelled rows."""
         if self.features is not None:
             raw = raw.selectExpr(*map(quoted, [*self.features, self.target]))
-        return raw.where(f"string({quoted(self.target)}) != ''")
+        return raw if self.keep_unlabelled else raw.where(self._has_target)
 
     def load(self, spark: SparkSession) -> Load:
-        """Read the cache if it fits; else parse, check and cache the files. Fails on no rows."""
+        """Read the cache if it fits; else parse, check and cache the files."""
         if self.cache_dir is None:
             return self._checked(self.clean(self.read(spark)))
         cache, fingerprint = Folder(spark, self.cache_dir), self._fingerprint(spark)
@@ -104,7 +132,15 @@ class CsvLoader:
         return Load(stored, load.null_counts, from_cache=False)
 
     def _checked(self, rows: DataFrame) -> Load:
+        if not self.validate:
+            return Load(rows, {}, from_cache=False)
         profiles = profile_columns(rows)
+        if self.keep_unlabelled and rows.where(self._has_target).isEmpty():
+            raise ValueError(f"no row of {self.path} has a {self.target}")
+        if self.rules:
+            outcomes = collect_bounded(check_rules(rows, self.rules), len(self.rules), "rules")
+            if broken := outcomes["message"].drop_null().to_pylist():
+                raise ValueError("; ".join(broken))
         null_counts = {profile.column_name: profile.null_count for profile in profiles}
         if any(null_counts.values()):
             logger.warning("%s has nulls: %s", self.path, null_counts)

@@ -1,4 +1,4 @@
-"""Typed rows from raw text lines, as ``spark.read.text`` or a table of lines gives them.
+"""Typed rows from raw text lines, read from files or given as a table.
 
 A bad line is never dropped silently: it keeps its row and is marked, so a job can set it aside.
 """
@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import is_finite, quoted, sealed, text
 
@@ -85,3 +86,37 @@ def parse_numeric(lines: DataFrame, width: int | str, line_column: str = "raw_li
             "IF(well_formed, element_at(_numbers, -1), NULL) AS y",
         )
     )
+
+
+class TextFile(NamedTuple):
+    """The typed rows of a text file, and the ``raw_line`` of each line that gave none."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Export the non-null ``raw_line`` values as a new folder of plain text files."""
+    lines.select("raw_line").dropna().write.text(path, lineSep="\n")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a text file, or a folder of its parts. Only a line feed ends a ``raw_line``."""
+    return spark.read.text(path, lineSep="\n").toDF("raw_line")
+
+
+def read_delimited(
+    spark: SparkSession, path: str, fields: Sequence[Field], missing: str = "?"
+) -> TextFile:
+    """Read a headerless, comma-separated file as ``parse_delimited`` reads its lines."""
+    parsed = parse_delimited(read_lines(spark, path), fields, missing=missing)
+    rows = parsed.where("status != 'malformed'").drop("raw_line", "status")
+    return TextFile(rows, parsed.where("status = 'malformed'").select("raw_line"))
+
+
+def read_numeric(spark: SparkSession, path: str, names: Sequence[str]) -> TextFile:
+    """Read a file of white-space separated numbers, with one double column for each name."""
+    parsed = parse_numeric(read_lines(spark, path), len(names))
+    values = [*(f"features[{place}]" for place in range(len(names) - 1)), "y"]
+    rows = parsed.where("well_formed").selectExpr(*values).toDF(*names)
+    return TextFile(rows, parsed.where("NOT well_formed").select("raw_line"))

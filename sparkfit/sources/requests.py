@@ -46,7 +46,8 @@ def check_requests(requests: DataFrame, width: int) -> DataFrame:
     single, batch = text(SINGLE_ROUTE), text(BATCH_ROUTE)
     shortened = f"regexp_replace(body, {text(_ENDLESS_DIGITS)}, '$1')"
     request = f"coalesce({_parsed('body')}, {_parsed(shortened)})"
-    one_vector = "IF(_request.features LIKE '[%', '[' || _request.features || ']', _request.features)"
+    features = "_request.features"
+    one_vector = f"IF({features} LIKE '[%', '[' || {features} || ']', {features})"
     listed = f"IF(route = {single}, {one_vector}, _request.batch)"
     overflows = "arrays_overlap(flatten(_vectors), array(double('inf'), double('-inf')))"
     status = f"""CASE

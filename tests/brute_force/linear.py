@@ -45,3 +45,23 @@ def assert_softmax_optimum(features, labels, chances, is_train, penalty=1.0):
     offsets = np.log(chances) - features @ weights
     intercepts = offsets - offsets.mean(axis=1, keepdims=True)
     assert np.ptp(intercepts, axis=0).max() < 0.01
+
+
+def softmax_chances(x, labels, points):
+    """The chances at some points under softmax regression with penalty 1, by Newton's method."""
+    design, targets = np.column_stack([x, np.ones(len(x))]), np.eye(labels.max() + 1)[labels]
+    weights = np.zeros((targets.shape[1], design.shape[1]))
+    shrink = np.tile(np.append(np.ones(x.shape[1]), 1e-9), len(weights))
+
+    def chances_at(rows):
+        logits = rows @ weights.T
+        return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+
+    for _ in range(60):
+        chances = chances_at(design)
+        gradient = ((chances - targets).T @ design).ravel() + shrink * weights.ravel()
+        spread = chances[:, :, None] * (np.eye(len(weights)) - chances[:, None, :])
+        curvature = np.einsum("nab,ni,nj->aibj", spread, design, design).reshape(weights.size, -1)
+        step = np.linalg.solve(curvature + np.diag(shrink), gradient)
+        weights -= 0.5 * step.reshape(weights.shape)
+    return chances_at(np.column_stack([points, np.ones(len(points))]))

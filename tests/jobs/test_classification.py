@@ -10,7 +10,7 @@ from sparkfit.plans import census, classification
 from sparkfit.plans.catalog import result_statements
 from sparkfit.sources.tables import FLOWER_MEASURES
 from tests.brute_force import linear
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def test_logistic_descent_follows_its_reported_batches(spark, data_dir, calls, f
         assert reported[size]["correct"] == sum((x[held] @ weights[-1] > 0) == labels[held])
 
 
-def check_flower_model(result, query, degree):
+def check_flower_model(result, query, degree, folder):
     flowers = query("FROM flower_samples WHERE isfinite(COLUMNS(*)) ORDER BY sample_id")
     is_train, x = (result.split == "train").to_numpy(), flowers[FLOWER_MEASURES].to_numpy()
     assert result.sample_id.tolist() == flowers.sample_id.tolist()
@@ -71,10 +71,20 @@ def check_flower_model(result, query, degree):
     linear.assert_softmax_optimum(basis, flowers.label.to_numpy(int), chances, is_train)
     assert (result.prediction == chances.argmax(axis=1)).all()
 
+    # The log-odds are linear in the basis, so the rows' chances tell what the mesh must show.
+    design = np.column_stack([basis, np.ones(len(x))])
+    slopes = np.linalg.lstsq(design, np.log(chances / chances[:, :1]))[0]
+    regions = folder.spark.read.parquet((folder / f"regions/degree={degree}").path)
+    mesh = frame(regions.sample(0.001, seed=1), "sepal_length")
+    points = np.tile(x[is_train].mean(axis=0), (len(mesh), 1))
+    points[:, [0, 2]] = mesh[["sepal_length", "petal_length"]]
+    at_mesh = np.column_stack([np.prod(points**each, axis=1) for each in [*powers, (0,) * 4]])
+    assert (mesh.prediction == (at_mesh @ slopes).argmax(axis=1)).all()
+
 
 def test_softmax_regression_is_optimal(spark, data_dir, query, folder):
     result = classification.flower_softmax(spark, data_dir, folder.path)
-    check_flower_model(frame(result, "sample_id"), query, degree=1)
+    check_flower_model(frame(result, "sample_id"), query, 1, folder)
     regions = spark.read.parquet((folder / "regions").path)
     assert regions.count() == 1201**2 and regions.select("prediction").distinct().count() == 3
 
@@ -83,8 +93,7 @@ def test_polynomial_softmax_regression_is_optimal(spark, data_dir, query, folder
     scored = classification.flower_polynomial_softmax(spark, data_dir, folder.path)
     result = frame(scored, "sample_id")
     for degree in (2, 3, 4, 5):
-        check_flower_model(result[result.degree == degree], query, degree)
-        assert folder.has(f"regions/degree={degree}/_SUCCESS")
+        check_flower_model(result[result.degree == degree], query, degree, folder)
 
 
 @pytest.mark.parametrize(
@@ -92,8 +101,7 @@ def test_polynomial_softmax_regression_is_optimal(spark, data_dir, query, folder
     [
         (census.census_decision_trees, {}, 3),
         (census.census_random_forests, {}, 5),
-        (census.census_boosted_trees, {"trees": 5}, 4),
-        pytest.param(census.census_boosted_trees, {}, 4, marks=pytest.mark.full_size),
+        pytest.param(census.census_boosted_trees, {}, 4, id="full_size"),
     ],
 )
 def test_census_models_beat_guessing(spark, data_dir, query, folder, job, options, models):
@@ -122,3 +130,39 @@ def test_census_tree_nodes_add_up(spark, data_dir, folder):
     assert nodes.class_counts.map(sum).equals(nodes.row_count)
     children = (nodes.row_count[splits[side]].to_numpy() for side in ("left_child", "right_child"))
     assert (sum(children) == splits.row_count).all()
+
+
+def test_csv_models_are_optimal_on_their_cleaned_training_rows(spark, data_dir, query, folder):
+    sources = {
+        "flowers": f"SELECT {', '.join(FLOWER_MEASURES)}, label::TEXT FROM flower_samples",
+        "calls": "SELECT age, balance, duration, campaign, pdays, previous, nullif(y, '') "
+        "FROM campaign_contacts",
+    }
+    result = frame(classification.csv_train_predict(spark, data_dir, folder.path), "dataset")
+    for name, own in result.groupby("dataset"):
+        x, given = np.stack(own.inputs), query(sources[name])
+        expected = zip(given.iloc[:, :-1].astype(float).values.tolist(), given.iloc[:, -1])
+        assert_rows(zip(x.tolist(), own.label), expected, tolerance=0)
+        assert ((own.split == "unlabelled") == own.label.isna()).all()
+        rest = own.dropna(subset="label")
+        for part, one_in in (("test", 10), ("val", 9)):
+            taken = rest.label[rest.split == part]
+            due = rest.label.value_counts(normalize=True) * math.ceil(len(rest) / one_in)
+            assert len(taken) == round(due.sum())
+            assert (taken.value_counts().sub(due, fill_value=0).abs() < 1).all()
+            rest = rest[rest.split != part]
+
+        is_train, x = (own.split == "train").to_numpy(), np.where(np.isfinite(x), x, np.nan)
+        x = np.where(np.isnan(x), np.nanmedian(x[is_train], axis=0), x)
+        if name == "flowers":
+            places = [int((is_train.sum() - 1) * share + 0.5) for share in (0.25, 0.75)]
+            low, high = np.sort(x[is_train], axis=0)[places]
+            x = x.clip(low - 1.5 * (high - low), high + 1.5 * (high - low))
+        classes, labels = np.unique(own.label[is_train], return_inverse=True)
+        chances = np.stack(own.probabilities)
+        optimum = linear.softmax_chances(x[is_train], labels, x)
+        np.testing.assert_allclose(chances, optimum, atol=1e-3)
+        assert (own.prediction == classes[chances.argmax(axis=1)]).all()
+        hits = (own.prediction == own.label)[own.split == "test"]
+        report = (folder / name).read_json("report.json")
+        assert report["test"]["accuracy"] == pytest.approx(hits.mean())

@@ -1,13 +1,29 @@
 """Parsers and loaders. All damaged lines, bodies and files here are made up for the tests."""
 
 import datetime
+import json
+import math
+import random
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from sparkfit.sources.csv_files import CsvLoader, read_csv, through_csv, write_csv
-from sparkfit.sources.lines import INTEGER, Field, parse_delimited, parse_numeric
+from sparkfit.sources.csv_files import (
+    CsvLoader,
+    read_csv,
+    read_csv_verbatim,
+    through_csv,
+    write_csv,
+)
+from sparkfit.sources.lines import (
+    INTEGER,
+    Field,
+    parse_delimited,
+    parse_numeric,
+    read_delimited,
+    read_numeric,
+)
 from sparkfit.sources.requests import accepted_vectors, check_requests
 from sparkfit.sources.synthetic import linear_boundary_samples
 from sparkfit.sources.weights import BadCheckpoint, load_tensors, tensor_table
@@ -50,6 +66,35 @@ def test_loader_caches_and_notices_stale_or_broken_entries(spark, tmp_path):
         loader.load(spark)
 
 
+def test_codes_that_look_like_numbers_can_stay_text(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("code,size,n,x\n007,1.50,3,0.5\n12,2.5,,NaN\n")
+    rows = read_csv_verbatim(spark, str(tmp_path))
+    assert_rows(rows, [("007", "1.50", 3, 0.5), ("12", "2.5", None, math.nan)])
+
+
+def test_loader_checks_rules_unless_told_not_to(spark, tmp_path):
+    (tmp_path / "ages.csv").write_text("age,y,unknown\n-1,yes,\n30,,\n")
+    rules = {"grown_up": "age >= 18", "mortal": "age < 150"}
+    loader = CsvLoader(str(tmp_path), "y", rules=rules, keep_unlabelled=True)
+    with pytest.raises(ValueError, match="^grown_up fails for 1 of 2 rows$"):
+        loader.load(spark)
+    with pytest.raises(ValueError, match="no row"):
+        replace(loader, target="unknown").load(spark)
+    assert replace(loader, validate=False).load(spark).rows.count() == 2
+
+
+def test_text_files_are_read_from_their_paths(spark, tmp_path):
+    (tmp_path / "people").write_bytes(b"1, a\rb\n\nNA, ?\n2\n")
+    fields = [Field("n", "int", INTEGER), Field("s")]
+    people = read_delimited(spark, str(tmp_path / "people"), fields, missing="NA")
+    assert_rows(people.rows, [(1, "a\rb"), (None, "?")])
+    assert_rows(people.rejected, [("2",)])
+    (tmp_path / "points").write_bytes(b"# y x\n1\r2e0\r\n3")
+    points = read_numeric(spark, str(tmp_path / "points"), ["y", "x"])
+    assert points.rows.first().asDict() == {"y": 1, "x": 2}
+    assert_rows(points.rejected, [("3",)])
+
+
 def test_delimited_lines(table):
     fields = [Field("n", "int", INTEGER), Field("the name"), Field("kind", pattern="a|b")]
     malformed = ["1,x", "1,x,a,", "1 ,x,a", "-1,x,a", "1234567890,x,a", "١,x,a", "1,x,A", "1,x,a\n"]
@@ -105,6 +150,47 @@ def test_request_statuses(table):
     assert_rows(vectors, [(0, [1, -2.5])] * 3 + [(1, [3, 4])])
 
 
+def status_by_python(body: str, key: str) -> str:
+    try:
+        document = json.loads(body, parse_int=float, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(document, dict):
+        return "bad_json"
+    if document.get(key) is None:
+        return "missing_field"
+    vectors = [document[key]] if key == "features" else document[key]
+    if not isinstance(vectors, list) or not all(isinstance(each, list) for each in vectors):
+        return "bad_type"
+    if not all(type(x) is float and math.isfinite(x) for each in vectors for x in each):
+        return "bad_type"
+    return "ok" if {len(each) for each in vectors} == {2} else "bad_size"
+
+
+def test_statuses_agree_with_the_json_module(table):
+    draw = random.Random(1)
+    keys = ["features", "batch", "tag", "seal", "broken", r"b\u0061tch"]
+    values = ["[1, 2]", "[ [1,2] ,[3e0,-0.5] ]"] * 6
+    values += ["[]", "[[]]", "null", "7", "true", '""', "NaN", "[01, 2]", "[1, 2,]", "[1e999, 1]"]
+    values += ['"[1, 2]"', '" [1, 2]"', r'"\u005b[1, 2]]"', r'"\"["']
+    values += ['{"a": 1, "a": {"b": 1, "b": 2}}']
+    values += ["9" * 1200, f"[0.{'3' * 1200}, 1]", f"[{'9' * 1200}, 1]"]
+    endings = [""] * 12 + [" \n", ",1] junk", ", {}", "]}", ',{"seal":""}]}', "}", " x"]
+    cases = []
+    for _ in range(3000):
+        size = draw.randint(0, 5)
+        members = (f'"{draw.choice(keys)}": {draw.choice(values)}' for _ in range(size))
+        body = f"{{{', '.join(members)}}}{draw.choice(endings)}"
+        if draw.random() < 0.2:
+            cut = draw.randrange(len(body))
+            body = body[:cut] + body[cut + 1 :]
+        route, key = draw.choice([("/predict", "features"), ("/batch_predict", "batch")])
+        cases.append((route, body, status_by_python(body, key)))
+    requests = table("route string, body string", [case[:2] for case in cases])
+    assert len({status for _, _, status in cases}) == 5
+    assert_rows(check_requests(requests, width=2).drop("vectors"), cases)
+
+
 def test_a_large_batch_is_checked_whole(table):
     bodies = [f'{{"batch": [{"[1, 2], " * 20_000}{last}]}}' for last in ("[1, 2]", "[1]")]
     requests = table("route string, body string", [("/batch_predict", body) for body in bodies])
