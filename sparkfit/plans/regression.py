@@ -34,6 +34,7 @@ ALPHAS = np.logspace(-4, 4, 20).tolist()
 RIDGE_PENALTY = 0.001
 WITH_RESPONSE = [*FEATURES, "response"]
 DATED_FEATURES = ["year", "month", "day", *HOME_FEATURES[1:]]
+SGD_PENALTIES = (1e-7, 1e-5, 0.001, 0.01, 1, 10, 100)
 
 
 def _ranges(columns: Sequence[str], training: Moments) -> Ranges:
@@ -202,7 +203,7 @@ def linear_sgd_batch_sizes(
 def ridge_sgd_penalty_sweep(
     spark: SparkSession,
     data_dir: str,
-    penalties: Sequence[float] = (1e-7, 1e-5, 0.001, 0.01, 1, 10, 100),
+    penalties: Sequence[float] = SGD_PENALTIES,
     steps: int = 1000,
 ) -> DataFrame:
     """Rank ridge penalties by the test error that mini-batch descent reaches on house prices."""
@@ -222,6 +223,27 @@ def ridge_sgd_penalty_sweep(
     )
 
 
+def ridge_sgd_history(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = SGD_PENALTIES,
+    steps: int = 1000,
+) -> DataFrame:
+    """Trace every step of the penalty sweep, with the penalised batch loss that it descends."""
+    descents = [Descent(batch_size=20, rate=0.01, penalty=penalty) for penalty in penalties]
+    penalty = f"{constant(list(penalties), 'array<double>')}[series]"
+    squared_norm = "aggregate(weights, 0D, (total, weight) -> total + weight * weight)"
+    return _price_descents(spark, data_dir, descents, steps).selectExpr(
+        f"{penalty} AS penalty",
+        "step",
+        "ids AS deal_nos",
+        "weights",
+        "batch_loss AS batch_mse",
+        f"batch_loss + {penalty} * {squared_norm} AS batch_objective",
+        "test_mse",
+    )
+
+
 def _stored_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
     weights = read_table(spark, data_dir, "model_weights")
     return load_tensors(weights, "linear", {"theta": (len(FEATURES),)})["theta"]

@@ -124,3 +124,16 @@ def test_penalty_sweep_is_close_to_full_batch_descent(spark, data_dir, deals):
         own, full = (np.mean((test[:, :-1] @ each - test[:, -1]) ** 2) for each in (row.weights, w))
         assert (row.test_rows, row.test_mse) == (len(test), pytest.approx(own))
         assert row.penalty > 10 or row.test_mse == pytest.approx(full, rel=0.1)
+
+
+def test_penalised_history_follows_its_reported_batches(spark, data_dir, deals):
+    train = linear.scale(deals[0].to_numpy(), deals[0].to_numpy())
+    history = frame(regression.ridge_sgd_history(spark, data_dir), "step")
+    assert history.groupby("penalty").size().tolist() == [1000] * 7
+    for penalty, steps in history[history.penalty <= 10].groupby("penalty"):
+        w, objectives = np.zeros(6), []
+        for ids in steps.deal_nos:
+            x, y = np.hsplit(train[deals[0].index.get_indexer(ids)], [6])
+            w = w - 0.02 * ((x @ w - y[:, 0]) @ x / 20 + penalty * w)
+            objectives.append(np.mean((x @ w - y[:, 0]) ** 2) + penalty * w @ w)
+        np.testing.assert_allclose(steps.batch_objective, objectives)
