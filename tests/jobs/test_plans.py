@@ -44,8 +44,8 @@ def test_fitted_transforms_are_one_unshuffled_scan_in_the_jvm(spark, data_dir, n
 )
 def test_filters_and_columns_reach_the_scan(spark, data_dir, name, pushed, unread):
     plan = plan_of(jobs()[name](spark, data_dir))
-    filters, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan).groups()
-    assert pushed in filters and unread not in columns
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema: (.*)", plan)
+    assert pushed in scans[0][0] and not any(unread in columns for _, columns in scans)
 
 
 def test_no_window_spans_a_whole_run(spark, data_dir):
