@@ -99,8 +99,7 @@ class Training:
         weights = self.network.initial(slot_counts, self.seed)
 
         shards = max(self.min_shards, math.ceil(counts.sum() / self.shard_tokens / self.waves))
-        shard = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), F.lit(shards * self.waves))
-        dealt = tokens.select("doc_id", "ids", shard.alias("shard"))
+        dealt = tokens.select("doc_id", "ids", shard_of(shards * self.waves, "ids"))
         for wave in range(self.waves):
             rows = dealt.where(F.col("shard") % self.waves == wave)
             weights = self._wave(rows, weights, slot_of, self.learning_rate / (1 + wave))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfit.functions.expressions import constant
 from sparkfit.llm.columns import corpus
 from sparkfit.llm.length_patterns import Plan, plan_patterns
 from sparkfit.llm.subwords import SubwordEncoder
@@ -77,6 +78,7 @@ def pack_documents(
         histogram = np.zeros(sizes + 1, np.int64)
         histogram[counted["size"].to_numpy()] = counted["count"].to_numpy()
 
+        # The plan has a bounded number of patterns, whatever the number of pieces.
         seating = documents.sparkSession.sparkContext.broadcast(_seating(plan_patterns(histogram)))
 
         def sequences(seats: pa.Array) -> list[pa.Array]:
@@ -84,8 +86,7 @@ def pack_documents(
             numbers = seats.to_numpy()
             return [pa.array(numbers + shifts[np.searchsorted(first_seats, numbers, "right") - 1])]
 
-        salts = max(MIN_SALTS, int(histogram.max()) // PIECES_PER_SALT)
-        placed = replace_column(_numbered(sized, salts), "seat", "sequence_id long", sequences)
+        placed = replace_column(_numbered(sized, histogram), "seat", "sequence_id long", sequences)
         in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_IDENTITY)
         filled = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
         offset = (filled - F.col("length")).alias("offset")
@@ -107,20 +108,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(sized: DataFrame, salts: int) -> DataFrame:
+def _numbered(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Add a ``seat`` that counts from 0 through the pieces by size. Salts spread a common size."""
+    salts = max(MIN_SALTS, int(histogram.max()) // PIECES_PER_SALT)
     salted = sized.withColumn("salt", F.pmod(F.xxhash64(*_IDENTITY), F.lit(salts)))
-    counts = salted.groupBy("size", "salt").count()
-
-    def preceding(window: Window):
-        return F.sum("count").over(window) - F.col("count")
-
-    per_size = counts.groupBy("size").agg(F.sum("count").alias("count"))
-    smaller = per_size.select("size", preceding(Window.orderBy("size")).alias("smaller"))
-    before = F.col("smaller") + preceding(Window.partitionBy("size").orderBy("salt"))
-    # There are MAX_SIZES sizes at most.
-    starts = counts.join(F.broadcast(smaller), "size")
-    starts = starts.select("size", "salt", before.alias("before"))
+    smaller = F.expr(f"{constant(bounds_of(histogram).tolist(), 'array<long>')}[size]")
+    through_salt = F.sum("count").over(Window.partitionBy("size").orderBy("salt"))
+    before = (smaller + through_salt - F.col("count")).alias("before")
+    starts = salted.groupBy("size", "salt").count().select("size", "salt", before)
     rank = F.row_number().over(Window.partitionBy("size", "salt").orderBy(*_IDENTITY))
     seated = salted.join(starts, ["size", "salt"]).withColumn("seat", F.col("before") + rank - 1)
     return seated.drop("size", "salt", "before")

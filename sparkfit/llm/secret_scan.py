@@ -56,7 +56,7 @@ _CUE = (
     r"""(?:(?:bearer|basic)[ \t]+)?|bearer[ \t]+|://[\w.%+-]{1,64}:|PRIVATE KEY-----\s+"""
 )
 # The prefixes by which well-known services mark their tokens.
-_PREFIX = r"\b(?:AIza|ASIA|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k[-_]|xox[abps]-)"
+_PREFIX = r"\b(?:AIza|A[KS]IA|eyJ|gh[opsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k[-_]|xox[abps]-)"
 _VALUE = r"[A-Za-z0-9+/_.=~!#$%^&*-]*[A-Za-z0-9+/_=~!#$%^&*-]"
 
 
@@ -76,9 +76,9 @@ class SecretScanner:
     - ``assign``: a password, secret, token or API key that is given six characters or more.
     - ``access``: ``AKIA`` and 16 or more capitals and digits.
     - ``hex``: 24 or more lower-case hexadecimal digits.
-    - ``novel``: a sensitive value of ``min_length`` characters that no other span contains, that is
-      not spelt like words, and whose novelty reaches ``min_novelty``. The compressor is primed with
-      ``identifiers`` and with ``context`` characters on either side.
+    - ``novel``: a sensitive value of ``min_length`` characters that is not spelt like words, and
+      whose novelty reaches ``min_novelty``. The compressor is primed with ``identifiers`` and with
+      ``context`` characters on either side. Inside another span, it tells a key from a placeholder.
 
     Spans of one kind never overlap. A null or empty text has none.
     """
@@ -135,14 +135,9 @@ class SecretScanner:
         matches = (assignments, re.finditer(_ACCESS, text), re.finditer(_HEX, text))
         by_kind = zip(PATTERN_KINDS, matches, strict=True)
         found = [Finding(kind, *match.span()) for kind, some in by_kind for match in some]
-        known = np.zeros(len(text), bool)
-        for finding in found:
-            known[finding.start : finding.end] = True
         for start, end in self._candidates(text):
-            if not known[start:end].all():
-                novelty = self.novelty(text, start, end)
-                if novelty >= self.min_novelty:
-                    found.append(Finding("novel", start, end, novelty))
+            if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+                found.append(Finding("novel", start, end, novelty))
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:

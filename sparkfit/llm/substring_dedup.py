@@ -156,7 +156,8 @@ class SubstringDedup:
             return pa.table({name: links[name].copy() for name in _LINK})
 
         cells = ", ".join(f"{name} binary" for name in _POSTING)
-        posted = texts.mapInArrow(post, f"bucket long, {cells}")
+        # In id order, a retried task cuts the same chunks, and the gaps between ids are small.
+        posted = texts.sortWithinPartitions("doc_id").mapInArrow(post, f"bucket long, {cells}")
         schema = ", ".join(f"{name} long" for name in _LINK)
         return posted.groupBy("bucket").applyInArrow(look_up, schema).distinct()
 
