@@ -14,6 +14,7 @@ from sparkfit.operators.neural.optimiser import Recipe
 from sparkfit.operators.neural.scoring import classify
 from sparkfit.operators.neural.training import Trainer, as_examples
 from sparkfit.operators.splits import three_way_split
+from sparkfit.operators.tabular import train_from_csv
 from sparkfit.runtime.folders import Folder
 from sparkfit.runtime.session import build_session
 from sparkfit.sources.csv_files import CsvLoader
@@ -32,6 +33,7 @@ __all__ = [
     "build_session",
     "classify",
     "three_way_split",
+    "train_from_csv",
 ]
 
 # Task closures carry the few helpers they use, so executors need no copy of this package.
