@@ -142,7 +142,7 @@ class LineDedup:
     def _contenders(self, work: Workspace, distinct: DataFrame, texts: DataFrame) -> DataFrame:
         """The probes that meet another line, now with their line's text."""
         probes = distinct.select(*PLACE, F.inline("keys"))
-        met = probes.join(_buckets(probes), "key", "left_semi")
+        met = probes.join(work.table("buckets", _buckets(probes)), "key", "left_semi")
         by_line = met.groupBy(*PLACE).agg(F.collect_set("key").alias("keys"))
         wanted = F.collect_list(F.struct("line_no", "keys")).alias("wanted")
         by_document = work.table("wanted", by_line.groupBy("doc_id").agg(wanted))
@@ -173,10 +173,11 @@ class LineDedup:
             if crowds.isEmpty():
                 break
             found.append(self._verified(probes.join(crowds, "key", "left_anti")))
-            probes = work.table("probes", self._refined(probes.join(crowds, "key", "left_semi")))
+            crowded = probes.join(crowds, "key", "left_semi")
+            probes = work.table("probes", self._refined(work, crowded))
         return reduce(DataFrame.union, [*found, self._verified(probes)])
 
-    def _refined(self, crowded: DataFrame) -> DataFrame:
+    def _refined(self, work: Workspace, crowded: DataFrame) -> DataFrame:
         """Partition the lines of a crowded bucket again, by what they do not have in common.
 
         Taking out the intact segment, and whatever all of a bucket's lines start or end with,
@@ -190,7 +191,8 @@ class LineDedup:
             ends = rows.groupBy("key").agg(F.min(rest).alias("low"), F.max(rest).alias("high"))
             shared = ends.select("key", common_prefix(F.col("low"), F.col("high")).alias("shared"))
             turned = F.reverse(F.substr(rest, F.col("shared") + 1))
-            rows = rows.join(shared, "key").withColumn("rest", turned).drop("shared")
+            rows = rows.join(work.table("shared", shared), "key")
+            rows = rows.withColumn("rest", turned).drop("shared")
         return rows.withColumn("cut", F.explode(self._cuts(F.length(rest), 1))).withColumns(
             {
                 "key": F.xxhash64("key", _key(rest, cut)),

@@ -19,7 +19,10 @@ class Workspace:
         self._folder = folder
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows once for later steps. They are gone when the workspace closes."""
+        """Compute rows once for later steps. They are gone when the workspace closes.
+
+        Spark can split the hot keys of a join with such a table, but not with an aggregation.
+        """
         return OwnedFolder(self._folder, name).write_table("rows", rows)
 
     def result(self, name: str, rows: DataFrame) -> DataFrame:
