@@ -48,10 +48,11 @@ def unpack(cells: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nda
         cells = cells.combine_chunks()
     if not len(cells):
         return np.empty(0, dtype), np.zeros(1, np.int64)
-    _, offsets, data = cells.cast(pa.large_binary()).buffers()
-    ends = np.frombuffer(offsets, np.int64)[cells.offset : cells.offset + len(cells) + 1]
+    _, offsets, data = cells.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(cells.type) else np.int32
+    ends = np.frombuffer(offsets, offset_type)[cells.offset : cells.offset + len(cells) + 1]
     values = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(dtype)
-    return values, (ends - ends[0]) // values.itemsize
+    return values, (ends - ends[0]).astype(np.int64) // values.itemsize
 
 
 def route(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

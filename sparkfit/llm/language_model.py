@@ -28,6 +28,7 @@ from sparkfit.runtime.frames import collect_bounded
 from sparkfit.runtime.patterns import tree_reduce
 
 SCORED_WINDOWS = 256
+MAX_TRAINING_TASKS = 20_000
 _ID = np.uint16
 # Weights are averaged as integers, whose sum does not depend on the order of the terms.
 _FIXED_POINT = 1 << 20
@@ -102,6 +103,8 @@ class Training:
         dealt = tokens.select("doc_id", "ids", shard_of(shards * self.waves, "ids"))
         for wave in range(self.waves):
             rows = dealt.where(F.col("shard") % self.waves == wave)
+            rows = rows.withColumn("shard", (F.col("shard") / self.waves).cast("int"))
+            rows = rows.repartitionById(min(shards, MAX_TRAINING_TASKS), "shard")
             weights = self._wave(rows, weights, slot_of, self.learning_rate / (1 + wave))
         log_share = np.log((counts + 0.5) / slot_counts[slot_of]).astype(np.float32)
         return LanguageModel(self.network, weights, slot_of, log_share, self.overlap)
