@@ -89,6 +89,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     "All rights reserved" often heads a licence, so it decides the category only where nothing is
     granted. A text without a match, also a null or empty one or one without an id, is ``unknown``.
+    Repeated rows get the same result, other columns are ignored, and no rows give no rows.
     """
     strictness = F.array_position(F.lit(list(CATEGORIES[:-1])), F.col("category"))
     found = license_matches(documents, catalogue).groupBy("doc_id")

@@ -39,6 +39,10 @@ class LineDedup:
     always stay. Edits are tolerated only between lines of ``min_fuzzy_length`` characters or more.
     A segment that over ``crowd_size`` different lines share is split further, which changes the
     work and not the result.
+
+    A null text is one empty line. Rows with the same id are one document and do not repeat each
+    other. A row without an id keeps all its lines and costs no other row any. Lines of any length
+    are compared whole, other columns never clash, and no rows give no rows.
     """
 
     max_edits: int = 2

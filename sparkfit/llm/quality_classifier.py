@@ -44,7 +44,9 @@ class QualityModel:
         """For every row ``doc_id``, ``weak_label``, ``quality`` and ``kept``, without a shuffle.
 
         The first two are the probabilities of a good document by the label model and by the scorer.
-        A document is kept from a quality of one half. A text without words has quality 0.
+        A document is kept from a quality of one half. A text without words has quality 0. Each row
+        is scored whole and on its own, also a repeated one or one without an id. Other columns are
+        ignored, and no rows give no rows.
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -207,8 +207,9 @@ def judge_quality(
     """Give ``doc_id``, the wanted ``measures``, ``rejected_by`` and ``kept`` for every row.
 
     ``kept`` depends on the text alone. Of several rules that would reject it, ``rejected_by`` names
-    the one that this run's cascade put first. A null or empty text is too short. Nothing but the
-    sample is shuffled.
+    the one that this run's cascade put first. A null or empty text is too short. Each row is judged
+    whole and on its own, so repeated rows, null ids, other columns and an empty table change
+    nothing. Only the ``sample_size`` documents that order the rules are shuffled.
     """
 
     def measured(text: Text) -> Column:
