@@ -31,10 +31,9 @@ def connect(work: Workspace, edges: DataFrame) -> DataFrame:
     while True:
         proper = edges.select("doc_id", "root").where("root < doc_id")
         edges = work.table("edges", proper.distinct())
-        parents = edges.groupBy("doc_id").agg(F.min("root").alias("parent"))
+        parents = work.table("parents", edges.groupBy("doc_id").agg(F.min("root").alias("parent")))
         grandparents = parents.toDF("root", "grandparent")
         placed = edges.join(parents, "doc_id").join(grandparents, "root", "left")
-        placed = work.table("placed", placed)
         if placed.where("root != parent OR grandparent IS NOT NULL").isEmpty():
             return edges
         ends = "if(root = parent, doc_id, parent), coalesce(grandparent, root)"

@@ -132,7 +132,7 @@ class JaccardJoin:
     def _links(self, work: Workspace, profiles: DataFrame, skip_connected: bool) -> DataFrame:
         """``doc_id``, a ``root`` that it is connected to, and its ``partners`` in one meeting."""
         entries = profiles.select("doc_id", "weight", F.explode("prefix").alias("shingle"))
-        popularity = entries.groupBy("shingle").count().where("count > 1")
+        popularity = work.table("popularity", entries.groupBy("shingle").count().where("count > 1"))
         entries = work.table("entries", entries.join(popularity, "shingle"))
         home = F.max(F.struct("count", "shingle"))["shingle"].alias("cell")
         homes = entries.groupBy("doc_id").agg(home, F.max("weight").alias("weight"))
@@ -140,11 +140,11 @@ class JaccardJoin:
 
         early = None
         loads = homes.groupBy("cell").agg(F.sum("weight").alias("load"))
-        crowded = loads.where(F.col("load") > self.block_weight)
+        crowded = work.table("crowded", loads.where(F.col("load") > self.block_weight))
         if skip_connected and not crowded.isEmpty():
             visits = homes.join(crowded, "cell", "left_semi").withColumn("host", F.col("cell"))
             early = self._meet(work, profiles, visits, first_block_only=True)
-            homes = work.table("homes", self._rehouse(homes, connect(work, early)))
+            homes = self._rehouse(work, homes, connect(work, early))
 
         housed = entries.select("doc_id", "shingle").join(homes, "doc_id")
         hosts = housed.select("shingle", F.col("cell").alias("host")).distinct()
@@ -152,14 +152,16 @@ class JaccardJoin:
         found = self._meet(work, profiles, visits.drop("shingle").distinct())
         return found if early is None else found.union(early)
 
-    def _rehouse(self, homes: DataFrame, stars: DataFrame) -> DataFrame:
+    def _rehouse(self, work: Workspace, homes: DataFrame, stars: DataFrame) -> DataFrame:
         """Give each large connected group a cell of its own."""
         rooted = homes.join(stars, "doc_id", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
         large = (2 * F.sum("weight") > self.block_weight).alias("large")
-        return rooted.join(rooted.groupBy("root").agg(large), "root").selectExpr(
+        groups = work.table("groups", rooted.groupBy("root").agg(large))
+        rehoused = rooted.join(groups, "root").selectExpr(
             "doc_id", "if(large, xxhash64(root), cell) AS cell", "weight", "large AS connected"
         )
+        return work.table("homes", rehoused)
 
     def _meet(
         self,
@@ -175,7 +177,7 @@ class JaccardJoin:
         sides = sides.join(sides.toDF("host", "cell", "host_blocks"), ["cell", "host"])
         last = "if(block = 0, host_blocks - 1, 0)" if first_block_only else "host_blocks - 1"
         seats = (
-            visits.join(sides, ["cell", "host"])
+            visits.join(work.table("sides", sides), ["cell", "host"])
             .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
             .selectExpr("*", f"explode(sequence(0, {last})) AS host_block")
             .selectExpr("doc_id", "array(cell, block) AS own", "array(host, host_block) AS other")
