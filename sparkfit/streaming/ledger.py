@@ -15,8 +15,8 @@ from sparkfit.streaming.tables import SinkTable
 class Ledger:
     """Remembers which values of an integer ``number`` have arrived ``within`` each group.
 
-    Numbers such as steps and request ids are dense, so one row holds a bitmap for 64 of them. Copies
-    within a batch meet in an aggregation, which combines a flood of them before the shuffle.
+    Numbers such as steps and request ids are dense, so one row holds a bitmap for 64 of them.
+    Copies within a batch meet in an aggregation, which combines a flood of them before the shuffle.
     """
 
     def __init__(self, folder: Folder, number: str, within: Sequence[str] = ()):
@@ -28,7 +28,7 @@ class Ledger:
     def first_arrivals(self, arrived: DataFrame, batch: int) -> Iterator[DataFrame]:
         """The rows of a micro-batch, once each, that no earlier batch had. Copies must be exact.
 
-        A batch is judged by the ledger as it was before it, so a repeated batch gives the same rows.
+        A batch is judged by the ledger as it was before it, so repeating it gives the same rows.
         """
         placed = arrived.distinct().selectExpr(
             "*",

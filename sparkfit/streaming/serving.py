@@ -79,7 +79,8 @@ class ServingCounters(StreamJob):
             added = fresh.selectExpr("hour_start", "1L", "vectors", "int(vectors = 0)", "TRUE")
             sums = {name: f"sum({name})" for name in so_far.columns[1:]}
             hours = so_far.selectExpr("*", "FALSE AS changed").union(added).groupBy("hour_start")
-            self.counters.write(hours.agg(*named(**sums, changed="max(changed)")).where("changed"), batch)
+            totals = hours.agg(*named(**sums, changed="max(changed)"))
+            self.counters.write(totals.where("changed"), batch)
 
 
 @dataclass
