@@ -46,9 +46,9 @@ class Decontamination:
     score, or equals that of ``min_run`` unchanged words, which catches a part of a long item. An
     item that is null or shorter than a seed matches nothing. Items with equal words match together.
 
-    A document without text or id holds no item, and nor does any if the benchmark is empty. Repeated
-    rows on either side count once. Texts of any length are searched whole, other columns never
-    clash, and no documents give no rows.
+    A document without text or id holds no item, and nor does any if the benchmark is empty.
+    Repeated rows on either side count once. Texts of any length are searched whole, other columns
+    never clash, and no documents give no rows.
     """
 
     seed_words: int = 3

@@ -56,6 +56,9 @@ class JaccardJoin:
     A set holds the distinct runs of ``shingle_words`` words, with A-Z in lower case, compared by
     64-bit hashes. A shorter text is one shingle. A text without words links with nothing, not even
     with its like. ``block_weight`` bounds a task's memory and does not change the result.
+
+    Rows with the same id are one document, and each gets its result. A row without an id links with
+    nothing. Texts of any length count whole, other columns never clash, and no rows give no rows.
     """
 
     shingle_words: int = 5

@@ -67,8 +67,8 @@ def pack_documents(
     """The rows of ``cut_pieces``, each with its ``sequence_id`` and its gapless ``offset`` there.
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is its end
-    mark alone. Among pieces of one length, a hash and then the id decide who gets which seat. A text
-    of any length is packed whole, other columns are ignored, and no rows give no pieces.
+    mark alone. Among pieces of one length, a hash and then the id decide who gets which seat.
+    A text of any length is packed whole, other columns are ignored, and no rows give no pieces.
     """
     unit = math.ceil(capacity / MAX_SIZES)
     sizes = capacity // unit

@@ -80,8 +80,8 @@ class SecretScanner:
       whose novelty reaches ``min_novelty``. The compressor is primed with ``identifiers`` and with
       ``context`` characters on either side. Inside another span, it tells a key from a placeholder.
 
-    Spans of one kind never overlap. A null or empty text has none. Each row is searched whole and on
-    its own, so repeated rows, null ids, other columns and an empty table change nothing.
+    Spans of one kind never overlap. A null or empty text has none. Each row is searched whole and
+    on its own, so repeated rows, null ids, other columns and an empty table change nothing.
     """
 
     min_length: int = 12
