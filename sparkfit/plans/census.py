@@ -26,7 +26,7 @@ from sparkfit.sources.tables import read_table
 PREDICTORS = CENSUS_COLUMNS[:-1]
 SEED = 42
 # MLlib tries fewer thresholds per field than this. It is enough for every value of every field but
-# the survey weight and the capital amounts, whose thresholds MLlib places by a seeded sample.
+# fnlwgt and the capital amounts, whose thresholds MLlib places by a seeded sample.
 MAX_BINS = 128
 
 
