@@ -24,7 +24,6 @@ from sparkfit.llm.words import chunks, run_bounds, split_words
 from sparkfit.llm.workspace import workspace
 
 _LINK = ["doc_id", "block", "source_id", "source_block"]
-_LINK_RECORD = np.dtype([(name, np.int64) for name in _LINK])
 _POSTING = ["hashes", "id_gaps", "blocks", "links"]
 _FACTORS = "doc_id long, start long, length long, source_id long, source_start long"
 _CLEANED = (
@@ -145,15 +144,18 @@ class SubstringDedup:
                     id_gaps=pack(_to_gaps(ids[fresh], bounds), bounds),
                     blocks=pack(blocks[fresh], bounds),
                 )
-                order, bounds, bucket = route(links["doc_id"] % buckets)
-                yield _postings(bucket, links=pack(links[order], bounds))
+                links = links.group_by(_LINK, use_threads=False).aggregate([])
+                order, bounds, bucket = route(links["doc_id"].to_numpy() % buckets)
+                records = np.column_stack(links.columns)[order]
+                yield _postings(bucket, links=pack(records.ravel(), len(_LINK) * bounds))
 
         def look_up(postings: pa.Table) -> pa.Table:
-            hashes, blocks = unpack(postings["hashes"], np.uint64), unpack(postings["blocks"], "i4")
+            hashes, _ = unpack(postings["hashes"], np.uint64)
+            blocks, _ = unpack(postings["blocks"], np.int32)
             ids = _from_gaps(*unpack(postings["id_gaps"], np.int64))
-            links, _ = _link_to_first(hashes[0], ids, blocks[0])
-            links = np.concatenate([links, unpack(postings["links"], _LINK_RECORD)[0]])
-            return pa.table({name: links[name].copy() for name in _LINK})
+            links, _ = _link_to_first(hashes, ids, blocks)
+            settled = unpack(postings["links"], np.int64)[0].reshape(-1, len(_LINK))
+            return pa.concat_tables([links, pa.table(list(settled.T), _LINK)])
 
         cells = ", ".join(f"{name} binary" for name in _POSTING)
         # In id order, a retried task cuts the same chunks, and the gaps between ids are small.
@@ -181,8 +183,8 @@ def _from_gaps(gaps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _link_to_first(
     hashes: np.ndarray, ids: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct links from later holders of a window to its first, and the entries now settled."""
+) -> tuple[pa.Table, np.ndarray]:
+    """A link from each later holder of a window to its first, and the entries now settled."""
     order = np.argsort(hashes)
     sizes = np.diff(run_bounds(hashes[order]))
     shared = order[np.repeat(sizes > 1, sizes)]
@@ -193,10 +195,7 @@ def _link_to_first(
     again_in_block = (shared != first) & (blocks[shared] == blocks[np.roll(shared, 1)])
 
     ends = [values[side[later]] for side in (shared, first) for values in (ids, blocks)]
-    distinct = pa.table(ends, _LINK).group_by(_LINK, use_threads=False).aggregate([])
-    links = np.empty(distinct.num_rows, _LINK_RECORD)
-    for name in _LINK:
-        links[name] = distinct[name].to_numpy()
+    links = pa.table([end.astype(np.int64) for end in ends], _LINK)
     return links, shared[later | again_in_block]
 
 
