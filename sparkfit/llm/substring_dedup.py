@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.llm.columns import bind, corpus, positions, words_of
+from sparkfit.llm.columns import corpus
 from sparkfit.llm.exchange import pack, route, shard_count, unpack
 from sparkfit.llm.rows import map_rows
 from sparkfit.llm.words import chunks, run_bounds, split_words
@@ -113,14 +113,13 @@ class SubstringDedup:
         """Block b holds all of the windows that start among the b-th ``block_words`` words."""
         size, overlap = self.block_words, self.min_words - 1
 
-        def blocks(words: Column) -> Column:
-            return F.transform(
-                positions(F.ceil((F.size(words) - overlap) / size)),
-                lambda b: F.array_join(F.slice(words, b * size + 1, size + overlap), " "),
-            )
+        def cut(doc_id: int, text: bytes) -> Iterator[tuple]:
+            words = text.split()
+            for block, start in enumerate(range(0, len(words) - overlap, size)):
+                yield doc_id, block, b" ".join(words[start : start + size + overlap])
 
-        cut = texts.select("doc_id", F.posexplode(bind(words_of(F.col("text")), blocks)))
-        return cut.selectExpr("doc_id", "bigint(pos) AS block", "binary(col) AS passage")
+        encoded = texts.select("doc_id", F.col("text").cast("binary"))
+        return map_rows(encoded, cut, "doc_id long, block long, passage binary")
 
     def _references(self, texts: DataFrame) -> DataFrame:
         """For each window that an earlier document has, link its block to one block that has it.
