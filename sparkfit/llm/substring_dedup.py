@@ -71,6 +71,10 @@ class SubstringDedup:
 
     Words are compared as they are. Runs are judged on the input, so a passage stays in the first
     document that has it, as often as it occurs there. ``block_words`` changes the work alone.
+
+    A null text has no words. Rows with the same id are one document, and each gets its result. A
+    row without an id neither loses nor costs any word. Texts of any length count whole, other
+    columns are ignored, and no rows give no rows.
     """
 
     min_words: int = 13

@@ -30,7 +30,7 @@ def test_word_by_word_encoding_equals_the_tokenizer(token_ids, monkeypatch, cach
     monkeypatch.setattr(subwords, "CACHED_WORDS", cached_words)
     texts = ["It's 42 ΟΔΟΣ é ́x", "", " \x0b", "a<|endoftext|>b 😀   it's", "x" * 5000]
     encoder = WordPieces(tokenizer_file(PACKING_TOKENIZER))
-    for some in (texts[:2], texts, texts[::-1]):
+    for some in (texts[:2], texts, texts[::-1], ["a control\x01character \x01"]):
         ids, bounds = encoder.encode(split_words(pa.array(some)))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(token_ids, some))
 
