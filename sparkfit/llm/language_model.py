@@ -27,7 +27,7 @@ from sparkfit.llm.workspace import workspace
 from sparkfit.runtime.frames import collect_bounded
 from sparkfit.runtime.patterns import tree_reduce
 
-SCORED_WINDOWS = 256
+SCORED_WINDOWS = 240
 MAX_TRAINING_TASKS = 20_000
 _ID = np.uint16
 # Weights are averaged as integers, whose sum does not depend on the order of the terms.
@@ -81,7 +81,7 @@ class Training:
     overlap: int = 4
     waves: int = 3
     min_shards: int = 4
-    shard_tokens: int = 1 << 20
+    shard_tokens: int = 900_000
     steps: int = 256
     learning_rate: float = 0.05
     seed: int = 0
@@ -93,7 +93,7 @@ class Training:
             parts = (unpack(chunk["ids"], _ID)[0] for chunk in chunks([batch], "ids"))
             return sum(np.bincount(ids, minlength=vocabulary_size) for ids in parts)
 
-        counts = tree_reduce(tokens.select("ids"), histogram, np.add)
+        counts = tree_reduce(tokens.select("ids"), histogram, np.add, fan_in=8)
         counts = np.zeros(vocabulary_size, np.int64) if counts is None else counts
         slot_of = _assign_slots(counts, self.network.slots)
         slot_counts = np.bincount(slot_of, counts + 0.5, self.network.slots)
@@ -116,7 +116,8 @@ class Training:
             shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
             ids, bounds = unpack(shard["ids"], _ID)
             windows = ContextWindows(slot_of.take(ids), bounds, self.network.context, overlap=0)
-            learnt = self._descend(windows, weights.copy(), rate)
+            # An unpickled array has its own copy of the type, for which `np.add.at` is very slow.
+            learnt = self._descend(windows, weights.astype(np.float32), rate)
             fixed = np.rint(learnt * _FIXED_POINT).astype(np.int64)
             return pa.table({"weights": pa.ListArray.from_arrays([0, len(fixed)], fixed)})
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sparkfit.llm.words import Words, bounds_of, enumerate_runs
+from sparkfit.llm.words import Words, bounds_of
 
 CACHED_WORDS = 1 << 20
 WORDS_AT_ONCE = 4096
@@ -76,9 +76,10 @@ class SubwordEncoder:
             self._known, self._ids, self._bounds = pa.concat_arrays([self._known, new]), ids, bounds
 
         lengths = (bounds[entries + 1] - bounds[entries])[words.codes]
-        owners, ranks = enumerate_runs(lengths)
-        flat = ids[bounds[entries][words.codes][owners] + ranks]
-        ends = bounds_of(lengths)[words.bounds]
+        places = bounds_of(lengths)
+        sources = np.repeat(bounds[entries][words.codes] - places[:-1], lengths)
+        sources += np.arange(len(sources))
+        flat, ends = ids.take(sources), places[words.bounds]
         return np.insert(flat, ends[1:], self.end_id), ends + np.arange(len(ends))
 
 
