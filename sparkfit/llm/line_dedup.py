@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.functions.expressions import quoted
+from sparkfit.functions.expressions import quoted, sealed
 from sparkfit.llm.columns import WORD, bind, corpus, positions, unused_name
 from sparkfit.llm.edit_distance import (
     bounded_distance,
@@ -74,7 +74,7 @@ class LineDedup:
         text, none = F.col("text"), F.lit(0)
         return (
             corpus(documents)
-            .join(gone, "doc_id", "left")
+            .join(_hashed(gone), "doc_id", "left")
             .select(
                 "doc_id",
                 F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
@@ -94,7 +94,7 @@ class LineDedup:
         losses = self.repeats(documents).groupBy(F.col("doc_id").alias(owner))
         losses = losses.agg(F.collect_list("line_no").alias(gone))
         return (
-            documents.join(losses, F.col("doc_id") == F.col(owner), "left")
+            documents.join(_hashed(losses), F.col("doc_id") == F.col(owner), "left")
             .withColumn("text", _without_lines(F.col("text"), F.col(gone)))
             .where(F.col(gone).isNull() | F.col("text").rlike(WORD))
             .select(*map(quoted, documents.columns))
@@ -102,16 +102,17 @@ class LineDedup:
 
     def _fingerprints(self, texts: DataFrame) -> DataFrame:
         """Each line's place, digest and probe keys. Its text stays out of the large shuffles."""
-        line = F.col("line")
+        line, length = F.col("line"), F.col("length")
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        lines = lines.selectExpr("*", sealed({"length": "length(line)"}))
         keys = F.transform(
-            self._cuts(F.length(line), LENGTH_BAND),
+            self._cuts(length, LENGTH_BAND),
             lambda cut: F.struct(_key(line, cut).alias("key"), cut["indexed"].alias("indexed")),
         )
-        return lines.where((F.length(line) >= self.min_length) & line.rlike(WORD)).select(
+        return lines.where((length >= self.min_length) & line.rlike(WORD)).select(
             *PLACE,
             F.unhex(F.md5(line)).alias("digest"),
-            F.when(F.length(line) >= self.min_fuzzy_length, keys).alias("keys"),
+            F.when(length >= self.min_fuzzy_length, keys).alias("keys"),
         )
 
     def _cuts(self, length: Column, band_width: int) -> Column:
@@ -146,7 +147,7 @@ class LineDedup:
     def _contenders(self, work: Workspace, distinct: DataFrame, texts: DataFrame) -> DataFrame:
         """The probes that meet another line, now with their line's text."""
         probes = distinct.select(*PLACE, F.inline("keys"))
-        met = probes.join(work.table("buckets", _buckets(probes)), "key", "left_semi")
+        met = probes.join(_hashed(work.table("buckets", _buckets(probes))), "key", "left_semi")
         by_line = met.groupBy(*PLACE).agg(F.collect_set("key").alias("keys"))
         wanted = F.collect_list(F.struct("line_no", "keys")).alias("wanted")
         by_document = work.table("wanted", by_line.groupBy("doc_id").agg(wanted))
@@ -160,7 +161,7 @@ class LineDedup:
             lambda each: F.array_contains("keys", _key(line, each)),
         )
         return (
-            texts.join(by_document, "doc_id")
+            texts.join(_hashed(by_document), "doc_id")
             .select("doc_id", F.inline(bind(F.split("text", "\n"), fetched)))
             .withColumns({"length": F.length(line), "sketch": parity_sketch(line)})
             .withColumn("cut", F.explode(cuts))
@@ -223,6 +224,11 @@ class LineDedup:
         return probes.join(index, match, "left_semi").select(*PLACE)
 
 
+def _hashed(narrow: DataFrame) -> DataFrame:
+    """The much smaller side of a join. Hashing it by partition spares sorting the larger one."""
+    return narrow.hint("shuffle_hash")
+
+
 def _key(line: Column, cut: Column) -> Column:
     return F.xxhash64(cut["slot"], F.substr(line, cut["start"] + 1, cut["width"]))
 
