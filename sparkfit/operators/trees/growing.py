@@ -96,7 +96,8 @@ class TreeGrower:
         for at, x in enumerate(tree.features):
             bucket = f", {x}_bin AS bucket" if bucketed else ""
             cells.append(f"struct(slot AS node, {at} AS feature, {x} AS value{bucket})")
-        return tree.routed(examples, open_nodes, "slot").selectExpr(
+        is_large = "x0_bin" in examples.columns
+        return tree.routed(examples, open_nodes, "slot", is_large).selectExpr(
             f"y - {centers}[slot] AS y" if self.criterion.centered else "y",
             f"inline(IF(slot IS NULL, NULL, array({', '.join(cells)})))",
         )

@@ -112,14 +112,17 @@ class Tree:
         results = constant([outputs.get(at) for at in sorted(self.nodes)], f"array<{data_type}>")
         return f"{results}[{bind('_x', vector(self.features), walk)}]"
 
-    def routed(self, rows: DataFrame, leaves: Sequence[int], name: str) -> DataFrame:
+    def routed(
+        self, rows: DataFrame, leaves: Sequence[int], name: str, many_rows: bool = True
+    ) -> DataFrame:
         """Add the place in ``leaves`` of the leaf that each row reaches, or null for another leaf.
 
-        A large tree is walked in one projection per level. Unlike a lambda, these are compiled.
+        A large tree is walked in one projection per level. Unlike a lambda these are compiled,
+        which takes a second or so and pays only for ``many_rows``.
         """
         places = {at: place for place, at in enumerate(leaves)}
         own, here = [quoted(column) for column in rows.columns], quoted(name)
-        if len(self.nodes) <= INLINE_NODES:
+        if len(self.nodes) <= INLINE_NODES or not many_rows:
             return rows.selectExpr(*own, f"{self.at_leaf(places, 'int')} AS {here}")
         rows, level = rows.selectExpr(*own, f"0 AS {here}"), [ROOT]
         for _ in range(self.depth):
