@@ -81,7 +81,8 @@ class TreeGrower:
             tree = Tree(numbered_columns(width), nodes)
             bucketed = max(frontier.values()) > self.direct_rows
             cells = self._cells(examples, tree, open_nodes, bucketed)
-            splits = SplitSearch(self.criterion).best(cells)
+            open_rows = sum(frontier[at] for at in open_nodes)
+            splits = SplitSearch(self.criterion).best(cells, open_rows * width)
             frontier = {}
             for split in collect_bounded(splits, len(open_nodes), "splits").to_pylist():
                 frontier |= self._split_node(nodes, open_nodes[split["node"]], split)

@@ -7,7 +7,6 @@ residuals by node, feature and bin, and only that histogram leaves Spark.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,14 +20,7 @@ from sparkfit.operators.trees.boosting import Ensemble, leaf_values
 from sparkfit.operators.trees.criteria import RELATIVE_TOLERANCE
 from sparkfit.operators.trees.growing import midpoint, numbered_columns, training_columns
 from sparkfit.operators.trees.tree import ROOT, Node, Tree
-from sparkfit.runtime.frames import (
-    MAX_TASK_ROWS,
-    MIN_TASK_ROWS,
-    durable,
-    named,
-    parallelism,
-    to_matrix,
-)
+from sparkfit.runtime.frames import durable, named, task_count, to_matrix
 from sparkfit.runtime.patterns import tree_reduce
 
 LOSSES = ("squared", "logistic")
@@ -88,8 +80,7 @@ class HistogramBooster:
                 high=f"array({', '.join(f'max({x})' for x in columns)})",
             )
         ).selectExpr(f"{vector(bins, 'int')} AS bins", "low", "high", "size", "label")
-        busy_cores = min(parallelism(examples.sparkSession), size // MIN_TASK_ROWS)
-        tasks = max(2, busy_cores, math.ceil(size / MAX_TASK_ROWS))
+        tasks = max(2, task_count(examples.sparkSession, size))
         return durable(cells.selectExpr("*", "0D AS score").repartition(tasks, "bins"))
 
     def _fit_tree(self, cells: DataFrame, unstored: list[_Nodes]) -> _Nodes:

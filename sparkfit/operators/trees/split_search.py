@@ -19,10 +19,18 @@ from sparkfit.functions.expressions import number, quoted
 from sparkfit.operators.bins import Binning, quantile_edges, with_bins
 from sparkfit.operators.quantiles import finite_cells
 from sparkfit.operators.trees.criteria import Criterion
-from sparkfit.runtime.frames import BROADCAST_ROWS, collect_bounded, durable, named, small_table
+from sparkfit.runtime.frames import (
+    BROADCAST_ROWS,
+    collect_bounded,
+    durable,
+    named,
+    small_table,
+    task_count,
+)
 
 # A node of up to this many rows is searched directly.
 DIRECT_ROWS = 100_000
+MIN_TASK_CELLS = 5_000
 ROWS_PER_BUCKET = 5_000_000
 MIN_BUCKETS, MAX_BUCKETS = 512, 16_384
 _SPLIT_COLUMNS = ("node", "feature", "value", "next_value", "impurity", "loss")
@@ -54,7 +62,7 @@ class SplitSearch:
     slack: float = 0.0
     require_gain: bool = True
 
-    def best(self, cells: DataFrame) -> DataFrame:
+    def best(self, cells: DataFrame, cell_count: int) -> DataFrame:
         """One row per node that has a split.
 
         ``cells`` has a row per training row and feature: node, feature, value and y, and for large
@@ -66,7 +74,9 @@ class SplitSearch:
             candidates = self._bucket_candidates(cells)
         else:
             # Small nodes need no combining first, so one shuffle serves the sums and the windows.
-            together = cells.repartition("node", "feature")
+            # Left to size it by bytes, Spark would give these narrow but costly rows too few tasks.
+            tasks = task_count(cells.sparkSession, cell_count, MIN_TASK_CELLS)
+            together = cells.repartition(tasks, "node", "feature")
             points = self._summed(together, ["node", "feature", "value"])
             candidates = self._near_best(self._accumulated(points, "value"), "node, feature")
         left, right = self._sides()
@@ -205,7 +215,7 @@ def split_per_feature(
         ((place, name, *found.get(place, (0, None))) for place, name in enumerate(features)),
         "place int, feature string, row_count bigint, impurity double",
     )
-    splits = search.best(cells).selectExpr(
+    splits = search.best(cells, sum(size for size, _ in found.values())).selectExpr(
         "node AS place", "value AS threshold", "left_rows", "loss"
     )
     return summary.join(F.broadcast(splits), "place", "left")

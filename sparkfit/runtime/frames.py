@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -35,6 +36,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
+    """Tasks for one pass of a fit: one per core that gets ``min_rows``, more to keep them short."""
+    return max(1, min(parallelism(spark), rows // min_rows), math.ceil(rows / MAX_TASK_ROWS))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to get costly per-row work.
 

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from sparkfit.runtime.folders import OwnedFolder, scratch_folder, shared_root
-from sparkfit.runtime.frames import TooManyRows, cached, collect_bounded, spread
+from sparkfit.runtime.frames import TooManyRows, cached, collect_bounded, spread, task_count
 from sparkfit.runtime.patterns import in_waves, side_by_side, tree_reduce
 from tests.helpers import assert_rows, tuples
 
@@ -54,6 +54,12 @@ def test_only_narrow_scans_are_spread(spark):
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
+def test_tasks_first_fill_the_cores_and_then_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = [task_count(spark, rows, min_rows=10) for rows in (0, 19, 100 * cores, 10**12)]
+    assert counts == [1, 1, cores, 10**6]
+
+
 def test_tree_reduce_over_several_levels_and_empty_tasks(spark):
     def total(batch):
         return int(batch["id"].to_numpy().sum())
