@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import socket
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,11 +20,27 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_SOCKET_FOLDER = 60
 
 
 def build_session(
     name: str = "sparkfit", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
+    chosen = DEFAULT_SETTINGS | _local_settings(master) | dict(settings or {})
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def _local_settings(master: str | None) -> dict[str, str]:
+    """Reach Python workers by Unix sockets, which spares every task a TCP delay of 40 ms.
+
+    Their folder's path must be short, and only on this machine is that known.
+    """
+    folder, is_local = tempfile.gettempdir(), (master or "").partition("[")[0] == "local"
+    if not (is_local and hasattr(socket, "AF_UNIX") and len(folder.encode()) <= MAX_SOCKET_FOLDER):
+        return {}
+    return {
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": folder,
+    }
