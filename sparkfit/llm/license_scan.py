@@ -1,8 +1,9 @@
 """Recognise licences by the digests of canonical texts, in Spark SQL alone.
 
-Copies of a licence differ in case, punctuation, wrapping, copyright lines and spelling. Without all
-that they are equal, and a hash join with the catalogue's digests finds them. The whole document is
-looked up, and so is each whole paragraph and line. A licence that is merely mentioned, or whose
+Copies of a licence differ in case, punctuation, wrapping, copyright lines, spelling and the name of
+the holder. Without all that they are equal, and a hash join with the catalogue's digests finds
+them. The whole document is looked up, and so is each whole paragraph and line, and the terms of a
+short licence from their first words to their last. A licence that is merely mentioned, or whose
 terms were changed, does not match.
 """
 
@@ -33,6 +34,22 @@ _COPYRIGHT = (
     r".*?(?=all rights reserved|(?:licen[cs]ed|released|distributed) under|$)"
 )
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-h])[.)]\h"
+# These apply to canonical text without line feeds. The first and last words of the short licences:
+_TERMS = (
+    "permissionisherebygranted.{1,1500}?dealingsinthesoftware"
+    "|permissiontousecopy.{1,1000}?performanceofthissoftware"
+    "|redistributionanduse.{1,2000}?possibilityofsuchdamage"
+)
+_DISCLAIMER = "innoeventshall"
+# The phrases in which a licence with a disclaimer names its holder, each with its nameless form:
+_HOLDER_PHRASES = {
+    "(?:neitherthename.{1,200}?may|thename.{1,200}?maynot)beusedtoendorse": "nonamemayendorse",
+    "softwareisprovidedby.{1,100}?asis": "softwareisprovidedasis",
+    "providedasisand.{1,100}?disclaims?all": "providedasisanddisclaimsall",
+    f"{_DISCLAIMER}.{{1,100}}?beliable": f"{_DISCLAIMER}beliable",
+}
+# A clause's number that rewrapping has moved away from the start of its line.
+_CLAUSE_NUMBER = r"\d(?=redistributions|nonamemayendorse)"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -44,8 +61,16 @@ def canonical_lines(text: Column) -> Column:
     return plain
 
 
+def _unwrapped(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"), F.lit(""))
+
+
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
+    plain = nameless = _unwrapped(lines)
+    for phrase, usual in _HOLDER_PHRASES.items():
+        nameless = F.regexp_replace(nameless, phrase, usual)
+    nameless = F.regexp_replace(nameless, _CLAUSE_NUMBER, "")
+    return F.sha2(F.when(plain.contains(_DISCLAIMER), nameless).otherwise(plain), 256)
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
@@ -53,12 +78,23 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     return small_table(spark, known_texts(), "license string, category string, text string")
 
 
+def read_catalogue(spark: SparkSession, path: str, category: str) -> DataFrame:
+    """A catalogue from files that each hold one licence of a category, and are named after it.
+
+    The path is a file, a folder or a glob. A name's ending ``.txt`` is left out.
+    """
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(path, wholetext=True)
+    return files.select(name, F.lit(category), "value").toDF("license", "category", "text")
+
+
 def license_matches(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``scope``, ``number``, ``license`` and ``category`` for each part that matches.
 
-    The scope is ``document``, ``paragraph`` or ``line``, and the number counts such parts from 0.
-    Pass a ``catalogue`` like ``standard_catalogue`` to add full texts of your own. It is broadcast
-    if it is small. An entry without letters or digits matches nothing.
+    The scope is ``document``, ``terms``, ``paragraph`` or ``line``, and the number counts such
+    parts from 0. To add full texts of your own, pass the union of ``standard_catalogue`` and
+    ``read_catalogue``. A catalogue is broadcast if it is small. An entry without letters or digits
+    matches nothing.
     """
     catalogue = standard_catalogue(documents.sparkSession) if catalogue is None else catalogue
     digest = _digest(canonical_lines(text_or_empty())).alias("digest")
@@ -74,6 +110,7 @@ def license_matches(documents: DataFrame, catalogue: DataFrame | None = None) ->
 
         return F.concat(
             numbered("document", F.array(lines)),
+            numbered("terms", F.regexp_extract_all(_unwrapped(lines), F.lit(_TERMS), 0)),
             numbered("paragraph", F.split(lines, r"\n\n+")),
             numbered("line", F.split(lines, "\n")),
         )

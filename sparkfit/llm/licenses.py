@@ -108,7 +108,8 @@ _VERBS = ("available", "distributed", "licensed", "released")
 def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     """Each licence's identifier, category, usual names and wordings."""
     yield "MIT", "permissive", ["MIT License", "MIT License (MIT)"], [_MIT, _MIT.split("\n\n")[0]]
-    yield "ISC", "permissive", ["ISC License"], [_ISC.format(condition=_ISC_CONDITION)]
+    isc = _ISC.format(condition=_ISC_CONDITION)
+    yield "ISC", "permissive", ["ISC License"], [isc, isc.replace("and/or", "and")]
     yield "0BSD", "permissive", ["BSD Zero Clause License"], [_ISC.format(condition="")]
     for clauses, third in ((2, ""), (3, _BSD_THIRD_CLAUSE)):
         wordings = [_BSD.format(third_clause=third)]
