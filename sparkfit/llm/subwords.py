@@ -63,7 +63,7 @@ class SubwordEncoder:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by ``end_id``, and the bounds of each text."""
         self._spell = self._spell or self.speller()
-        entries = pc.index_in(words.vocabulary, self._known).fill_null(-1).to_numpy().copy()
+        entries = self._remembered(words.vocabulary)
         new = words.vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._known) + np.arange(len(new))
         spelt = [
@@ -71,7 +71,8 @@ class SubwordEncoder:
             for start in range(0, len(new), WORDS_AT_ONCE)
         ]
         ids = np.concatenate([self._ids, *(part for part, _ in spelt)])
-        bounds = bounds_of(np.concatenate([np.diff(self._bounds), *(n for _, n in spelt)]))
+        new_bounds = np.cumsum(np.concatenate([self._bounds[-1:], *(n for _, n in spelt)]))
+        bounds = np.concatenate([self._bounds[:-1], new_bounds])
         if len(bounds) <= CACHED_WORDS and len(ids) <= 8 * CACHED_WORDS:
             self._known, self._ids, self._bounds = pa.concat_arrays([self._known, new]), ids, bounds
 
@@ -82,6 +83,16 @@ class SubwordEncoder:
         flat, ends = ids.take(sources), places[words.bounds]
         return np.insert(flat, ends[1:], self.end_id), ends + np.arange(len(ends))
 
+    def _remembered(self, vocabulary: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words among the remembered ones, or -1.
+
+        Arrow hashes the second argument anew in every call, so that is the smaller side.
+        """
+        found = pc.index_in(self._known, vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return entries
+
 
 class WordPieces(SubwordEncoder):
     """A ``tokenizers`` file of the kind that drops white space, so that words encode separately."""
