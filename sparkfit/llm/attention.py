@@ -125,7 +125,7 @@ class CausalAttention:
         queries = (rows @ query_key).reshape(inputs.shape)
         distance = np.subtract.outer(np.arange(length), np.arange(length))
         attention = _clamped_exp(queries @ keys)
-        attention *= np.exp(weights.distance_bias)[distance] * (distance >= 0)
+        attention *= _clamped_exp(weights.distance_bias.copy())[distance] * (distance >= 0)
         attention /= _row_sums(attention)
         mixed = (attention @ inputs).reshape(-1, width)
         hidden = mixed @ weights.value_output
@@ -136,7 +136,7 @@ class CausalAttention:
         order = np.argsort(target_groups, kind="stable")
         scored = batch.scored.take(order)
         features = hidden.take(scored, axis=0)
-        np.maximum(features, 0, out=features)
+        np.maximum(features, np.zeros_like(features), out=features)
         features[:, -1] = 1
         ordered, d_features = self._heads(weights, features, batch.targets.take(order), gradient)
         likelihoods = np.empty_like(ordered)
@@ -200,7 +200,10 @@ class CausalAttention:
 
 
 def _clamped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    # Finding the extremes is several times faster than clamping, which is seldom needed.
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(squares: np.ndarray) -> np.ndarray:

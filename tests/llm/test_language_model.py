@@ -75,6 +75,12 @@ def test_gradient_equals_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_extreme_logits_leave_the_scores_finite():
+    flat, batch = random_problem()
+    weights = NETWORK.views(100 * flat.astype(np.float32))
+    assert np.isfinite(NETWORK.log_likelihoods(weights, batch)).all()
+
+
 def test_probabilities_of_all_ids_sum_to_one(table):
     ids = np.random.default_rng(1).zipf(1.5, (40, 50)).clip(max=39).astype(np.uint16)
     rows = table("doc_id long, ids binary", [(n, text.tobytes()) for n, text in enumerate(ids)])
