@@ -8,6 +8,7 @@ segment. Lines that meet are verified by a banded bit-parallel edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,8 +36,9 @@ class LineDedup:
     """Finds and removes repeated lines. Lines end at ``\\n`` and are ordered by id and position.
 
     A line is a repeat if any earlier line of the input, in its own document or another, is equal
-    to it or within ``max_edits`` edits. Blank lines and lines under ``min_length`` characters
-    always stay. Edits are tolerated only between lines of ``min_fuzzy_length`` characters or more.
+    to it or a few edits away: ``max_edits`` if the shorter of the two has ``min_fuzzy_length``
+    characters, and fewer in proportion below that, rounded down. Blank lines always stay. Every
+    other line takes part, unless the caller protects the short ones by raising ``min_length``.
     A segment that over ``crowd_size`` different lines share is split further, which changes the
     work and not the result.
 
@@ -46,7 +48,7 @@ class LineDedup:
     """
 
     max_edits: int = 2
-    min_length: int = 10
+    min_length: int = 1
     min_fuzzy_length: int = 32
     crowd_size: int = 2048
 
@@ -106,41 +108,65 @@ class LineDedup:
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         lines = lines.selectExpr("*", sealed({"length": "length(line)"}))
         keys = F.transform(
-            self._cuts(length, LENGTH_BAND),
+            self._line_cuts(length),
             lambda cut: F.struct(_key(line, cut).alias("key"), cut["indexed"].alias("indexed")),
         )
         return lines.where((length >= self.min_length) & line.rlike(WORD)).select(
             *PLACE,
             F.unhex(F.md5(line)).alias("digest"),
-            F.when(length >= self.min_fuzzy_length, keys).alias("keys"),
+            F.when(self._allowed_edits(length) > 0, keys).alias("keys"),
         )
 
-    def _cuts(self, length: Column, band_width: int) -> Column:
+    def _allowed_edits(self, length: Column) -> Column:
+        """How many edits may lie between a line of this length and one that is no shorter."""
+        in_proportion = length.cast("long") * self.max_edits / max(self.min_fuzzy_length, 1)
+        return F.least(in_proportion, F.lit(self.max_edits)).cast("int")
+
+    def _line_cuts(self, length: Column) -> Column:
+        """The cuts of a whole line. Each band is cut for the edits that its longest lines allow."""
+        return self._cuts(
+            length, LENGTH_BAND, lambda band: self._allowed_edits((band + 1) * LENGTH_BAND - 1)
+        )
+
+    def _cuts(
+        self, length: Column, band_width: int, edits_in: Callable[[Column], Column]
+    ) -> Column:
         """The substrings with which a line probes each band of lengths within its reach.
 
         Some intact segment has at most as many edits before it as segments, and likewise after it.
         So segment i moves by i places at most, and the last one stays at the line's end. The
         unmoved cuts of the line's own band are the segments by which it is ``indexed``.
         """
-        edits = self.max_edits
-        moves = [(i, shift) for i in range(edits) for shift in range(-i, i + 1)] + [(edits, 0)]
+        most = self.max_edits
 
         def for_length(size: Column) -> Column:
             def band_of(characters: Column) -> Column:
                 return (F.greatest(characters, F.lit(0)) / band_width).cast("int")
 
-            def cut(band: Column, segment: int, shift: int) -> Column:
+            def cut(band: Column, edits: int, segment: int, shift: int) -> Column:
                 width = (band * band_width / (edits + 1)).cast("int")
                 start = size - width if segment == edits else segment * width + shift
                 return F.struct(
-                    (band * (edits + 1) + segment).alias("slot"),
+                    (band * (most + 1) + segment).alias("slot"),
                     F.greatest(start, F.lit(0)).alias("start"),
                     width.alias("width"),
                     (F.lit(shift == 0) & (band == band_of(size))).alias("indexed"),
+                    F.lit(edits).alias("edits"),
                 )
 
-            bands = F.sequence(band_of(size - edits), band_of(size + edits))
-            return F.flatten(F.transform(bands, lambda b: F.array(*(cut(b, *m) for m in moves))))
+            def for_band(band: Column) -> Column:
+                cuts = F.slice(F.array(cut(band, 0, 0, 0)), 1, 0)
+                for edits in range(1, most + 1):
+                    moves = [(i, shift) for i in range(edits) for shift in range(-i, i + 1)]
+                    segments = F.array(*(cut(band, edits, *m) for m in [*moves, (edits, 0)]))
+                    applies = edits_in(band) == edits
+                    if edits < most:
+                        applies &= band.between(band_of(size - edits), band_of(size + edits))
+                    cuts = F.when(applies, segments).otherwise(cuts)
+                return cuts
+
+            bands = F.sequence(band_of(size - most), band_of(size + most))
+            return F.flatten(F.transform(bands, for_band))
 
         return bind(length, for_length)
 
@@ -157,7 +183,7 @@ class LineDedup:
 
         line, cut = F.col("line"), F.col("cut")
         cuts = F.filter(
-            self._cuts(F.length(line), LENGTH_BAND),
+            self._line_cuts(F.length(line)),
             lambda each: F.array_contains("keys", _key(line, each)),
         )
         return (
@@ -198,7 +224,8 @@ class LineDedup:
             turned = F.reverse(F.substr(rest, F.col("shared") + 1))
             rows = rows.join(work.table("shared", shared), "key")
             rows = rows.withColumn("rest", turned).drop("shared")
-        return rows.withColumn("cut", F.explode(self._cuts(F.length(rest), 1))).withColumns(
+        cuts = self._cuts(F.length(rest), 1, lambda _: cut["edits"])
+        return rows.withColumn("cut", F.explode(cuts)).withColumns(
             {
                 "key": F.xxhash64("key", _key(rest, cut)),
                 "indexed": F.col("indexed") & cut["indexed"],
@@ -214,12 +241,13 @@ class LineDedup:
         index = probes.where("indexed").select(*(F.col(n).alias(f"other_{n}") for n in names))
         other_place = F.struct(*(F.col(f"other_{name}").alias(name) for name in PLACE))
         edits = self.max_edits
+        allowed = self._allowed_edits(F.least("length", "other_length"))
         match = (
             (F.col("key") == F.col("other_key"))
             & (F.abs(F.col("length") - F.col("other_length")) <= edits)
             & sketches_allow(F.col("sketch"), F.col("other_sketch"), edits)
             & (other_place < F.struct(*PLACE))
-            & (bounded_distance(F.col("line"), F.col("other_line"), edits) <= edits)
+            & (bounded_distance(F.col("line"), F.col("other_line"), edits) <= allowed)
         )
         return probes.join(index, match, "left_semi").select(*PLACE)
 

@@ -27,9 +27,9 @@ def repeated_lines(texts, max_edits: int, min_length: int, min_fuzzy_length: int
             if line in earlier:
                 found.add((doc_id, number, True))
             elif any(
-                min(len(line), len(other)) >= min_fuzzy_length
-                and abs(len(line) - len(other)) <= max_edits
-                and levenshtein(line, other) <= max_edits
+                abs(len(line) - len(other)) <= max_edits
+                and (edits := levenshtein(line, other)) <= max_edits
+                and edits * min_fuzzy_length <= max_edits * min(len(line), len(other))
                 for other in earlier
             ):
                 found.add((doc_id, number, False))

@@ -47,7 +47,7 @@ def test_each_stage_takes_effect_on_all_that_it_gets(spark, data_dir, corpus_sql
     good, unrepeated, distinct, clean = kept
 
     assert set(good) == {row[0] for row in corpus_sql(statements.QUALITY_VERDICTS) if row[7]}
-    lines = [line for text in unrepeated.values() for line in text.split("\n") if len(line) >= 10]
+    lines = [line for text in unrepeated.values() for line in text.split("\n") if words(line)]
     assert len(lines) == len(set(lines)) and all(map(words, unrepeated.values()))
     classes = brute_force.jaccard_classes(unrepeated.values(), 5, 75)
     firsts = [doc_id for doc_id, row in zip(unrepeated, classes) if row[0] == row[2]]

@@ -31,7 +31,7 @@ def mistyped_corpus(writer):
     return ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
 
 
-@pytest.mark.parametrize("settings", [(2, 10, 32), (1, 1, 1), (3, 5, 12)])
+@pytest.mark.parametrize("settings", [(2, 10, 32), (1, 1, 1), (3, 5, 12), (2, 1, 32), (0, 1, 32)])
 def test_finds_every_repeat_and_no_other_line(documents, writer, settings):
     texts = mistyped_corpus(writer)
     found = LineDedup(*settings).repeats(documents(texts)).collect()
@@ -46,14 +46,35 @@ def test_splitting_crowded_segments_loses_nothing(documents, writer):
     assert sorted(map(tuple, found)) == sorted(brute_force.repeated_lines(texts, 2, 10, 32))
 
 
-def test_first_occurrences_short_lines_and_blank_lines_stay(documents):
+def test_splitting_crowded_short_lines_loses_nothing(documents, writer):
+    texts = [f"Your order no. {writer.random.randrange(10**3)}" for _ in range(80)]
+    texts += [writer.mistyped(text, 1) for text in texts[:20]]
+    found = LineDedup(crowd_size=24).repeats(documents(texts)).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force.repeated_lines(texts, 2, 1, 32))
+
+
+def test_a_whole_copy_leaves_no_stub_of_short_lines(documents, writer):
+    text = f"{writer.prose()}\nYes.\n\nx"
+    kept = by_id(LineDedup().apply(documents([text, text, "Yes.\nNo."])))
+    assert {doc_id: row.text for doc_id, row in kept.items()} == {0: text, 2: "No."}
+
+
+def test_allowed_edits_grow_with_the_length(documents):
+    # The lines and their typing errors are made up for the test.
+    lines = [letter * length for letter, length in zip("abcde", [15, 16, 31, 31, 32])]
+    edited = ["x" * edits + line[edits:] for line, edits in zip(lines, [1, 1, 1, 2, 2])]
+    found = LineDedup().repeats(documents(["\n".join(lines), "\n".join(edited)])).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, False), (1, 2, False), (1, 4, False)]
+
+
+def test_only_first_occurrences_and_blank_lines_stay(documents):
     footer = "Subscribe to our newsletter for weekly updates."
     first, second = f"{footer}\n}}\n\n{footer}", f"}}\n\n{footer[:-1]}!\nSomething else entirely.\n"
     texts = [first, second, footer]
     report = by_id(LineDedup().report(documents(texts)))
     assert [tuple(report[n])[1:] for n in range(3)] == [
         (4, 1, 0, f"{footer}\n}}\n"),
-        (5, 0, 1, "}\n\nSomething else entirely.\n"),
+        (5, 1, 1, "\nSomething else entirely.\n"),
         (1, 1, 0, ""),
     ]
     assert sorted(by_id(LineDedup().apply(documents(texts)))) == [0, 1]
