@@ -9,7 +9,9 @@ password in a URL.
 
 from __future__ import annotations
 
+import math
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -44,6 +46,13 @@ SEQUENCES = (
     "abcdefghijklmnopqrstuvwxyz",
     "qwertyuiopasdfghjklzxcvbnm",
 )
+# Roughly how often the letters a to z occur in English words, per thousand.
+_PER_MILLE = "78 20 40 38 110 14 30 23 86 2 10 53 27 72 61 28 2 73 87 67 33 10 9 3 16 4"
+_LETTERS = dict(zip(string.ascii_lowercase, map(int, _PER_MILLE.split()), strict=True))
+_VOWELS = "aeiouy"
+# Letters count as words if they are 2 ** WORD_BITS times likelier so than by chance. Of random
+# keys, at most one in that many can be.
+WORD_BITS = 10
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -76,9 +85,10 @@ class SecretScanner:
     - ``assign``: a password, secret, token or API key that is given six characters or more.
     - ``access``: ``AKIA`` and 16 or more capitals and digits.
     - ``hex``: 24 or more lower-case hexadecimal digits.
-    - ``novel``: a sensitive value of ``min_length`` characters that is not spelt like words, and
-      whose novelty reaches ``min_novelty``. The compressor is primed with ``identifiers`` and with
-      ``context`` characters on either side. Inside another span, it tells a key from a placeholder.
+    - ``novel``: a sensitive value of ``min_length`` characters with ``min_novelty`` or more. The
+      compressor is primed with ``identifiers`` and with ``context`` characters on either side. It
+      knows no other words, so a value without a service's prefix is excused if it is evidently
+      made of words. Inside another span, this kind tells a key from a placeholder.
 
     Spans of one kind never overlap. A null or empty text has none. Each row is searched whole and
     on its own, so repeated rows, null ids, other columns and an empty table change nothing.
@@ -137,7 +147,8 @@ class SecretScanner:
         by_kind = zip(PATTERN_KINDS, matches, strict=True)
         found = [Finding(kind, *match.span()) for kind, some in by_kind for match in some]
         for start, end in self._candidates(text):
-            if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+            novelty = self.novelty(text, start, end)
+            if novelty >= self.min_novelty and not _reads_like_words(text[start:end]):
                 found.append(Finding("novel", start, end, novelty))
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
@@ -172,7 +183,7 @@ class SecretScanner:
         cued = (m.end() for m in re.finditer(_CUE, text, re.I | re.A))
         prefixed = (m.start() for m in re.finditer(_PREFIX, text, re.A))
         for start, end in _values(text, sorted({*cued, *prefixed})):
-            if end - start >= self.min_length and not _reads_like_words(text[start:end]):
+            if end - start >= self.min_length:
                 yield start, end
 
 
@@ -187,10 +198,34 @@ def _values(text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def _reads_like_words(value: str) -> bool:
-    """Whether a value is a number, or changes between words and digits as rarely as a name does."""
+    """Whether a value has as few parts as a name, and letters that chance would hardly draw."""
+    if re.match(_PREFIX, value) or not re.search(r"[g-z]", value.lower().removeprefix("0x")):
+        return False
     parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", value)
     one_long_word = len(parts) == 1 and len(value) >= 32 and not value.isdigit()
-    return 4 * len(parts) <= len(value) and not one_long_word
+    return 4 * len(parts) <= len(value) and not one_long_word and _word_bits(value) >= WORD_BITS
+
+
+def _word_bits(value: str) -> float:
+    """The log2 of how much likelier a value's letters are as words than as uniform draws.
+
+    Words prefer some letters, alternate vowels with consonants, and seldom change their case.
+    """
+    vowels = sum(_LETTERS[letter] for letter in _VOWELS)
+    consonants = sum(_LETTERS.values()) - vowels
+    mixed_case = value not in (value.lower(), value.upper())
+    bits = 0.0
+    for run in re.findall(r"[A-Za-z]+", value):
+        vowel_chance, capital_chance = 0.3, 0.5
+        for letter in run:
+            vowel = letter.lower() in _VOWELS
+            share = vowel_chance / vowels if vowel else (1 - vowel_chance) / consonants
+            bits += math.log2(len(_LETTERS) * share * _LETTERS[letter.lower()])
+            if mixed_case:
+                bits += math.log2(2 * (capital_chance if letter.isupper() else 1 - capital_chance))
+            vowel_chance = 0.15 if vowel else 0.55
+            capital_chance = 0.5 if letter.isupper() else 0.1
+    return bits
 
 
 def _random_bytes(value: str) -> float:
