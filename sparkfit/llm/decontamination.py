@@ -38,9 +38,10 @@ class Decontamination:
 
     Words are compared by their letters and digits, in lower case. A seed is ``seed_words`` words.
     It is rare unless over ``max_items`` different items hold it, or all of its words are common
-    in the benchmark. A passage reaches ``margin`` words beyond its seeds, and is aligned with the
-    items that give it two seeds (or their only one). An equal word scores 2, and a changed, added
-    or missing one -1.
+    in the benchmark. Every stretch of ``min_run`` words also keeps its two rarest seeds, however
+    many items share it. A passage reaches ``margin`` words beyond its seeds, and is aligned with
+    the items that give it two seeds (or one, if a stretch of the item has no second). An equal
+    word scores 2, and a changed, added or missing one -1.
 
     A document holds an item if the score reaches ``min_similarity`` of the item's best possible
     score, or equals that of ``min_run`` unchanged words, which catches a part of a long item. An
@@ -140,13 +141,13 @@ class Decontamination:
             return each.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
 
         own_words = f"slice(item_words, at + 1, {self.seed_words})"
-        spelt = f"transform(grams, (seed, at) -> (seed, {own_words}))"
+        spelt = f"transform(grams, (seed, at) -> (seed, at, {own_words}))"
         grams = (
-            items.selectExpr("item", f"inline({spelt}) AS (seed, words)")
-            .select("item", "seed", F.explode("words").alias("word"))
+            items.selectExpr("item", f"inline({spelt}) AS (seed, at, words)")
+            .select("item", "seed", "at", F.explode("words").alias("word"))
             .join(holders("item_words", "word"), "word")
             .groupBy("item", "seed")
-            .agg(F.min("word_holders").alias("word_holders"))
+            .agg(F.min("word_holders").alias("word_holders"), F.collect_set("at").alias("places"))
             .join(holders("grams", "seed"), "seed")
         )
         # A seed has no more holders than its rarest word. In a large benchmark most words have
@@ -155,9 +156,26 @@ class Decontamination:
         rare = (F.col("seed_holders") <= self.max_items) & (F.col("word_holders") <= common_word)
         of_item = Window.partitionBy("item")
         rank = F.row_number().over(of_item.orderBy("seed_holders", "word_holders", "seed"))
-        needed = F.least(F.count("*").over(of_item), F.lit(2))
-        ranked = grams.withColumns({"rank": rank, "needed": needed})
-        return ranked.where(rare | (F.col("rank") <= MIN_SEEDS)).select("seed", "item", "needed")
+        ranked = grams.withColumns({"rank": rank, "rare": rare | (rank <= MIN_SEEDS)})
+        gram = F.struct("rank", "seed", "rare").alias("gram")
+        placed = ranked.withColumn("at", F.explode("places")).select("item", "at", gram)
+        in_order = F.sort_array(F.collect_list(F.struct("at", "gram")))["gram"].alias("grams")
+        span = max(self.min_run - self.seed_words + 1, 1)
+        rarest = F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size("grams") - span + 1, F.lit(1))),
+            lambda at: F.slice(F.sort_array(F.array_distinct(F.slice("grams", at, span))), 1, 2),
+        )
+        kept = F.array_union(
+            F.filter("grams", lambda each: each["rare"])["seed"], F.flatten("rarest")["seed"]
+        )
+        needed = F.array_min(F.transform("rarest", lambda some: F.size(some)))
+        return (
+            placed.groupBy("item")
+            .agg(in_order)
+            .withColumn("rarest", rarest)
+            .select("item", kept.alias("seeds"), needed.alias("needed"))
+            .select(F.explode("seeds").alias("seed"), "item", "needed")
+        )
 
     def _passages(self, texts: DataFrame, bits: np.ndarray) -> DataFrame:
         """The stretches around possible seeds, as word hashes with their places in the document."""

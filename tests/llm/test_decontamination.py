@@ -57,6 +57,17 @@ def test_a_full_filter_changes_nothing(documents, table, writer, monkeypatch):
     assert sorted(by_id(kept)) == list(range(7, len(texts)))
 
 
+def test_a_passage_that_many_items_share_is_found_without_a_question(documents, table, writer):
+    passage = writer.sentence(60)
+    items = [f"{passage} {writer.sentence(12)}" for _ in range(9)]
+    leaks = [passage, writer.reworded(passage, 6), " ".join(words(passage)[20:33])]
+    texts = [f"{writer.prose()}\n{leak}\n{writer.prose()}" for leak in leaks]
+    texts.append(" ".join(words(passage)[20:32]))
+    benchmark = table("item_id long, text string", enumerate(items))
+    report = by_id(Decontamination().report(documents(texts), benchmark))
+    assert [report[n].n_items for n in range(4)] == [9, 9, 9, 0]
+
+
 def test_shared_instructions_and_odd_items(documents, table, writer):
     instruction = writer.sentence(20)
     items = [f"{instruction} {writer.sentence(25)}" for _ in range(20)]
@@ -65,9 +76,10 @@ def test_shared_instructions_and_odd_items(documents, table, writer):
     texts = [f"{instruction} {writer.prose()}", items[4], items[5]]
     report = by_id(Decontamination().report(documents(texts), benchmark))
     assert [(report[n].contaminated, report[n].n_items) for n in range(3)] == [
-        (False, 0),
-        (True, 2),
-        (True, 2),
+        (True, 22),
+        (True, 22),
+        (True, 22),
     ]
+    assert report[0].similarity < 0.5 and report[1].similarity == report[2].similarity == 1
     assert report[1].item_id == 4
     assert Decontamination().apply(documents(texts), benchmark.limit(0)).count() == 3
