@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return pack_documents(docs, WordPieces(tokenizer_file(PACKING_TOKENIZER)), keep_ids=False)
+    """Give every piece of every document its token ids and its place in a sequence of 2048."""
+    return pack_documents(docs, WordPieces(tokenizer_file(PACKING_TOKENIZER)))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """Every operator and stage on nulls, extreme texts, repeated rows, clashing names and no rows."""
 
+import struct
+import zlib
 from collections import Counter
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparkfit.llm import jobs
+from sparkfit.llm.packing import assemble_sequences
 from sparkfit.runtime.frames import small_table
 from tests.llm.texts import Writer
 
@@ -93,6 +96,15 @@ def test_a_stage_drops_what_it_should_and_keeps_all_columns(spark, odd_dir, empt
     assert stage(spark, jobs.read_documents(spark, empty_dir), empty_dir).collect() == []
 
 
+def test_the_last_stage_holds_all_that_the_sequences_need(spark, odd_dir):
+    packed = corpus_pipeline.pack_sequences(spark, jobs.read_documents(spark, odd_dir), odd_dir)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    assert sequences
+    for piece in packed.collect():
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(struct.pack(f"<{piece.length}i", *ids)) == piece.ids_crc32
+
+
 def test_packing_seats_every_row(spark, odd_dir, empty_dir):
     docs = jobs.read_documents(spark, odd_dir)
     pieces = corpus_pipeline.pack_sequences(spark, docs, odd_dir).collect()
