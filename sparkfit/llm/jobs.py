@@ -67,8 +67,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, at 75% similarity of five-word shingles."""
-    return JaccardJoin().components(read_documents(spark, data_dir))
+    """Each document's group and number of near duplicates, at 75% of five-word shingles."""
+    return JaccardJoin().components(read_documents(spark, data_dir), count_links=True)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,16 @@ WITH RECURSIVE split AS (
 ), links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 75 * (a.n_shingles + b.n_shingles - shared)
+), degrees AS (
+    SELECT doc_id, count(other) AS n_links FROM sizes LEFT JOIN links ON one = doc_id
+    GROUP BY doc_id
 ), reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member
 )
-SELECT doc_id, n_shingles, min(member) AS component_id FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(member) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN degrees USING (doc_id)
 GROUP BY ALL
 """
 

@@ -23,6 +23,14 @@ def test_job_equals_its_statement(spark, data_dir, corpus_sql, job, statement):
     assert sorted(map(tuple, job(spark, data_dir).collect())) == sorted(corpus_sql(statement))
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, documents, writer, tmp_path):
+    text = writer.prose()
+    texts = [text, text, f"{text} indeed", writer.prose()]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(jobs.jaccard_components(spark, str(tmp_path)))
+    assert [found[n].n_links for n in range(4)] == [2, 2, 2, 0]
+
+
 def test_every_verbatim_leak_is_found_and_little_else(spark, data_dir, corpus_sql):
     found = set(by_id(jobs.benchmark_contamination(spark, data_dir).where("contaminated")))
     leaks = {doc_id for (doc_id,) in corpus_sql(LEAKS)}
