@@ -1,4 +1,4 @@
-"""Comparisons of MLlib's binned tree classifiers: single trees, forests and boosted trees."""
+"""Comparisons of binned tree classifiers: single trees, forests and boosted trees."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.functions.expressions import constant, number, quoted, vector
+from sparkfit.operators.trees.binned import split_edges, to_blocks
+from sparkfit.operators.trees.binned_ensembles import BinnedModel, BoostedTrees
 from sparkfit.runtime.folders import Folder, shared_root
-from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached
-from sparkfit.runtime.patterns import side_by_side
+from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached, task_count
+from sparkfit.runtime.patterns import replace_column, side_by_side
 
 SMALL_TABLE_TASKS = 8
 
@@ -24,7 +27,7 @@ class Candidate(NamedTuple):
     """A binary classifier, and the numeric settings that identify it in the results."""
 
     settings: Mapping[str, int | float]
-    classifier: Estimator | Model
+    classifier: Estimator | BoostedTrees | Model | BinnedModel
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -37,9 +40,39 @@ def fit_candidates(
     id_column: str,
     candidates: Sequence[Candidate],
     row_count: int,
+    max_bins: int = 32,
 ) -> list[Candidate]:
     """Fit all candidates at once on one cached copy of the rows, whose class is ``label``.
 
+    They are either MLlib's estimators, or ensembles of one kind with ``max_bins`` bins a feature.
+    """
+    classifiers = [each.classifier for each in candidates]
+    if all(isinstance(each, Estimator) for each in classifiers):
+        return _fit_estimators(train, features, id_column, candidates, row_count)
+    kind, *others = set(map(type, classifiers))
+    if others:
+        raise ValueError("the candidates must be of one kind")
+    if row_count == 0:
+        raise ValueError("there are no rows to fit on")
+    shared_root(train.sparkSession)
+    edges = split_edges(train, features, max_bins)
+    tasks = task_count(train.sparkSession, row_count, kind.min_task_rows)
+    grown = kind.fit_all(classifiers, to_blocks(train, features, id_column, edges, tasks), edges)
+    return [
+        Candidate(settings, BinnedModel(classifier, edges, trees))
+        for (settings, classifier), trees in zip(candidates, grown)
+    ]
+
+
+def _fit_estimators(
+    train: DataFrame,
+    features: Sequence[str],
+    id_column: str,
+    candidates: Sequence[Candidate],
+    row_count: int,
+) -> list[Candidate]:
+    """Fit MLlib's estimators side by side.
+
     MLlib's bagging and binning depend on the rows' layout. So they are first laid out by id, over a
     number of tasks that follows from the rows and not from the cluster.
     """
@@ -57,6 +90,24 @@ def fit_candidates(
         )
 
 
+def _with_chances(
+    rows: DataFrame, features: Sequence[str], models: Mapping[str, Model | BinnedModel]
+) -> DataFrame:
+    """Add each named model's chance of class 1."""
+    if all(isinstance(model, BinnedModel) for model in models.values()):
+        return replace_column(
+            rows.selectExpr("*", f"{vector(features)} AS _x").drop(*features),
+            "_x",
+            ", ".join(f"{name} double" for name in models),
+            lambda vectors: [pa.array(model.chances(vectors)) for model in models.values()],
+        )
+    scored = _assembled(rows, features)
+    for name, model in models.items():
+        outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(scored, outputs).withColumn(name, vector_to_array(name)[1])
+    return scored
+
+
 def score_candidates(
     rows: DataFrame, features: Sequence[str], fitted: Sequence[Candidate]
 ) -> DataFrame:
@@ -66,13 +117,11 @@ def score_candidates(
     ``prediction``.
     """
     kept = [quoted(column) for column in rows.columns if column not in features]
-    scored, results = _assembled(rows, features), []
-    for place, (settings, model) in enumerate(fitted):
-        name = f"_chances_{place}"
-        outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(scored, outputs).withColumn(name, vector_to_array(name))
+    models = {f"_chance_{place}": each.classifier for place, each in enumerate(fitted)}
+    scored, results = _with_chances(rows, features, models), []
+    for name, (settings, _) in zip(models, fitted):
         labels = (f"{v if isinstance(v, int) else number(v)} AS {k}" for k, v in settings.items())
-        results.append(f"struct({', '.join(labels)}, {name}[1] AS probability)")
+        results.append(f"struct({', '.join(labels)}, {name} AS probability)")
     return scored.selectExpr(*kept, f"inline(array({', '.join(results)}))").selectExpr(
         *fitted[0].settings, *kept, "probability", "int(probability > 0.5) AS prediction"
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import text
 from sparkfit.operators.features import RankEncoder
 from sparkfit.operators.metrics import accuracy
 from sparkfit.operators.splits import holdout_split
+from sparkfit.operators.trees.binned_ensembles import BoostedTrees
 from sparkfit.operators.trees.ensembles import (
     Candidate,
     fit_candidates,
@@ -25,8 +26,8 @@ from sparkfit.sources.tables import read_table
 
 PREDICTORS = CENSUS_COLUMNS[:-1]
 SEED = 42
-# MLlib tries fewer thresholds per field than this. It is enough for every value of every field but
-# fnlwgt and the capital amounts, whose thresholds MLlib places by a seeded sample.
+# Fewer thresholds per field than this are tried. It is enough for every value of every field but
+# fnlwgt and the capital amounts, which are cut at quantiles; MLlib takes those of a seeded sample.
 MAX_BINS = 128
 
 
@@ -58,10 +59,8 @@ def _compare(
     label = f"int(income = {text(HIGH_INCOME)}) AS label"
     encoded = RankEncoder(PREDICTORS).fit(lines).transform(split.rows)
     encoded = staged(encoded.selectExpr("line_id", "split", label, *PREDICTORS))
-    train = encoded.where("split = 'train'")
-    for candidate in candidates:
-        candidate.classifier.setMaxBins(max_bins)
-    fitted = fit_candidates(train, PREDICTORS, "line_id", candidates, split.sizes["train"])
+    train, size = encoded.where("split = 'train'"), split.sizes["train"]
+    fitted = fit_candidates(train, PREDICTORS, "line_id", candidates, size, max_bins)
     scored = out.write_table("predictions", score_candidates(encoded, PREDICTORS, fitted))
 
     on_test = accuracy(scored.where("split = 'test'"), "label", by=list(fitted[0].settings))
@@ -83,7 +82,10 @@ def census_decision_trees(
     """Predict income with Gini trees of several depths, and write each tree's nodes."""
     out = output_folder(spark, output_dir, "census_decision_trees")
     candidates = [
-        Candidate({"max_depth": depth}, DecisionTreeClassifier(maxDepth=depth, seed=SEED))
+        Candidate(
+            {"max_depth": depth},
+            DecisionTreeClassifier(maxDepth=depth, maxBins=max_bins, seed=SEED),
+        )
         for depth in depths
     ]
     scored, fitted = _compare(data_dir, candidates, max_bins, out)
@@ -116,7 +118,7 @@ def census_random_forests(
             {"trees": trees, "max_depth": depth, "max_features": features},
             RandomForestClassifier(
                 numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(features), seed=SEED
-            ),
+            ).setMaxBins(max_bins),
         )
         for trees, depth, features in settings
     ]
@@ -139,7 +141,7 @@ def census_boosted_trees(
     candidates = [
         Candidate(
             {"learning_rate": float(rate), "max_depth": depth},
-            GBTClassifier(maxIter=trees, stepSize=rate, maxDepth=depth, seed=SEED),
+            BoostedTrees(rounds=trees, rate=rate, max_depth=depth),
         )
         for rate, depth in settings
     ]
