@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 
+from sparkfit.operators.neural import blocks, training
 from sparkfit.operators.neural.layers import Pass, chain, max_pool
 from sparkfit.operators.neural.networks import ConvNet, DenseNet
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
@@ -51,3 +52,37 @@ def test_pooling_many_images_sends_each_gradient_to_one_maximum():
     assert (pooled == squares.max(axis=(2, 4))).all()
     assert ((routed != 0).sum(axis=(2, 4)) == 1).all()
     assert (routed == squares)[routed != 0].all()
+
+
+def rows_handed_to(monkeypatch, name):
+    counts, run = [], getattr(training, name)
+
+    def watched(rows, *arguments):
+        counts.append(rows.count())
+        return run(rows, *arguments)
+
+    monkeypatch.setattr(training, name, watched)
+    return counts
+
+
+def test_epochs_read_blocks_instead_of_rows(spark, folder, monkeypatch):
+    counts = rows_handed_to(monkeypatch, "task_reports")
+    history = Trainer(NET, Recipe(1), folder).fit(*examples(spark, 1000)).history
+    assert counts == [4] and history[0]["train_rows"] == 1000
+
+
+def test_blocks_keep_every_value_with_its_key(spark):
+    inputs = "array_repeat(float(IF(id = 7, 0.5, id % 200)), 1000)"
+    rows = as_examples(spark.range(1200), "id", inputs, "id")
+    packed = blocks.packed_shards(rows.selectExpr("*", "int(key % 2) AS shard"), 2).toArrow()
+    x, y, _ = map(np.concatenate, zip(*map(blocks.unpack, packed["block"])))
+    assert len(packed) > 2 and sorted(y) == list(range(1200))
+    assert y.tolist() == packed["keys"].combine_chunks().flatten().to_pylist()
+    assert (x.T == np.where(y == 7, 0.5, y % 200)).all()
+
+
+def test_moments_of_idle_weights_never_become_subnormal():
+    state = np.array([[1], [1e-3], [1e-6]], np.float32)
+    for count in range(1, 1200):
+        Recipe().update(state, np.zeros(1, np.float32), 1e-3, count)
+        assert (np.abs(state[state != 0]) >= np.finfo(np.float32).tiny).all()
