@@ -229,7 +229,7 @@ class _Level:
         features = np.searchsorted(self.starts, best[split], side="right") - 1
         left = sums[split, best[split]]
         children = np.column_stack([left, whole[split] - left])
-        means = np.divide(whole.imag, whole.real, out=np.zeros(len(nodes)), where=whole.real > 0)
+        means = whole.imag / np.where(whole.real > 0, whole.real, np.nan)
         cuts = best[split] - self.starts[features]
         return _Splits(means, nodes.start + split, features, cuts, children.imag / children.real)
 
@@ -247,7 +247,7 @@ class _Level:
 def grow_together(
     blocks: RDD[tuple], edges: Sequence[np.ndarray], plans: Sequence[TreePlan]
 ) -> list[BinnedTree]:
-    """Grow a tree for each plan on cached blocks."""
+    """Grow a tree for each plan on cached blocks. Without examples its value is NaN."""
     sizes = [len(own) + 1 for own in edges]
 
     def grow(search: Callable[[_Level], Iterable[tuple[int, tuple]]]) -> list[BinnedTree]:

@@ -5,6 +5,7 @@ All sums are exact, so a model depends neither on the rows' order nor on the num
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,12 +15,74 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
+from sparkfit.functions.draws import stream_seed
 from sparkfit.operators.trees.binned import BinnedTree, Block, TreePlan, grow_together, to_bins
 
 ROUNDS_PER_CHECKPOINT = 20
 # Residuals are multiples of this, which keeps their sums exact up to 268 million rows.
 RESIDUAL_UNIT = 2.0**-24
 
+# From 16 random bits to the times that a row is drawn for a tree: Poisson with a mean of 1.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+_TIMES_DRAWN = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Gini trees on bootstrap samples, whose nodes each try ``max_features`` (Breiman, 2001)."""
+
+    trees: int
+    max_depth: int
+    max_features: int
+    seed: int = 42
+
+    min_task_rows: ClassVar[int] = 10_000
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_features) < 1 or self.max_depth < 0:
+            raise ValueError("a forest needs a tree, a feature to try, and a depth from 0")
+
+    def chances(self, trees: Sequence[BinnedTree], bins: np.ndarray) -> np.ndarray:
+        """Each row's chance of class 1."""
+        shares = (tree.predict(bins, self.max_depth) for tree in trees)
+        return sum(shares, np.zeros(bins.shape[1])) / max(len(trees), 1)
+
+    def _draws(self) -> list[tuple[int, int]]:
+        seeds = (stream_seed(f"forest:{self.seed}:{number}") for number in range(self.trees))
+        return [(self.max_features, seed) for seed in seeds]
+
+    @staticmethod
+    def fit_all(
+        settings: Sequence[Forest], blocks: RDD[tuple], edges: Sequence[np.ndarray]
+    ) -> list[list[BinnedTree]]:
+        """Each setting's trees, which predict exactly as if it had been fitted alone.
+
+        A tree's draws depend neither on its depth nor on the size of its forest. So a tree that
+        several forests have in common is grown once, as deep as any of them reads it.
+        """
+        plans = {
+            (features, seed): TreePlan(partial(_bootstrap, seed), each.max_depth, features, seed)
+            for each in sorted(settings, key=lambda each: each.max_depth)
+            for features, seed in each._draws()
+        }
+        try:
+            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            grown = dict(zip(plans, grow_together(blocks, edges, list(plans.values()))))
+        finally:
+            blocks.unpersist()
+        # The sample of a tiny table may be empty, and such a tree has no vote.
+        return [
+            [grown[draw] for draw in each._draws() if not np.isnan(grown[draw].values[0])]
+            for each in settings
+        ]
+
+
+def _bootstrap(seed: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows drawn for one tree, by a multiply-shift hash of their random keys."""
+    times = _TIMES_DRAWN[block.draws * np.uint64(2 * seed + 1) >> 48]
+    drawn = np.flatnonzero(times > 0)
+    return block.bins.take(drawn, axis=1), times[drawn], block.labels[drawn]
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -90,7 +153,7 @@ def _residuals(model: int, block: Block) -> tuple[np.ndarray, int, np.ndarray]:
 class BinnedModel(NamedTuple):
     """A fitted classifier."""
 
-    setting: BoostedTrees
+    setting: Forest | BoostedTrees
     edges: Sequence[np.ndarray]
     trees: Sequence[BinnedTree]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.expressions import constant, number, quoted, vector
 from sparkfit.operators.trees.binned import split_edges, to_blocks
-from sparkfit.operators.trees.binned_ensembles import BinnedModel, BoostedTrees
+from sparkfit.operators.trees.binned_ensembles import BinnedModel, BoostedTrees, Forest
 from sparkfit.runtime.folders import Folder, shared_root
 from sparkfit.runtime.frames import MAX_TASK_ROWS, MIN_TASK_ROWS, cached, task_count
 from sparkfit.runtime.patterns import replace_column, side_by_side
@@ -27,7 +27,7 @@ class Candidate(NamedTuple):
     """A binary classifier, and the numeric settings that identify it in the results."""
 
     settings: Mapping[str, int | float]
-    classifier: Estimator | BoostedTrees | Model | BinnedModel
+    classifier: Estimator | Forest | BoostedTrees | Model | BinnedModel
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfit.functions.expressions import text
 from sparkfit.operators.features import RankEncoder
 from sparkfit.operators.metrics import accuracy
 from sparkfit.operators.splits import holdout_split
-from sparkfit.operators.trees.binned_ensembles import BoostedTrees
+from sparkfit.operators.trees.binned_ensembles import BoostedTrees, Forest
 from sparkfit.operators.trees.ensembles import (
     Candidate,
     fit_candidates,
@@ -116,9 +116,7 @@ def census_random_forests(
     candidates = [
         Candidate(
             {"trees": trees, "max_depth": depth, "max_features": features},
-            RandomForestClassifier(
-                numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(features), seed=SEED
-            ).setMaxBins(max_bins),
+            Forest(trees, max_depth=depth, max_features=features, seed=SEED),
         )
         for trees, depth, features in settings
     ]

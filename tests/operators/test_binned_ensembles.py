@@ -2,10 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 
 from sparkfit.operators.trees import binned, binned_ensembles, ensembles
-from sparkfit.operators.trees.binned_ensembles import BoostedTrees
+from sparkfit.operators.trees.binned_ensembles import BoostedTrees, Forest
 from sparkfit.operators.trees.ensembles import Candidate, fit_candidates, score_candidates
 from tests.helpers import frame
 
@@ -56,3 +56,26 @@ def test_rare_values_keep_their_thresholds_and_crowded_features_are_cut_evenly(s
     rare, crowded = binned.split_edges(rows, rows.columns, 5)
     assert rare.tolist() == [0.5, 1.5]
     np.testing.assert_allclose(crowded, [125, 375, 625, 875], atol=32)
+
+
+def test_forests_share_passes_and_equal_those_fitted_alone(rows, passes, monkeypatch):
+    settings = [Forest(6, 3, 2), Forest(3, 2, 2), Forest(4, 3, 1)]
+    together = chances(rows, *settings)
+    assert len(passes) == 3 and len(np.unique(together, axis=0)) == 3
+    monkeypatch.undo()
+    np.testing.assert_array_equal(together, [chances(rows, each)[0] for each in settings])
+
+
+def test_a_forest_tree_on_all_rows_and_features_is_the_gini_tree(rows, monkeypatch):
+    monkeypatch.setattr(binned_ensembles, "_TIMES_DRAWN", np.full(1 << 16, 2, np.uint8))
+    gini = chances(rows, DecisionTreeClassifier(maxDepth=3))
+    np.testing.assert_array_equal(chances(rows, Forest(1, 3, 4)) > 0.5, gini > 0.5)
+
+
+def test_bootstrap_samples_are_poisson_and_independent():
+    draws = np.random.default_rng(3).integers(0, 2**64, 50_000, np.uint64)
+    block = binned.Block(np.zeros((1, len(draws))), np.arange(len(draws)), draws)
+    samples = (binned_ensembles._bootstrap(seed, block) for _, seed in Forest(20, 1, 1)._draws())
+    times = np.array([np.bincount(drawn, weights, len(draws)) for _, weights, drawn in samples])
+    np.testing.assert_allclose(times.mean(axis=1), 1, atol=0.03)
+    np.testing.assert_allclose(np.cov(times), np.eye(20), atol=0.03)
