@@ -21,11 +21,13 @@ from sparkfit.operators.trees.criteria import RELATIVE_TOLERANCE
 from sparkfit.operators.trees.growing import midpoint, numbered_columns, training_columns
 from sparkfit.operators.trees.tree import ROOT, Node, Tree
 from sparkfit.runtime.frames import durable, named, task_count, to_matrix
-from sparkfit.runtime.patterns import tree_reduce
+from sparkfit.runtime.patterns import FAN_IN, tree_reduce
 
 LOSSES = ("squared", "logistic")
 # Scores are stored this often. In between, each pass applies the newer trees again.
 TREES_PER_CHECKPOINT = 25
+# Of more tasks than this, the executors add up the histograms, or every level would fetch them all.
+FETCHED_HISTOGRAMS = 2
 
 # A tree as it travels to the tasks: each node's value, feature and threshold.
 _Nodes = dict[int, tuple]
@@ -130,7 +132,7 @@ class HistogramBooster:
             np.maximum.at(totals[4], places, high.ravel())
             return totals.reshape(5, -1, width, length)[:, :-1]
 
-        return tree_reduce(cells, summarise, _merged).swapaxes(0, 1)
+        return tree_reduce(cells, summarise, _merged, FAN_IN, FETCHED_HISTOGRAMS).swapaxes(0, 1)
 
 
 def _merged(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

@@ -166,3 +166,23 @@ def test_boosting_fetches_as_much_from_a_large_table_as_from_a_small_one(spark,
     for size in (500, 50_000):
         HistogramBooster("squared", 1, max_depth=1, bins=16).fit(*made_up_rows(spark, size, 2), "y")
     assert [histogram.size for histogram in fetched] == [5 * 5 * 17] * 2
+
+
+def test_boosting_fetches_one_histogram_from_many_tasks(spark, monkeypatch):
+    rows, features = made_up_rows(spark, 500, 2)
+    booster, fetched, to_arrow = HistogramBooster("squared", 1, bins=16), [], type(rows).toArrow
+
+    def watched(self):
+        table = to_arrow(self)
+        if table.column_names == ["summary"]:
+            fetched.append(len(table))
+        return table
+
+    def nodes():
+        return [(at, *node) for at, node in booster.fit(rows, features, "y").trees[0].nodes.items()]
+
+    expected = nodes()
+    monkeypatch.setattr(histogram_boosting, "task_count", lambda *_: 12)
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    assert_rows(nodes(), expected)
+    assert fetched == [1, 1, 1]
