@@ -9,6 +9,7 @@ from sparkfit.operators.neural.layers import Pass, chain, max_pool
 from sparkfit.operators.neural.networks import ConvNet, DenseNet
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
 from sparkfit.operators.neural.training import Trainer, as_examples
+from sparkfit.plans import transformers
 from sparkfit.sources.synthetic import linear_boundary_samples
 
 NET = DenseNet((4, 16, 2), dropout=0.1)
@@ -86,3 +87,10 @@ def test_moments_of_idle_weights_never_become_subnormal():
     for count in range(1, 1200):
         Recipe().update(state, np.zeros(1, np.float32), 1e-3, count)
         assert (np.abs(state[state != 0]) >= np.finfo(np.float32).tiny).all()
+
+
+def test_more_workers_keep_the_transformers_batches_and_schedule():
+    recipe = transformers.Settings().training
+    scaled = recipe.scaled_to(200_000)
+    assert (scaled.workers, scaled.rows_per_step) == (12, 256)
+    assert replace(scaled, workers=recipe.workers, batch_size=recipe.batch_size) == recipe
