@@ -165,7 +165,7 @@ class VisionTransformer(Network):
         layout = np.array(patch_layout(self.side, self.patch))
         return [
             fixed(lambda pixels: _standardise(pixels).take(layout, axis=1)),
-            dense("embed", self.patch**2, self.width),
+            dense("embed", self.patch**2, self.width, first=True),
             learned_positions("pos", len(layout), self.width, POSITION_REACH),
             *_blocks(self.blocks, self.width, self.heads, self.head_width, self.inner),
             token_mean(),

@@ -6,7 +6,7 @@ import numpy as np
 
 from sparkfit.operators.neural import blocks, training
 from sparkfit.operators.neural.layers import Pass, chain, max_pool
-from sparkfit.operators.neural.networks import ConvNet, DenseNet
+from sparkfit.operators.neural.networks import ConvNet, DenseNet, VisionTransformer
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
 from sparkfit.operators.neural.training import Trainer, as_examples
 from sparkfit.plans import transformers
@@ -94,3 +94,7 @@ def test_more_workers_keep_the_transformers_batches_and_schedule():
     scaled = recipe.scaled_to(200_000)
     assert (scaled.workers, scaled.rows_per_step) == (12, 256)
     assert replace(scaled, workers=recipe.workers, batch_size=recipe.batch_size) == recipe
+
+
+def test_no_gradient_is_computed_for_the_patches():
+    assert input_gradient(VisionTransformer(side=4, patch=2), np.ones((2, 16), np.float32)) is None
