@@ -98,3 +98,11 @@ def test_more_workers_keep_the_transformers_batches_and_schedule():
 
 def test_no_gradient_is_computed_for_the_patches():
     assert input_gradient(VisionTransformer(side=4, patch=2), np.ones((2, 16), np.float32)) is None
+
+
+def test_a_large_table_takes_few_waves_and_trains_on_every_row(spark, folder, monkeypatch):
+    waves = rows_handed_to(monkeypatch, "task_reports")
+    recipe = Recipe(1, 4, 0.01, local_steps=200)
+    (record,) = Trainer(NET, recipe, folder).fit(*examples(spark, 30_000)).history
+    assert waves == [24, 24]
+    assert record["train_rows"] == 30_000 and record["val_accuracy"] > 0.9
