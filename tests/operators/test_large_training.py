@@ -106,3 +106,11 @@ def test_a_large_table_takes_few_waves_and_trains_on_every_row(spark, folder, mo
     (record,) = Trainer(NET, recipe, folder).fit(*examples(spark, 30_000)).history
     assert waves == [24, 24]
     assert record["train_rows"] == 30_000 and record["val_accuracy"] > 0.9
+
+
+def test_steps_with_compound_keys_are_trained_and_measured_in_blocks(spark, folder, monkeypatch):
+    measured = rows_handed_to(monkeypatch, "tree_reduce")
+    steps = as_examples(examples(spark, 3000)[0], "struct(key DIV 9, int(key % 9))", "x", "y")
+    (record,) = Trainer(NET, Recipe(1, local_steps=6), folder).fit(steps, steps).history
+    assert record["train_rows"] == record["val_rows"] == 3000
+    assert measured[0] <= max(spark.sparkContext.defaultParallelism, steps.rdd.getNumPartitions())
