@@ -3,8 +3,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from sparkfit.operators.neural import blocks, training
+from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.layers import Pass, chain, max_pool
 from sparkfit.operators.neural.networks import ConvNet, DenseNet, VisionTransformer
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
@@ -114,3 +116,13 @@ def test_steps_with_compound_keys_are_trained_and_measured_in_blocks(spark, fold
     (record,) = Trainer(NET, Recipe(1, local_steps=6), folder).fit(steps, steps).history
     assert record["train_rows"] == record["val_rows"] == 3000
     assert measured[0] <= max(spark.sparkContext.defaultParallelism, steps.rdd.getNumPartitions())
+
+
+@pytest.mark.parametrize(("max_workers", "workers"), [(24, 6), (4, 4)])
+def test_a_large_run_resumes_with_the_workers_it_began_with(spark, folder, max_workers, workers):
+    rows, recipe = examples(spark, 1300), Recipe(2, 4, max_workers=max_workers)
+    straight = Trainer(NET, recipe, folder / "straight").fit(*rows)
+    Trainer(NET, recipe, folder / "resumed").fit(*rows, pause_after=0)
+    saved = Checkpoint.latest(folder / "resumed")
+    resumed = Trainer(NET, Recipe(2, 4), folder / "resumed").fit(*rows, resume_from=saved)
+    assert resumed.history == straight.history and resumed.checkpoint.workers == workers
