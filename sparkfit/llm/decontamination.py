@@ -64,7 +64,7 @@ class Decontamination:
         A document and an item have one row, for their best and then first alignment. Positions
         count the document's white-space separated words, the end excluded.
         """
-        with workspace(documents.sparkSession, "decontamination") as work:
+        with workspace(documents.sparkSession, "decontamination", small_batches=True) as work:
             listed = work.table("listed", self._items(benchmark))
             items = work.table("items", listed.drop("item_id").dropDuplicates(["item"]))
             seeds = work.table("seeds", self._rare_seeds(items))

@@ -77,7 +77,7 @@ class JaccardJoin:
         A row without an id has no component.
         """
         texts = corpus(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
-        with workspace(documents.sparkSession, "jaccard-join") as work:
+        with workspace(documents.sparkSession, "jaccard-join", small_batches=True) as work:
             names = work.table("names", texts.select("doc_id", "digest"))
             profiles = work.table("profiles", self._profiles(texts, names))
             found = self._links(work, profiles.where("doc_id IS NOT NULL"), not count_links)

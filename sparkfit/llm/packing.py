@@ -72,7 +72,7 @@ def pack_documents(
     """
     unit = math.ceil(capacity / MAX_SIZES)
     sizes = capacity // unit
-    with workspace(documents.sparkSession, "packing") as work:
+    with workspace(documents.sparkSession, "packing", small_batches=True) as work:
         pieces = work.table("pieces", cut_pieces(documents, encoder, capacity, keep_ids))
         sized = pieces.withColumn("size", F.least(F.ceil(F.col("length") / unit), F.lit(sizes)))
         counted = collect_bounded(sized.groupBy("size").count(), sizes, "lengths")

@@ -36,11 +36,16 @@ def enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about ``size`` bytes of a column, to bound working memory."""
+    """Cut batches between rows into about ``size`` bytes of a column, to bound working memory.
+
+    A Python worker outlives its task, so what the chunks left free then goes back to the system.
+    """
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         for start, end in pairwise(run_bounds(filled // size)):
             yield batch.slice(start, end - start)
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 class Windows(NamedTuple):
