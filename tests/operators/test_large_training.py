@@ -1,13 +1,14 @@
 """Training on many rows: more workers, cheap passes, and no cost that rises with the steps."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from sparkfit.operators.neural import blocks, training
 from sparkfit.operators.neural.checkpoints import Checkpoint
-from sparkfit.operators.neural.layers import Pass, chain, max_pool
+from sparkfit.operators.neural.layers import Pass, chain, dropout, max_pool
 from sparkfit.operators.neural.networks import ConvNet, DenseNet, VisionTransformer
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
 from sparkfit.operators.neural.training import Trainer, as_examples
@@ -126,3 +127,18 @@ def test_a_large_run_resumes_with_the_workers_it_began_with(spark, folder, max_w
     saved = Checkpoint.latest(folder / "resumed")
     resumed = Trainer(NET, Recipe(2, 4), folder / "resumed").fit(*rows, resume_from=saved)
     assert resumed.history == straight.history and resumed.checkpoint.workers == workers
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.2, 0.5])
+def test_dropout_keeps_what_uniform_draws_keep_without_making_them(rate):
+    x = np.random.default_rng(2).normal(size=(300, 128)).astype(np.float32)
+    bits_only = SimpleNamespace(bit_generator=np.random.PCG64(3))
+    y, back = dropout(rate).run(x, Pass({}, {}, bits_only))
+    kept = np.random.default_rng(3).random(x.shape, np.float32) >= rate
+    np.testing.assert_array_equal(y, x * kept * (1 / (1 - rate)))
+    np.testing.assert_array_equal(back(x), y)
+
+
+def test_no_gradient_is_computed_for_the_tokens():
+    network = replace(transformers.Settings().model, inputs=3, width=16, blocks=1)
+    assert input_gradient(network, np.ones((2, 3), np.float32)) is None
