@@ -142,3 +142,17 @@ def test_dropout_keeps_what_uniform_draws_keep_without_making_them(rate):
 def test_no_gradient_is_computed_for_the_tokens():
     network = replace(transformers.Settings().model, inputs=3, width=16, blocks=1)
     assert input_gradient(network, np.ones((2, 3), np.float32)) is None
+
+
+def test_every_wave_is_dealt_to_the_workers_once_for_all_epochs(spark, folder, monkeypatch):
+    waves, run_wave = [], Trainer._run_wave
+
+    def watched(self, wave, *arguments):
+        waves.append((wave, wave.storageLevel.useDisk))
+        return run_wave(self, wave, *arguments)
+
+    monkeypatch.setattr(Trainer, "_run_wave", watched)
+    history = Trainer(NET, Recipe(2, local_steps=2), folder).fit(*examples(spark, 1000)).history
+    assert [record["train_rows"] for record in history] == [1000, 1000]
+    assert [was_kept for _, was_kept in waves] == [True] * 4
+    assert not any(wave.storageLevel.useDisk for wave, _ in waves)
