@@ -13,11 +13,10 @@ from sparkfit.operators.neural.checkpoints import Checkpoint
 from sparkfit.operators.neural.networks import DenseNet
 from sparkfit.operators.neural.optimiser import Recipe
 from sparkfit.operators.neural.scoring import classify
-from sparkfit.operators.neural.training import Trainer, as_examples, history_table
+from sparkfit.operators.neural.training import Trainer, as_examples, history_table, shared_layout
 from sparkfit.operators.splits import Split, ordered_split
 from sparkfit.plans.inputs import labelled_features
 from sparkfit.runtime.folders import output_folder
-from sparkfit.runtime.frames import cached
 from sparkfit.runtime.patterns import side_by_side
 from sparkfit.sources.tables import FEATURES
 
@@ -62,14 +61,15 @@ def training_resume_checkpoint(
     """
     out = output_folder(spark, output_dir, "training_resume_checkpoint")
     train, validation = _examples(_split_rows(spark, data_dir))
+    recipe = replace(RECIPE, **training)
 
     def history_of(run: str) -> DataFrame:
-        trainer, saved = Trainer(NETWORK, replace(RECIPE, **training), out / run), None
+        trainer, saved = Trainer(NETWORK, recipe, out / run), None
         if run == "resumed":
-            trainer.fit(train, validation, pause_after=pause_after)
+            trainer.fit(train, validation, pause_after=pause_after, layout=layout)
             saved = Checkpoint.latest(out / run)
-        history = trainer.fit(train, validation, resume_from=saved).history
+        history = trainer.fit(train, validation, resume_from=saved, layout=layout).history
         return history_table(spark, history).selectExpr(f"{text(run)} AS run", "*")
 
-    with cached(train):
+    with shared_layout(train, validation, recipe) as layout:
         return reduce(DataFrame.union, side_by_side(spark, history_of, ["straight", "resumed"]))

@@ -12,7 +12,7 @@ from sparkfit.operators.neural.layers import Pass, chain, dropout, max_pool
 from sparkfit.operators.neural.networks import ConvNet, DenseNet, VisionTransformer
 from sparkfit.operators.neural.optimiser import Recipe, cross_entropy_loss
 from sparkfit.operators.neural.training import Trainer, as_examples
-from sparkfit.plans import transformers
+from sparkfit.plans import dense_nets, transformers
 from sparkfit.sources.synthetic import linear_boundary_samples
 
 NET = DenseNet((4, 16, 2), dropout=0.1)
@@ -156,3 +156,20 @@ def test_every_wave_is_dealt_to_the_workers_once_for_all_epochs(spark, folder, m
     assert [record["train_rows"] for record in history] == [1000, 1000]
     assert [was_kept for _, was_kept in waves] == [True] * 4
     assert not any(wave.storageLevel.useDisk for wave, _ in waves)
+
+
+def test_straight_and_resumed_runs_pack_their_rows_once(spark, monkeypatch):
+    features = [f"sin(id * {at + 1}) AS {name}" for at, name in enumerate(dense_nets.INPUTS)]
+    rows = spark.range(500).selectExpr("id AS row_id", "id % 2 AS target", *features)
+    monkeypatch.setattr(dense_nets, "labelled_features", lambda *_: rows)
+    trained, measured = (rows_handed_to(monkeypatch, name) for name in ("packed_shards", "packed"))
+    runs = dense_nets.training_resume_checkpoint(spark, "", pause_after=0, epochs=2).collect()
+    assert (trained, measured) == ([400], [100])
+    assert len(runs) == 4 and len({record[1:] for record in runs}) == 2
+
+
+def test_a_layout_of_another_recipe_is_refused(spark, folder):
+    rows = examples(spark, 100)
+    with training.shared_layout(*rows, Recipe(seed=1)) as layout:
+        with pytest.raises(ValueError, match="another recipe"):
+            Trainer(NET, Recipe(seed=2), folder).fit(*rows, layout=layout)
