@@ -173,3 +173,18 @@ def test_a_layout_of_another_recipe_is_refused(spark, folder):
     with training.shared_layout(*rows, Recipe(seed=1)) as layout:
         with pytest.raises(ValueError, match="another recipe"):
             Trainer(NET, Recipe(seed=2), folder).fit(*rows, layout=layout)
+
+
+def test_many_rows_that_train_and_validate_are_packed_once(spark, folder, monkeypatch):
+    steps, recipe = examples(spark, 3000)[0], Recipe(1, 8, local_steps=40, max_workers=6)
+    packed_again = rows_handed_to(monkeypatch, "packed")
+    (shared,) = Trainer(NET, recipe, folder).fit(steps, steps).history
+    assert packed_again == [] and shared["val_rows"] == 3000
+    (apart,) = Trainer(NET, recipe, folder).fit(steps, steps.select("*")).history
+    assert shared == pytest.approx(apart)
+
+
+@pytest.mark.parametrize("values", [5, 2**62])
+def test_rows_with_equal_draws_keep_their_order(values):
+    draws = np.random.default_rng(4).integers(-values, values, 2000)
+    assert training._stable_order(draws).tolist() == sorted(range(2000), key=draws.__getitem__)
