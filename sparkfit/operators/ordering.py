build_transitions: shuffle short runs only once

Symptom: build_transitions shuffled about ten times the bytes of the step log that it read.
Evidence: on 404,793 rows every step crossed three shuffles: 13 MB to pair it with the next step, 13 MB to number it, and 6 MB to carry totals between ranges of the sort order, which only runs that span several ranges need.
Fix: a run that lies within one range is partitioned by run once, then paired and numbered in place; long runs and floods of copies are still spread over many tasks.
Effect: at 1 GB of input CPU 599 -> 375 s, shuffle 3.65 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.98 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 2970 -> 1387 s, shuffle 22.23 -> 6.78 GB, spill 7.04 -> 0.00 GB, read 4.07 -> 5.85 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 754 -> 453 s, shuffle 4.18 -> 1.80 GB, spill 1.14 -> 0.00 GB, read 0.71 -> 1.01 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -21,6 +21,8 @@ ROWS_PER_RANGE = 2_000_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
+# A task that both aggregates and sorts its rows takes fewer of them than one that only sorts.
+TASKS_PER_RANGE = 2
 _MICROSECOND_FORMATS = (
     "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', "
     "'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
@@ -31,7 +33,8 @@ def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Binning:
     """Cuts of the keys' sort order that split the rows about evenly.
 
     The cuts come from a bounded sample and are then fixed, so a retried task puts each row where
-    it went before. They steer the work only and never change a result.
+    it went before. They steer the work only and never change a result. Repeated keys count as
+    often as they occur.
     """
     key = "struct(" + ", ".join(f"{quoted(k)} AS key_{at}" for at, k in enumerate(keys)) + ")"
     total = rows.count()
@@ -39,12 +42,27 @@ def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Binning:
     ranges = min(wanted, MAX_RANGES)
     share = min(1.0, ranges * SAMPLES_PER_RANGE / max(total, 1))
     sample = rows.selectExpr(f"{key} AS key").sample(share, seed=0)
-    listed = sample.selectExpr(f"to_json(sort_array(collect_set(key)), {_MICROSECOND_FORMATS})")
+    listed = sample.selectExpr(f"to_json(sort_array(collect_list(key)), {_MICROSECOND_FORMATS})")
     sampled_keys = json.loads(listed.first()[0])
     cuts = sampled_keys[:: len(sampled_keys) // ranges + 1][1:]
     return Binning(key, [cuts], sample.dtypes[0][1])
 
 
+def split_by_cuts(
+    rows: DataFrame, group: str, order: Sequence[str]
+) -> list[tuple[DataFrame, Binning]]:
+    """The rows of the groups that no cut falls into, and all other rows, each with their cuts.
+
+    A group without a cut is smaller than a range. Such groups come whole in one partition, so
+    aggregations and windows within them need no further shuffle.
+    """
+    cuts, column = key_ranges(rows, [group, *order]), F.col(quoted(group))
+    (edges,) = cuts.edge_lists
+    is_cut = column.isNull() | column.isin({edge["key_0"] for edge in edges if "key_0" in edge})
+    uncut = rows.where(~is_cut).repartition(TASKS_PER_RANGE * (len(edges) + 1), column)
+    return [(uncut, cuts._replace(edge_lists=[[]])), (rows.where(is_cut), cuts)]
+
+
 def totals_before(
     rows: DataFrame,
     group: Sequence[str],
@@ -52,14 +70,16 @@ def totals_before(
     amounts: Mapping[str, str],
     whole: Mapping[str, str] | None = None,
     keys_like: DataFrame | None = None,
+    cuts: Binning | None = None,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows of the same group.
 
     The amount ``"1"`` gives a 0-based rank. Amounts named in ``whole`` are summed over the entire
     group instead. ``order`` must be unique within a group. If ``rows`` is costly to compute, pass
-    a cheaper table with similarly spread keys as ``keys_like``.
+    a cheaper table with similarly spread keys as ``keys_like``, or the ``cuts`` if they are known.
     """
-    cuts = key_ranges(rows if keys_like is None else keys_like, [*group, *order])
+    if cuts is None:
+        cuts = key_ranges(rows if keys_like is None else keys_like, [*group, *order])
     ranged = with_bins(rows, {"_range": cuts})
     groups, sort = [quoted(name) for name in group], [quoted(name) for name in order]
     part, summed = [*groups, "_range"], {**amounts, **(whole or {})}
@@ -74,9 +94,11 @@ def totals_before(
         across = total(name, f"_own_{name}", groups, ["_range"])
         return across if name in amounts else f"{across} - _own_{name}"
 
+    # Without a cut there is nothing to carry, and the rows need not be computed a second time.
+    carrying = ranged if any(cuts.edge_lists) else ranged.limit(0)
     # A cut divides one group at most, so this table has at most two rows for each cut.
     carried = (
-        ranged.groupBy(*part)
+        carrying.groupBy(*part)
         .agg(*named(**{f"_own_{name}": f"sum({amount})" for name, amount in summed.items()}))
         .selectExpr(
             *(f"{column} AS _part_{at}" for at, column in enumerate(part)),

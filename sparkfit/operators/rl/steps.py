@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sparkfit.operators.ordering import totals_before, with_rank
+from sparkfit.operators.bins import Binning
+from sparkfit.operators.ordering import split_by_cuts, totals_before, with_rank
 from sparkfit.runtime.frames import durable, named
 
 STEP_KEY = ("episode_id", "t")
@@ -39,11 +40,20 @@ def with_next_action(
 
 
 def transitions(log: DataFrame) -> DataFrame:
-    """Each step once, with its place in its run and the number of episodes finished before it."""
+    """Each step once, with its place in its run and the number of episodes finished before it.
+
+    A short run is shuffled once, and one task pairs and numbers its steps. A long run is spread
+    over many tasks for each of the two.
+    """
     flagged = log.selectExpr("*", "done OR truncated AS ends_episode")
+    short_runs, long_runs = split_by_cuts(flagged, "run_id", PLAYING_ORDER)
+    return _paired_and_numbered(*short_runs).unionByName(_paired_and_numbered(*long_runs))
+
+
+def _paired_and_numbered(flagged: DataFrame, cuts: Binning) -> DataFrame:
     steps = with_next_action(flagged, [*MOVE, "ends_episode", "logged_at"], ["run_id"])
     counters = {"step_no": "1", "episodes_finished": "int(ends_episode)"}
-    return totals_before(steps, ["run_id"], PLAYING_ORDER, counters, keys_like=log).selectExpr(
+    return totals_before(steps, ["run_id"], PLAYING_ORDER, counters, cuts=cuts).selectExpr(
         *STEP_KEY,
         "run_id",
         *counters,

@@ -1,15 +1,18 @@
 """Learning from logs, including the paths that only very long runs and episodes reach."""
 
+import re
+
 import numpy as np
 import pytest
 
+from sparkfit.operators.ordering import split_by_cuts
 from sparkfit.operators.rl.policies import Task, greedy_actions, policy_values
 from sparkfit.operators.rl.replay import Replay
 from sparkfit.operators.rl.returns import with_returns
 from sparkfit.operators.rl.steps import transitions
 from sparkfit.operators.rl.values import ValueSolver
 from tests.brute_force import rl
-from tests.helpers import assert_rows, frame, tuples
+from tests.helpers import assert_rows, frame, plan_of, tuples
 from tests.step_logs import ACTIONS, as_table, made_up_log
 
 LOG = made_up_log()
@@ -56,6 +59,62 @@ def test_transitions_do_not_bridge_lost_steps(spark):
     assert_rows(result.select("episode_id", "t", "step_no", "next_action"), expected)
 
 
+@pytest.fixture
+def many_runs(spark):
+    """Episodes of four steps. Run 0 has the first 250 of them, and every other run has two."""
+    return spark.range(3000).selectExpr(
+        *("id DIV 4 AS episode_id", "int(id % 4) AS t", "IF(id < 1000, 0, id DIV 8) AS run_id"),
+        *("0 AS state", "int(id) AS action", "1D AS reward", "0 AS next_state"),
+        *("id % 4 = 3 AS done", "FALSE AS truncated", "id AS logged_at"),
+    )
+
+
+def test_short_runs_are_read_and_shuffled_once(many_runs):
+    result = transitions(many_runs)
+    short_runs = re.split(r"\n   \+- ", plan_of(result))[0]
+    assert short_runs.count("Exchange") == short_runs.count("Range (") == 1
+    places = [at if at < 1000 else at % 8 for at in range(3000)]
+    assert_rows(
+        result.select("action", "step_no", "episodes_finished", "next_action"),
+        [(at, no, no // 4, None if at % 4 == 3 else at + 1) for at, no in enumerate(places)],
+    )
+
+
+def test_long_runs_and_floods_of_copies_are_not_gathered_in_one_task(spark, many_runs):
+    flood = many_runs.where("action = 2000").crossJoin(spark.range(3000)).drop("id")
+    (short_runs, _), (long_runs, _) = split_by_cuts(many_runs.union(flood), "run_id", ["logged_at"])
+    gathered = [run_id for (run_id,) in tuples(short_runs.select("run_id"))]
+    assert gathered and not {0, 250} & set(gathered)
+    assert len(gathered) + long_runs.count() == 6000
+
+
+def test_transitions_of_nulls_unequal_copies_and_no_rows(table, many_runs):
+    schema = "episode_id bigint, t int, run_id bigint, action int, done boolean, logged_at bigint"
+    odd = [
+        *[(-1, 0, 900, 1, False, 5)] * 2,
+        (-1, 1, 900, None, False, 6),
+        (-1, 1, 900, 2, True, None),
+        (-1, None, 900, 3, None, 7),
+        (None, 0, 900, 4, False, None),
+        (-1, 0, None, 5, False, 1),
+        (-1, 1, None, 6, False, 2),
+    ]
+    odd = table(schema, odd).selectExpr("*", "FALSE AS truncated")
+    result = transitions(many_runs.unionByName(odd, allowMissingColumns=True))
+    assert_rows(
+        result.where("state IS NULL").drop("state", "reward", "next_state"),
+        [
+            (None, 0, 900, 0, 0, 4, None, False),
+            (-1, 0, 900, 1, 0, 1, 2, False),
+            (-1, 1, 900, 2, 0, 2, None, True),
+            (-1, None, 900, 3, 1, 3, 3, None),
+            (-1, 0, None, 0, 0, 5, 6, False),
+            (-1, 1, None, 1, 0, 6, None, False),
+        ],
+    )
+    assert transitions(many_runs.limit(0)).count() == 0
+
+
 def test_values_by_hand(chain):
     assert_rows(ValueSolver().optimal_values(chain), [(0, 0, 2, 0.95), (1, 0, 2, 1.0)])
     assert_rows(ValueSolver().behaviour_values(chain.where("done")), [(1, 0, 2, 1.0)])
