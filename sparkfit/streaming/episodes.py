@@ -38,7 +38,9 @@ class EpisodeRewards(StreamJob):
 
     def _count(self, arrived: DataFrame, batch: int) -> None:
         with self.ledger.first_arrivals(arrived, batch) as steps:
-            so_far = self.episodes.read(before=batch, only=steps.select("episode_id").distinct())
+            # The ledger has just stored which episodes got new steps, in one row for up to 64.
+            touched = self.ledger.blocks.changes(batch).select("episode_id")
+            so_far = self.episodes.read(before=batch, only=touched)
             as_episodes = steps.selectExpr(
                 "episode_id", "run_id", "1L", "reward", "logged_at", "logged_at AS last", "ends"
             )

@@ -33,7 +33,7 @@ def _live(commits: Sequence[_Commit], before: int | None) -> list[_Commit]:
 
 
 def _restricted(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows with one of the distinct integer ids. Their range lets Parquet skip old files."""
+    """The rows with one of the integer ids. Their range lets Parquet skip old files."""
     (name,) = ids.columns
     size, low, high = ids.selectExpr("count(*)", f"min({name})", f"max({name})").first()
     in_range = rows.where(f"{name} BETWEEN {low} AND {high}" if size else "FALSE")

@@ -76,6 +76,37 @@ def test_episode_totals_survive_a_crash_and_late_copies(spark, folder, monkeypat
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
 
 
+def test_episode_totals_take_one_pass_over_the_steps_of_a_batch(spark, folder, monkeypatch):
+    write, passes = SinkTable.write, []
+
+    def count_passes_and_write(self, changes, batch):
+        if self.folder.path.endswith("episodes"):
+            scans = changes._jdf.queryExecution().optimizedPlan().collectLeaves()
+            columns = [scans.apply(at).schema().toDDL() for at in range(scans.size())]
+            passes.append(sum("logged_at" in own for own in columns))
+        write(self, changes, batch)
+
+    monkeypatch.setattr(SinkTable, "write", count_passes_and_write)
+    EpisodeRewards(folder).backfill(as_table(spark, LOG), "received_at", deliveries=2)
+    assert passes == [1, 1]
+
+
+def test_episode_totals_with_nulls_and_a_batch_of_copies(table, folder):
+    def steps(*rows):
+        return table("episode_id bigint, t int, reward double", rows).selectExpr(
+            *("*", "1L AS run_id", "FALSE AS done", "FALSE AS truncated"),
+            "TIMESTAMP_NTZ '2024-03-10' AS logged_at",
+        )
+
+    job = EpisodeRewards(folder)
+    deliver(job, steps((1, 0, 1.0), (1, 0, 1.0), (2, 63, None), (3, None, 5.0), (None, 0, 7.0)))
+    deliver(job, steps((1, 0, 1.0), (1, 63, 2.0), (1, 64, None), (2, 63, None), (None, 0, 7.0)))
+    deliver(job, steps((1, 0, 1.0), (1, 63, 2.0), (2, None, 5.0)))
+    totals = job.result().select("episode_id", "steps", "total_reward")
+    assert_rows(totals, [(1, 3, 3.0), (2, 1, None), (None, 1, 7.0)])
+    assert [job.episodes.changes(batch).count() for batch in (1, 2)] == [2, 0]
+
+
 def test_a_ledger_keeps_one_bit_per_number_and_stays_in_the_jvm(table, folder):
     ledger = Ledger(folder, "n")
 
