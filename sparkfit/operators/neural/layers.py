@@ -218,9 +218,14 @@ def convolution(name: str, inputs: int, outputs: int, first: bool = False) -> La
         kernel, (_, height, width, _) = batch.weights[matrix], x.shape
         padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
         windows = np.lib.stride_tricks.sliding_window_view(padded, (3, 3), axis=(1, 2))
-        around = windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * inputs)
-        y = around @ kernel.transpose(2, 3, 1, 0).reshape(-1, outputs)
-        y += batch.weights[offset]
+        by_tap = kernel.transpose(2, 3, 1, 0).reshape(-1, outputs)
+        offsets = np.tile(batch.weights[offset], height * width)
+        y = np.empty((len(x), len(offsets)), np.result_type(x, kernel))
+        # Training needs all windows for the way back. Scoring unfolds a few images at a time.
+        for own in _few_at_a_time(windows) if batch.gradients is None else [slice(None)]:
+            around = windows[own].transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * inputs)
+            np.matmul(around, by_tap, out=y[own].reshape(-1, outputs))
+            y[own] += offsets
 
         def back(gradient):
             flat = gradient.reshape(-1, outputs)

@@ -1,6 +1,7 @@
 """Gradients, the optimiser, data-parallel training and checkpoints."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark import SparkContext, TaskContext
 
 from sparkfit.operators.neural import vectors
 from sparkfit.operators.neural.checkpoints import Checkpoint
-from sparkfit.operators.neural.layers import Pass, activation, chain
+from sparkfit.operators.neural.layers import Pass, activation, chain, convolution
 from sparkfit.operators.neural.networks import (
     ConvNet,
     DenseNet,
@@ -67,6 +68,32 @@ def test_gradients_match_finite_differences(network, width, loss):
         assert gradient @ nudge == pytest.approx(change, rel=1e-3, abs=1e-13), name
 
 
+def test_scoring_never_unfolds_the_windows_of_a_whole_batch():
+    generator, layer = np.random.default_rng(3), convolution("conv", 32, 8)
+    weights = {name: generator.normal(size=tensor.shape) for name, tensor in layer.tensors.items()}
+    x = generator.normal(size=(41, 8, 8, 32))
+    tracemalloc.start()
+    scored = layer.run(x, Pass(weights))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * x.nbytes
+    np.testing.assert_allclose(scored, layer.run(x, Pass(weights, gradients={}))[0], atol=1e-12)
+
+
+def test_conv_net_scores_null_blank_and_repeated_images(spark, table):
+    network = ConvNet()
+    weights = network.unflatten(random_weights(network))
+    model = Model.stored(tensor_table(spark, "cnn", weights), "cnn", network)
+    stripes = [at % 256 for at in range(784)]
+    images = [(1, stripes), (1, stripes), (2, [0] * 784), (3, None)]
+    scored = classify(table("id int, pixels array<smallint>", images), "pixels", model)
+    expected = [
+        (key, pixels and networks.digit_cnn(weights, np.array(pixels)).tolist())
+        for key, pixels in images
+    ]
+    assert_rows(scored.select("id", "logits"), expected)
+
+
 def test_gelu_is_exact():
     x = np.concatenate([np.linspace(-12, 12, 10_001), [1e6, -1e6]])
     np.testing.assert_allclose(activation("gelu").run(x, Pass({}))[0], networks.gelu(x), atol=1e-12)
